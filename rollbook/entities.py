@@ -24,7 +24,9 @@ _ON_TIME = "coalesce(submitted_at <= due_at, if(late_flag OR missing_flag, false
 
 def inspect_rows(raw: DataFrame, read: Callable[[Payload], Mapping[str, str]] = lambda payload: {}) -> DataFrame:
     """Every raw row with `bad_id`, `payload_kind` and the columns that `read` takes from its payload."""
-    rows = with_fields(spread(raw, "id"), "raw_payload", lambda payload: {"payload_kind": payload.kind(), **read(payload)})
+    rows = with_fields(
+        spread(raw, "id"), "raw_payload", lambda payload: {"payload_kind": payload.kind(), **read(payload)}
+    )
     return rows.selectExpr("*", f"{integer_id('id')} IS NULL AS bad_id")
 
 

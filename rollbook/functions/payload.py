@@ -37,8 +37,8 @@ _NOT_PLAIN = string_literal(r"(?s)[}'\\" + "".join(rf"\x{code:02x}" for code in
 _INTEGER = string_literal(r"\A-?\d+\z")
 _SMALL_INTEGER = string_literal(r"\A-?\d{1,18}\z")
 
-# How a rendered number, object or array can begin. An overflowing number is rendered in quotes.
-_NON_STRING_START = string_literal('-0123456789{["')
+# How a rendered number, object or array can begin. An overflowing number becomes Infinity, maybe in quotes.
+_NON_STRING_START = string_literal('-0123456789{["I')
 
 
 @dataclass(frozen=True)
@@ -228,6 +228,8 @@ def with_fields(rows: DataFrame, text: str, read: Callable[[Payload], Mapping[st
     return (
         rows.selectExpr("*", f"{plain} AS _plain")
         .selectExpr("*", f"if(_plain, NULL, {_STRICTLY_PARSED}) AS _checked")
-        .selectExpr(*given, "_text", "_plain", "_checked", *(f"if({payload.is_valid}, {m}, NULL) AS {m}" for m in rendered))
+        .selectExpr(
+            *given, "_text", "_plain", "_checked", *(f"if({payload.is_valid}, {m}, NULL) AS {m}" for m in rendered)
+        )
         .selectExpr(*given, f"inline(array(struct({fields})))")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import suppress
 from datetime import datetime
 
 from rollbook.functions.sql import let, naive_utc, string_literal, time_literal
@@ -93,6 +94,7 @@ def hours_between(start: str, end: str) -> str:
 def parse_utc(text: str) -> datetime:
     """A job argument read by the rules of `to_utc`. Raises `ValueError` if it is no time."""
     stripped = text.strip(WHITE_SPACE)
-    if not re.fullmatch(_ISO_TIME, stripped, re.ASCII):
-        raise ValueError(f"not an ISO-8601 date or time: {text!r}")
-    return naive_utc(datetime.fromisoformat(stripped))
+    if re.fullmatch(_ISO_TIME, stripped, re.ASCII):
+        with suppress(ValueError, OverflowError):
+            return naive_utc(datetime.fromisoformat(stripped))
+    raise ValueError(f"not an ISO-8601 date or time: {text!r}")

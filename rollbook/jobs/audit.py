@@ -6,7 +6,7 @@ import json
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, is_dataclass
 from datetime import datetime, timedelta
 from typing import Any
 
@@ -31,8 +31,8 @@ class Run:
 
 
 def json_text(value: Any) -> str:
-    """JSON for the audit and result tables: non-ASCII is kept, and times become text."""
-    return json.dumps(value, ensure_ascii=False, default=str)
+    """JSON for the audit and result tables: non-ASCII is kept, reports become objects and times text."""
+    return json.dumps(value, ensure_ascii=False, default=lambda item: asdict(item) if is_dataclass(item) else str(item))
 
 
 def last_id(warehouse: Warehouse, table: Table) -> int:
@@ -50,25 +50,30 @@ def audited(warehouse: Warehouse, job_name: str, now: datetime | None = None) ->
     raises, those writes are discarded, the error and the metrics so far are stored, and the error
     goes on to the caller.
     """
-    run = Run(last_id(warehouse, JOB_RUN) + 1, job_name, now or utc_now(), warehouse)
     started = time.monotonic()
+    run = warehouse.with_retries(lambda view: _open(view, job_name, now or utc_now()))
 
     def close(target: Warehouse, **outcome: Any) -> None:
         elapsed = timedelta(seconds=time.monotonic() - started)
         timing = {"end_time": run.start_time + elapsed, "duration_ms": elapsed // timedelta(milliseconds=1)}
         _store(target, run, **timing, metrics_json=json_text(run.metrics), **outcome)
 
-    _store(warehouse, run, status="running")
     try:
         with warehouse.transaction() as run.warehouse:
             yield run
             close(run.warehouse, status="success", records_read=run.records_read, records_written=run.records_written)
     except Exception as error:
         run.metrics["exception"] = message = f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]
-        close(warehouse, status="failed", error_message=message)
+        warehouse.with_retries(lambda view: close(view, status="failed", error_message=message))
         raise
 
 
+def _open(warehouse: Warehouse, job_name: str, start_time: datetime) -> Run:
+    run = Run(last_id(warehouse, JOB_RUN) + 1, job_name, start_time, warehouse)
+    _store(warehouse, run, status="running")
+    return run
+
+
 def _store(warehouse: Warehouse, run: Run, **values: Any) -> None:
     identity = {"job_run_id": run.job_run_id, "job_name": run.job_name, "start_time": run.start_time}
     row = local_rows(warehouse.spark, [{**identity, **values}], JOB_RUN.schema)

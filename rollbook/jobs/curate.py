@@ -15,7 +15,7 @@ from rollbook.entities import COURSE, ENROLLMENT, IS_RECORD, SUBMISSION, Entity,
 from rollbook.functions.sql import time_literal
 from rollbook.functions.text import parse_utc
 from rollbook.jobs import watermarks
-from rollbook.operators.dimensions import with_dimension_keys, with_new_keys
+from rollbook.operators.dimensions import unresolved_ids, with_dimension_keys, with_new_keys
 from rollbook.operators.groups import with_group_totals
 from rollbook.runtime import in_parallel, measured, utc_now
 from rollbook.schemas import (
@@ -56,7 +56,9 @@ class RawBatch:
         if since is not None:
             raw = raw.where(f"ingested_at >= {time_literal(since)}")
         self._rows, counts = measured(
-            entity.inspect(raw).selectExpr("* EXCEPT (raw_payload)", f"if({IS_RECORD}, NULL, raw_payload) AS raw_payload"),
+            entity.inspect(raw).selectExpr(
+                "* EXCEPT (raw_payload)", f"if({IS_RECORD}, NULL, raw_payload) AS raw_payload"
+            ),
             f"count_if({IS_RECORD}) AS parsed",
             f"count_if(NOT {IS_RECORD}) AS rejected",
             "max(ingested_at) AS newest",
@@ -126,7 +128,8 @@ def merge_courses(warehouse: Warehouse, now: datetime, since: datetime | None =
 
 def merge_submissions(warehouse: Warehouse, submissions: DataFrame, now: datetime) -> None:
     """Look up the keys of typed submissions and merge them into the fact."""
-    warehouse.merge(FACT_SUBMISSION, _stamped(_keyed(warehouse, submissions), now), preserve=["ingested_at"])
+    facts = _stamped(_keyed(warehouse, submissions), now)
+    warehouse.merge(FACT_SUBMISSION, facts, preserve=["ingested_at"], same_keys=submissions)
 
 
 def build_enrollment_fact(warehouse: Warehouse, now: datetime | None = None) -> RawBatch:
@@ -152,11 +155,13 @@ def _merge_submission_batch(warehouse: Warehouse, batch: RawBatch, now: datetime
     """Merge the batch, and count its unresolved user and course ids."""
     if not _needs_write(warehouse, FACT_SUBMISSION, batch):
         return 0, 0
-    unresolved = _keyed(warehouse, batch.records).selectExpr(
-        "count_if(user_id IS NOT NULL AND person_key IS NULL)", "count_if(course_id IS NOT NULL AND course_key IS NULL)"
+    unresolved = unresolved_ids(batch.records, warehouse.read(DIM_STUDENT), warehouse.read(DIM_COURSE))
+    _, facts = in_parallel(
+        warehouse.spark,
+        lambda: merge_submissions(warehouse, batch.records, now),
+        lambda: dict(unresolved.groupBy("dimension").sum("facts").collect()),
     )
-    _, counts = in_parallel(warehouse.spark, lambda: merge_submissions(warehouse, batch.records, now), unresolved.first)
-    return tuple(counts)
+    return facts.get("student", 0), facts.get("course", 0)
 
 
 def _needs_write(warehouse: Warehouse, table: Table, batch: RawBatch) -> bool:
@@ -165,7 +170,7 @@ def _needs_write(warehouse: Warehouse, table: Table, batch: RawBatch) -> bool:
 
 def _merge_dimension(warehouse: Warehouse, table: Table, surrogate_key: str, rows: DataFrame, now: datetime) -> None:
     keyed = with_new_keys(rows, warehouse.read(table), *table.key, surrogate_key)
-    warehouse.merge(table, _stamped(keyed, now), preserve=[surrogate_key, "ingested_at"])
+    warehouse.merge(table, _stamped(keyed, now), preserve=[surrogate_key, "ingested_at"], same_keys=rows)
 
 
 def _keyed(warehouse: Warehouse, facts: DataFrame) -> DataFrame:

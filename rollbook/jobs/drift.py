@@ -129,7 +129,9 @@ def log_events(warehouse: Warehouse, events: DataFrame, job_run_id: int | None =
     """Append drift events to the change log under the next ids, and return how many there were."""
     events, counts = measured(events.drop("before", "after"), "count(*) AS events")
     if counts["events"]:
-        order = ["detected_at", "table_name", "change_type", "column_name"]
+        # A table's additions are listed first, then its removals, then its changes.
+        events = events.selectExpr("*", "change_type = 'column_changed' AS is_change")
+        order = ["detected_at", "table_name", "is_change", "change_type", "column_name"]
         numbered = with_sequence(events, "change_id", order, after=last_id(warehouse, SCHEMA_CHANGE_LOG))
         run = "NULL" if job_run_id is None else int(job_run_id)
         warehouse.append(SCHEMA_CHANGE_LOG, numbered.selectExpr("*", f"{run} AS job_run_id"))

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.sql import exprs, time_literal
+from rollbook.functions.sql import time_literal
 from rollbook.jobs import watermarks
 from rollbook.operators import merge
 from rollbook.operators.lines import IS_REJECT, classify_lines, last_lines, load_counts, passes
@@ -129,17 +129,18 @@ def _delivery_source(source_name: str) -> str:
 
 def _upsert_lines(warehouse: Warehouse, table: Table, passing: DataFrame, restamp: bool) -> None:
     winners = last_lines(passing, ["delivered_at", "position"])
+    ids, values = winners.select("id"), ("id", "raw_payload", "updated_at")
 
-    def upsert(stored: DataFrame) -> DataFrame:
-        if not restamp:
-            batch = winners.selectExpr("id", "raw_payload", "updated_at", "first_delivered_at AS ingested_at")
-            return merge.upsert(stored, batch, table.key, preserve=["ingested_at"])
+    def keeping_stamps(stored: DataFrame) -> DataFrame:
+        batch = winners.selectExpr(*values, "first_delivered_at AS ingested_at")
+        return merge.upsert(stored, batch, ids, preserve=["ingested_at"])
+
+    def restamping(stored: DataFrame) -> DataFrame:
         previous = stored.selectExpr("id", "raw_payload AS stored_payload", "ingested_at")
         stamp = "if(raw_payload <=> stored_payload, ingested_at, delivered_at) AS ingested_at"
-        batch = winners.join(previous, "id", "left").select("id", "raw_payload", "updated_at", *exprs(stamp))
-        return merge.replace_matching(stored, winners.select("id"), batch)
+        return merge.replace_matching(stored, ids, winners.join(previous, "id", "left").selectExpr(*values, stamp))
 
-    warehouse.rewrite(table, winners.select("id"), upsert)
+    warehouse.rewrite(table, ids, restamping if restamp else keeping_stamps)
 
 
 def _quarantine_lines(warehouse: Warehouse, table: Table, lines: DataFrame) -> None:

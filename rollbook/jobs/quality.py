@@ -10,10 +10,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from rollbook.functions.sql import string_literal
 from rollbook.jobs.audit import Run, audited, json_text, last_id
 from rollbook.operators import checks
 from rollbook.runtime import in_parallel, local_rows, union_all
-from rollbook.functions.sql import string_literal
 from rollbook.schemas import CHECK_RESULT, DIM_COURSE, DIM_STUDENT, FACT_SUBMISSION, IDENTITY_MAP
 from rollbook.sources.warehouse import Warehouse
 
@@ -173,7 +173,9 @@ def count_sources(warehouse: Warehouse, sources: Sequence[Source]) -> DataFrame:
         name = warehouse.resolve(source.candidates, source.required)
         rows, label = (warehouse.read(name), string_literal(name)) if name else (warehouse.spark.range(0), "NULL")
         return rows.selectExpr(
-            f"{string_literal(source.name)} AS source", f"CAST({label} AS string) AS table_name", "count(*) AS row_count"
+            f"{string_literal(source.name)} AS source",
+            f"CAST({label} AS string) AS table_name",
+            "count(*) AS row_count",
         )
 
     return union_all(map(count, sources))

@@ -6,7 +6,6 @@ source's change time, `delivered:` marks in file arrival time and `build:` marks
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
@@ -19,9 +18,6 @@ from rollbook.sources.warehouse import Warehouse
 
 _LOAD_PREFIX = "load:"
 
-# Feeds are loaded side by side but share this table, so their updates take turns.
-_write_lock = threading.Lock()
-
 
 def load_source(feed: str) -> str:
     return _LOAD_PREFIX + feed
@@ -44,17 +40,20 @@ def read_marks(warehouse: Warehouse, *sources: str) -> list[datetime | None]:
 
 def store_marks(warehouse: Warehouse, marks: Mapping[str, datetime], now: datetime | None = None) -> None:
     """Set several marks at once. Call this only after the data that they cover is stored."""
-    if not marks:
-        return
-    with _write_lock, warehouse.transaction() as view:
+
+    def store(view: Warehouse) -> None:
         others = view.read(WATERMARK).where(f"NOT {_among(marks)}")
-        view.overwrite(WATERMARK, others.unionByName(_rows(warehouse, marks, now)).coalesce(1))
+        # With one row per source, the table is best kept in one file.
+        view.overwrite(WATERMARK, others.unionByName(_rows(view, marks, now)).coalesce(1))
+
+    if marks:
+        warehouse.with_retries(store)
 
 
 def register_sources(warehouse: Warehouse, sources: Iterable[str], now: datetime | None = None) -> None:
     """List sources in the table, without a mark. Those already there stay as they are."""
-    with _write_lock:
-        warehouse.insert_missing(WATERMARK, _rows(warehouse, dict.fromkeys(sources), now))
+    unmarked = _rows(warehouse, dict.fromkeys(sources), now)
+    warehouse.with_retries(lambda view: view.insert_missing(WATERMARK, unmarked))
 
 
 def _among(sources: Iterable[str]) -> str:

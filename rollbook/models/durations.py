@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs, time_literal
-from rollbook.operators.groups import lookup
+from rollbook.operators.groups import lookup_few
 
 SLOW_FACTOR = 3
 
@@ -40,11 +40,11 @@ def expected_durations(runs: DataFrame, started_from: datetime) -> DataFrame:
         f"start_time < {time_literal(started_from)} AS past",
     )
     history = runs.where("past")
-    usual = lookup(history, _curves(history, "kind"), ["kind"]).where(f"y - ({_LOG_EXPECTED}) <= ln({SLOW_FACTOR})")
+    usual = lookup_few(history, _curves(history, "kind"), ["kind"]).where(f"y - ({_LOG_EXPECTED}) <= ln({SLOW_FACTOR})")
     overall = _curves(history).first().asDict()
     fallback = _DEFAULT_CURVE if overall["level"] is None else overall
     return (
-        lookup(runs.where("NOT past"), _curves(usual.select("kind", "x", "y"), "kind"), ["kind"])
+        lookup_few(runs.where("NOT past"), _curves(usual.select("kind", "x", "y"), "kind"), ["kind"])
         .fillna(fallback)
         .selectExpr("job_run_id", "duration_ms", f"exp({_LOG_EXPECTED}) AS expected_ms")
         .selectExpr("*", f"duration_ms > {SLOW_FACTOR} * expected_ms AS is_slow")
@@ -55,7 +55,10 @@ def _curves(runs: DataFrame, *by: str) -> DataFrame:
     """Least squares of y on x and its square q per group, solved from the covariances."""
     moments = runs.selectExpr("*", "x * x AS q").groupBy(*by).agg(
         *exprs("avg(x) AS mean_x", "avg(q) AS mean_q", "avg(y) AS mean_y", "min(x) AS low", "max(x) AS high"),
-        *exprs(f"var_pop(x) + try_divide({_PENALTY}D, count(*)) AS xx", f"var_pop(q) + try_divide({_PENALTY}D, count(*)) AS qq"),
+        *exprs(
+            f"var_pop(x) + try_divide({_PENALTY}D, count(*)) AS xx",
+            f"var_pop(q) + try_divide({_PENALTY}D, count(*)) AS qq",
+        ),
         *exprs("covar_pop(x, q) AS xq", "covar_pop(x, y) AS xy", "covar_pop(q, y) AS qy"),
     )
     return moments.selectExpr(

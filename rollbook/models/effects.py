@@ -37,19 +37,27 @@ def score_effects(submissions: DataFrame, penalty: float = 5.0, tolerance: float
         """Add `z`, the scaled residual, and `w`, the system's matrix times `z`."""
         state = state.selectExpr("*", "residual / weight AS z")
         users = user_means(pairs.join(state.select("assignment_id", "z"), "assignment_id"), "n * z")
-        coupling = lookup(pairs, users, ["user_id"], "inner").groupBy("assignment_id").agg(*exprs("sum(n * user_effect) AS c"))
+        coupling = (
+            lookup(pairs, users, ["user_id"], "inner")
+            .groupBy("assignment_id")
+            .agg(*exprs("sum(n * user_effect) AS c"))
+        )
         return state.join(coupling, "assignment_id").selectExpr(*state.columns, "residual - c AS w")
 
     state = (
         lookup(pairs, user_means(pairs, f"total - n * {mean}"), ["user_id"], "inner")
         .groupBy("assignment_id")
-        .agg(*exprs("sum(n) AS scores", f"{shrunken} AS weight", f"sum(total - n * ({mean} + user_effect)) AS residual"))
+        .agg(
+            *exprs("sum(n) AS scores", f"{shrunken} AS weight", f"sum(total - n * ({mean} + user_effect)) AS residual")
+        )
         .selectExpr("*", "0D AS effect", "0D AS direction", "0D AS image")
     )
     step = last_energy = None
     for _ in range(_MAX_STEPS):
         state, sums = written(
-            with_product(state), folder, "sum(residual * z) AS energy", "sum(w * z) AS curvature", "max(abs(residual)) AS worst"
+            with_product(
+                state
+            ), folder, "sum(residual * z) AS energy", "sum(w * z) AS curvature", "max(abs(residual)) AS worst"
         )
         # The matrix is diagonally dominant by at least the penalty, which bounds every effect's error.
         if (sums["worst"] or 0.0) <= tolerance * penalty:
@@ -70,7 +78,9 @@ def score_effects(submissions: DataFrame, penalty: float = 5.0, tolerance: float
     else:
         raise ArithmeticError(f"the effects did not settle within {_MAX_STEPS} steps")
 
-    users = user_means(pairs.join(state.select("assignment_id", "effect"), "assignment_id"), f"total - n * ({mean} + effect)")
-    return users.selectExpr("'user' AS kind", "user_id AS entity_id", "scores", f"{mean} + user_effect AS adjusted_score").union(
-        state.selectExpr("'assignment'", "assignment_id", "scores", f"{mean} + effect")
+    users = user_means(
+        pairs.join(state.select("assignment_id", "effect"), "assignment_id"), f"total - n * ({mean} + effect)"
     )
+    adjusted_users = users.selectExpr("'user'", "user_id", "scores", f"{mean} + user_effect")
+    adjusted_assignments = state.selectExpr("'assignment'", "assignment_id", "scores", f"{mean} + effect")
+    return adjusted_users.union(adjusted_assignments).toDF("kind", "entity_id", "scores", "adjusted_score")

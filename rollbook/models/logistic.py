@@ -20,7 +20,9 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[str], pe
     Without examples of both outcomes there is nothing to learn, and the result is a smoothed base rate.
     """
     examples, seen = measured(
-        training.selectExpr(f"CAST({label} AS double) AS label", f"CAST(array({', '.join(features)}) AS array<double>) AS x"),
+        training.selectExpr(
+            f"CAST({label} AS double) AS label", f"CAST(array({', '.join(features)}) AS array<double>) AS x"
+        ),
         "count(*) AS examples",
         "count_if(label = 1) AS positives",
     )

@@ -1,7 +1,8 @@
 """Graded matches between accounts that exact email matching may keep apart.
 
-The student number `sis_user_id` supplies the labels: where both accounts of a pair have one, it
-tells whether they are one person. It is no feature, so the model also grades pairs without it.
+The student number `sis_user_id` supplies the labels. It is no feature, so the model also grades
+pairs without one. Equal numbers prove a match, but a person's second account may have been given
+a new number, so the learned confidence is a lower bound.
 """
 
 from __future__ import annotations
@@ -26,13 +27,20 @@ _EVIDENCE = {
     "same_name": "a.name = b.name",
 }
 
+# Circumstances under which one person's accounts would not share an address anyway.
+_EXCUSES = {
+    "changed_login": "size(a.logins) > 1 OR size(b.logins) > 1",
+    "lacks_email": "a.email_normalized IS NULL OR b.email_normalized IS NULL",
+}
+
 
 def match_accounts(raw_users: DataFrame) -> DataFrame:
     """Links from a `user_id` to a smaller `matched_user_id`, with a `match_method` and a confidence from 0 to 100.
 
-    An account is compared with the first holder of each of its addresses, logins and its name, and
-    with emails one typing error away. That reaches every member of a group in linear work, even if
-    a placeholder is shared by a third of all accounts; the model learns to distrust such `holders`.
+    An account is compared with one anchor for each of its addresses, logins and its name, which is
+    the first holder with a student number if there is any, and with emails one typing error away.
+    That reaches every member of a group in linear work, even if a third of all accounts share a
+    placeholder. The model learns to distrust traits with many `holders`.
     """
     accounts = checkpointed(_accounts(raw_users))
     pairs = _candidates(accounts)
@@ -43,12 +51,12 @@ def match_accounts(raw_users: DataFrame) -> DataFrame:
             "user_id",
             "matched_user_id",
             "holders",
-            "a.student_number = b.student_number AS same_person",
-            *(f"({test}) IS TRUE AS {name}" for name, test in _EVIDENCE.items()),
+            "a.student_number = b.student_number AS same_number",
+            *(f"({test}) IS TRUE AS {name}" for name, test in (_EVIDENCE | _EXCUSES).items()),
         )
     )
-    features = [*(f"int({name})" for name in _EVIDENCE), "ln(holders)"]
-    probability = fit_probability(compared.where("same_person IS NOT NULL"), "same_person", features)
+    features = [*(f"int({name})" for name in _EVIDENCE | _EXCUSES), "ln(holders)"]
+    probability = fit_probability(compared.where("same_number IS NOT NULL"), "same_number", features)
     method = " ".join(f"WHEN {name} THEN '{name}'" for name in _EVIDENCE)
     return compared.selectExpr(
         "user_id",
@@ -75,17 +83,21 @@ def _accounts(raw_users: DataFrame) -> DataFrame:
 
 def _candidates(accounts: DataFrame) -> DataFrame:
     """The pairs to compare. `holders` counts the accounts with the rarest trait that brought them together."""
-    by_kind = accounts.selectExpr("user_id", "posexplode(array(addresses, logins, array(name))) AS (kind, traits)")
+    by_kind = accounts.selectExpr("*", "posexplode(array(addresses, logins, array(name))) AS (kind, traits)")
     shared = with_group_totals(
-        by_kind.selectExpr("user_id", "kind", "explode(traits) AS trait"),
+        by_kind.selectExpr("user_id", "student_number IS NULL AS unnumbered", "kind", "explode(traits) AS trait"),
         ["kind", "trait"],
         "user_id",
-        {"matched_user_id": ("min", "user_id"), "holders": ("sum", "1")},
+        {"anchor": ("min", "struct(unnumbered, user_id)"), "holders": ("sum", "1")},
     )
     typos = near_emails(primaries(accounts)).selectExpr("user_id_b", "user_id_a", "2L")
     return (
-        shared.where("user_id != matched_user_id")
-        .select("user_id", "matched_user_id", "holders")
+        shared.where("user_id != anchor.user_id")
+        .selectExpr(
+            "greatest(user_id, anchor.user_id) AS user_id",
+            "least(user_id, anchor.user_id) AS matched_user_id",
+            "holders",
+        )
         .union(typos)
         .groupBy("user_id", "matched_user_id")
         .agg(*exprs("min(holders) AS holders"))

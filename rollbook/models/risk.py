@@ -24,7 +24,10 @@ def late_probabilities(submissions: DataFrame, due_from: datetime) -> DataFrame:
     """
     rows, history = measured(
         submissions.where("user_id IS NOT NULL AND submitted_at IS NOT NULL AND due_at IS NOT NULL").selectExpr(
-            "submission_id", *_PRIOR_WEIGHTS, "submitted_at > due_at AS is_late", f"due_at < {time_literal(due_from)} AS past"
+            "submission_id",
+            *_PRIOR_WEIGHTS,
+            "submitted_at > due_at AS is_late",
+            f"due_at < {time_literal(due_from)} AS past",
         ),
         "count_if(past) AS total",
         "count_if(past AND is_late) AS late",
@@ -32,13 +35,19 @@ def late_probabilities(submissions: DataFrame, due_from: datetime) -> DataFrame:
     overall = (history["late"] + 1) / (history["total"] + 2)
     described, features = rows, []
     for key, weight in _PRIOR_WEIGHTS.items():
-        record = rows.where("past").groupBy(key).agg(*exprs(f"count(*) AS {key}_total", f"count_if(is_late) AS {key}_late"))
+        record = (
+            rows.where("past")
+            .groupBy(key)
+            .agg(*exprs(f"count(*) AS {key}_total", f"count_if(is_late) AS {key}_late"))
+        )
         described = lookup(described, record, [key])
         late = f"coalesce({key}_late - int(past AND is_late), 0)"
         total = f"coalesce({key}_total - int(past), 0)"
         features.append(f"ln(({late} + {weight * overall!r}D) / ({total} - {late} + {weight * (1 - overall)!r}D))")
     probability = fit_probability(described.where("past"), "is_late", features)
-    return described.where("NOT past").selectExpr("submission_id", "user_id", "is_late", f"{probability} AS late_probability")
+    return described.where("NOT past").selectExpr(
+        "submission_id", "user_id", "is_late", f"{probability} AS late_probability"
+    )
 
 
 _DROPOUT_FEATURES = (
@@ -74,7 +83,9 @@ def dropout_probabilities(enrollments: DataFrame, submissions: DataFrame, held_o
         )
     )
     in_course = work.groupBy("course_id", "user_id").agg(
-        *exprs("count(submitted_at) AS handed_in", "max(submitted_at) AS last_submitted_at", "avg(missing) AS missing_rate")
+        *exprs(
+            "count(submitted_at) AS handed_in", "max(submitted_at) AS last_submitted_at", "avg(missing) AS missing_rate"
+        )
     )
     courses = work.groupBy("course_id").agg(
         *exprs("count(DISTINCT assignment_id) AS assignments"),
@@ -88,8 +99,12 @@ def dropout_probabilities(enrollments: DataFrame, submissions: DataFrame, held_o
         .selectExpr("*", "if(status = 'active', NULL, status = 'inactive') AS dropped")
     )
     described = checkpointed(
-        lookup(lookup(lookup(outcomes, in_course, ["course_id", "user_id"]), courses, ["course_id"]), users, ["user_id"])
+        lookup(
+            lookup(lookup(outcomes, in_course, ["course_id", "user_id"]), courses, ["course_id"]), users, ["user_id"]
+        )
     )
     trains = f"dropped IS NOT NULL AND NOT ({held_out})"
     probability = fit_probability(described.where(trains), "dropped", _DROPOUT_FEATURES)
-    return described.where(f"NOT ({trains})").selectExpr("enrollment_id", "dropped", f"{probability} AS dropout_probability")
+    return described.where(f"NOT ({trains})").selectExpr(
+        "enrollment_id", "dropped", f"{probability} AS dropout_probability"
+    )

@@ -30,7 +30,11 @@ def student_segments(submissions: DataFrame, segments: int = 4) -> DataFrame:
         .groupBy("user_id")
         .agg(*exprs("count(*) AS submissions", "avg(score) AS avg_score", "avg(int(on_time_flag)) AS on_time_rate"))
         .where("avg_score IS NOT NULL AND on_time_rate IS NOT NULL"),
-        *(f"{statistic}({trait}) AS {statistic}_{name}" for name, trait in _TRAITS.items() for statistic in ("avg", "stddev_pop")),
+        *(
+            f"{statistic}({trait}) AS {statistic}_{name}"
+            for name, trait in _TRAITS.items()
+            for statistic in ("avg", "stddev_pop")
+        ),
     )
 
     def standardised(name: str) -> str:
@@ -58,7 +62,9 @@ def _seeds(points: DataFrame, count: int) -> list[Centre]:
     for draw in range(count):
         weight = f"{_nearest(centres)}.distance" if centres else "1"
         waiting_time = f"-ln((shiftrightunsigned(xxhash64({draw}, user_id), 11) + 1) / pow(2, 53))"
-        (point,) = points.selectExpr(f"min_by(struct({', '.join(_TRAITS)}), try_divide({waiting_time}, {weight}))").first()
+        (point,) = points.selectExpr(
+            f"min_by(struct({', '.join(_TRAITS)}), try_divide({waiting_time}, {weight}))"
+        ).first()
         if point is None:
             break
         centres.append(tuple(point))

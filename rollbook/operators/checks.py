@@ -83,7 +83,11 @@ def key_uniqueness(rows: DataFrame, key: Sequence[str], sampled: bool = False) -
 
 def duplicate_rate(rows: DataFrame, column: str, threshold: float = 0.0, sampled: bool = False) -> DataFrame:
     """The share of non-blank values that occur more than once: a value held three times adds three."""
-    counts = {"rows_with_value": "copies", "duplicated_rows": "if(copies > 1, copies, 0)", "duplicated_values": "copies > 1"}
+    counts = {
+        "rows_with_value": "copies",
+        "duplicated_rows": "if(copies > 1, copies, 0)",
+        "duplicated_values": "copies > 1",
+    }
     result = _repeats(rows.where(f"trim({column}) != ''"), [column], counts, sampled)
     result = result.selectExpr("*", "try_divide(duplicated_rows, rows_with_value) AS duplicate_rate")
     return _graded(result, "warn", f"duplicate_rate > {threshold}D")
@@ -120,7 +124,9 @@ def _rows_per_id(raw: DataFrame, facts: DataFrame, fact_id: str, flags: Sequence
     sides = raw.selectExpr("*", "true AS raw_rows").unionByName(
         facts.selectExpr("*", f"CAST({fact_id} AS string) AS id", "true AS fact_rows"), allowMissingColumns=True
     )
-    return sides.groupBy("id").agg(*exprs(*(f"count_if({name}) AS {name}" for name in ("raw_rows", "fact_rows", *flags))))
+    return sides.groupBy("id").agg(
+        *exprs(*(f"count_if({name}) AS {name}" for name in ("raw_rows", "fact_rows", *flags)))
+    )
 
 
 def reconciliation(
@@ -143,7 +149,9 @@ def reconciliation(
         "missing_in_fact": "if(fact_rows = 0, raw_rows, 0)",
         "extras_in_fact": "if(raw_rows = 0, fact_rows, 0)",
     }
-    sample = Sample("raw_rows = 0 OR fact_rows = 0", "id", ["raw_rows = 0", "if(raw_rows = 0, try_cast(id AS bigint), NULL)"])
+    sample = Sample(
+        "raw_rows = 0 OR fact_rows = 0", "id", ["raw_rows = 0", "if(raw_rows = 0, try_cast(id AS bigint), NULL)"]
+    )
     result = tally(ids, counts, sample if sampled else None)
     if sampled:
         missing_only = f"slice(sample_keys, 1, CAST(least(missing_in_fact, {SAMPLE_SIZE}) AS int))"
@@ -156,4 +164,6 @@ def mismatched_ids(raw: DataFrame, facts: DataFrame, fact_id: str) -> DataFrame:
     """Every row behind `reconciliation`'s two counts, as `side` and `id`."""
     raw_ids, fact_ids = raw.select("id"), facts.selectExpr(f"CAST({fact_id} AS string) AS fact_id")
     both = raw_ids.join(fact_ids, exprs("id = fact_id"), "full").where("id IS NULL OR fact_id IS NULL")
-    return both.selectExpr("if(fact_id IS NULL, 'missing_in_fact', 'extra_in_fact') AS side", "coalesce(id, fact_id) AS id")
+    return both.selectExpr(
+        "if(fact_id IS NULL, 'missing_in_fact', 'extra_in_fact') AS side", "coalesce(id, fact_id) AS id"
+    )

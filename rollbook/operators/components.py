@@ -39,5 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS low")
+    ends = edges.selectExpr(
+        "explode(array(a, b)) AS node", f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS low"
+    )
     return ends.groupBy("node").agg(*exprs(f"min_by(low, xxhash64({step}, low)) AS target"))

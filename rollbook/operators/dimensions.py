@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs
+from rollbook.operators.groups import lookup
 from rollbook.operators.merge import unmatched
 from rollbook.operators.ordered import with_sequence
 
+_MEMBER = ("dimension", "natural_id")
+
 
 def with_new_keys(batch: DataFrame, dimension: DataFrame, natural_id: str, surrogate_key: str) -> DataFrame:
     """Give the batch's ids that the dimension lacks the next integers, in id order; the others get null."""
@@ -28,15 +31,33 @@ def with_dimension_keys(facts: DataFrame, students: DataFrame, courses: DataFram
 
 def unresolved_ids(submissions: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
     """The user and course ids that submissions name but the dimensions lack, with the facts affected."""
-    named = submissions.selectExpr(
-        "submission_id", "stack(2, 'student', user_id, 'course', course_id) AS (dimension, natural_id)"
-    )
-    used = (
-        named.where("natural_id IS NOT NULL")
-        .groupBy("dimension", "natural_id")
-        .agg(*exprs("count(*) AS facts", "min(submission_id) AS first_submission_id"))
+    used = _named_ids(submissions).groupBy(*_MEMBER)
+    counted = used.agg(*exprs("count(*) AS facts", "min(submission_id) AS first_submission_id"))
+    return unmatched(counted, _members(students, courses), _MEMBER)
+
+
+def late_arrivals(submissions: DataFrame, users: DataFrame, courses: DataFrame) -> DataFrame:
+    """The users and courses that were first ingested after some of their submissions.
+
+    Builds in between left those `early_facts` without a key, and only a build from `backfill_from`
+    on reads them again.
+    """
+    arrivals = _members(users, courses, "ingested_at").groupBy(*_MEMBER).agg(*exprs("min(ingested_at) AS arrived_at"))
+    loads = _named_ids(submissions).groupBy(*_MEMBER, "ingested_at").agg(*exprs("count(*) AS facts"))
+    return (
+        lookup(loads, arrivals, _MEMBER, "inner")
+        .where("ingested_at < arrived_at")
+        .groupBy(*_MEMBER, "arrived_at")
+        .agg(*exprs("sum(facts) AS early_facts", "min(ingested_at) AS backfill_from"))
     )
-    known = students.selectExpr("'student' AS dimension", "user_id AS natural_id").union(
-        courses.selectExpr("'course'", "course_id")
+
+
+def _named_ids(submissions: DataFrame) -> DataFrame:
+    named = submissions.selectExpr("*", "stack(2, 'student', user_id, 'course', course_id) AS (dimension, natural_id)")
+    return named.where("natural_id IS NOT NULL")
+
+
+def _members(students: DataFrame, courses: DataFrame, *columns: str) -> DataFrame:
+    return students.selectExpr("'student' AS dimension", "user_id AS natural_id", *columns).union(
+        courses.selectExpr("'course'", "course_id", *columns)
     )
-    return unmatched(used, known, ["dimension", "natural_id"])

@@ -60,10 +60,13 @@ def with_columns(snapshots: DataFrame, text: str = "schema_json", name: str = "c
 
     def entry(column: Json, position: str) -> str:
         members = ", ".join(f"{reader(column.member(key))} AS `{key}`" for key, (reader, _) in _MEMBERS.items())
-        return let(f"struct({members})", lambda read: f"struct({read}.name AS name, {position} AS position, {read} AS entry)")
+        return let(
+            f"struct({members})", lambda read: f"struct({read}.name AS name, {position} AS position, {read} AS entry)"
+        )
 
     def last_per_name(entries: str) -> str:
-        return f"filter({entries}, (_one, _at) -> _one.name != '' AND NOT _one.name <=> get({entries}, _at + 1).name).entry"
+        superseded = f"_one.name <=> get({entries}, _at + 1).name"
+        return f"filter({entries}, (_one, _at) -> _one.name != '' AND NOT {superseded}).entry"
 
     def read(payload: Payload) -> dict[str, str]:
         entries = f"sort_array(coalesce({payload.root.member('columns').elements(entry)}, array()))"
@@ -96,7 +99,10 @@ def change_history(snapshots: DataFrame, baselines: DataFrame | None = None) ->
     pairs = with_running(timeline, ["table_name"], ["snapshot_time"], previous=previous).where("is_new")
     return _events(
         pairs.selectExpr(
-            "table_name", "snapshot_time AS detected_at", "previous.schema_json AS before_json", "schema_json AS after_json"
+            "table_name",
+            "snapshot_time AS detected_at",
+            "previous.schema_json AS before_json",
+            "schema_json AS after_json",
         )
     )
 
@@ -149,7 +155,8 @@ def breaking_changes(events: DataFrame) -> DataFrame:
         AND (before.char_max_length = {UNLIMITED_LENGTH} OR after.char_max_length < before.char_max_length)"""
     reason = f"""CASE
         WHEN change_type IN ('table_missing', 'column_removed') THEN change_type
-        WHEN change_type = 'column_added' THEN if(NOT after.is_nullable AND after.default IS NULL, 'required_added', NULL)
+        WHEN change_type = 'column_added'
+            THEN if(NOT after.is_nullable AND after.default IS NULL, 'required_added', NULL)
         WHEN NOT before.data_type <=> after.data_type THEN 'type_changed'
         WHEN ({shorter}) OR after.numeric_precision < before.numeric_precision
             OR after.numeric_scale < before.numeric_scale THEN 'narrowed'

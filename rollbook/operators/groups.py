@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs, identifier
-from rollbook.runtime import checkpointed, shuffle_partitions
+from rollbook.runtime import checkpointed, measured, shuffle_partitions
+
+# So many narrow rows take some ten megabytes.
+_FEW_ROWS = 100_000
 
 # At most this many keys are salted by `fan_out`; every other key has under a thousandth of the work.
 _HEAVIEST_KEYS = 1000
@@ -57,10 +60,21 @@ def lookup(rows: DataFrame, side: DataFrame, key: Sequence[str], how: str = "lef
     """Join `rows`, in which a key may be hot, to an aggregate with one row per key.
 
     Spark broadcasts the side if it measures it as small. Otherwise adaptive execution splits hot
-    partitions, but only if both inputs come straight from a shuffle. An aggregate on the join key
-    does not, so it is rebalanced first.
+    partitions, but only if both inputs come straight from a shuffle, and an aggregate on the join
+    key needs none. Passing its key through a one-row generator makes Spark shuffle it anyway.
+    """
+    others = [identifier(name) for name in side.columns if name not in key]
+    return rows.join(side.selectExpr(f"inline(array(struct({', '.join(key)})))", *others), list(key), how)
+
+
+def lookup_few(rows: DataFrame, side: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Like `lookup`, for a narrow side that is usually tiny although its input is huge.
+
+    Spark would learn that only after shuffling `rows`. So the side is computed and counted first,
+    and broadcast if it has few rows; if not, this is an ordinary join.
     """
-    return rows.join(side.hint("rebalance"), list(key), how)
+    side, size = measured(side, "count(*) AS rows")
+    return rows.join(F.broadcast(side) if size["rows"] <= _FEW_ROWS else side, list(key), how)
 
 
 def fan_out(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from rollbook import entities
 from rollbook.functions.emails import all_emails, first_email
-from rollbook.functions.sql import exprs
+from rollbook.functions.sql import exprs, time_literal
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import with_group_totals
 from rollbook.runtime import checkpointed
@@ -47,19 +49,33 @@ def exception_rows(resolved: DataFrame) -> DataFrame:
     return resolved.where("user_id != primary_user_id").selectExpr("*", *_DUPLICATE)
 
 
-def links_to_first_holder(holdings: DataFrame, *value: str) -> DataFrame:
-    """Link every `user_id` to the smallest other id that holds the same value, as `linked_user_id`.
+def stale_rows(identity_map: DataFrame, exceptions: DataFrame, last_run_at: datetime) -> DataFrame:
+    """The stored rows that the last run did not write, with the `cause`: 'demoted', 'promoted' or 'lost_email'."""
+    rows = both_tables(identity_map, exceptions)
+    fresh = f"updated_at >= {time_literal(last_run_at)}"
+    cause = "CASE now_in WHEN 'map' THEN 'promoted' WHEN 'exception' THEN 'demoted' ELSE 'lost_email' END"
+    return (
+        rows.where(f"NOT {fresh}")
+        .join(rows.where(fresh).selectExpr("user_id", "target AS now_in"), "user_id", "left")
+        .selectExpr("target", "user_id", "email_normalized", f"{cause} AS cause")
+    )
 
-    This connects a group with one link per member, where all pairs would be quadratic in its size.
-    """
-    linked = with_group_totals(holdings, value, "user_id", {"linked_user_id": ("min", "user_id")})
-    return linked.where("user_id != linked_user_id").select("user_id", "linked_user_id")
+
+def both_tables(identity_map: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """The rows of both identity tables; `target` is 'map' or 'exception'."""
+    return identity_map.selectExpr("*", "'map' AS target").unionByName(
+        exceptions.selectExpr("*", "'exception' AS target"), allowMissingColumns=True
+    )
 
 
 def clusters(addresses: DataFrame) -> DataFrame:
-    """Group users through chains of shared addresses: `user_id`, `cluster_id` (its least id), `cluster_size`."""
+    """Group users through chains of shared addresses: `user_id`, `cluster_id` (its least id), `cluster_size`.
+
+    The holders of an address are each linked to the first of them, not to one another.
+    """
     addresses = checkpointed(addresses)
-    links = links_to_first_holder(addresses.selectExpr("user_id", "explode(addresses) AS address"), "address")
+    held = addresses.selectExpr("user_id", "explode(addresses) AS address")
+    links = with_group_totals(held, ["address"], "user_id", {"first_id": ("min", "user_id")}).drop("address")
     members = checkpointed(connected_components(links).selectExpr("node AS user_id", "component"))
     sized = with_group_totals(members, ["component"], "user_id", {"least_id": ("min", "user_id"), "size": ("sum", "1")})
     return addresses.join(sized, "user_id", "left").selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from rollbook.functions.payload import with_fields
 from rollbook.functions.sql import exprs
 from rollbook.functions.text import trimmed
-from rollbook.operators.groups import latest, lookup
+from rollbook.operators.groups import latest, lookup_few
 from rollbook.runtime import spread
 
 REJECT_REASONS = ("invalid_json", "not_object", "missing_id")
@@ -69,17 +69,18 @@ def last_lines(good_lines: DataFrame, order: Sequence[str] = ("delivered_at", "l
     return latest(good_lines.drop("line_text", "verdict"), ["id"], order, "min(delivered_at) AS first_delivered_at")
 
 
-def with_marks(lines: DataFrame, stored_marks: DataFrame) -> DataFrame:
-    """Add the `mark` that would be in force for each classified line in a file-by-file load.
+def with_marks(lines: DataFrame, stored_marks: DataFrame, name: str = "mark", counted: str = "true") -> DataFrame:
+    """Add the mark that would be in force for each classified line in a file-by-file load.
 
-    That is the feed's `stored_mark`, raised by every time in its earlier files. Skipped lines lie
-    below the mark and cannot raise it, so files need not be visited in turn. `lines` is read twice.
+    That is the feed's `stored_mark`, raised by the time of every `counted` line in its earlier
+    files. Skipped lines lie below the mark and cannot raise it, so files need not be visited in
+    turn. `lines` is read twice.
     """
     earlier_files = "PARTITION BY feed ORDER BY delivered_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     marks = (
         lines.groupBy("feed", "delivered_at")
-        .agg(*exprs("max(updated_at) AS newest"))
+        .agg(*exprs(f"max(updated_at) FILTER (WHERE {counted}) AS newest"))
         .join(stored_marks, "feed", "left")
-        .selectExpr("feed", "delivered_at", f"greatest(stored_mark, max(newest) OVER ({earlier_files})) AS mark")
+        .selectExpr("feed", "delivered_at", f"greatest(stored_mark, max(newest) OVER ({earlier_files})) AS {name}")
     )
-    return lookup(lines, marks, ["feed", "delivered_at"])
+    return lookup_few(lines, marks, ["feed", "delivered_at"])

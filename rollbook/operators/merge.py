@@ -13,10 +13,10 @@ class DuplicateKeyError(ValueError):
     """A merge source holds a key twice, so it is open which row should win."""
 
 
-def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise `DuplicateKeyError`, naming one offender, if any key occurs more than once."""
-    repeated = rows.groupBy(*key).agg(*exprs("count(*) AS _copies")).where("_copies > 1")
-    (example,) = repeated.selectExpr(f"min(struct({', '.join(map(identifier, key))}))").first()
+def require_unique(keys: DataFrame) -> None:
+    """Raise `DuplicateKeyError`, naming one offender, if any row occurs more than once."""
+    repeated = keys.groupBy(*keys.columns).agg(*exprs("count(*) AS _copies")).where("_copies > 1")
+    (example,) = repeated.selectExpr("min(struct(* EXCEPT (_copies)))").first()
     if example is not None:
         raise DuplicateKeyError(f"the source repeats the key {example.asDict()}")
 
@@ -31,14 +31,14 @@ def replace_matching(target: DataFrame, doomed: DataFrame, rows: DataFrame) -> D
     return unmatched(target, doomed, doomed.columns).unionByName(rows, allowMissingColumns=True)
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], preserve: Sequence[str] = ()) -> DataFrame:
-    """A type-1 merge of a source with unique keys.
+def upsert(target: DataFrame, source: DataFrame, source_keys: DataFrame, preserve: Sequence[str] = ()) -> DataFrame:
+    """A type-1 merge on the columns of `source_keys`, which holds each key of the source once.
 
     A matched row takes every source value, nulls included, except in the `preserve` columns, whose
     source values are only used for inserts. Columns that the source lacks are preserved too. A key
     that the target repeats stays repeated, with every copy updated.
     """
-    given = source.columns
+    key, given = source_keys.columns, source.columns
     kept = [*preserve, *(name for name in target.columns if name not in given and name not in preserve)]
     stored = target.selectExpr(*map(identifier, key), f"struct({', '.join(map(identifier, kept or key))}) AS _stored")
 
@@ -49,7 +49,7 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], preserve: S
         return f"if(_stored IS NULL, {column if name in given else 'NULL'}, _stored.{column}) AS {column}"
 
     written = source.join(stored, list(key), "left").selectExpr(*map(value, target.columns))
-    return written.unionByName(unmatched(target, source, key))
+    return written.unionByName(unmatched(target, source_keys, key))
 
 
 def with_merge_actions(merged: DataFrame, before: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

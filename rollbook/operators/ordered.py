@@ -66,7 +66,8 @@ def group_sum(value: str) -> Running:
 def with_running(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Running) -> DataFrame:
     """Add one column per aggregate, over each key's rows in ascending order of the columns `order`.
 
-    Choosing the slices samples `rows`, which runs its last stage twice; checkpoint it if that is dear.
+    No two rows of a key may tie in that order. Choosing the slices samples `rows`, which runs its last
+    stage twice, so checkpoint it first if that is dear.
     """
     keys, ordering = ", ".join(key), ", ".join(order)
 
@@ -141,7 +142,9 @@ def distribution(rows: DataFrame, key: Sequence[str], value: str, quantiles: Map
         return f"if({below} = {above}, {below}, {below} * (1 - {fraction}) + {above} * {fraction})"
 
     named = [f"{quantile(share)} AS {name}" for name, share in quantiles.items()]
-    return placed.groupBy(*key).agg(*exprs("sum(_copies) AS size", "sum(_value * _copies) / sum(_copies) AS mean", *named))
+    return placed.groupBy(*key).agg(
+        *exprs("sum(_copies) AS size", "sum(_value * _copies) / sum(_copies) AS mean", *named)
+    )
 
 
 def as_of_join(rows: DataFrame, events: DataFrame, key: Sequence[str], row_time: str, event_time: str) -> DataFrame:
@@ -151,5 +154,5 @@ def as_of_join(rows: DataFrame, events: DataFrame, key: Sequence[str], row_time:
         rows.selectExpr(*key, f"{row_time} AS _time", "struct(*) AS _row"), allowMissingColumns=True
     )
     # Events have a null `_row`, so they sort before the rows of the same instant.
-    matched = with_running(timeline, key, ["_time", "_row"], _latest=max_before("_event"))
+    matched = with_running(timeline, key, ["_time", "_row", "_event"], _latest=max_before("_event"))
     return matched.where("_row IS NOT NULL").select("_row.*", "_latest.*")

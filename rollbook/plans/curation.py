@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.entities import COURSE, SUBMISSION
+from rollbook.functions.text import integer_id
 from rollbook.jobs.curate import build_curated, build_enrollment_fact, merge_courses, merge_students
 from rollbook.jobs.identity import build_identity_map
-from rollbook.operators.dimensions import unresolved_ids
+from rollbook.operators.dimensions import late_arrivals, unresolved_ids
 from rollbook.plans.common import load_feed_in_full, records, run_clock, run_number, students
 from rollbook.runtime import in_parallel
 from rollbook.schemas import DIM_COURSE, DIM_STUDENT, FACT_ENROLLMENT, FACT_SUBMISSION, RAW
@@ -40,6 +41,11 @@ def submission_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return records(Extracts(spark, data_dir), SUBMISSION).select("submission_id", *_SUBMISSION_COLUMNS)
 
 
+def course_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw courses as typed columns. Only a term that is an object has a name."""
+    return records(Extracts(spark, data_dir), COURSE).select("course_id", *COURSE.fields, "raw_updated_at")
+
+
 def curated_build_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of a first build, each with the email and the course id to which its keys lead."""
     warehouse = curated_sandbox(Extracts(spark, data_dir))
@@ -90,7 +96,15 @@ def fact_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     in_parallel(spark, build_students, lambda: merge_courses(warehouse, now))
     build_enrollment_fact(warehouse, now)
     return warehouse.read(FACT_ENROLLMENT).selectExpr(
-        "enrollment_id", "user_id", "course_id", "person_key", "course_key", *HAS_KEYS, "status", "raw_updated_at", "is_current"
+        "enrollment_id",
+        "user_id",
+        "course_id",
+        "person_key",
+        "course_key",
+        *HAS_KEYS,
+        "status",
+        "raw_updated_at",
+        "is_current",
     )
 
 
@@ -101,6 +115,14 @@ def unresolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return unresolved_ids(submissions, students(extracts), records(extracts, COURSE, "course_id"))
 
 
+def late_dimension_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users and courses that landed after some of their submissions, with the boundary that repairs those."""
+    extracts = Extracts(spark, data_dir)
+    users = extracts.raw("users").selectExpr(f"{integer_id('id')} AS user_id", "ingested_at")
+    submissions = records(extracts, SUBMISSION, "user_id", "course_id")
+    return late_arrivals(submissions, users, records(extracts, COURSE, "course_id"))
+
+
 def warehouse_refresh_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after a restamping load has carried source updates into an incremental build."""
     extracts = Extracts(spark, data_dir)

@@ -53,8 +53,12 @@ def schema_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     warehouse = extracts.sandbox(SCHEMA_SNAPSHOT)
     watch_catalog(warehouse, extracts.read(CATALOG), now=run_clock(1))
-    types = (f"get_json_object(change_detail_json, '$.{side}.data_type') AS {side}_type" for side in ("before", "after"))
-    return warehouse.read(SCHEMA_CHANGE_LOG).selectExpr("table_name", "change_type", "column_name", "changed_attributes", *types)
+    types = (
+        f"get_json_object(change_detail_json, '$.{side}.data_type') AS {side}_type" for side in ("before", "after")
+    )
+    return warehouse.read(SCHEMA_CHANGE_LOG).selectExpr(
+        "table_name", "change_type", "column_name", "changed_attributes", *types
+    )
 
 
 def breaking_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:

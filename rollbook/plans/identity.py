@@ -28,7 +28,14 @@ def identity_map_build(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Extracts(spark, data_dir).sandbox(RAW["users"])
     build_identity_map(warehouse, run_clock(1))
     return identity_tables(warehouse).select(
-        "user_id", "target", "email_normalized", "match_method", "match_confidence", "reason", "severity", "primary_user_id"
+        "user_id",
+        "target",
+        "email_normalized",
+        "match_method",
+        "match_confidence",
+        "reason",
+        "severity",
+        "primary_user_id",
     )
 
 
@@ -39,6 +46,12 @@ def identity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def identity_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a refresh on the newly exported users leaves out of date in either table, and why."""
+    warehouse = refreshed_identities(Extracts(spark, data_dir))
+    return identity.stale_rows(warehouse.read(IDENTITY_MAP), warehouse.read(IDENTITY_EXCEPTIONS), run_clock(2))
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's cluster of accounts, following shared addresses through chains of any length."""
     return identity.clusters(identity.user_addresses(Extracts(spark, data_dir).raw("users")))
@@ -59,7 +72,4 @@ def refreshed_identities(extracts: Extracts) -> Warehouse:
 
 
 def identity_tables(warehouse: Warehouse) -> DataFrame:
-    """The rows of both identity tables; `target` is 'map' or 'exception'."""
-    mapped = warehouse.read(IDENTITY_MAP).selectExpr("*", "'map' AS target")
-    exceptions = warehouse.read(IDENTITY_EXCEPTIONS).selectExpr("*", "'exception' AS target")
-    return mapped.unionByName(exceptions, allowMissingColumns=True)
+    return identity.both_tables(warehouse.read(IDENTITY_MAP), warehouse.read(IDENTITY_EXCEPTIONS))

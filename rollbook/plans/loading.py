@@ -41,7 +41,9 @@ _ENROLLMENTS = Table(
     ("enrollment_id",),
 )
 
-_USER_ADDRESSES = Table("cur.user_address", columns(user_id="bigint!", address="string!", origin="string!"), ("user_id",))
+_USER_ADDRESSES = Table(
+    "cur.user_address", columns(user_id="bigint!", address="string!", origin="string!"), ("user_id",)
+)
 
 
 def load_raw_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +95,18 @@ def jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("feed", "delivered_at", "line_no", "line_text")
 
 
+def raw_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every good export line as the raw row that it would become: its id, its text and its change time."""
+    lines = classify_lines(Extracts(spark, data_dir).export_lines())
+    return lines.where(IS_GOOD).select("line_id", "feed", "id", "raw_payload", "updated_at")
+
+
+def json_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw table's rows by the kind of their payload, and how many have a doubtful id."""
+    tables = _raw_tables(Extracts(spark, data_dir))
+    return loads.stacked({feed: loads.payload_validity(raw) for feed, raw in tables.items()})
+
+
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of export lines that cannot be loaded, each with its reason."""
     extracts = Extracts(spark, data_dir)
@@ -140,7 +154,9 @@ def replace_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def listed(users: DataFrame, origin: str) -> DataFrame:
-        return users.where("user_id IS NOT NULL").selectExpr("user_id", "explode(addresses) AS address", f"'{origin}' AS origin")
+        return users.where("user_id IS NOT NULL").selectExpr(
+            "user_id", "explode(addresses) AS address", f"'{origin}' AS origin"
+        )
 
     _, batch = in_parallel(
         spark,
@@ -176,6 +192,13 @@ def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.watermark_losses(lines, _raw_tables(extracts))
 
 
+def watermark_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's future-dated lines, and how many of its lines a mark pushed ahead by such lines would hide."""
+    extracts = Extracts(spark, data_dir)
+    lines = classify_lines(extracts.export_lines()).select("feed", "delivered_at", "verdict", "updated_at")
+    return loads.clock_skew(checkpointed(lines), watermarks.marks_by_feed(extracts.read(WATERMARK)))
+
+
 def export_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of stored submissions that loading the exports would set, clear or change."""
     extracts = Extracts(spark, data_dir)

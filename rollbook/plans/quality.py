@@ -104,7 +104,9 @@ def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = extracts.sandbox()
     for feed, table in RAW.items():
         warehouse.adopt(raw_table(f"raw_{feed}"), extracts.path(table))
-    sources = [Source(name, (f"landing_{name}", f"raw_{name}"), required) for name, required in _SOURCE_IS_REQUIRED.items()]
+    sources = [
+        Source(name, (f"landing_{name}", f"raw_{name}"), required) for name, required in _SOURCE_IS_REQUIRED.items()
+    ]
     return count_sources(warehouse, sources)
 
 
@@ -139,7 +141,10 @@ def dq_missing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows share an email, among all users and in the identity map after a refresh."""
     extracts = Extracts(spark, data_dir)
-    scopes = {"users": user_emails(extracts.raw("users")), "identity_map": refreshed_identities(extracts).read(IDENTITY_MAP)}
+    scopes = {
+        "users": user_emails(extracts.raw("users")),
+        "identity_map": refreshed_identities(extracts).read(IDENTITY_MAP),
+    }
     return union_all(
         checks.duplicate_rate(rows, "email_normalized", sampled=True).selectExpr(
             f"'{scope}' AS scope",
@@ -158,7 +163,10 @@ def dq_reference_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether raw enrollments and submissions name known users and courses."""
     extracts = Extracts(spark, data_dir)
     known = {"user_id": user_ids(extracts.raw("users")), "course_id": records(extracts, COURSE, "course_id")}
-    links = {entity.feed: checkpointed(records(extracts, entity, *known).select(*known)) for entity in (ENROLLMENT, SUBMISSION)}
+    links = {
+        entity.feed: checkpointed(records(extracts, entity, *known).select(*known))
+        for entity in (ENROLLMENT, SUBMISSION)
+    }
     return union_all(
         checks.key_coverage(rows, ids, field).selectExpr(
             f"'{feed}' AS feed",
@@ -179,8 +187,14 @@ def dq_samples_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's share of submissions by known students, with a sample of the others for its owner."""
     extracts = Extracts(spark, data_dir)
     submissions = records(extracts, SUBMISSION, "user_id", "course_id").where("course_id IS NOT NULL")
-    return checks.key_coverage(submissions, students(extracts), "user_id", "submission_id", by=["course_id"]).selectExpr(
-        "course_id", "total_rows", "total_rows - covered_rows AS uncovered_rows", "coverage_rate", "severity", JOINED_SAMPLE
+    coverage = checks.key_coverage(submissions, students(extracts), "user_id", "submission_id", by=["course_id"])
+    return coverage.selectExpr(
+        "course_id",
+        "total_rows",
+        "total_rows - covered_rows AS uncovered_rows",
+        "coverage_rate",
+        "severity",
+        JOINED_SAMPLE,
     )
 
 
@@ -192,7 +206,9 @@ def orphan_submission_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts that landed more than once under different ids, which an upsert by id cannot catch."""
-    return integrity.duplicate_attempts(records(Extracts(spark, data_dir), SUBMISSION, *integrity.ATTEMPT_KEY, "submitted_at"))
+    return integrity.duplicate_attempts(
+        records(Extracts(spark, data_dir), SUBMISSION, *integrity.ATTEMPT_KEY, "submitted_at")
+    )
 
 
 def submissions_without_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:

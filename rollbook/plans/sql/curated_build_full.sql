@@ -1,3 +1,4 @@
-SELECT submission_id, person_key, course_key, user_id, course_id, assignment_id, submitted_at, graded_at, due_at, score, attempt,
+SELECT submission_id, person_key, course_key, user_id, course_id, assignment_id, submitted_at, graded_at, due_at,
+    score, attempt,
     late_flag, missing_flag, on_time_flag, workflow_state, raw_updated_at, student_email, dim_course_id
 FROM facts

@@ -6,6 +6,7 @@ WITH compared AS (
     FROM submissions AS s JOIN last_good_lines AS l USING (feed, id)
 )
 SELECT submission_id, replace(name, '_flag', '') AS field,
-    CASE WHEN (stored ->> name) IS NULL THEN 'set' WHEN (exported ->> name) IS NULL THEN 'cleared' ELSE 'changed' END AS change, line_id
+    CASE WHEN (stored ->> name) IS NULL THEN 'set' WHEN (exported ->> name) IS NULL THEN 'cleared'
+        ELSE 'changed' END AS change, line_id
 FROM compared
 WHERE (stored ->> name) IS DISTINCT FROM (exported ->> name)

@@ -10,7 +10,8 @@ WITH outcomes AS (
 )
 SELECT field, (SELECT count(*) FROM submissions) - count(converts) AS absent, count(*) FILTER (converts) AS usable,
     count(*) FILTER (NOT converts) AS lost, count(*) FILTER (converts AND json_type = 'string') AS from_string
-FROM unnest(['user_id', 'course_id', 'assignment_id', 'attempt', 'score', 'submitted_at', 'graded_at', 'due_at', 'late', 'missing'])
+FROM unnest(['user_id', 'course_id', 'assignment_id', 'attempt', 'score', 'submitted_at', 'graded_at', 'due_at',
+    'late', 'missing'])
     AS audited (field)
 LEFT JOIN outcomes USING (field)
 GROUP BY field

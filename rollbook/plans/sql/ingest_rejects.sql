@@ -1 +1,2 @@
-SELECT line_id, feed, delivered_at, verdict AS reason, line_text FROM judged_lines WHERE verdict NOT IN ('good', 'blank')
+SELECT line_id, feed, delivered_at, verdict AS reason, line_text FROM judged_lines
+WHERE verdict NOT IN ('good', 'blank')

@@ -5,4 +5,5 @@ WITH batch AS (
 )
 SELECT * FROM batch
 UNION
-SELECT user_id, address, 'stored' FROM users JOIN payload_addresses USING (payload_no) WHERE user_id NOT IN (SELECT user_id FROM batch)
+SELECT user_id, address, 'stored' FROM users JOIN payload_addresses USING (payload_no)
+WHERE user_id NOT IN (SELECT user_id FROM batch)

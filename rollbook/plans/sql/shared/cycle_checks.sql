@@ -14,7 +14,8 @@ WITH raw AS (
 ), stored_facts AS (
     SELECT visible_in AS cycle, id, integer_id,
         EXISTS (FROM mapped AS m WHERE m.cycle = s.cycle AND m.user_id = s.user_id) AS has_person,
-        EXISTS (FROM built AS c WHERE c.feed = 'courses' AND c.visible_in = s.cycle AND c.integer_id = s.course_id) AS has_course
+        EXISTS (FROM built AS c WHERE c.feed = 'courses' AND c.visible_in = s.cycle AND c.integer_id = s.course_id)
+            AS has_course
     FROM built AS s
     WHERE feed = 'submissions'
     QUALIFY s.cycle = max(s.cycle) OVER (PARTITION BY visible_in, id)
@@ -25,7 +26,8 @@ WITH raw AS (
         SELECT payload_no FROM payload_fields WHERE field = 'email' AND trim(as_text, ' ') != ''
     ))::INT, id, NULL FROM raw WHERE feed = 'users'
     UNION ALL
-    SELECT cycle, 3, count(*), if(count(*) > 1, count(*), 0), email_normalized, -count(*) FROM mapped GROUP BY cycle, email_normalized
+    SELECT cycle, 3, count(*), if(count(*) > 1, count(*), 0), email_normalized, -count(*) FROM mapped
+    GROUP BY cycle, email_normalized
     UNION ALL SELECT cycle, 4, 1, (NOT has_person)::INT, id, integer_id FROM stored_facts
     UNION ALL SELECT cycle, 5, 1, (NOT has_course)::INT, id, integer_id FROM stored_facts
     UNION ALL
@@ -34,7 +36,8 @@ WITH raw AS (
     UNION ALL SELECT n // 6 + 1, n % 6 + 1, 0, 0, NULL, NULL FROM range(12) AS every_check (n)
 ), totals AS (
     SELECT cycle::INT AS cycle, check_no, sum(offending)::BIGINT AS numerator, sum(checked)::BIGINT AS denominator,
-        coalesce(array_to_string((list(sample_key ORDER BY place, sample_key) FILTER (offending > 0))[:10], ','), '') AS sample_keys,
+        coalesce(array_to_string((list(sample_key ORDER BY place, sample_key) FILTER (offending > 0))[:10], ','), '')
+            AS sample_keys,
         numerator / nullif(denominator, 0) AS ratio
     FROM findings
     GROUP BY cycle, check_no
@@ -43,7 +46,9 @@ SELECT cycle,
     ['raw.users.pk_unique.duplicate_rows', 'raw.users.email_missing_rate', 'identity_map.email_duplicate_rate',
         'fact_submission.person_fk_coverage', 'fact_submission.course_fk_coverage',
         'reconcile.raw_submissions_vs_fact_submission'][check_no] AS check_name,
-    CASE WHEN numerator = 0 OR (check_no = 2 AND ratio <= 0.05) THEN 'info' WHEN check_no = 1 THEN 'error' ELSE 'warn' END AS severity,
-    CASE WHEN check_no = 1 THEN numerator WHEN check_no < 4 THEN ratio WHEN check_no < 6 THEN 1 - ratio ELSE -numerator END AS metric_value,
+    CASE WHEN numerator = 0 OR (check_no = 2 AND ratio <= 0.05) THEN 'info' WHEN check_no = 1 THEN 'error'
+        ELSE 'warn' END AS severity,
+    CASE WHEN check_no = 1 THEN numerator WHEN check_no < 4 THEN ratio WHEN check_no < 6 THEN 1 - ratio
+        ELSE -numerator END AS metric_value,
     numerator, denominator, sample_keys
 FROM totals

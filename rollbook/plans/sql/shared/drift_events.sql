@@ -15,14 +15,16 @@ WITH steps AS (
     GROUP BY ALL
 )
 SELECT *,
-    CASE WHEN was IS NULL THEN 'column_added' WHEN now IS NULL THEN 'column_removed' ELSE 'column_changed' END AS change_type,
+    CASE WHEN was IS NULL THEN 'column_added' WHEN now IS NULL THEN 'column_removed'
+        ELSE 'column_changed' END AS change_type,
     CASE WHEN change_type = 'column_changed' THEN array_to_string(list_filter(
         json_keys(to_json(was)), lambda name: (to_json(was) ->> name) IS DISTINCT FROM (to_json(now) ->> name)
     ), ',') END AS changed_attributes
 FROM compared
 WHERE was IS DISTINCT FROM now
 UNION ALL BY NAME
-SELECT table_name, detected_at, is_stored, '' AS column_name, 'table_added' AS change_type FROM steps WHERE usable AND NOT seen
+SELECT table_name, detected_at, is_stored, '' AS column_name, 'table_added' AS change_type FROM steps
+WHERE usable AND NOT seen
 UNION ALL BY NAME
 SELECT table_name, false AS is_stored, '' AS column_name, 'table_missing' AS change_type
 FROM steps WHERE usable AND is_last AND steps.is_stored

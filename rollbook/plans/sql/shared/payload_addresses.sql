@@ -1,7 +1,8 @@
 -- Every address in every user payload. Sorting by place gives the order of the depth-first search.
 WITH RECURSIVE nodes AS (
     SELECT payload_no, n.id AS node, n.parent, n.type, n.value, n.fullkey,
-        coalesce(list_position(['email', 'email_address', 'login_id', 'user_email', 'user', 'contact'], n.key), 7) AS priority
+        coalesce(list_position(['email', 'email_address', 'login_id', 'user_email', 'user', 'contact'], n.key), 7)
+            AS priority
     FROM (SELECT * FROM payloads WHERE feed = 'users'),
         json_tree(CASE WHEN payload_kind NOT IN ('null', 'invalid') THEN raw_payload END) AS n
 ), placed AS (

@@ -16,8 +16,10 @@ WITH members AS (
     FROM with_nested
 )
 SELECT payload_no, field, top_level, json_type, as_text, bare,
-    CASE WHEN json_type = 'number' AND regexp_matches(bare, '[eE]') THEN TRY_CAST(trunc(TRY_CAST(bare AS DOUBLE)) AS BIGINT)
-        WHEN json_type = 'number' OR regexp_full_match(bare, '[+-]?\d+') THEN TRY_CAST(split_part(bare, '.', 1) AS BIGINT)
+    CASE WHEN json_type = 'number' AND regexp_matches(bare, '[eE]')
+        THEN TRY_CAST(trunc(TRY_CAST(bare AS DOUBLE)) AS BIGINT)
+        WHEN json_type = 'number' OR regexp_full_match(bare, '[+-]?\d+')
+            THEN TRY_CAST(split_part(bare, '.', 1) AS BIGINT)
     END AS as_integer,
     CASE WHEN regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(TRY_CAST(bare AS DOUBLE))
         THEN TRY_CAST(bare AS DOUBLE) END AS as_number,
@@ -25,7 +27,8 @@ SELECT payload_no, field, top_level, json_type, as_text, bare,
     CASE WHEN regexp_full_match(bare, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?')
         THEN TRY_CAST(regexp_extract(bare, '^.{10}(.\d\d:\d\d(:\d\d(\.\d{1,6})?)?)?') AS TIMESTAMP)
             - CASE WHEN regexp_matches(bare, '[+-]\d\d:\d\d$')
-                THEN to_minutes(TRY_CAST(bare[-6] || '1' AS INT) * (TRY_CAST(bare[-5:-4] AS INT) * 60 + TRY_CAST(bare[-2:] AS INT)))
+                THEN to_minutes(TRY_CAST(bare[-6] || '1'
+                    AS INT) * (TRY_CAST(bare[-5:-4] AS INT) * 60 + TRY_CAST(bare[-2:] AS INT)))
                 ELSE INTERVAL 0 MINUTE END
     END AS as_time
 FROM scalars

@@ -1,7 +1,8 @@
 -- Every raw row and export line with the fields of all feeds. A line takes its id and time from its payload.
 WITH pivoted AS (
     SELECT payload_no,
-        any_value(as_text) FILTER (field = 'id' AND (json_type = 'string' OR regexp_full_match(as_text, '-?\d+'))) AS own_id,
+        any_value(as_text) FILTER (field = 'id' AND (json_type = 'string' OR regexp_full_match(as_text, '-?\d+')))
+            AS own_id,
         any_value(as_time) FILTER (field = 'updated_at') AS own_time,
         any_value(as_integer) FILTER (field = 'user_id') AS user_id,
         any_value(as_integer) FILTER (field = 'course_id') AS course_id,

@@ -4,5 +4,6 @@ SELECT state, integer_id AS user_id, payload_no, email_normalized, coalesce(top_
 FROM (
     SELECT * FROM raw_states
     WHERE feed = 'users' AND integer_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY state, id ORDER BY ingested_at DESC NULLS LAST, raw_payload DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY state, id ORDER BY ingested_at DESC NULLS LAST,
+        raw_payload DESC NULLS LAST) = 1
 ) LEFT JOIN payload_emails USING (payload_no)

@@ -1,4 +1,5 @@
-SELECT job_name, severity, job_run_id, start_time, count(*) AS checks, sum(coalesce(numerator, 0))::BIGINT AS offending_rows,
+SELECT job_name, severity, job_run_id, start_time, count(*) AS checks,
+    sum(coalesce(numerator, 0))::BIGINT AS offending_rows,
     count(*) - count(numerator) AS skipped_checks
 FROM (
     SELECT * FROM job_runs WHERE status = 'success'

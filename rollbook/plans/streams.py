@@ -43,7 +43,10 @@ def stream_identity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = extracts.sandbox(RAW["users"])
     replay(extracts.export_lines("users"), "delivered_at", lambda stream: identity_stream(warehouse, stream).catch_up())
     return identity_tables(warehouse).selectExpr(
-        "user_id", "email_normalized", "coalesce(primary_user_id, user_id) AS primary_user_id", "target = 'map' AS is_primary"
+        "user_id",
+        "email_normalized",
+        "coalesce(primary_user_id, user_id) AS primary_user_id",
+        "target = 'map' AS is_primary",
     )
 
 
@@ -51,7 +54,11 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counts of good, blank and rejected lines for each export file."""
     extracts = Extracts(spark, data_dir)
     warehouse = extracts.sandbox()
-    replay(extracts.export_lines(), "delivered_at", lambda stream: exports.feed_quality_stream(warehouse, stream).catch_up())
+    replay(
+        extracts.export_lines(),
+        "delivered_at",
+        lambda stream: exports.feed_quality_stream(warehouse, stream).catch_up(),
+    )
     return warehouse.read(exports.FEED_QUALITY)
 
 

@@ -55,11 +55,15 @@ def missing_assignments(spark: SparkSession, data_dir: str, as_of: datetime = da
     extracts = Extracts(spark, data_dir)
     return teaching.missing_assignments(
         records(extracts, ENROLLMENT, "user_id", "course_id", "status"),
-        records(extracts, SUBMISSION, "user_id", "course_id", "assignment_id", "submitted_at", "due_at", "missing_flag"),
+        records(
+            extracts, SUBMISSION, "user_id", "course_id", "assignment_id", "submitted_at", "due_at", "missing_flag"
+        ),
         as_of,
     )
 
 
 def weekly_course_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's weekly submissions and its active, new and returning users."""
-    return teaching.weekly_activity(records(Extracts(spark, data_dir), SUBMISSION, "course_id", "user_id", "submitted_at"))
+    return teaching.weekly_activity(
+        records(Extracts(spark, data_dir), SUBMISSION, "course_id", "user_id", "submitted_at")
+    )

@@ -147,7 +147,9 @@ def monthly_reliability(runs: DataFrame) -> DataFrame:
     key = ["job_name", "month"]
     runs = runs.selectExpr("*", "trunc(CAST(start_time AS date), 'month') AS month")
     outcomes = runs.groupBy(*key).agg(
-        *exprs("count(*) AS runs", "count_if(status = 'success') AS successes", "count_if(status = 'failed') AS failures")
+        *exprs(
+            "count(*) AS runs", "count_if(status = 'success') AS successes", "count_if(status = 'failed') AS failures"
+        )
     )
     durations = distribution(runs.where("status = 'success'"), key, "duration_ms", {"median_duration_ms": 0.5})
     errors = (

@@ -132,7 +132,9 @@ def missing_assignments(enrollments: DataFrame, submissions: DataFrame, as_of: d
     work = checkpointed(
         submissions.where("course_id IS NOT NULL AND assignment_id IS NOT NULL")
         .groupBy(*key)
-        .agg(*exprs("max(due_at) AS due_at", "count(submitted_at) > 0 AS handed_in", "bool_or(missing_flag) AS flagged"))
+        .agg(
+            *exprs("max(due_at) AS due_at", "count(submitted_at) > 0 AS handed_in", "bool_or(missing_flag) AS flagged")
+        )
     )
     assignments = work.groupBy("course_id", "assignment_id").agg(*exprs("max(due_at) AS due_at"))
     active = enrollments.where(f"user_id IS NOT NULL AND {folded('status')} = 'active'").select("user_id", "course_id")

@@ -32,6 +32,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # With this the last of two equal JSON keys counts; without it the payload is invalid.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Jobs repeat a few hundred plan fragments, which the default of 100 would keep recompiling.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -60,7 +62,8 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+            shared = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master)
+            context.setCheckpointDir(shared)
         return context.getCheckpointDir()
 
 

@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.sql import exprs, time_literal
+from rollbook.operators.groups import lookup_few
 from rollbook.runtime import union_all
 from rollbook.sources.files import FileSystem
 
@@ -22,7 +23,7 @@ _POSITION = """struct(
     struct(_metadata.file_path, _metadata.file_block_start) AS split,
     monotonically_increasing_id() AS sequence) AS position"""
 
-_DELIVERY_FOLDER = re.compile(r".*/delivered=([^/]+)")
+DELIVERY_FOLDER = ".*/delivered=([^/]+)"
 
 
 @dataclass(frozen=True, order=True)
@@ -35,7 +36,7 @@ class Delivery:
     @classmethod
     def containing(cls, path: str) -> Delivery:
         """The delivery to which a file or folder of an inbox belongs."""
-        folder = _DELIVERY_FOLDER.match(path)
+        folder = re.match(DELIVERY_FOLDER, path)
         if folder is None:
             raise ValueError(f"not inside a delivered=<time> folder: {path}")
         return cls(datetime.fromisoformat(folder[1]), folder[0])
@@ -54,6 +55,8 @@ def read_lines(spark: SparkSession, deliveries: Iterable[Delivery]) -> DataFrame
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """Like `read_lines`, for all deliveries of an inbox in one scan, with their `feed`."""
     lines = spark.read.schema("value string, feed string, delivered string").text(inbox)
+    if not lines.inputFiles():
+        lines = spark.read.text(inbox).selectExpr("value", "'' AS feed", "string(NULL) AS delivered")
     delivered_at = "CAST(regexp_replace(delivered, 'T(..)(..)', ' $1:$2:') AS timestamp_ntz) AS delivered_at"
     return lines.selectExpr("feed", delivered_at, _POSITION, "value AS line_text")
 
@@ -68,7 +71,7 @@ def with_line_numbers(chosen: DataFrame, lines: DataFrame, export: Iterable[str]
     offsets = splits.selectExpr(
         *export, "split", f"sum(size) OVER (PARTITION BY {', '.join(export)} ORDER BY split) - size - start AS shift"
     )
-    numbered = chosen.selectExpr("*", "position.split").join(offsets, [*export, "split"])
+    numbered = lookup_few(chosen.selectExpr("*", "position.split"), offsets, [*export, "split"])
     return numbered.selectExpr(*chosen.columns, "position.sequence + shift + 1 AS line_no")
 
 

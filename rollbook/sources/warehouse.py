@@ -14,12 +14,11 @@ A job that stops leaves the previous commit in force. Nothing is ever deleted.
 from __future__ import annotations
 
 import json
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from copy import copy
-from typing import Any, NamedTuple
+from typing import NamedTuple, TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +28,19 @@ from rollbook.functions.sql import identifier, string_literal
 from rollbook.operators import merge as merging
 from rollbook.runtime import in_parallel, local_rows
 from rollbook.schemas import Table
+from rollbook.sources.commits import Commits, ConcurrentChangeError, Draft
 from rollbook.sources.files import FileSystem
 
 # Up to this size, rewriting a whole table is cheaper than finding the files that a change touches.
 SMALL_TABLE_BYTES = 32 << 20
 
+_CONFLICT_RETRIES = 20
 
-class MissingTableError(LookupError):
-    """A table that a job needs does not exist."""
+Result = TypeVar("Result")
 
 
-class ConcurrentChangeError(RuntimeError):
-    """Another writer changed the same table first. Nothing was published, so the job can be rerun."""
+class MissingTableError(LookupError):
+    """A table that a job needs does not exist."""
 
 
 class _Version(NamedTuple):
@@ -48,60 +48,6 @@ class _Version(NamedTuple):
     file_sizes: dict[str, int]
 
 
-class _Commits:
-    """A small dictionary whose every state is a numbered JSON file."""
-
-    def __init__(self, files: FileSystem, folder: str) -> None:
-        self._files, self._folder = files, folder
-        self._lock = threading.RLock()
-        names = [entry.name for entry in files.entries(folder)] if files.exists(folder) else []
-        self._next = int(max(names, default="0").removesuffix(".json"))
-        self._state: dict[str, Any] = {}
-
-    def _next_file(self) -> str:
-        return f"{self._folder}/{self._next:012d}.json"
-
-    def state(self) -> dict[str, Any]:
-        with self._lock:
-            while self._files.exists(self._next_file()):
-                self._state = json.loads(self._files.read_text(self._next_file()))
-                self._next += 1
-            return self._state
-
-    def apply(self, changes: dict[str, Any], based_on: dict[str, Any]) -> None:
-        with self._lock:
-            while True:
-                state = _changed(self.state(), changes, based_on)
-                if self._files.publish_text(self._next_file(), json.dumps(state)):
-                    self._state, self._next = state, self._next + 1
-                    return
-                if not self._files.exists(self._next_file()):
-                    raise OSError(f"could not publish {self._next_file()}")
-
-
-class _Draft:
-    """Stands in for `_Commits` during a transaction and holds its changes back."""
-
-    def __init__(self, state: dict[str, Any]) -> None:
-        self.base = self._state = state
-        self.changes: dict[str, Any] = {}
-        self._lock = threading.Lock()
-
-    def state(self) -> dict[str, Any]:
-        return self._state
-
-    def apply(self, changes: dict[str, Any], based_on: dict[str, Any]) -> None:
-        with self._lock:
-            self._state = _changed(self._state, changes, based_on)
-            self.changes.update(changes)
-
-
-def _changed(state: dict[str, Any], changes: dict[str, Any], based_on: dict[str, Any]) -> dict[str, Any]:
-    if conflicts := [name for name in changes if state.get(name) != based_on.get(name)]:
-        raise ConcurrentChangeError(f"changed by another writer: {', '.join(conflicts)}")
-    return {name: value for name, value in {**state, **changes}.items() if value is not None}
-
-
 class Warehouse:
     """The tables under `root`, which may be any location that Spark can read and write."""
 
@@ -110,14 +56,14 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self._small_table_bytes = small_table_bytes
         self._files = FileSystem(spark, self.root)
-        self._commits: _Commits | _Draft = _Commits(self._files, f"{self.root}/_commits")
+        self._commits: Commits | Draft = Commits(self._files, f"{self.root}/_commits")
         self._versions: dict[str, _Version] = {}
 
     def tables(self) -> list[str]:
         return sorted(entry.removeprefix("table:") for entry in self._commits.state() if entry.startswith("table:"))
 
     def exists(self, table: Table | str) -> bool:
-        return _entry(table) in self._commits.state()
+        return self._commits.get(_entry(table)) is not None
 
     def resolve(self, candidates: Sequence[str], required: bool = True) -> str | None:
         """The first of the names that exists. If none does: an error, or None unless `required`."""
@@ -138,29 +84,48 @@ class Warehouse:
         version = self._version(table)
         return self._scan(version.schema, version.file_sizes)
 
+    def superseded_files(self, name: str) -> Iterator[str]:
+        """A table's data files that its current version does not use.
+
+        They can be expired once they are older than any job that may still be reading or writing them.
+        """
+        in_use = self._version(name).file_sizes if self.exists(name) else {}
+        for version in self._files.entries(f"{self.root}/{name}"):
+            yield from (entry.path for entry in self._files.entries(version.path) if entry.path not in in_use)
+
     def progress(self, name: str) -> int:
         """A counter, 0 at first, that a transaction can advance together with its tables."""
-        return self._commits.state().get(f"progress:{name}", 0)
+        return self._commits.get(f"progress:{name}") or 0
 
     def advance(self, name: str, value: int) -> None:
-        self._commits.apply({f"progress:{name}": value}, self._commits.state())
+        self._commits.apply({f"progress:{name}": value})
 
     @contextmanager
     def transaction(self) -> Iterator[Warehouse]:
         """A view of the warehouse whose writes take effect together when the block ends, or not at all."""
-        draft = _Draft(self._commits.state())
         view = copy(self)
-        view._commits = draft
+        view._commits = draft = Draft(self._commits)
         yield view
-        if draft.changes:
-            self._commits.apply(draft.changes, draft.base)
+        draft.publish()
+
+    def with_retries(self, step: Callable[[Warehouse], Result]) -> Result:
+        """Run a cheap step on a much shared table as a transaction, again if another writer got there first."""
+
+        def attempt() -> Result:
+            with self.transaction() as view:
+                return step(view)
+
+        for _ in range(_CONFLICT_RETRIES):
+            with suppress(ConcurrentChangeError):
+                return attempt()
+        return attempt()
 
     def adopt(self, table: Table, path: str) -> None:
         """Start a table from an existing Parquet file, or a flat folder of them, without copying or changing it."""
         self._publish(table.name, self._new_version(table.name), table.schema, dict(self._files.entries(path)))
 
     def drop(self, table: Table | str) -> None:
-        self._commits.apply({_entry(table): None}, self._commits.state())
+        self._commits.apply({_entry(table): None})
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's schema and rows."""
@@ -177,17 +142,20 @@ class Warehouse:
         with self.transaction() as view:
             view.append(table, merging.unmatched(rows, view.read(table), table.key) if view.exists(table) else rows)
 
-    def merge(self, table: Table, source: DataFrame, preserve: Sequence[str] = ()) -> None:
-        """Update or insert by key as `operators.merge.upsert` does. A source that repeats a key is refused."""
-
-        def upsert(stored: DataFrame) -> DataFrame:
-            return merging.upsert(stored, source, table.key, preserve)
+    def merge(
+        self, table: Table, source: DataFrame, preserve: Sequence[str] = (), same_keys: DataFrame | None = None
+    ) -> None:
+        """Update or insert by key as `operators.merge.upsert` does. A source that repeats a key is refused.
 
+        The source's keys are needed several times. If it is dear to compute, `same_keys` can be a
+        cheaper DataFrame with the same keys, such as the batch before its lookups.
+        """
+        keys = (source if same_keys is None else same_keys).select(*table.key)
         with self.transaction() as view:
             in_parallel(
                 self.spark,
-                lambda: merging.require_unique(source, table.key),
-                lambda: view.rewrite(table, source.select(*table.key), upsert),
+                lambda: merging.require_unique(keys),
+                lambda: view.rewrite(table, keys, lambda stored: merging.upsert(stored, source, keys, preserve)),
             )
 
     def replace(self, table: Table, rows: DataFrame, matching: DataFrame | None = None) -> None:
@@ -221,7 +189,7 @@ class Warehouse:
 
     def _version(self, table: Table | str) -> _Version:
         """The current version. For a declared table, its schema includes newly declared columns."""
-        folder = self._commits.state().get(_entry(table))
+        folder = self._commits.get(_entry(table))
         if folder is None:
             if isinstance(table, str):
                 raise MissingTableError(f"table {table} does not exist")
@@ -245,7 +213,7 @@ class Warehouse:
         listing = json.dumps({"schema": schema.jsonValue(), "files": file_sizes})
         self._files.write_text(f"{self.root}/{folder}/_table.json", listing)
         self._versions[folder] = _Version(schema, file_sizes)
-        self._commits.apply({_entry(name): folder}, self._commits.state())
+        self._commits.apply({_entry(name): folder})
 
 
 def _entry(table: Table | str) -> str:

@@ -17,7 +17,9 @@ from rollbook.sources.warehouse import Warehouse
 
 
 def state_table(name: str, id_column: str, **remembered: str) -> Table:
-    return Table(name, columns(**{id_column: "bigint!"}, delivered_at="time!", line_id="bigint!", **remembered), (id_column,))
+    return Table(
+        name, columns(**{id_column: "bigint!"}, delivered_at="time!", line_id="bigint!", **remembered), (id_column,)
+    )
 
 
 def feed_changes(lines: DataFrame, feed: str) -> DataFrame:

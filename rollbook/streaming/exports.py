@@ -8,7 +8,7 @@ from rollbook.functions.sql import exprs
 from rollbook.jobs.load import load_new_deliveries
 from rollbook.operators.lines import IS_GOOD, REJECT_REASONS, classify_lines
 from rollbook.schemas import Table, columns
-from rollbook.sources.jsonl import Delivery, feed_folder
+from rollbook.sources.jsonl import DELIVERY_FOLDER, Delivery, feed_folder
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.journal import TableStream, drain, stream_folder
 
@@ -41,8 +41,10 @@ def raw_load_stream(warehouse: Warehouse, inbox: str, feed: str, restamp: bool =
     """
     reader = warehouse.spark.readStream.format("binaryFile").schema(_FILE_LISTING).option("recursiveFileLookup", True)
 
-    def load(view: Warehouse, files: DataFrame) -> None:
-        load_new_deliveries(view, feed, sorted({Delivery.containing(row.path) for row in files.collect()}), restamp)
+    def load(_: Warehouse, files: DataFrame) -> None:
+        # The loader recognises a replay by itself, so it commits file by file, outside the stream's transaction.
+        folders = files.selectExpr(f"regexp_extract(path, '{DELIVERY_FOLDER}', 0)").distinct().collect()
+        load_new_deliveries(warehouse, feed, [Delivery.containing(folder) for (folder,) in folders], restamp)
 
     return TableStream(warehouse, f"load_{feed}", reader.load(f"{feed_folder(inbox, feed)}/*").select("path"), load)
 
@@ -62,13 +64,17 @@ def feed_quality_stream(warehouse: Warehouse, lines: DataFrame) -> TableStream:
                 stored.drop("reject_rate")
                 .unionByName(arrived)
                 .groupBy(*key)
-                .agg(*exprs(*(f"sum({name}) AS {name}" for name in _LINE_COUNTS), "max(newest_update) AS newest_update"))
+                .agg(
+                    *exprs(*(f"sum({name}) AS {name}" for name in _LINE_COUNTS), "max(newest_update) AS newest_update")
+                )
                 .selectExpr("*", f"try_divide({' + '.join(REJECT_REASONS)}, total_lines - blank) AS reject_rate")
             )
 
         view.rewrite(FEED_QUALITY, arrived.select(*key), combined)
 
-    return TableStream(warehouse, "feed_quality", classify_lines(lines).select(*key, "verdict", "updated_at"), add_counts)
+    return TableStream(
+        warehouse, "feed_quality", classify_lines(lines).select(*key, "verdict", "updated_at"), add_counts
+    )
 
 
 def log_versions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

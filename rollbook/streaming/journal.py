@@ -24,7 +24,7 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType) -> DataF
 
 
 def drain(stream: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Append all that `stream` has by now to the table in `folder`, resuming from its checkpoint, and read that table."""
+    """Append what `stream` has gained since the last call to the table in `folder`, and return that table."""
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").partitionBy(*partition_by)
     writer.trigger(availableNow=True).start(f"{folder}/rows", format="parquet").awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows")

@@ -19,7 +19,12 @@ from rollbook.streaming.journal import TableStream
 FACT_LINES = state_table("stream.fact_lines", "submission_id")
 
 _CONTRIBUTIONS = state_table(
-    "stream.daily_contributions", "submission_id", course_id="bigint", submitted_date="date", score="double", past_due="boolean"
+    "stream.daily_contributions",
+    "submission_id",
+    course_id="bigint",
+    submitted_date="date",
+    score="double",
+    past_due="boolean",
 )
 
 DAILY_SUBMISSIONS = Table(
