@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs
-from rollbook.operators.groups import lookup
+from rollbook.operators.groups import HotKeys
 from rollbook.runtime import scratch_folder, written
 
 _MAX_STEPS = 1000
@@ -29,6 +29,7 @@ def score_effects(submissions: DataFrame, penalty: float = 5.0, tolerance: float
         "sum(total) / sum(n) AS mean",
     )
     mean, shrunken = f"{overall['mean'] or 0.0!r}D", f"(sum(n) + {penalty!r}D)"
+    by_user, by_assignment = HotKeys(pairs, ["user_id"]), HotKeys(pairs, ["assignment_id"])
 
     def user_means(rows: DataFrame, total: str) -> DataFrame:
         return rows.groupBy("user_id").agg(*exprs("sum(n) AS scores", f"sum({total}) / {shrunken} AS user_effect"))
@@ -36,16 +37,16 @@ def score_effects(submissions: DataFrame, penalty: float = 5.0, tolerance: float
     def with_product(state: DataFrame) -> DataFrame:
         """Add `z`, the scaled residual, and `w`, the system's matrix times `z`."""
         state = state.selectExpr("*", "residual / weight AS z")
-        users = user_means(pairs.join(state.select("assignment_id", "z"), "assignment_id"), "n * z")
+        users = user_means(by_assignment.join(pairs, state.select("assignment_id", "z")), "n * z")
         coupling = (
-            lookup(pairs, users, ["user_id"], "inner")
+            by_user.join(pairs, users)
             .groupBy("assignment_id")
             .agg(*exprs("sum(n * user_effect) AS c"))
         )
         return state.join(coupling, "assignment_id").selectExpr(*state.columns, "residual - c AS w")
 
     state = (
-        lookup(pairs, user_means(pairs, f"total - n * {mean}"), ["user_id"], "inner")
+        by_user.join(pairs, user_means(pairs, f"total - n * {mean}"))
         .groupBy("assignment_id")
         .agg(
             *exprs("sum(n) AS scores", f"{shrunken} AS weight", f"sum(total - n * ({mean} + user_effect)) AS residual")
@@ -79,7 +80,7 @@ def score_effects(submissions: DataFrame, penalty: float = 5.0, tolerance: float
         raise ArithmeticError(f"the effects did not settle within {_MAX_STEPS} steps")
 
     users = user_means(
-        pairs.join(state.select("assignment_id", "effect"), "assignment_id"), f"total - n * ({mean} + effect)"
+        by_assignment.join(pairs, state.select("assignment_id", "effect")), f"total - n * ({mean} + effect)"
     )
     adjusted_users = users.selectExpr("'user'", "user_id", "scores", f"{mean} + user_effect")
     adjusted_assignments = state.selectExpr("'assignment'", "assignment_id", "scores", f"{mean} + effect")

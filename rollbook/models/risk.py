@@ -40,7 +40,7 @@ def late_probabilities(submissions: DataFrame, due_from: datetime) -> DataFrame:
             .groupBy(key)
             .agg(*exprs(f"count(*) AS {key}_total", f"count_if(is_late) AS {key}_late"))
         )
-        described = lookup(described, record, [key])
+        described = lookup(described, record, [key], same_keys=rows)
         late = f"coalesce({key}_late - int(past AND is_late), 0)"
         total = f"coalesce({key}_total - int(past), 0)"
         features.append(f"ln(({late} + {weight * overall!r}D) / ({total} - {late} + {weight * (1 - overall)!r}D))")
@@ -93,16 +93,15 @@ def dropout_probabilities(enrollments: DataFrame, submissions: DataFrame, held_o
     )
     users = work.groupBy("user_id").agg(*exprs("avg(late) AS user_late_rate", "avg(score) AS user_score"))
 
-    outcomes = (
+    outcomes = checkpointed(
         enrollments.selectExpr("enrollment_id", "user_id", "course_id", f"{folded('status')} AS status")
         .where("user_id IS NOT NULL AND course_id IS NOT NULL AND status IN ('active', 'completed', 'inactive')")
         .selectExpr("*", "if(status = 'active', NULL, status = 'inactive') AS dropped")
     )
-    described = checkpointed(
-        lookup(
-            lookup(lookup(outcomes, in_course, ["course_id", "user_id"]), courses, ["course_id"]), users, ["user_id"]
-        )
-    )
+    described = outcomes
+    for key, behaviour in ((["course_id", "user_id"], in_course), (["course_id"], courses), (["user_id"], users)):
+        described = lookup(described, behaviour, key, same_keys=outcomes)
+    described = checkpointed(described)
     trains = f"dropped IS NOT NULL AND NOT ({held_out})"
     probability = fit_probability(described.where(trains), "dropped", _DROPOUT_FEATURES)
     return described.where(f"NOT ({trains})").selectExpr(

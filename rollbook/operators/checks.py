@@ -105,9 +105,18 @@ def missing_rate(raw: DataFrame, path: str, threshold: float, sampled: bool = Fa
 def key_coverage(
     rows: DataFrame, known: DataFrame, key: str, sample_by: str | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Split rows into those whose `key` is null, is absent from `known`, or is covered by it."""
-    marked = lookup(rows, known.select(key).distinct().selectExpr(key, "true AS _known"), [key])
-    counts = {"total_rows": "1", "null_key_rows": f"{key} IS NULL", "covered_rows": "_known"}
+    """Split rows into those whose `key` is null, is absent from `known`, or is covered. `rows` may be read twice."""
+    if sample_by:
+        counted = rows.selectExpr(*by, key, sample_by, "1 AS copies")
+    else:
+        counted = rows.groupBy(*by, key).agg(*exprs("count(*) AS copies"))
+    keys = known.selectExpr(key, "true AS _known").distinct()
+    marked = lookup(counted, keys, [key], same_keys=rows) if sample_by or by else counted.join(keys, key, "left")
+    counts = {
+        "total_rows": "copies",
+        "null_key_rows": f"if({key} IS NULL, copies, 0)",
+        "covered_rows": "if(_known, copies, 0)",
+    }
     result = tally(marked, counts, Sample("_known IS NULL", sample_by) if sample_by else None, by).selectExpr(
         "*",
         "total_rows - null_key_rows - covered_rows AS bad_fk_rows",

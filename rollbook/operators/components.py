@@ -27,17 +27,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if merges and not remaining["edges"]:
             break
         merges.append(_merge_targets(edges, step))
-        for end in "ab":
-            edges = lookup(edges, merges[-1].toDF(end, "target"), [end]).drop(end).withColumnRenamed("target", end)
+        edges = _moved(edges, merges[-1])
 
     # Going backwards starts with the smallest steps, so every join is no larger than its own step.
     labels = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
-        followed = lookup(merge, labels.toDF("target", "component"), ["target"])
+        followed = lookup(merge, labels.toDF("target", "component"), ["target"], same_keys=merge)
         labels = followed.selectExpr("node", "coalesce(component, target) AS component")
     return labels
 
 
+def _moved(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    halfway = lookup(edges, merge.toDF("a", "new_a"), ["a"], same_keys=edges)
+    return lookup(halfway, merge.toDF("b", "new_b"), ["b"], same_keys=edges).selectExpr("new_a AS a", "new_b AS b")
+
+
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     ends = edges.selectExpr(
         "explode(array(a, b)) AS node", f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS low"

@@ -22,11 +22,11 @@ def with_new_keys(batch: DataFrame, dimension: DataFrame, natural_id: str, surro
 def with_dimension_keys(facts: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
     """Add `person_key` and `course_key`. A fact whose id is null or unknown stays, with a null key.
 
-    No broadcast is forced, since dimensions grow. Spark broadcasts one while it is small, and
-    otherwise splits the partitions of a hot course or of the null ids.
+    Dimensions grow, so each is broadcast only while it is small. Beyond that, `facts` is read again
+    to find the ids that need salting, such as a course that everyone takes.
     """
-    with_person = facts.join(students.select("user_id", "person_key"), "user_id", "left")
-    return with_person.join(courses.select("course_id", "course_key"), "course_id", "left")
+    with_person = lookup(facts, students.select("user_id", "person_key"), ["user_id"], same_keys=facts)
+    return lookup(with_person, courses.select("course_id", "course_key"), ["course_id"], same_keys=facts)
 
 
 def unresolved_ids(submissions: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:

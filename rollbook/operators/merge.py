@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs, identifier
+from rollbook.operators.groups import lookup
 
 
 class DuplicateKeyError(ValueError):
@@ -28,7 +29,8 @@ def unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFram
 
 def replace_matching(target: DataFrame, doomed: DataFrame, rows: DataFrame) -> DataFrame:
     """Delete the target rows that agree with a row of `doomed` in all its columns, then add `rows`."""
-    return unmatched(target, doomed, doomed.columns).unionByName(rows, allowMissingColumns=True)
+    kept = lookup(target, doomed.distinct(), doomed.columns, "left_anti", same_keys=target)
+    return kept.unionByName(rows, allowMissingColumns=True)
 
 
 def upsert(target: DataFrame, source: DataFrame, source_keys: DataFrame, preserve: Sequence[str] = ()) -> DataFrame:

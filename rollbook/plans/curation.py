@@ -9,6 +9,7 @@ from rollbook.functions.text import integer_id
 from rollbook.jobs.curate import build_curated, build_enrollment_fact, merge_courses, merge_students
 from rollbook.jobs.identity import build_identity_map
 from rollbook.operators.dimensions import late_arrivals, unresolved_ids
+from rollbook.operators.groups import lookup
 from rollbook.plans.common import load_feed_in_full, records, run_clock, run_number, students
 from rollbook.runtime import in_parallel
 from rollbook.schemas import DIM_COURSE, DIM_STUDENT, FACT_ENROLLMENT, FACT_SUBMISSION, RAW
@@ -51,11 +52,10 @@ def curated_build_full(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = curated_sandbox(Extracts(spark, data_dir))
     emails = warehouse.read(DIM_STUDENT).selectExpr("person_key", "email_normalized AS student_email")
     course_ids = warehouse.read(DIM_COURSE).selectExpr("course_key", "course_id AS dim_course_id")
-    return (
-        warehouse.read(FACT_SUBMISSION)
-        .join(emails, "person_key", "left")
-        .join(course_ids, "course_key", "left")
-        .select("submission_id", "person_key", "course_key", *_SUBMISSION_COLUMNS, "student_email", "dim_course_id")
+    facts = warehouse.read(FACT_SUBMISSION)
+    with_email = lookup(facts, emails, ["person_key"], same_keys=facts)
+    return lookup(with_email, course_ids, ["course_key"], same_keys=facts).select(
+        "submission_id", "person_key", "course_key", *_SUBMISSION_COLUMNS, "student_email", "dim_course_id"
     )
 
 

@@ -186,7 +186,7 @@ def dq_reference_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_samples_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's share of submissions by known students, with a sample of the others for its owner."""
     extracts = Extracts(spark, data_dir)
-    submissions = records(extracts, SUBMISSION, "user_id", "course_id").where("course_id IS NOT NULL")
+    submissions = checkpointed(records(extracts, SUBMISSION, "user_id", "course_id").where("course_id IS NOT NULL"))
     coverage = checks.key_coverage(submissions, students(extracts), "user_id", "submission_id", by=["course_id"])
     return coverage.selectExpr(
         "course_id",

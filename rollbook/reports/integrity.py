@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs
-from rollbook.operators.groups import with_group_totals
+from rollbook.operators.groups import lookup, with_group_totals
 from rollbook.operators.identity import with_primary
 from rollbook.operators.merge import unmatched
 from rollbook.runtime import checkpointed
@@ -22,8 +22,9 @@ def orphan_causes(submissions: DataFrame, emails: DataFrame) -> DataFrame:
     accounts = with_primary(emails).unionByName(emails.where("email_normalized IS NULL"), allowMissingColumns=True)
     cause = """CASE WHEN user_id IS NULL THEN 'no_user_id' WHEN known IS NULL THEN 'unknown_user'
         WHEN primary_user_id IS NULL THEN 'no_email' ELSE 'duplicate_account' END"""
+    known = accounts.selectExpr("user_id", "primary_user_id", "true AS known")
     return (
-        submissions.join(accounts.selectExpr("user_id", "primary_user_id", "true AS known"), "user_id", "left")
+        lookup(submissions.select("submission_id", "user_id"), known, ["user_id"])
         .where("primary_user_id IS NULL OR primary_user_id != user_id")
         .selectExpr("submission_id", "user_id", f"{cause} AS cause", "primary_user_id")
     )

@@ -72,9 +72,8 @@ def gradebook(submissions: DataFrame, students: DataFrame) -> DataFrame:
 
 def term_account_rollup(submissions: DataFrame, courses: DataFrame) -> DataFrame:
     """Submissions by term and account, with term subtotals and a total; `level` tells those from null values."""
-    work = _work_per_course_and_user(submissions).join(
-        courses.select("course_id", "term_name", "account_id"), "course_id", "left"
-    )
+    places = courses.select("course_id", "term_name", "account_id")
+    work = lookup(_work_per_course_and_user(submissions), places, ["course_id"])
     # A rollup of nothing has no total, so one row without submissions is added.
     nothing = submissions.sparkSession.sql("SELECT 0L AS submissions")
     return (
@@ -138,9 +137,7 @@ def missing_assignments(enrollments: DataFrame, submissions: DataFrame, as_of: d
     )
     assignments = work.groupBy("course_id", "assignment_id").agg(*exprs("max(due_at) AS due_at"))
     active = enrollments.where(f"user_id IS NOT NULL AND {folded('status')} = 'active'").select("user_id", "course_id")
-    owed = fan_out(
-        checkpointed(active.distinct()), assignments.where(f"due_at < {time_literal(as_of)}"), "course_id", "user_id"
-    )
+    owed = fan_out(checkpointed(active.distinct()), assignments.where(f"due_at < {time_literal(as_of)}"), ["course_id"])
     return (
         owed.join(work.drop("due_at"), key, "left")
         .where("handed_in IS NOT TRUE")

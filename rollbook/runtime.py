@@ -30,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 partitions Spark reports only average block sizes, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # With this the last of two equal JSON keys counts; without it the payload is invalid.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Jobs repeat a few hundred plan fragments, which the default of 100 would keep recompiling.
@@ -109,6 +111,15 @@ def written(rows: DataFrame, folder: str, *aggregates: str) -> tuple[DataFrame,
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Spread a scan of a few small files over the idle cores, ahead of expensive per-row work.
 
@@ -116,7 +127,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = _estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
     if size // _SMALLEST_SPLIT_BYTES < tasks // 2 and 0 < len(rows.inputFiles()) <= tasks // 2:
         return rows.repartition(tasks, key)

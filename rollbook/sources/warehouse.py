@@ -26,6 +26,7 @@ from pyspark.sql.types import StructField, StructType
 
 from rollbook.functions.sql import identifier, string_literal
 from rollbook.operators import merge as merging
+from rollbook.operators.groups import lookup
 from rollbook.runtime import in_parallel, local_rows
 from rollbook.schemas import Table
 from rollbook.sources.commits import Commits, ConcurrentChangeError, Draft
@@ -179,8 +180,9 @@ class Warehouse:
 
     def _files_with(self, schema: StructType, files: Iterable[str], matching: DataFrame) -> set[str]:
         stored = self._scan(schema, files).select(*matching.columns, "_metadata.file_name")
-        hits = stored.join(matching, matching.columns, "left_semi").select("file_name").distinct()
-        names = {spelling for row in hits.collect() for spelling in (row.file_name, unquote(row.file_name))}
+        hits = lookup(stored, matching.distinct(), matching.columns, "left_semi", same_keys=stored)
+        found = hits.select("file_name").distinct().collect()
+        names = {spelling for (name,) in found for spelling in (name, unquote(name))}
         return {file for file in files if file.rpartition("/")[2] in names}
 
     def _scan(self, schema: StructType, files: Iterable[str]) -> DataFrame:

@@ -53,7 +53,8 @@ def _apply_changes(warehouse: Warehouse, batch: DataFrame) -> None:
         .selectExpr("explode(array(email_normalized, previous.email_normalized)) AS email_normalized")
         .distinct()
     )
-    _resolve(warehouse, lookup(warehouse.read(_USER_EMAILS), touched, ["email_normalized"], "left_semi"), touched)
+    users = warehouse.read(_USER_EMAILS)
+    _resolve(warehouse, lookup(users, touched, ["email_normalized"], "left_semi", same_keys=users), touched)
 
 
 def _resolve(warehouse: Warehouse, users: DataFrame, outdated_emails: DataFrame | None) -> None:

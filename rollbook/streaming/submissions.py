@@ -76,8 +76,9 @@ def daily_submissions_stream(warehouse: Warehouse, lines: DataFrame) -> TableStr
         winners = winning_lines(view, _CONTRIBUTIONS, batch)
         view.replace(_CONTRIBUTIONS, winners)
         touched = winners.select(*day).union(winners.select("previous.*").select(*day)).distinct()
+        stored = view.read(_CONTRIBUTIONS)
         figures = (
-            lookup(view.read(_CONTRIBUTIONS), touched, day, "left_semi")
+            lookup(stored, touched, day, "left_semi", same_keys=stored)
             .groupBy(*day)
             .agg(
                 *exprs("count(*) AS submissions", "count(score) AS scored"),

@@ -10,6 +10,7 @@ import pytest
 
 from rollbook.models import durations, effects, matching, risk, segments
 from rollbook.plans import models
+from rollbook.plans.identity import email_discovery
 from tests.builders import day, frame, raw_frame, rows_of
 
 
@@ -155,5 +156,6 @@ def test_match_confidence_tells_people_apart_who_have_no_student_number(spark):
 
 def test_placeholder_accounts_in_the_extracts_are_distrusted(spark, data_dir):
     found = models.identity_match_model(spark, data_dir).toPandas()
-    crowd = found.holders == found.holders.max()
+    emails = email_discovery(spark, data_dir).toPandas().set_index("user_id").email_normalized
+    crowd = found.user_id.map(emails) == emails.mode()[0]
     assert found.match_confidence[crowd].max() < 50 < found.match_confidence[~crowd].median()

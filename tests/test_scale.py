@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,6 @@ from rollbook.entities import SUBMISSION
 from rollbook.functions.sql import time_literal
 from rollbook.operators.dimensions import with_dimension_keys
 from rollbook.operators.groups import lookup
-from rollbook.schemas import DIM_COURSE, DIM_STUDENT
 from rollbook.sources.extracts import Extracts
 from tests.builders import day
 
@@ -23,37 +23,36 @@ def executed_plan(rows, capsys):
 
 
 @pytest.fixture
-def hot_facts(spark, configure):
-    """Facts of which a third share a course and a third have no user, with Spark's size limits scaled down."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-            "spark.sql.shuffle.partitions": "64",
-        }
+def hot_facts(spark):
+    """Facts of which a third share a course and a third have no user."""
+    return spark.range(60_000).selectExpr(
+        "id AS submission_id", "if(id % 3 = 0, NULL, id % 5000) AS user_id", "if(id % 3 = 1, 7, id % 5000) AS course_id"
     )
-    return spark.range(0, 60_000, numPartitions=4).selectExpr(
-        "xxhash64(id) AS submission_id",
-        "if(id % 3 = 0, NULL, id % 5000) AS user_id",
-        "if(id % 3 = 1, 7, id % 5000) AS course_id",
+
+
+@pytest.fixture
+def members(spark):
+    return spark.range(5000).selectExpr(
+        *(f"id AS {name}" for name in ("user_id", "person_key", "course_id", "course_key"))
     )
 
 
-def test_hot_partitions_are_split_when_dimensions_are_too_large_to_broadcast(spark, warehouse, hot_facts, capsys):
-    keys = [f"id AS {name}" for name in ("user_id", "person_key", "course_id", "course_key")]
-    members = spark.range(5000).selectExpr(*keys, f"{time_literal(day(0))} AS ingested_at")
-    for table in (DIM_STUDENT, DIM_COURSE):
-        warehouse.overwrite(table, members)
-    keyed = with_dimension_keys(hot_facts, warehouse.read(DIM_STUDENT), warehouse.read(DIM_COURSE))
-    assert executed_plan(keyed, capsys).count("skew=true") == 2
+def largest_share(rows):
+    sizes = Counter(rows.selectExpr("spark_partition_id()").toArrow().column(0).to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
+def test_small_dimensions_are_broadcast_without_shuffling_the_facts(hot_facts, members, capsys):
+    plan = executed_plan(with_dimension_keys(hot_facts, members, members), capsys)
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
 
 
-def test_lookup_splits_a_hot_key_where_a_plain_join_to_an_aggregate_does_not(hot_facts, capsys):
-    sizes = hot_facts.groupBy("course_id").count()
-    assert "skew=true" not in executed_plan(hot_facts.join(sizes, "course_id", "left"), capsys)
-    assert "skew=true" in executed_plan(lookup(hot_facts, sizes, ["course_id"]), capsys)
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("key", ["user_id", "course_id"])
+def test_hot_and_null_keys_are_spread_when_the_side_is_too_large_to_broadcast(hot_facts, members, key):
+    side = members.select(key, "person_key")
+    assert largest_share(hot_facts.join(side, key, "left")) > 1 / 3
+    assert largest_share(lookup(hot_facts, side, [key])) < 1 / 5
 
 
 def test_payloads_are_parsed_once_and_the_boundary_reaches_the_scan(spark, data_root, capsys):
