@@ -57,7 +57,8 @@ def _decoded(piece: str) -> str:
 
 
 def _address(piece: str) -> str:
-    return f"""if(endswith({piece}, '"'), {normalized_email(_decoded(piece))}, NULL)"""
+    could_be_one = rf"""endswith({piece}, '"') AND (contains({piece}, '@') OR contains({piece}, '\\'))"""
+    return f"if({could_be_one}, {normalized_email(_decoded(piece))}, NULL)"
 
 
 def _searched(payload: Payload) -> str:

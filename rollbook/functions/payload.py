@@ -32,10 +32,9 @@ _NEXT_NUMBER = string_literal(rf'\G((?:[^"\d-]++|{JSON_STRING})*+)([\d.eE+-]++)'
 
 # What `json_tuple` would overlook or disguise: a tail after a closing brace, single quotes, escapes
 # and control characters. A plain object has none. Listed characters are matched faster than a range.
-_NOT_PLAIN = string_literal(r"(?s)[}'\\" + "".join(rf"\x{code:02x}" for code in range(32)) + "].")
+_NOT_PLAIN = string_literal(r"(?s)[}'\\" + "".join(rf"\x{code:02x}" for code in (*range(32), 127)) + "].")
 
 _INTEGER = string_literal(r"\A-?\d+\z")
-_SMALL_INTEGER = string_literal(r"\A-?\d{1,18}\z")
 
 # How a rendered number, object or array can begin. An overflowing number becomes Infinity, maybe in quotes.
 _NON_STRING_START = string_literal('-0123456789{["I')
@@ -70,36 +69,38 @@ class Json:
 
     def string(self) -> str:
         """The value if it is a JSON string."""
-        exact = self._if_type("STRING", "string")
-        return self._read(lambda shown: f"if({_is_word(shown)} AND {shown} NOT IN ('true', 'false'), {shown}, {exact})")
+        return self._read(
+            lambda shown: f"if({_is_word(shown)} AND {shown} NOT IN ('true', 'false'), {shown}, NULL)",
+            lambda shown: {"string": shown},
+        )
 
     def scalar(self) -> str:
         """Like `rendered`, but null for objects and arrays."""
-        return self._read(lambda shown: f"if(substr({shown}, 1, 1) IN ('{{', '['), {self.string()}, {shown})")
+        return self._read(
+            lambda shown: f"if(substr({shown}, 1, 1) IN ('{{', '['), NULL, {shown})", lambda shown: {"string": shown}
+        )
 
     def text(self) -> str:
         """A string's value, or a number or boolean as it was written."""
         return self._read(
-            lambda shown: f"""if({_is_word(shown)}, {shown},
-                CASE {self.json_type()} WHEN 'string' THEN {shown} WHEN 'number' THEN {self._as_written()} END)"""
+            lambda shown: f"if({_is_word(shown)}, {shown}, NULL)",
+            lambda shown: {"string": shown, "number": self._as_written()},
         )
 
     def flag(self) -> str:
         """The value if it is JSON true or false; 1 and "true" are not flags."""
         return self._read(
-            lambda shown: f"""CASE
-                WHEN {shown} NOT IN ('true', 'false') THEN NULL
-                WHEN _plain AND NOT contains(_text, concat({shown}, '"')) THEN {shown} = 'true'
-                ELSE {self._if_type("BOOLEAN", "boolean")} END"""
+            lambda shown: f"""if(_plain AND {shown} IN ('true', 'false') AND NOT contains(_text, {shown} || '"'),
+                {shown} = 'true', NULL)""",
+            lambda shown: {"boolean": f"{shown} = 'true'"},
         )
 
     def integer(self) -> str:
         """A number cut toward zero, or a string of digits, if it fits 64 bits."""
+        # A cast also skips control characters, of which a plain payload has none.
         return self._read(
-            lambda shown: f"""if({shown} RLIKE {_SMALL_INTEGER}, CAST({shown} AS bigint),
-                CASE {self.json_type()}
-                    WHEN 'string' THEN {to_integer(shown)}
-                    WHEN 'number' THEN {let(self._as_written(), _cut_toward_zero)} END)"""
+            lambda shown: f"if(_plain OR {shown} RLIKE {_INTEGER}, try_cast({shown} AS bigint), NULL)",
+            lambda shown: {"string": to_integer(shown), "number": let(self._as_written(), _cut_toward_zero)},
         )
 
     def int32(self) -> str:
@@ -130,11 +131,15 @@ class Json:
     def _as_written(self) -> str:
         return replace(self, parsed=self.verbatim)._get("string")
 
-    def _read(self, convert: Callable[[str], str]) -> str:
-        return let(self.rendered(), lambda shown: f"if({shown} IS NULL, NULL, {convert(shown)})")
+    def _read(self, quick: Callable[[str], str], by_type: Callable[[str], Mapping[str, str]]) -> str:
+        """The `quick` reading of the rendered text, or where that is null, the reading for the value's JSON type."""
+
+        def convert(shown: str) -> str:
+            readings = " ".join(f"WHEN '{name}' THEN {reading}" for name, reading in by_type(shown).items())
+            exact = let(self.json_type(), lambda json_type: f"CASE {json_type} {readings} END")
+            return f"if({shown} IS NULL, NULL, coalesce({quick(shown)}, {exact}))"
 
-    def _if_type(self, variant_type: str, data_type: str) -> str:
-        return f"if(schema_of_variant({self._get('variant')}) = '{variant_type}', {self._get(data_type)}, NULL)"
+        return let(self.rendered(), convert)
 
 
 class Payload:
@@ -216,7 +221,7 @@ def with_fields(rows: DataFrame, text: str, read: Callable[[Payload], Mapping[st
     as it would through a projection, where every filter on a field would repeat its conversion.
     """
     payload = Payload()
-    fields = ", ".join(f"{value} AS {identifier(name)}" for name, value in read(payload).items())
+    fields = read(payload)
     given = [identifier(name) for name in rows.columns]
     rendered = [f"_m{index}" for index in range(len(payload.members))]
     rows, plain = rows.selectExpr("*", f"{text} AS _text"), "false"
@@ -225,11 +230,17 @@ def with_fields(rows: DataFrame, text: str, read: Callable[[Payload], Mapping[st
         rows = rows.selectExpr("*", f"json_tuple(_text, {names}) AS ({', '.join(rendered)})")
         # On a syntax error `json_tuple` gives only nulls, so any value proves that it read the whole object.
         plain = f"coalesce({', '.join(rendered)}) IS NOT NULL AND _text NOT RLIKE {_NOT_PLAIN}"
+    # `json_tuple` also gives up on half a surrogate pair, which is valid JSON, so the variant stands in.
+    checked = replace(payload.root, parsed="_checked")
+    if_valid = [
+        f"if({payload.is_valid}, coalesce({column}, {checked.member(name).rendered()}), NULL) AS {column}"
+        for column, name in zip(rendered, payload.members, strict=True)
+    ]
+    values = ", ".join(f"{value} AS {identifier(name)}" for name, value in fields.items())
     return (
         rows.selectExpr("*", f"{plain} AS _plain")
         .selectExpr("*", f"if(_plain, NULL, {_STRICTLY_PARSED}) AS _checked")
-        .selectExpr(
-            *given, "_text", "_plain", "_checked", *(f"if({payload.is_valid}, {m}, NULL) AS {m}" for m in rendered)
-        )
-        .selectExpr(*given, f"inline(array(struct({fields})))")
+        .selectExpr(*given, "_text", "_plain", "_checked", *if_valid)
+        .selectExpr(*given, f"struct({values}) AS _fields")
+        .selectExpr(*given, "inline(array(_fields))")
     )

@@ -25,6 +25,10 @@ _ISO_TIME = (
     r"(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))?"
 )
 
+# The commonest spellings, which can go straight to a cast.
+_USUAL_NUMBER = string_literal(r"\A\d{1,99}(?:\.\d++)?\z")
+_USUAL_TIME = string_literal(r"\A2\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?Z\z")
+
 
 def _matched(text: str, pattern: str, group: int = 1) -> str:
     """A group of `pattern` if that matches the whole trimmed text, else the empty string."""
@@ -65,7 +69,12 @@ def is_finite(number: str) -> str:
 
 def to_number(text: str) -> str:
     """A decimal number with optional sign, point, exponent and padding, as a finite double."""
-    return let(_converted(text, _DECIMAL, "double"), lambda number: f"if({is_finite(number)}, {number}, NULL)")
+
+    def convert(given: str) -> str:
+        general = let(_converted(given, _DECIMAL, "double"), lambda number: f"if({is_finite(number)}, {number}, NULL)")
+        return f"if({given} IS NULL OR {given} RLIKE {_USUAL_NUMBER}, try_cast({given} AS double), {general})"
+
+    return let(text, convert)
 
 
 def to_utc(text: str) -> str:
@@ -81,7 +90,8 @@ def to_utc(text: str) -> str:
     def convert(given: str) -> str:
         local = _converted(given, _ISO_TIME, "timestamp_ntz")
         offset = f"CAST(lpad({_matched(given, _ISO_TIME, 2)}, 6, '+00:00') AS INTERVAL HOUR TO MINUTE)"
-        return f"if({given} IS NULL OR endswith({given}, 'Z'), {local}, {let(f'{local} - {offset}', in_range)})"
+        usual = f"try_cast(substring_index({given}, 'Z', 1) AS timestamp_ntz)"
+        return f"if({given} IS NULL OR {given} RLIKE {_USUAL_TIME}, {usual}, {let(f'{local} - {offset}', in_range)})"
 
     return let(text, convert)
 

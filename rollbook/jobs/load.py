@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from rollbook.functions.sql import time_literal
 from rollbook.jobs import watermarks
 from rollbook.operators import merge
+from rollbook.operators.joins import lookup
 from rollbook.operators.lines import IS_REJECT, classify_lines, last_lines, load_counts, passes
 from rollbook.runtime import in_parallel, measured
 from rollbook.schemas import EXPORT_QUARANTINE, FEEDS, RAW, Table, line_quarantine, raw_table
@@ -138,7 +139,8 @@ def _upsert_lines(warehouse: Warehouse, table: Table, passing: DataFrame, restam
     def restamping(stored: DataFrame) -> DataFrame:
         previous = stored.selectExpr("id", "raw_payload AS stored_payload", "ingested_at")
         stamp = "if(raw_payload <=> stored_payload, ingested_at, delivered_at) AS ingested_at"
-        return merge.replace_matching(stored, ids, winners.join(previous, "id", "left").selectExpr(*values, stamp))
+        batch = lookup(previous, winners, ["id"], "right", same_keys=stored).selectExpr(*values, stamp)
+        return merge.replace_matching(stored, ids, batch)
 
     warehouse.rewrite(table, ids, restamping if restamp else keeping_stamps)
 

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs, time_literal
-from rollbook.operators.groups import lookup_few
+from rollbook.operators.joins import lookup_few
 
 SLOW_FACTOR = 3
 

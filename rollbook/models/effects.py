@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs
-from rollbook.operators.groups import HotKeys
+from rollbook.operators.joins import HotKeys
 from rollbook.runtime import scratch_folder, written
 
 _MAX_STEPS = 1000

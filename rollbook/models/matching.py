@@ -16,6 +16,7 @@ from rollbook.functions.text import folded
 from rollbook.models.logistic import fit_probability
 from rollbook.operators.groups import with_group_totals
 from rollbook.operators.identity import near_emails, primaries
+from rollbook.operators.joins import lookup
 from rollbook.runtime import checkpointed
 
 # The kinds of evidence between accounts a and b, strongest first.
@@ -43,9 +44,11 @@ def match_accounts(raw_users: DataFrame) -> DataFrame:
     placeholder. The model learns to distrust traits with many `holders`.
     """
     accounts = checkpointed(_accounts(raw_users))
-    pairs = _candidates(accounts)
+    pairs = candidates = checkpointed(_candidates(accounts))
     for side, key in (("a", "user_id"), ("b", "matched_user_id")):
-        pairs = pairs.join(accounts.selectExpr(f"user_id AS {key}", f"struct(*) AS {side}"), key)
+        pairs = lookup(
+            pairs, accounts.selectExpr(f"user_id AS {key}", f"struct(*) AS {side}"), [key], same_keys=candidates
+        )
     compared = checkpointed(
         pairs.selectExpr(
             "user_id",

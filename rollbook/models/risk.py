@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from rollbook.functions.sql import exprs, time_literal
 from rollbook.functions.text import folded, hours_between
 from rollbook.models.logistic import fit_probability
-from rollbook.operators.groups import lookup
+from rollbook.operators.joins import lookup
 from rollbook.runtime import checkpointed, measured
 
 # A late rate is pulled toward the overall rate as if by this many further submissions.

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from rollbook.entities import inspect_rows
 from rollbook.functions.sql import exprs
-from rollbook.operators.groups import lookup, salt
+from rollbook.operators.groups import salt
+from rollbook.operators.joins import lookup
 
 SAMPLE_SIZE = 10
 
@@ -110,8 +111,7 @@ def key_coverage(
         counted = rows.selectExpr(*by, key, sample_by, "1 AS copies")
     else:
         counted = rows.groupBy(*by, key).agg(*exprs("count(*) AS copies"))
-    keys = known.selectExpr(key, "true AS _known").distinct()
-    marked = lookup(counted, keys, [key], same_keys=rows) if sample_by or by else counted.join(keys, key, "left")
+    marked = lookup(counted, known.selectExpr(key, "true AS _known").distinct(), [key], same_keys=rows)
     counts = {
         "total_rows": "copies",
         "null_key_rows": f"if({key} IS NULL, copies, 0)",

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs
-from rollbook.operators.groups import lookup
+from rollbook.operators.joins import lookup
 from rollbook.runtime import scratch_folder, written
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs
-from rollbook.operators.groups import lookup
+from rollbook.operators.joins import lookup
 from rollbook.operators.merge import unmatched
 from rollbook.operators.ordered import with_sequence
 

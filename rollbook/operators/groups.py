@@ -3,27 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs, identifier
-from rollbook.runtime import checkpointed, fits_broadcast, measured, shuffle_partitions
-
-# So many narrow rows take some ten megabytes.
-_FEW_ROWS = 100_000
-
-# At most this many keys are salted. Any other has under a hundredth of the rows, and is left to adaptive execution.
-_HOT_KEYS = 100
-
-# Salts land on partitions by hash, so there must be several per partition for an even spread.
-_SALTS_PER_PARTITION = 8
+from rollbook.runtime import shuffle_partitions
 
 
 def salt(rows: DataFrame, *columns: str) -> str:
     """A bucket number that follows from the row alone, so that a retried task deals rows the same way."""
-    return f"pmod({_hashed(columns)}, {shuffle_partitions(rows.sparkSession)})"
+    return f"pmod(xxhash64({', '.join(columns)}), {shuffle_partitions(rows.sparkSession)})"
 
 
 def latest(
@@ -57,86 +46,3 @@ def with_group_totals(
         *key, "_salt", *(f"{function}({name}) {over} AS {name}" for name, (function, _) in totals.items())
     )
     return salted.join(whole, [*key, "_salt"]).drop("_salt")
-
-
-class HotKeys:
-    """Joins on a key that may be hot in `rows`, which must be cheap to read, like a table or checkpoint."""
-
-    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
-        self._rows, self._key = rows, list(key)
-
-    @cached_property
-    def _salts(self) -> dict[int, int]:
-        """By key hash, how many partitions a frequent key would fill. A bounded sketch finds them without a shuffle."""
-        frequent = f"approx_top_k({_hashed(self._key)}, {_HOT_KEYS})"
-        total, found = self._rows.selectExpr("count(*)", frequent).first()
-        partitions = shuffle_partitions(self._rows.sparkSession)
-        return {key: _SALTS_PER_PARTITION * count * partitions // total for key, count in found}
-
-    def join(self, rows: DataFrame, side: DataFrame, how: str = "left") -> DataFrame:
-        """Join rows with these keys to a `side` with one row per key: by broadcast if it is small, else salted."""
-        if fits_broadcast(side):
-            return rows.join(side, self._key, how)
-        return _salted_join(_dealt(rows, self._key, self._salts), side, self._key, self._salts, how)
-
-
-def lookup(
-    rows: DataFrame, side: DataFrame, key: Sequence[str], how: str = "left", same_keys: DataFrame | None = None
-) -> DataFrame:
-    """Join `rows`, in which a key may be hot or often null, to a `side` with one row per key.
-
-    A side too large to broadcast calls for a pass that finds the hot keys. It reads `same_keys`, a
-    cheap DataFrame in which keys are as frequent as in `rows`, or else a checkpoint of `rows`.
-    """
-    if same_keys is None:
-        rows = same_keys = rows if fits_broadcast(side) else checkpointed(rows)
-    return HotKeys(same_keys, key).join(rows, side, how)
-
-
-def lookup_few(rows: DataFrame, side: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Like `lookup`, for a narrow side that is usually tiny although its input is huge.
-
-    Spark would learn that only after shuffling `rows`, so the side is computed and counted first.
-    """
-    side, size = measured(side, "count(*) AS rows")
-    if size["rows"] <= _FEW_ROWS:
-        return rows.join(F.broadcast(side), list(key), how)
-    return lookup(rows, side, key, how, same_keys=rows)
-
-
-def fan_out(rows: DataFrame, items: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A many-to-many inner join in which keys are salted by their share of the output. Both inputs are read twice."""
-    sides = rows.selectExpr(*key, "true AS _left").union(items.selectExpr(*key, "false"))
-    sizes, overall = measured(
-        sides.groupBy(*key).agg(F.expr("double(count_if(_left)) * count_if(NOT _left) AS _pairs")).where("_pairs > 0"),
-        "sum(_pairs) AS pairs",
-    )
-    partitions = shuffle_partitions(rows.sparkSession)
-    heaviest = sizes.selectExpr(_hashed(key), "_pairs").orderBy("_pairs", ascending=False).take(_HOT_KEYS)
-    salts = {hashed: int(_SALTS_PER_PARTITION * partitions * pairs / overall["pairs"]) for hashed, pairs in heaviest}
-    # A fixed partition count keeps small inputs with a large output from being coalesced into one task.
-    dealt = _dealt(rows, key, salts).repartition(partitions, *key, "_salt")
-    return _salted_join(dealt, items, key, salts, "inner")
-
-
-def _hashed(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(columns)})"
-
-
-def _salt_count(key: Sequence[str], salts: Mapping[int, int]) -> str:
-    entries = ", ".join(f"{hashed}L, {count}" for hashed, count in salts.items() if count > 1)
-    return f"coalesce(map({entries})[{_hashed(key)}], 1)" if entries else "1"
-
-
-def _dealt(rows: DataFrame, key: Sequence[str], salts: Mapping[int, int]) -> DataFrame:
-    return rows.selectExpr("*", f"pmod(hash(*), {_salt_count(key, salts)}) AS _salt")
-
-
-def _salted_join(
-    dealt: DataFrame, side: DataFrame, key: Sequence[str], salts: Mapping[int, int], how: str
-) -> DataFrame:
-    # Equal values of different types have different hashes, so the side's key is hashed in the rows' types.
-    types = dict(dealt.dtypes)
-    count = _salt_count([f"try_cast({name} AS {types[name]})" for name in key], salts)
-    repeated = side.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS _salt")
-    return dealt.join(repeated, [*key, "_salt"], how).drop("_salt")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from rollbook.functions.payload import with_fields
 from rollbook.functions.sql import exprs
 from rollbook.functions.text import trimmed
-from rollbook.operators.groups import latest, lookup_few
+from rollbook.operators.groups import latest
+from rollbook.operators.joins import lookup_few
 from rollbook.runtime import spread
 
 REJECT_REASONS = ("invalid_json", "not_object", "missing_id")

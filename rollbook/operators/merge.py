@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs, identifier
-from rollbook.operators.groups import lookup
+from rollbook.operators.joins import HotKeys, lookup
 
 
 class DuplicateKeyError(ValueError):
@@ -50,8 +50,9 @@ def upsert(target: DataFrame, source: DataFrame, source_keys: DataFrame, preserv
             return column
         return f"if(_stored IS NULL, {column if name in given else 'NULL'}, _stored.{column}) AS {column}"
 
-    written = source.join(stored, list(key), "left").selectExpr(*map(value, target.columns))
-    return written.unionByName(unmatched(target, source_keys, key))
+    target_keys = HotKeys(target, key)
+    written = target_keys.join(stored, source, "right").selectExpr(*map(value, target.columns))
+    return written.unionByName(target_keys.join(target, source_keys, "left_anti"))
 
 
 def with_merge_actions(merged: DataFrame, before: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from rollbook.functions.text import integer_id
 from rollbook.jobs.curate import build_curated, build_enrollment_fact, merge_courses, merge_students
 from rollbook.jobs.identity import build_identity_map
 from rollbook.operators.dimensions import late_arrivals, unresolved_ids
-from rollbook.operators.groups import lookup
+from rollbook.operators.joins import lookup
 from rollbook.plans.common import load_feed_in_full, records, run_clock, run_number, students
 from rollbook.runtime import in_parallel
 from rollbook.schemas import DIM_COURSE, DIM_STUDENT, FACT_ENROLLMENT, FACT_SUBMISSION, RAW

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs
-from rollbook.operators.groups import lookup, with_group_totals
+from rollbook.operators.groups import with_group_totals
 from rollbook.operators.identity import with_primary
+from rollbook.operators.joins import lookup
 from rollbook.operators.merge import unmatched
 from rollbook.runtime import checkpointed
 

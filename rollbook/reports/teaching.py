@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs, time_literal
 from rollbook.functions.text import folded, hours_between
-from rollbook.operators.groups import fan_out, latest, lookup
+from rollbook.operators.groups import latest
+from rollbook.operators.joins import fan_out, lookup
 from rollbook.operators.ordered import distribution, with_rank
 from rollbook.runtime import checkpointed
 

@@ -111,13 +111,14 @@ def written(rows: DataFrame, folder: str, *aggregates: str) -> tuple[DataFrame,
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which follows file sizes and errs far upward after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -127,7 +128,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    size = _estimated_bytes(rows)
+    size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
     if size // _SMALLEST_SPLIT_BYTES < tasks // 2 and 0 < len(rows.inputFiles()) <= tasks // 2:
         return rows.repartition(tasks, key)

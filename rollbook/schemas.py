@@ -34,11 +34,16 @@ def columns(**types: str) -> T.StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A table as its writer declares it. `key` names the columns that merges match on."""
+    """A table as its writer declares it.
+
+    `key` names the columns that merges match on. A large table is laid out by `clustering` and then
+    by key, so that the rows which change or are read together share files.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
+    clustering: tuple[str, ...] = ()
 
 
 RAW_COLUMNS = columns(id="string!", raw_payload="string", updated_at="time", ingested_at="time")
@@ -46,7 +51,7 @@ RAW_COLUMNS = columns(id="string!", raw_payload="string", updated_at="time", ing
 
 def raw_table(name: str) -> Table:
     """A raw table. `updated_at` is the source's change time, `ingested_at` the id's first arrival."""
-    return Table(name, RAW_COLUMNS, ("id",))
+    return Table(name, RAW_COLUMNS, ("id",), clustering=("ingested_at",))
 
 
 def line_quarantine(raw_name: str) -> Table:

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.sql import exprs, time_literal
-from rollbook.operators.groups import lookup_few
+from rollbook.operators.joins import lookup_few
 from rollbook.runtime import union_all
 from rollbook.sources.files import FileSystem
 

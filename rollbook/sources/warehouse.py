@@ -26,8 +26,8 @@ from pyspark.sql.types import StructField, StructType
 
 from rollbook.functions.sql import identifier, string_literal
 from rollbook.operators import merge as merging
-from rollbook.operators.groups import lookup
-from rollbook.runtime import in_parallel, local_rows
+from rollbook.operators.joins import lookup
+from rollbook.runtime import estimated_bytes, in_parallel, local_rows
 from rollbook.schemas import Table
 from rollbook.sources.commits import Commits, ConcurrentChangeError, Draft
 from rollbook.sources.files import FileSystem
@@ -35,6 +35,13 @@ from rollbook.sources.files import FileSystem
 # Up to this size, rewriting a whole table is cheaper than finding the files that a change touches.
 SMALL_TABLE_BYTES = 32 << 20
 
+# A rewrite up to so many times that size fills only a few files, whose layout does not matter.
+_UNCLUSTERED_FACTOR = 16
+
+# A write takes in a table's tiny files once there are this many, so that logs do not crumble.
+MAX_TINY_FILES = 32
+_TINY_FILE_BYTES = 1 << 20
+
 _CONFLICT_RETRIES = 20
 
 Result = TypeVar("Result")
@@ -176,7 +183,12 @@ class Warehouse:
             if sum(sizes.values()) > self._small_table_bytes:
                 touched = self._files_with(schema, sizes, matching)
             kept = {file: size for file, size in sizes.items() if file not in touched}
-            view._write(table.name, schema, change(self._scan(schema, touched)), kept)
+            rows = change(self._scan(schema, touched))
+            volume = sum(sizes[file] for file in touched) if sizes else estimated_bytes(matching)
+            # Joins scatter rows by hash. Left so, the next batch would touch all of these files again.
+            if volume > _UNCLUSTERED_FACTOR * self._small_table_bytes:
+                rows = rows.repartitionByRange(*table.clustering, *table.key)
+            view._write(table.name, schema, rows, kept)
 
     def _files_with(self, schema: StructType, files: Iterable[str], matching: DataFrame) -> set[str]:
         stored = self._scan(schema, files).select(*matching.columns, "_metadata.file_name")
@@ -207,8 +219,13 @@ class Warehouse:
         return f"{name}/{uuid.uuid4().hex}"
 
     def _write(self, name: str, schema: StructType, rows: DataFrame, kept: dict[str, int]) -> None:
+        rows = _conformed(rows, name, schema)
+        tiny = {file for file, size in kept.items() if size < _TINY_FILE_BYTES}
+        if len(tiny) >= MAX_TINY_FILES:
+            rows = rows.union(self._scan(schema, tiny).coalesce(len(tiny) // MAX_TINY_FILES))
+            kept = {file: size for file, size in kept.items() if file not in tiny}
         folder = self._new_version(name)
-        _conformed(rows, name, schema).write.parquet(f"{self.root}/{folder}")
+        rows.write.parquet(f"{self.root}/{folder}")
         self._publish(name, folder, schema, {**kept, **dict(self._files.entries(f"{self.root}/{folder}"))})
 
     def _publish(self, name: str, folder: str, schema: StructType, file_sizes: dict[str, int]) -> None:

@@ -10,7 +10,7 @@ from rollbook.operators.lines import IS_GOOD, REJECT_REASONS, classify_lines
 from rollbook.schemas import Table, columns
 from rollbook.sources.jsonl import DELIVERY_FOLDER, Delivery, feed_folder
 from rollbook.sources.warehouse import Warehouse
-from rollbook.streaming.journal import TableStream, drain, stream_folder
+from rollbook.streaming.journal import TableStream, drain, file_reader, stream_folder
 
 _LINE_COUNTS = {
     "total_lines": "true",
@@ -39,7 +39,7 @@ def raw_load_stream(warehouse: Warehouse, inbox: str, feed: str, restamp: bool =
     A mark moves once per file and line order decides between versions, so the stream carries files
     rather than lines, and the loader reads each of them in parallel splits.
     """
-    reader = warehouse.spark.readStream.format("binaryFile").schema(_FILE_LISTING).option("recursiveFileLookup", True)
+    reader = file_reader(warehouse.spark, _FILE_LISTING).format("binaryFile").option("recursiveFileLookup", True)
 
     def load(_: Warehouse, files: DataFrame) -> None:
         # The loader recognises a replay by itself, so it commits file by file, outside the stream's transaction.

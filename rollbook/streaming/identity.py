@@ -10,7 +10,7 @@ from rollbook.functions.emails import first_email
 from rollbook.functions.payload import with_fields
 from rollbook.functions.sql import time_literal
 from rollbook.operators import identity
-from rollbook.operators.groups import lookup
+from rollbook.operators.joins import lookup
 from rollbook.operators.lines import IS_GOOD
 from rollbook.runtime import checkpointed, in_parallel, utc_now
 from rollbook.schemas import IDENTITY_EXCEPTIONS, IDENTITY_MAP, RAW

@@ -13,14 +13,20 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rollbook.sources.warehouse import Warehouse
 
 
+def file_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader of arriving files. Spark would silently pass over those a week older than the newest."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A stream of the rows of the Parquet files that appear in `folder`."""
-    return spark.readStream.schema(schema).parquet(folder)
+    return file_reader(spark, schema).parquet(folder)
 
 
 def drain(stream: DataFrame, folder: str, *partition_by: str) -> DataFrame:

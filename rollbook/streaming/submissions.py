@@ -8,7 +8,7 @@ from rollbook.entities import SUBMISSION
 from rollbook.functions.sql import exprs
 from rollbook.jobs.curate import merge_submissions
 from rollbook.jobs.load import quarantine_export_lines
-from rollbook.operators.groups import lookup
+from rollbook.operators.joins import lookup
 from rollbook.operators.lines import IS_GOOD, IS_REJECT
 from rollbook.runtime import in_parallel, utc_now
 from rollbook.schemas import Table, columns

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from rollbook.operators import groups, ordered
+from rollbook.operators import groups, joins, ordered
 from tests.builders import bag_of, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -98,17 +98,17 @@ def test_group_totals_equal_plain_windows(skewed):
     assert bag_of(found) == bag_of(expected)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_join_even_across_key_types(spark, skewed, how):
     rows = skewed.selectExpr("row", "if(key = 'hot', row % 2, value) AS value")
     side = frame(spark, [(value, "found") for value in (None, 0, 2, 4, 2**40)], value="bigint", note="string")
-    assert bag_of(groups.lookup(rows, side, ["value"], how)) == bag_of(rows.join(side, "value", how))
+    assert bag_of(joins.lookup(rows, side, ["value"], how)) == bag_of(rows.join(side, "value", how))
 
 
 def test_fan_out_equals_a_join_and_spreads_the_hot_key(spark, skewed):
     items = frame(
         spark, [(key, item) for key in ("hot", "a", "other", None) for item in range(5)], key="string", item="int"
     )
-    found = groups.fan_out(skewed, items, ["key"])
+    found = joins.fan_out(skewed, items, ["key"])
     assert bag_of(found) == bag_of(skewed.join(items, "key"))
     assert len(set(rows_of(found.selectExpr("key", "spark_partition_id()").where("key = 'hot'")))) > 2

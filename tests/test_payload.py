@@ -90,6 +90,15 @@ def test_paths_match_exact_names_and_step_through_objects_only(spark):
     assert read(spark, texts, lambda payload: payload.member("a.b").integer()) == [None, None, None, 1, None, None]
 
 
+def test_long_texts_stay_whole_and_half_an_emoji_spoils_no_other_field(spark):
+    long = "a🙂" * 50_000
+    texts = [
+        json.dumps({"name": name, "id": 1}, ensure_ascii=escaped) for name, escaped in [(long, False), ("\ud83d", True)]
+    ]
+    found = read(spark, texts, lambda payload: f"struct({payload.field('name').text()}, {payload.key('id')})")
+    assert found == [(long, "1"), ("?", "1")]
+
+
 def kind_by_python(text):
     def refuse(constant):
         raise ValueError(constant)

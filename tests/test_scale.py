@@ -11,7 +11,7 @@ from rollbook import runtime
 from rollbook.entities import SUBMISSION
 from rollbook.functions.sql import time_literal
 from rollbook.operators.dimensions import with_dimension_keys
-from rollbook.operators.groups import lookup
+from rollbook.operators.joins import lookup
 from rollbook.sources.extracts import Extracts
 from tests.builders import day
 

@@ -68,6 +68,22 @@ def test_old_and_new_writers_share_a_log_by_column_name(spark, warehouse):
     assert rows_of(warehouse.read("test.log")) == [(1, None), (2, "x"), (3, None)]
 
 
+def test_tiny_files_are_folded_into_later_writes(warehouse, items, monkeypatch):
+    monkeypatch.setattr("rollbook.sources.warehouse.MAX_TINY_FILES", 3)
+    for key in range(6):
+        warehouse.append(ITEMS, items((key,)))
+    assert len(warehouse.read(ITEMS).inputFiles()) <= 3
+    assert rows_of(warehouse.read(ITEMS), "id") == list(zip(range(6)))
+
+
+def test_a_large_merge_lays_rows_out_by_key(spark, warehouse, many_partitions):
+    warehouse.merge(ITEMS, spark.range(800).repartition(8, "id"))
+    before = set(warehouse.read(ITEMS).inputFiles())
+    warehouse.merge(ITEMS, spark.range(790, 810))
+    assert len(before) == 8 and len(before - set(warehouse.read(ITEMS).inputFiles())) == 1
+    assert warehouse.read(ITEMS).count() == 810
+
+
 def test_a_null_in_a_required_column_fails_the_write(warehouse, items):
     with pytest.raises(Exception, match=r"test\.items\.id must not be null"):
         warehouse.append(ITEMS, items((None, "x")))
