@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -26,6 +27,8 @@ Job = Callable[[Warehouse, argparse.Namespace], Any]
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("rollbook").setLevel(logging.INFO)
     report = options.job(Warehouse(build_session(f"rollbook {options.command}"), options.warehouse), options)
     if report is not None:
         print(json_text(report))

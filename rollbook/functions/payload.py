@@ -155,6 +155,8 @@ class Payload:
             verbatim=_in_brackets(f"""regexp_replace(_text, {_NEXT_NUMBER}, '$1"$2"')"""),
             path="$[0]",
         )
+        # Null for plain payloads, which spares parsing them where they cannot hold the value.
+        self.unless_plain = replace(self.root, parsed="_checked")
 
     def kind(self) -> str:
         """'object', 'array', 'scalar' (JSON null too), 'invalid', or 'null' if there is no text at all."""
@@ -175,7 +177,7 @@ class Payload:
     def field(self, dotted_path: str) -> Json:
         """The value at a dotted path, which steps through objects only."""
         steps = dotted_path.split(".")
-        return self.member(dotted_path) if len(steps) == 1 else reduce(Json.member, steps, self.root)
+        return self.member(dotted_path) if len(steps) == 1 else reduce(Json.member, steps, self.unless_plain)
 
 
 def _is_word(shown: str) -> str:
@@ -231,9 +233,8 @@ def with_fields(rows: DataFrame, text: str, read: Callable[[Payload], Mapping[st
         # On a syntax error `json_tuple` gives only nulls, so any value proves that it read the whole object.
         plain = f"coalesce({', '.join(rendered)}) IS NOT NULL AND _text NOT RLIKE {_NOT_PLAIN}"
     # `json_tuple` also gives up on half a surrogate pair, which is valid JSON, so the variant stands in.
-    checked = replace(payload.root, parsed="_checked")
     if_valid = [
-        f"if({payload.is_valid}, coalesce({column}, {checked.member(name).rendered()}), NULL) AS {column}"
+        f"if({payload.is_valid}, coalesce({column}, {payload.unless_plain.member(name).rendered()}), NULL) AS {column}"
         for column, name in zip(rendered, payload.members, strict=True)
     ]
     values = ", ".join(f"{value} AS {identifier(name)}" for name, value in fields.items())

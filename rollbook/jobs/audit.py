@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, is_dataclass
 from datetime import datetime, timedelta
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec, TypeVar
 
 from rollbook.runtime import local_rows, utc_now
 from rollbook.schemas import JOB_RUN, Table
@@ -16,6 +18,9 @@ from rollbook.sources.warehouse import Warehouse
 
 MAX_ERROR_LENGTH = 8000
 
+Arguments = ParamSpec("Arguments")
+Report = TypeVar("Report")
+
 
 @dataclass
 class Run:
@@ -35,6 +40,19 @@ def json_text(value: Any) -> str:
     return json.dumps(value, ensure_ascii=False, default=lambda item: asdict(item) if is_dataclass(item) else str(item))
 
 
+def reporting(job: Callable[Arguments, Report]) -> Callable[Arguments, Report]:
+    """Makes a job log the report that it returns, and how long it took."""
+
+    @wraps(job)
+    def logged(*arguments: Arguments.args, **options: Arguments.kwargs) -> Report:
+        started = time.monotonic()
+        report = job(*arguments, **options)
+        logging.getLogger(job.__module__).info("%s in %.1f s", report, time.monotonic() - started)
+        return report
+
+    return logged
+
+
 def last_id(warehouse: Warehouse, table: Table) -> int:
     """The greatest id in a log table, 0 if it has none."""
     if not warehouse.exists(table):

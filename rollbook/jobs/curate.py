@@ -15,6 +15,7 @@ from rollbook.entities import COURSE, ENROLLMENT, IS_RECORD, SUBMISSION, Entity,
 from rollbook.functions.sql import time_literal
 from rollbook.functions.text import parse_utc
 from rollbook.jobs import watermarks
+from rollbook.jobs.audit import reporting
 from rollbook.operators.dimensions import unresolved_ids, with_dimension_keys, with_new_keys
 from rollbook.operators.groups import with_group_totals
 from rollbook.runtime import in_parallel, measured, utc_now
@@ -74,6 +75,7 @@ class RawBatch:
             self._warehouse.replace(self._quarantine, rejects)
 
 
+@reporting
 def build_curated(
     warehouse: Warehouse, since_ingested_at: str | None = None, now: datetime | None = None
 ) -> BuildReport:
@@ -169,8 +171,10 @@ def _needs_write(warehouse: Warehouse, table: Table, batch: RawBatch) -> bool:
 
 
 def _merge_dimension(warehouse: Warehouse, table: Table, surrogate_key: str, rows: DataFrame, now: datetime) -> None:
-    keyed = with_new_keys(rows, warehouse.read(table), *table.key, surrogate_key)
-    warehouse.merge(table, _stamped(keyed, now), preserve=[surrogate_key, "ingested_at"], same_keys=rows)
+    # One transaction spans reading the last key and storing the new ones, so that no key is issued twice.
+    with warehouse.transaction() as view:
+        keyed = with_new_keys(rows, view.read(table), *table.key, surrogate_key)
+        view.merge(table, _stamped(keyed, now), preserve=[surrogate_key, "ingested_at"], same_keys=rows)
 
 
 def _keyed(warehouse: Warehouse, facts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rollbook import schemas
-from rollbook.jobs.audit import last_id
+from rollbook.jobs.audit import last_id, reporting
 from rollbook.operators import drift
 from rollbook.operators.merge import unmatched
 from rollbook.operators.ordered import with_sequence
@@ -93,6 +93,7 @@ def watch_tables(
     return replace(watch_catalog(warehouse, catalog, watched, job_run_id=job_run_id, now=now), failed=tuple(failed))
 
 
+@reporting
 def watch_catalog(
     warehouse: Warehouse,
     catalog: DataFrame,

@@ -8,6 +8,7 @@ from datetime import datetime
 from rollbook.entities import inspect_rows
 from rollbook.functions.sql import time_literal
 from rollbook.functions.text import integer_id
+from rollbook.jobs.audit import reporting
 from rollbook.operators import identity
 from rollbook.runtime import checkpointed, in_parallel, measured, utc_now
 from rollbook.schemas import IDENTITY_EXCEPTIONS, IDENTITY_MAP, RAW, row_quarantine
@@ -23,6 +24,7 @@ class IdentityReport:
     rejected: int
 
 
+@reporting
 def build_identity_map(warehouse: Warehouse, now: datetime | None = None) -> IdentityReport:
     """Resolve all raw users by email and store the outcome in both tables, or in neither.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import time_literal
 from rollbook.jobs import watermarks
+from rollbook.jobs.audit import reporting
 from rollbook.operators import merge
 from rollbook.operators.joins import lookup
 from rollbook.operators.lines import IS_REJECT, classify_lines, last_lines, load_counts, passes
@@ -31,6 +32,7 @@ class LoadReport:
     new_watermark: datetime | None = None
 
 
+@reporting
 def load_raw(
     warehouse: Warehouse,
     deliveries: Sequence[Delivery],

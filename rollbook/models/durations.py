@@ -15,6 +15,9 @@ SLOW_FACTOR = 3
 # The ridge penalty, which flattens the curve of a kind with only a few runs.
 _PENALTY = 0.01
 
+# Keeps the fit solvable for a kind with very many runs but only two volumes.
+_LEAST_RIDGE = 1e-6
+
 # The curve without any history: one minute at every volume.
 _DEFAULT_CURVE = {"level": math.log(60_000), "slope": 0.0, "bend": 0.0, "low": 0.0, "high": 0.0}
 
@@ -53,14 +56,24 @@ def expected_durations(runs: DataFrame, started_from: datetime) -> DataFrame:
 
 def _curves(runs: DataFrame, *by: str) -> DataFrame:
     """Least squares of y on x and its square q per group, solved from the covariances."""
-    moments = runs.selectExpr("*", "x * x AS q").groupBy(*by).agg(
-        *exprs("avg(x) AS mean_x", "avg(q) AS mean_q", "avg(y) AS mean_y", "min(x) AS low", "max(x) AS high"),
-        *exprs(
-            f"var_pop(x) + try_divide({_PENALTY}D, count(*)) AS xx",
-            f"var_pop(q) + try_divide({_PENALTY}D, count(*)) AS qq",
-        ),
-        *exprs("covar_pop(x, q) AS xq", "covar_pop(x, y) AS xy", "covar_pop(q, y) AS qy"),
+    ridge = f"greatest(try_divide({_PENALTY}D, count(*)), {_LEAST_RIDGE}D)"
+    moments = exprs(
+        "avg(x) AS mean_x",
+        "avg(q) AS mean_q",
+        "avg(y) AS mean_y",
+        "min(x) AS low",
+        "max(x) AS high",
+        f"var_pop(x) + {ridge} AS xx",
+        f"var_pop(q) + {ridge} AS qq",
+        "covar_pop(x, q) AS xq",
+        "covar_pop(x, y) AS xy",
+        "covar_pop(q, y) AS qy",
+    )
+    slope, bend = "(xy * qq - qy * xq) / (xx * qq - xq * xq)", "(qy * xx - xy * xq) / (xx * qq - xq * xq)"
+    return (
+        runs.selectExpr("*", "x * x AS q")
+        .groupBy(*by)
+        .agg(*moments)
+        .selectExpr("*", f"{slope} AS slope", f"{bend} AS bend")
+        .selectExpr(*by, "mean_y - slope * mean_x - bend * mean_q AS level", "slope", "bend", "low", "high")
     )
-    return moments.selectExpr(
-        "*", "(xy * qq - qy * xq) / (xx * qq - xq * xq) AS slope", "(qy * xx - xy * xq) / (xx * qq - xq * xq) AS bend"
-    ).selectExpr(*by, "mean_y - slope * mean_x - bend * mean_q AS level", "slope", "bend", "low", "high")

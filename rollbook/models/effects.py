@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs
 from rollbook.operators.joins import HotKeys
-from rollbook.runtime import scratch_folder, written
+from rollbook.runtime import scratch_folder, union_all, written
 
 _MAX_STEPS = 1000
 
@@ -21,67 +21,83 @@ _MAX_STEPS = 1000
 def score_effects(submissions: DataFrame, penalty: float = 5.0, tolerance: float = 1e-6) -> DataFrame:
     """Each user's and each assignment's `adjusted_score`: the mean score plus its effect, within `tolerance`."""
     folder = scratch_folder(submissions.sparkSession)
-    pairs, overall = written(
-        submissions.where("user_id IS NOT NULL AND assignment_id IS NOT NULL AND score IS NOT NULL")
-        .groupBy("user_id", "assignment_id")
-        .agg(*exprs("count(*) AS n", "sum(score) AS total")),
-        folder,
-        "sum(total) / sum(n) AS mean",
-    )
-    mean, shrunken = f"{overall['mean'] or 0.0!r}D", f"(sum(n) + {penalty!r}D)"
-    by_user, by_assignment = HotKeys(pairs, ["user_id"]), HotKeys(pairs, ["assignment_id"])
-
-    def user_means(rows: DataFrame, total: str) -> DataFrame:
-        return rows.groupBy("user_id").agg(*exprs("sum(n) AS scores", f"sum({total}) / {shrunken} AS user_effect"))
-
-    def with_product(state: DataFrame) -> DataFrame:
-        """Add `z`, the scaled residual, and `w`, the system's matrix times `z`."""
-        state = state.selectExpr("*", "residual / weight AS z")
-        users = user_means(by_assignment.join(pairs, state.select("assignment_id", "z")), "n * z")
-        coupling = (
-            by_user.join(pairs, users)
-            .groupBy("assignment_id")
-            .agg(*exprs("sum(n * user_effect) AS c"))
+    system = _RidgeSystem(submissions, penalty, folder)
+    # The matrix is diagonally dominant by at least the penalty, so this residual bounds every effect's error.
+    assignments = _solve(system, tolerance * penalty, folder)
+    return union_all(
+        effects.selectExpr(
+            f"'{kind}' AS kind", f"{kind}_id AS entity_id", "scores", f"{system.mean} + effect AS adjusted_score"
         )
-        return state.join(coupling, "assignment_id").selectExpr(*state.columns, "residual - c AS w")
+        for kind, effects in (("user", system.user_effects(assignments)), ("assignment", assignments))
+    )
+
+
+class _RidgeSystem:
+    """The system in the assignment effects, over one row per user and assignment with its `n` scores."""
 
-    state = (
-        by_user.join(pairs, user_means(pairs, f"total - n * {mean}"))
-        .groupBy("assignment_id")
-        .agg(
-            *exprs("sum(n) AS scores", f"{shrunken} AS weight", f"sum(total - n * ({mean} + user_effect)) AS residual")
+    def __init__(self, submissions: DataFrame, penalty: float, folder: str) -> None:
+        self._pairs, overall = written(
+            submissions.where("user_id IS NOT NULL AND assignment_id IS NOT NULL AND score IS NOT NULL")
+            .groupBy("user_id", "assignment_id")
+            .agg(*exprs("count(*) AS n", "sum(score) AS total")),
+            folder,
+            "sum(total) / sum(n) AS mean",
         )
-        .selectExpr("*", "0D AS effect", "0D AS direction", "0D AS image")
-    )
-    step = last_energy = None
+        self.mean = f"{overall['mean'] or 0.0!r}D"
+        self._weight = f"(sum(n) + {penalty!r}D)"
+        self._by_user = HotKeys(self._pairs, ["user_id"])
+        self._by_assignment = HotKeys(self._pairs, ["assignment_id"])
+
+    def start(self) -> DataFrame:
+        """Each assignment's `scores`, its `weight`, and its `residual` while all assignment effects are zero."""
+        users = self._user_means(self._pairs, f"total - n * {self.mean}")
+        residual = f"sum(total - n * ({self.mean} + effect)) AS residual"
+        return self._per_assignment(users, "sum(n) AS scores", f"{self._weight} AS weight", residual)
+
+    def with_product(self, assignments: DataFrame, vector: str) -> DataFrame:
+        """Add `product`, the system's matrix times the column `vector`."""
+        users = self._user_means(self._pairs_with(assignments, vector), f"n * {vector}")
+        coupled = assignments.join(self._per_assignment(users, "sum(n * effect) AS coupling"), "assignment_id")
+        return coupled.selectExpr(*assignments.columns, f"weight * {vector} - coupling AS product")
+
+    def user_effects(self, assignments: DataFrame) -> DataFrame:
+        return self._user_means(self._pairs_with(assignments, "effect"), f"total - n * ({self.mean} + effect)")
+
+    def _pairs_with(self, assignments: DataFrame, column: str) -> DataFrame:
+        return self._by_assignment.join(self._pairs, assignments.select("assignment_id", column))
+
+    def _user_means(self, pairs: DataFrame, total: str) -> DataFrame:
+        return pairs.groupBy("user_id").agg(*exprs("sum(n) AS scores", f"sum({total}) / {self._weight} AS effect"))
+
+    def _per_assignment(self, users: DataFrame, *aggregates: str) -> DataFrame:
+        pairs = self._by_user.join(self._pairs, users.select("user_id", "effect"))
+        return pairs.groupBy("assignment_id").agg(*exprs(*aggregates))
+
+
+def _solve(system: _RidgeSystem, max_residual: float, folder: str) -> DataFrame:
+    """Each assignment's `effect`. `scaled` is the preconditioned residual, `image` the matrix times `direction`."""
+    state = system.start().selectExpr("*", "0D AS effect", "0D AS direction", "0D AS image")
+    length, last_energy = 1.0, float("inf")
     for _ in range(_MAX_STEPS):
         state, sums = written(
-            with_product(
-                state
-            ), folder, "sum(residual * z) AS energy", "sum(w * z) AS curvature", "max(abs(residual)) AS worst"
+            system.with_product(state.selectExpr("*", "residual / weight AS scaled"), "scaled"),
+            folder,
+            "sum(residual * scaled) AS energy",
+            "sum(product * scaled) AS curvature",
+            "coalesce(max(abs(residual)), 0D) AS worst",
         )
-        # The matrix is diagonally dominant by at least the penalty, which bounds every effect's error.
-        if (sums["worst"] or 0.0) <= tolerance * penalty:
-            break
-        momentum = sums["energy"] / last_energy if step else 0.0
-        step = sums["energy"] / (sums["curvature"] - (momentum * sums["energy"] / step if step else 0.0))
-        last_energy = sums["energy"]
-        direction, image = f"(z + {momentum!r}D * direction)", f"(w + {momentum!r}D * image)"
+        if sums["worst"] <= max_residual:
+            return state
+        momentum, last_energy = sums["energy"] / last_energy, sums["energy"]
+        length = sums["energy"] / (sums["curvature"] - momentum * sums["energy"] / length)
+        direction, image = f"(scaled + {momentum!r}D * direction)", f"(product + {momentum!r}D * image)"
         state = state.selectExpr(
             "assignment_id",
             "scores",
             "weight",
-            f"residual - {step!r}D * {image} AS residual",
-            f"effect + {step!r}D * {direction} AS effect",
+            f"residual - {length!r}D * {image} AS residual",
+            f"effect + {length!r}D * {direction} AS effect",
             f"{direction} AS direction",
             f"{image} AS image",
         )
-    else:
-        raise ArithmeticError(f"the effects did not settle within {_MAX_STEPS} steps")
-
-    users = user_means(
-        by_assignment.join(pairs, state.select("assignment_id", "effect")), f"total - n * ({mean} + effect)"
-    )
-    adjusted_users = users.selectExpr("'user'", "user_id", "scores", f"{mean} + user_effect")
-    adjusted_assignments = state.selectExpr("'assignment'", "assignment_id", "scores", f"{mean} + effect")
-    return adjusted_users.union(adjusted_assignments).toDF("kind", "entity_id", "scores", "adjusted_score")
+    raise ArithmeticError(f"the effects did not settle within {_MAX_STEPS} steps")

@@ -2,7 +2,8 @@
 
 The student number `sis_user_id` supplies the labels. It is no feature, so the model also grades
 pairs without one. Equal numbers prove a match, but a person's second account may have been given
-a new number, so the learned confidence is a lower bound.
+a new number. So probabilities are scaled, after Elkan and Noto (2008), by how often the numbers agree
+where there is no doubt: between the only two accounts of one email.
 """
 
 from __future__ import annotations
@@ -60,13 +61,15 @@ def match_accounts(raw_users: DataFrame) -> DataFrame:
     )
     features = [*(f"int({name})" for name in _EVIDENCE | _EXCUSES), "ln(holders)"]
     probability = fit_probability(compared.where("same_number IS NOT NULL"), "same_number", features)
+    (certain,) = compared.where("email_exact AND holders = 2").selectExpr(f"avg({probability})").first()
+    confidence = f"least(({probability}) / {certain or 1:.6g}D, 1)"
     method = " ".join(f"WHEN {name} THEN '{name}'" for name in _EVIDENCE)
     return compared.selectExpr(
         "user_id",
         "matched_user_id",
         f"CASE {method} END AS match_method",
         "holders",
-        f"CAST(100 * {probability} + 0.5 AS int) AS match_confidence",
+        f"CAST(100 * {confidence} + 0.5 AS int) AS match_confidence",
     )
 
 

@@ -88,8 +88,11 @@ def dropout_probabilities(enrollments: DataFrame, submissions: DataFrame, held_o
         )
     )
     courses = work.groupBy("course_id").agg(
-        *exprs("count(DISTINCT assignment_id) AS assignments"),
-        *exprs("min(submitted_at) AS course_start", "max(submitted_at) AS course_end"),
+        *exprs(
+            "count(DISTINCT assignment_id) AS assignments",
+            "min(submitted_at) AS course_start",
+            "max(submitted_at) AS course_end",
+        )
     )
     users = work.groupBy("user_id").agg(*exprs("avg(late) AS user_late_rate", "avg(score) AS user_score"))
 

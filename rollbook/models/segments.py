@@ -1,7 +1,8 @@
 """Grouping users by activity, scores and punctuality.
 
 This is k-means with k-means++ seeding, as a few aggregations. MLlib's seeding depends on how the
-rows are partitioned, so its segments would be renumbered from run to run; here a hash draws the seeds.
+rows are partitioned, so its segments would be renumbered from run to run; here a hash draws the
+seeds. A seed on an outlier wastes a segment, so several trials share each pass and the best counts.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from rollbook.runtime import measured
 
 _TRAITS = {"activity": "ln(submissions)", "attainment": "avg_score", "punctuality": "on_time_rate"}
 
+_TRIALS = 5
 _MAX_STEPS = 20
 
 # Refinement stops once a step removes less than this share of the squared distances.
-_MIN_GAIN = 0.005
+_MIN_GAIN = 0.01
 
-Centre = tuple[float, ...]
+Centres = list[tuple[float, ...]]
 
 
 def student_segments(submissions: DataFrame, segments: int = 4) -> DataFrame:
@@ -30,61 +32,68 @@ def student_segments(submissions: DataFrame, segments: int = 4) -> DataFrame:
         .groupBy("user_id")
         .agg(*exprs("count(*) AS submissions", "avg(score) AS avg_score", "avg(int(on_time_flag)) AS on_time_rate"))
         .where("avg_score IS NOT NULL AND on_time_rate IS NOT NULL"),
-        *(
-            f"{statistic}({trait}) AS {statistic}_{name}"
-            for name, trait in _TRAITS.items()
-            for statistic in ("avg", "stddev_pop")
-        ),
+        "count(*) AS users",
+        *(f"avg({trait}) AS {name}_mean" for name, trait in _TRAITS.items()),
+        *(f"stddev_pop({trait}) AS {name}_deviation" for name, trait in _TRAITS.items()),
     )
+    if not scale["users"]:
+        return users.selectExpr("*", "0 AS segment")
 
     def standardised(name: str) -> str:
-        mean, deviation = scale[f"avg_{name}"], scale[f"stddev_pop_{name}"]
+        mean, deviation = scale[f"{name}_mean"], scale[f"{name}_deviation"]
         return f"({_TRAITS[name]} - {mean!r}D) / {deviation!r}D AS {name}" if deviation else f"0D AS {name}"
 
     points = users.selectExpr("*", *map(standardised, _TRAITS))
-    centres = _refined(points, _seeds(points, segments) or [(0.0,) * len(_TRAITS)])
+    centres = _best_refined(points, _seeded_trials(points, segments))
     return points.selectExpr(*users.columns, f"{_nearest(centres)}.segment AS segment")
 
 
-def _nearest(centres: Sequence[Centre]) -> str:
+def _nearest(centres: Centres) -> str:
     """A struct of the squared `distance` to the nearest centre and that centre's `segment`."""
+    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
+    distance = " + ".join(f"pow({name} - centre[{axis}], 2)" for axis, name in enumerate(_TRAITS))
+    return f"array_min(transform(array({listed}), (centre, at) -> struct({distance} AS distance, at AS segment)))"
 
-    def distance(centre: Centre) -> str:
-        return " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(_TRAITS, centre, strict=True))
 
-    options = (f"struct({distance(centre)} AS distance, {index} AS segment)" for index, centre in enumerate(centres))
-    return f"array_min(array({', '.join(options)}))"
+def _seeded_trials(points: DataFrame, count: int) -> list[Centres]:
+    """Per trial, up to `count` distinct points, each drawn in proportion to its squared distance from those before."""
 
-
-def _seeds(points: DataFrame, count: int) -> list[Centre]:
-    """Up to `count` distinct points, each drawn in proportion to its squared distance from those before."""
-    centres: list[Centre] = []
-    for draw in range(count):
+    def draw(trial: int, centres: Centres) -> str:
+        uniform = f"(shiftrightunsigned(xxhash64({trial}, {len(centres)}, user_id), 11) + 1) / pow(2, 53)"
         weight = f"{_nearest(centres)}.distance" if centres else "1"
-        waiting_time = f"-ln((shiftrightunsigned(xxhash64({draw}, user_id), 11) + 1) / pow(2, 53))"
-        (point,) = points.selectExpr(
-            f"min_by(struct({', '.join(_TRAITS)}), try_divide({waiting_time}, {weight}))"
-        ).first()
-        if point is None:
-            break
-        centres.append(tuple(point))
-    return centres
-
-
-def _refined(points: DataFrame, centres: list[Centre]) -> list[Centre]:
-    """Lloyd's steps. The result is the last set of centres that left no segment empty."""
-    accepted, last_cost = centres, float("inf")
+        return f"min_by(struct({', '.join(_TRAITS)}), try_divide(-ln({uniform}), {weight})) AS trial_{trial}"
+
+    trials: list[Centres] = [[] for _ in range(_TRIALS)]
+    for _ in range(count):
+        drawn = points.selectExpr(*(draw(trial, centres) for trial, centres in enumerate(trials))).first()
+        trials = [[*centres, tuple(point)] if point else centres for centres, point in zip(trials, drawn, strict=True)]
+    return trials
+
+
+def _best_refined(points: DataFrame, trials: Sequence[Centres]) -> Centres:
+    best, least_cost = trials[0], float("inf")
     for _ in range(_MAX_STEPS):
-        groups = sorted(
-            points.selectExpr(*_TRAITS, f"inline(array({_nearest(centres)}))")
-            .groupBy("segment")
-            .agg(*exprs("sum(distance) AS cost", *(f"round(avg({name}), 9) AS {name}" for name in _TRAITS)))
-            .collect()
-        )
-        if len(groups) < len(centres):
-            break
-        accepted, cost = centres, sum(group.cost for group in groups)
-        if cost >= last_cost * (1 - _MIN_GAIN):
-            break
-        centres, last_cost = [tuple(group[name] for name in _TRAITS) for group in groups], cost
-    return accepted
+        outcomes = _lloyd_step(points, trials)
+        cost, centres, _ = min(outcomes, default=(least_cost, best, None))
+        if cost >= least_cost * (1 - _MIN_GAIN):
+            return centres if cost < least_cost else best
+        best, least_cost, trials = centres, cost, [means for _, _, means in outcomes]
+    return best
+
+
+def _lloyd_step(points: DataFrame, trials: Sequence[Centres]) -> list[tuple[float, Centres, Centres]]:
+    """The cost, the centres and the segments' means of each trial that leaves no segment empty."""
+    groups = sorted(
+        points.selectExpr(*_TRAITS, f"posexplode(array({', '.join(map(_nearest, trials))})) AS (trial, nearest)")
+        .groupBy("trial", "nearest.segment")
+        .agg(*exprs("sum(nearest.distance) AS cost", *(f"round(avg({name}), 9) AS {name}" for name in _TRAITS)))
+        .collect()
+    )
+    outcomes = []
+    for trial, centres in enumerate(trials):
+        own = [group for group in groups if group.trial == trial]
+        if len(own) == len(centres):
+            # Dropping the last digits keeps the order of summation from deciding between equal trials.
+            cost = float(f"{sum(group.cost for group in own):.9g}")
+            outcomes.append((cost, centres, [tuple(group[name] for name in _TRAITS) for group in own]))
+    return outcomes

@@ -7,14 +7,14 @@ it hands on to later slices is a single value, which is combined in afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs, let
-from rollbook.runtime import checkpointed
+from rollbook.runtime import measured
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -24,43 +24,54 @@ _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 class Running:
     """An associative window aggregate of `value`.
 
-    `window` is a template that aggregates {value} over the window {over}; it is applied to rows and
-    then to slices. `combine` is a template that joins the results {earlier} and {later}.
+    `over(value, window)` aggregates a value over a window; it is applied to rows and then to slices.
+    `joined(earlier, later)` combines two results, of which the earlier may be null.
     """
 
     value: str
-    window: str
-    combine: str
+    over: Callable[[str, str], str]
+    joined: Callable[[str, str], str]
 
 
 def sum_before(value: str) -> Running:
     """The sum over the group's earlier rows, 0 if there are none."""
     return Running(
-        value, f"sum({{value}}) OVER ({{over}} {_EARLIER})", "coalesce({earlier}, 0) + coalesce({later}, 0)"
+        value,
+        lambda term, window: f"sum({term}) OVER ({window} {_EARLIER})",
+        lambda earlier, later: f"coalesce({earlier}, 0) + coalesce({later}, 0)",
     )
 
 
 def max_before(value: str) -> Running:
     """The greatest non-null value among the group's earlier rows."""
-    return Running(value, f"max({{value}}) OVER ({{over}} {_EARLIER})", "greatest({earlier}, {later})")
+    return Running(
+        value,
+        lambda term, window: f"max({term}) OVER ({window} {_EARLIER})",
+        lambda earlier, later: f"greatest({earlier}, {later})",
+    )
 
 
 def values_before(value: str, count: int) -> Running:
     """An array with the values of up to `count` directly preceding rows, oldest first."""
+    frame = f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
 
     def tail(values: str) -> str:
         return let(values, lambda known: f"slice({known}, greatest(size({known}) - {count}, 0) + 1, {count})")
 
     return Running(
         f"array({value})",
-        tail(f"flatten(collect_list({{value}}) OVER ({{over}} ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING))"),
-        tail("concat(coalesce({earlier}, array()), {later})"),
+        lambda term, window: tail(f"flatten(collect_list({term}) OVER ({window} {frame}))"),
+        lambda earlier, later: tail(f"concat(coalesce({earlier}, array()), {later})"),
     )
 
 
 def group_sum(value: str) -> Running:
     """The sum over all rows of the group."""
-    return Running(value, f"sum({{value}}) OVER ({{over}} {_ALL})", "coalesce({earlier}, {later})")
+    return Running(
+        value,
+        lambda term, window: f"sum({term}) OVER ({window} {_ALL})",
+        lambda whole, part: f"coalesce({whole}, {part})",
+    )
 
 
 def with_running(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Running) -> DataFrame:
@@ -69,38 +80,37 @@ def with_running(rows: DataFrame, key: Sequence[str], order: Sequence[str], **ag
     No two rows of a key may tie in that order. Choosing the slices samples `rows`, which runs its last
     stage twice, so checkpoint it first if that is dear.
     """
-    keys, ordering = ", ".join(key), ", ".join(order)
+    within_slice = f"PARTITION BY _slice, {', '.join(key)} ORDER BY {', '.join(order)}"
+    local, slices = measured(
+        rows.repartitionByRange(*key, *order)
+        .selectExpr("*", "spark_partition_id() AS _slice")
+        .selectExpr("*", *(f"{each.over(each.value, within_slice)} AS {name}" for name, each in aggregates.items())),
+        "min(_slice) < max(_slice) AS several",
+    )
+    if slices["several"]:
+        grouped = local.selectExpr("*", f"struct({', '.join(key)}) AS _group")
+        local = grouped.join(F.broadcast(_carried(grouped, order, aggregates)), ["_slice", "_group"], "left")
+    combined = (
+        f"{each.joined(f'_carried.{name}' if slices['several'] else 'NULL', name)} AS {name}"
+        for name, each in aggregates.items()
+    )
+    return local.selectExpr(*rows.columns, *combined)
 
-    def windows(over: str, of_slices: bool) -> list[str]:
-        return [
-            f"{running.window.format(value=name if of_slices else running.value, over=over)} AS {name}"
-            for name, running in aggregates.items()
-        ]
 
-    sliced = rows.repartitionByRange(*key, *order).selectExpr("*", "spark_partition_id() AS _slice")
-    local = checkpointed(sliced.selectExpr("*", *windows(f"PARTITION BY _slice, {keys} ORDER BY {ordering}", False)))
+def _carried(local: DataFrame, order: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
+    """What other slices contribute to the first and the last group of each slice.
 
-    # Only the first and the last group of a slice can reach into other slices.
-    closing = ", ".join(
-        f"{running.combine.format(earlier=name, later=running.value)} AS {name}" for name, running in aggregates.items()
-    )
-    edge, position = f"struct(struct({keys}) AS _group, {closing})", f"struct({keys}, {ordering})"
-    carried = (
+    No other group can reach beyond its slice, so this has at most two rows per shuffle partition.
+    """
+    closing = ", ".join(f"{each.joined(name, each.value)} AS {name}" for name, each in aggregates.items())
+    edge, position = f"struct(_group, {closing})", f"struct(_group, {', '.join(order)})"
+    across_slices = "PARTITION BY _group ORDER BY _slice"
+    carried = ", ".join(f"{each.over(name, across_slices)} AS {name}" for name, each in aggregates.items())
+    return (
         local.groupBy("_slice")
         .agg(*exprs(f"min_by({edge}, {position}) AS head", f"max_by({edge}, {position}) AS tail"))
         .selectExpr("_slice", "inline(if(head._group <=> tail._group, array(tail), array(head, tail)))")
-        .selectExpr("_slice", "_group", *windows("PARTITION BY _group ORDER BY _slice", True))
-        .selectExpr("_slice", "_group", f"struct({', '.join(aggregates)}) AS _carried")
-    )
-    combined = [
-        f"{running.combine.format(earlier=f'_carried.{name}', later=name)} AS {name}"
-        for name, running in aggregates.items()
-    ]
-    # The broadcast holds at most two rows per shuffle partition.
-    return (
-        local.selectExpr("*", f"struct({keys}) AS _group")
-        .join(F.broadcast(carried), ["_slice", "_group"], "left")
-        .selectExpr(*rows.columns, *combined)
+        .selectExpr("_slice", "_group", f"struct({carried}) AS _carried")
     )
 
 

@@ -41,8 +41,13 @@ def course_performance(
     enrolled = enrollments.groupBy("course_id").agg(*exprs("count(DISTINCT user_id) AS enrolled_users"))
     work = lookup(_work_per_course_and_user(submissions), students.selectExpr("user_id", "true AS known"), ["user_id"])
     activity = work.groupBy("course_id").agg(
-        *exprs("sum(submissions) AS submissions", "count(known) AS students", "sum(scored) AS scored"),
-        *exprs(_AVG_SCORE, _ON_TIME_RATE),
+        *exprs(
+            "sum(submissions) AS submissions",
+            "count(known) AS students",
+            "sum(scored) AS scored",
+            _AVG_SCORE,
+            _ON_TIME_RATE,
+        )
     )
     counts = [f"coalesce({name}, 0) AS {name}" for name in ("enrolled_users", "submissions", "students", "scored")]
     return (

@@ -55,8 +55,10 @@ def feed_quality_stream(warehouse: Warehouse, lines: DataFrame) -> TableStream:
 
     def add_counts(view: Warehouse, batch: DataFrame) -> None:
         arrived = batch.groupBy(*key).agg(
-            *exprs(*(f"count_if({test}) AS {name}" for name, test in _LINE_COUNTS.items())),
-            *exprs("max(updated_at) AS newest_update"),
+            *exprs(
+                *(f"count_if({test}) AS {name}" for name, test in _LINE_COUNTS.items()),
+                "max(updated_at) AS newest_update",
+            )
         )
 
         def combined(stored: DataFrame) -> DataFrame:

@@ -32,9 +32,9 @@ ALERTS = Table(
 )
 
 _CHECK_STATES = Table(
-    "stream.check_states", columns(
-        job_name="string!", check_name="string!", failing="boolean!"
-    ), ("job_name", "check_name")
+    "stream.check_states",
+    columns(job_name="string!", check_name="string!", failing="boolean!"),
+    ("job_name", "check_name"),
 )
 
 _EVENT_COUNTS = {

@@ -81,8 +81,12 @@ def daily_submissions_stream(warehouse: Warehouse, lines: DataFrame) -> TableStr
             lookup(stored, touched, day, "left_semi", same_keys=stored)
             .groupBy(*day)
             .agg(
-                *exprs("count(*) AS submissions", "count(score) AS scored"),
-                *exprs("avg(score) AS avg_score", "count_if(past_due) AS past_due"),
+                *exprs(
+                    "count(*) AS submissions",
+                    "count(score) AS scored",
+                    "avg(score) AS avg_score",
+                    "count_if(past_due) AS past_due",
+                )
             )
         )
         view.replace(DAILY_SUBMISSIONS, figures, matching=touched)
