@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job. Each run is audited, and its report is printed as JSON."""
+"""The command line: one subcommand per job. A job's report is printed as JSON."""
 
 from __future__ import annotations
 
@@ -9,15 +9,16 @@ from typing import Any
 
 from rollbook.functions.text import parse_utc
 from rollbook.jobs.audit import audited, json_text
-from rollbook.jobs.curate import build_curated, build_enrollment_fact
-from rollbook.jobs.cycle import run_cycle
-from rollbook.jobs.drift import DEFAULT_WATCH_LIST, watch_tables
+from rollbook.jobs.curate import BuildReport, build_curated, build_enrollment_fact
+from rollbook.jobs.cycle import CycleReport, run_cycle
+from rollbook.jobs.drift import DEFAULT_WATCH_LIST, DriftReport, watch_tables
 from rollbook.jobs.identity import build_identity_map
 from rollbook.jobs.load import LoadReport, load_raw
 from rollbook.jobs.quality import DEFAULT_JOB_NAME, run_checks
 from rollbook.reports.operations import register_views
 from rollbook.runtime import build_session, utc_now
 from rollbook.schemas import FEEDS
+from rollbook.sources import jdbc
 from rollbook.sources.jsonl import Delivery
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.exports import raw_load_stream
@@ -75,6 +76,12 @@ def _parser() -> argparse.ArgumentParser:
     for loader in (load, cycle, follow):
         loader.add_argument("--restamp", action="store_true", help="let incremental builds see updated rows")
 
+    publish = command("publish", _with_audit(_publish), "create or replace a table's copy in a relational database")
+    publish.add_argument("table")
+    publish.add_argument("url", help="the database's JDBC address")
+    publish.add_argument("--as", dest="name", help="the table's name in the database; by default its own")
+    publish.add_argument("--batch-size", type=int, default=jdbc.BATCH_SIZE, help="rows per insert")
+
     command("status", _status, "show the monitoring views")
     return parser
 
@@ -102,24 +109,24 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> LoadReport:
     )
 
 
-def _curate(warehouse: Warehouse, options: argparse.Namespace) -> Any:
+def _curate(warehouse: Warehouse, options: argparse.Namespace) -> BuildReport:
     return build_curated(warehouse, options.since)
 
 
-def _enrollments(warehouse: Warehouse, _: argparse.Namespace) -> Any:
+def _enrollments(warehouse: Warehouse, _: argparse.Namespace) -> dict[str, int]:
     batch = build_enrollment_fact(warehouse)
     return {"enrollments_parsed": batch.parsed, "rejected": batch.rejected}
 
 
-def _snapshot(warehouse: Warehouse, options: argparse.Namespace) -> Any:
+def _snapshot(warehouse: Warehouse, options: argparse.Namespace) -> DriftReport:
     return watch_tables(warehouse, options.tables, job_run_id=options.job_run_id)
 
 
-def _check(warehouse: Warehouse, options: argparse.Namespace) -> Any:
+def _check(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, Any]:
     return run_checks(warehouse, options.job_name).metrics
 
 
-def _cycle(warehouse: Warehouse, options: argparse.Namespace) -> Any:
+def _cycle(warehouse: Warehouse, options: argparse.Namespace) -> CycleReport:
     return run_cycle(warehouse, options.inbox, restamp=options.restamp)
 
 
@@ -127,6 +134,11 @@ def _follow(warehouse: Warehouse, options: argparse.Namespace) -> None:
     raw_load_stream(warehouse, options.inbox, options.feed, options.restamp).follow()
 
 
+def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    rows, database = warehouse.read(options.table), jdbc.Database(options.url)
+    jdbc.publish_table(rows, database, options.name or options.table, options.batch_size)
+
+
 def _status(warehouse: Warehouse, _: argparse.Namespace) -> None:
     for view in register_views(warehouse):
         print(view)

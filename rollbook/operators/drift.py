@@ -14,6 +14,7 @@ from rollbook.functions.payload import Json, Payload, with_fields
 from rollbook.functions.sql import exprs, let, time_literal, to_json
 from rollbook.operators.groups import latest
 from rollbook.operators.ordered import max_before, with_running
+from rollbook.runtime import over_all_cores
 
 # A column's attributes: how each is read from a snapshot and how it follows from the catalog.
 # The ordinal is one of them, so a column that only moved counts as changed.
@@ -52,12 +53,15 @@ def take_snapshots(catalog: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def with_columns(snapshots: DataFrame, text: str = "schema_json", name: str = "columns") -> DataFrame:
-    """Add a snapshot's columns as an array sorted by name; null if the snapshot is unusable.
+def with_columns(snapshots: DataFrame) -> DataFrame:
+    """Add a snapshot's `columns` as an array sorted by name; null if the snapshot is unusable.
 
     Entries without a name are left out, and of equal names the last counts.
     """
+    return _parsed(over_all_cores(snapshots, "table_name", "snapshot_time"), "schema_json", "columns")
 
+
+def _parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     def entry(column: Json, position: str) -> str:
         members = ", ".join(f"{reader(column.member(key))} AS `{key}`" for key, (reader, _) in _MEMBERS.items())
         return let(
@@ -72,7 +76,7 @@ def with_columns(snapshots: DataFrame, text: str = "schema_json", name: str = "c
         entries = f"sort_array(coalesce({payload.root.member('columns').elements(entry)}, array()))"
         return {name: f"if({payload.kind()} = 'object', {let(entries, last_per_name)}, NULL)"}
 
-    return with_fields(snapshots, text, read)
+    return with_fields(rows, text, read)
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -114,8 +118,8 @@ def _events(pairs: DataFrame) -> DataFrame:
     column name '' and bring no column events. `before` and `after` hold the column's attributes.
     """
     # Most snapshots repeat their predecessor, and equal text can hold no event.
-    differing = pairs.where("NOT before_json <=> after_json")
-    parsed = with_columns(with_columns(differing, "before_json", "old"), "after_json", "new")
+    differing = over_all_cores(pairs.where("NOT before_json <=> after_json"), "table_name", "detected_at")
+    parsed = _parsed(_parsed(differing, "before_json", "old"), "after_json", "new")
     by_name = """map_values(map_zip_with(map_from_arrays(old.name, old), map_from_arrays(new.name, new),
         (_name, before, after) -> struct(before AS before, after AS after)))"""
     table_event = """CASE WHEN old IS NULL AND new IS NOT NULL THEN 'table_added'

@@ -11,7 +11,7 @@ from rollbook.functions.emails import all_emails, first_email
 from rollbook.functions.sql import exprs, time_literal
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import with_group_totals
-from rollbook.runtime import checkpointed
+from rollbook.runtime import checkpointed, over_all_cores
 
 # How a map row and an exception are labelled.
 _MATCH = ("'email_exact' AS match_method", "100 AS match_confidence")
@@ -92,7 +92,7 @@ def near_emails(students: DataFrame) -> DataFrame:
     the alphabet. The join runs on hashes, and the pairs are then verified on their text.
     """
     emails = checkpointed(
-        students.selectExpr(
+        over_all_cores(students, "user_id").selectExpr(
             "user_id",
             "email_normalized AS email",
             "substring_index(email_normalized, '@', 1) AS mailbox",

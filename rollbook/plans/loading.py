@@ -175,7 +175,7 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     url = spark.conf.get(JDBC_URL_SETTING, None)
     database = jdbc.Database(url) if url else jdbc.embedded_database(spark, scratch_folder(spark))
     table = RAW["courses"]
-    jdbc.publish_table(Extracts(spark, data_dir).read(table), table, database, "published_courses")
+    jdbc.publish_table(Extracts(spark, data_dir).read(table), database, "published_courses")
     return jdbc.import_table(spark, database, "published_courses", table.schema)
 
 

@@ -10,6 +10,7 @@ from rollbook.functions.text import is_finite
 from rollbook.jobs.quality import ORPHAN_CHECKS
 from rollbook.operators.groups import latest, with_group_totals
 from rollbook.operators.ordered import as_of_join, distribution, max_before, sum_before, values_before, with_running
+from rollbook.runtime import spread
 from rollbook.schemas import CHECK_RESULT, JOB_RUN, SCHEMA_CHANGE_LOG
 from rollbook.sources.warehouse import Warehouse
 
@@ -127,7 +128,7 @@ def failure_streaks(runs: DataFrame, results: DataFrame) -> DataFrame:
 def repeat_offenders(runs: DataFrame, results: DataFrame, min_runs: int = 2) -> DataFrame:
     """The keys that a check has sampled in at least `min_runs` successful runs."""
     samples = with_fields(
-        results.where("sample_keys != '[]'"),
+        spread(results, "dq_result_id").where("sample_keys != '[]'"),
         "sample_keys",
         lambda payload: {"keys": payload.root.elements(lambda element, _: element.string())},
     )

@@ -121,7 +121,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Spread a scan of a few small files over the idle cores, ahead of expensive per-row work.
 
     Streams, and inputs that fill the cluster by themselves, are returned unshuffled.
@@ -131,10 +131,18 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
     if size // _SMALLEST_SPLIT_BYTES < tasks // 2 and 0 < len(rows.inputFiles()) <= tasks // 2:
-        return rows.repartition(tasks, key)
+        return rows.repartition(tasks, *key)
     return rows
 
 
+def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle ahead of work that costs far more than the shuffle, such as parsing whole schemas.
+
+    Spark sizes tasks by compressed bytes, which would leave such work to a few cores.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time and return their results.
 

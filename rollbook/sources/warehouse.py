@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from copy import copy
+from functools import lru_cache
 from typing import NamedTuple, TypeVar
 from urllib.parse import unquote
 
@@ -43,6 +44,7 @@ MAX_TINY_FILES = 32
 _TINY_FILE_BYTES = 1 << 20
 
 _CONFLICT_RETRIES = 20
+_CACHED_LISTINGS = 32
 
 Result = TypeVar("Result")
 
@@ -65,7 +67,7 @@ class Warehouse:
         self._small_table_bytes = small_table_bytes
         self._files = FileSystem(spark, self.root)
         self._commits: Commits | Draft = Commits(self._files, f"{self.root}/_commits")
-        self._versions: dict[str, _Version] = {}
+        self._listing = lru_cache(_CACHED_LISTINGS)(self._read_listing)
 
     def tables(self) -> list[str]:
         return sorted(entry.removeprefix("table:") for entry in self._commits.state() if entry.startswith("table:"))
@@ -174,8 +176,7 @@ class Warehouse:
     def rewrite(self, table: Table, matching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the files that hold a row like one of `matching` by `change(all rows of those files)`.
 
-        Other files are read only for the columns of `matching` and are not rewritten, so the cost of
-        a merge follows the batch rather than the table.
+        Other files are read only for the columns of `matching`, and are not rewritten.
         """
         with self.transaction() as view:
             schema, sizes = view._version(table)
@@ -208,12 +209,13 @@ class Warehouse:
             if isinstance(table, str):
                 raise MissingTableError(f"table {table} does not exist")
             return _Version(table.schema, {})
-        if folder not in self._versions:
-            stored = json.loads(self._files.read_text(f"{self.root}/{folder}/_table.json"))
-            self._versions[folder] = _Version(StructType.fromJson(stored["schema"]), stored["files"])
-        version = self._versions[folder]
+        version = self._listing(folder)
         return version if isinstance(table, str) else version._replace(schema=_widened(version.schema, table.schema))
 
+    def _read_listing(self, folder: str) -> _Version:
+        stored = json.loads(self._files.read_text(f"{self.root}/{folder}/_table.json"))
+        return _Version(StructType.fromJson(stored["schema"]), stored["files"])
+
     @staticmethod
     def _new_version(name: str) -> str:
         return f"{name}/{uuid.uuid4().hex}"
@@ -231,7 +233,6 @@ class Warehouse:
     def _publish(self, name: str, folder: str, schema: StructType, file_sizes: dict[str, int]) -> None:
         listing = json.dumps({"schema": schema.jsonValue(), "files": file_sizes})
         self._files.write_text(f"{self.root}/{folder}/_table.json", listing)
-        self._versions[folder] = _Version(schema, file_sizes)
         self._commits.apply({_entry(name): folder})
 
 

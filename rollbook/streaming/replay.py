@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import time_literal
-from rollbook.runtime import scratch_folder
+from rollbook.runtime import scratch_folder, spread
 from rollbook.streaming.journal import read_arrivals
 
 Result = TypeVar("Result")
@@ -26,6 +26,6 @@ def replay(rows: DataFrame, time_column: str, consume: Callable[[DataFrame], Res
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     for part in instalments(rows, time_column):
-        part.write.mode("append").parquet(folder)
+        spread(part, *part.columns).write.mode("append").parquet(folder)
         result = consume(read_arrivals(spark, folder, rows.schema))
     return result

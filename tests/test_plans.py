@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from rollbook import plans
+from rollbook.plans.__main__ import main, named_queries
 from rollbook.plans.crosscheck import crosscheck_sql
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_rows import write_empty_extracts
 
 STATEMENTS = crosscheck_sql()
 
-MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "rollbook.plans.")]
-
-QUERIES = {name: next(getattr(module, name) for module in MODULES if hasattr(module, name)) for name in STATEMENTS}
+QUERIES = named_queries()
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +36,11 @@ def test_query_equals_its_statement(results, odd_extracts, name):
 def test_query_copes_with_empty_tables(spark, data_root, tmp_path, name):
     write_empty_extracts(data_root / "sf0.001", tmp_path)
     assert_same_rows(QUERIES[name](spark, str(tmp_path)), run_sql(STATEMENTS[name], tmp_path))
+
+
+def test_queries_are_listed_and_run_from_the_command_line(spark, odd_extracts, monkeypatch, capsys, tmp_path):
+    main([])
+    assert "v_job_run_latest: The latest run of every job" in capsys.readouterr().out
+    monkeypatch.setattr("rollbook.plans.__main__.build_session", lambda name: spark)
+    main(["v_job_run_latest", odd_extracts, "--output", str(tmp_path / "out")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), run_sql(STATEMENTS["v_job_run_latest"], odd_extracts))
