@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         return subparser
 
-    load = command("load", _with_audit(_load), "upsert a JSONL export into a raw table")
+    load = command("load", _with_audit(_load, LoadReport.read_and_written), "upsert a JSONL export into a raw table")
     load.add_argument("export", help="a JSONL file, or a folder of its parts")
     load.add_argument("table", help="the raw table, such as raw.users")
     load.add_argument("--id-field", default="id", help="the top-level member that identifies a line")
@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("identity", _with_audit(lambda warehouse, _: build_identity_map(warehouse)), "resolve users by email")
 
-    curate = command("curate", _with_audit(_curate), "build the dimensions and the submission fact")
+    curate = command("curate", _with_audit(_curate, BuildReport.read_and_written), "build the star schema")
     curate.add_argument("--since", help="read raw rows ingested from this ISO-8601 time on, not from the stored mark")
 
     command("enrollments", _with_audit(_enrollments), "rebuild the enrollment fact")
@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     check = command("check", _check, "run the quality checks")
     check.add_argument("--job-name", default=DEFAULT_JOB_NAME, help="the name under which the run is audited")
 
-    cycle = command("cycle", _cycle, "load an inbox and run all other jobs in order")
+    cycle = command("cycle", _with_audit(_cycle), "load an inbox and run all other jobs in order")
     cycle.add_argument("inbox", help="a folder with exports at feed=<feed>/delivered=<YYYY-MM-DDThhmmss>")
 
     follow = command("follow", _follow, "keep loading a feed's exports as they arrive")
@@ -86,12 +86,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _with_audit(job: Job) -> Job:
+def _with_audit(job: Job, count_records: Callable[[Any], tuple[int, int]] | None = None) -> Job:
+    """The job as an audited run. It commits step by step as usual, so a failed run keeps its progress."""
+
     def run_audited(warehouse: Warehouse, options: argparse.Namespace) -> Any:
         with audited(warehouse, options.command) as run:
             options.job_run_id = run.job_run_id
-            run.metrics["report"] = job(warehouse, options)
-        return run.metrics["report"]
+            run.metrics["report"] = report = job(warehouse, options)
+            if count_records:
+                run.records_read, run.records_written = count_records(report)
+        return report
 
     return run_audited
 

@@ -46,6 +46,10 @@ class BuildReport:
     no_course_key: int
     processed_through: datetime | None
 
+    def read_and_written(self) -> tuple[int, int]:
+        parsed = self.courses_parsed + self.submissions_parsed
+        return parsed + self.rejected, parsed
+
 
 class RawBatch:
     """The raw rows of one entity ingested at or after `since`, or all of them, parsed once."""
@@ -140,13 +144,13 @@ def build_enrollment_fact(warehouse: Warehouse, now: datetime | None = None) ->
     A user can be enrolled in one course under several ids; the most recently updated is `is_current`.
     """
     batch = RawBatch(warehouse, ENROLLMENT)
-    recency = "struct(raw_updated_at, enrollment_id)"
-    paired = with_group_totals(batch.records, ["user_id", "course_id"], "enrollment_id", {"newest": ("max", recency)})
-    unpaired = batch.records.where("user_id IS NULL OR course_id IS NULL")
-    facts = _keyed(warehouse, paired.unionByName(unpaired, allowMissingColumns=True)).selectExpr(
+    pairs = batch.records.selectExpr("*", "struct(user_id, course_id) AS pair")
+    newest = {"newest": ("max", "struct(raw_updated_at, enrollment_id)")}
+    ranked = with_group_totals(pairs, ["pair"], "enrollment_id", newest)
+    facts = _keyed(warehouse, ranked, same_keys=batch.records).selectExpr(
         "* EXCEPT (status)",
         "status_normalized AS status",
-        "newest.enrollment_id <=> enrollment_id AS is_current",
+        "user_id IS NOT NULL AND course_id IS NOT NULL AND newest.enrollment_id = enrollment_id AS is_current",
         f"{time_literal(now or utc_now())} AS updated_at",
     )
     in_parallel(warehouse.spark, lambda: warehouse.overwrite(FACT_ENROLLMENT, facts), batch.set_aside_rejects)
@@ -177,8 +181,8 @@ def _merge_dimension(warehouse: Warehouse, table: Table, surrogate_key: str, row
         view.merge(table, _stamped(keyed, now), preserve=[surrogate_key, "ingested_at"], same_keys=rows)
 
 
-def _keyed(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    return with_dimension_keys(facts, warehouse.read(DIM_STUDENT), warehouse.read(DIM_COURSE))
+def _keyed(warehouse: Warehouse, facts: DataFrame, same_keys: DataFrame | None = None) -> DataFrame:
+    return with_dimension_keys(facts, warehouse.read(DIM_STUDENT), warehouse.read(DIM_COURSE), same_keys)
 
 
 def _stamped(rows: DataFrame, now: datetime) -> DataFrame:

@@ -31,6 +31,9 @@ class LoadReport:
     last_watermark: datetime | None = None
     new_watermark: datetime | None = None
 
+    def read_and_written(self) -> tuple[int, int]:
+        return self.success + self.skipped + self.failed, self.success
+
 
 @reporting
 def load_raw(

@@ -72,8 +72,8 @@ class Check:
 
     `measure` gets the `tables` as DataFrames, in order, and returns one row as those of
     `operators.checks` do. `metric`, `numerator` and `denominator` are SQL over that row. Its other
-    columns become the details, with the table names and `settings`. If a table is absent, a
-    `skippable` check is recorded as skipped, and any other fails the run.
+    columns become the details, some under `detail_names`, with the table names and `settings`. If a
+    table is absent, a `skippable` check is recorded as skipped, and any other fails the run.
     """
 
     name: str
@@ -83,6 +83,7 @@ class Check:
     numerator: str
     denominator: str
     skippable: bool = False
+    detail_names: Mapping[str, str] = field(default_factory=dict)
     settings: Mapping[str, Any] = field(default_factory=dict)
 
     def absent_tables(self, warehouse: Warehouse) -> list[str]:
@@ -100,7 +101,8 @@ class Check:
             "struct(* EXCEPT (severity, sample_keys)) AS details",
         )
         values = found.first().asDict(recursive=True)
-        return CheckResult(self.name, **{**values, "details": {**self.tables, **values["details"], **self.settings}})
+        counts = {self.detail_names.get(name, name): value for name, value in values.pop("details").items()}
+        return CheckResult(self.name, details={**self.tables, **counts, **self.settings}, **values)
 
 
 def reconcile_submissions(raw_submissions: DataFrame, facts: DataFrame, sampled: bool = False) -> DataFrame:
@@ -110,9 +112,8 @@ def reconcile_submissions(raw_submissions: DataFrame, facts: DataFrame, sampled:
 
 
 def standard_checks(raw_tables: Mapping[str, str]) -> list[Check]:
-    """The six checks, given the table name of each raw source."""
+    """The six checks, given the table name of each raw source. Dashboards rely on the names of their details."""
     users = {"table": raw_tables["users"]}
-    email = {"path": "email", "threshold": MISSING_RATE_THRESHOLD}
 
     def coverage(name: str, dimension: str, key: str) -> Check:
         return Check(
@@ -123,7 +124,7 @@ def standard_checks(raw_tables: Mapping[str, str]) -> list[Check]:
             numerator="total_rows - covered_rows",
             denominator="total_rows",
             skippable=True,
-            settings={"key": key},
+            detail_names={"null_key_rows": f"null_{key}_rows"},
         )
 
     return [
@@ -134,15 +135,17 @@ def standard_checks(raw_tables: Mapping[str, str]) -> list[Check]:
             metric="duplicate_rows",
             numerator="duplicate_rows",
             denominator="total_rows",
+            detail_names={"distinct_keys": "distinct_ids"},
         ),
         Check(
             MISSING_EMAIL_CHECK,
             users,
-            partial(checks.missing_rate, **email, sampled=True),
+            partial(checks.missing_rate, path="email", threshold=MISSING_RATE_THRESHOLD, sampled=True),
             metric="missing_rate",
             numerator="missing_rows",
             denominator="total_rows",
-            settings=email,
+            detail_names={"missing_rows": "missing_email_rows"},
+            settings={"email_json_path": "$.email", "threshold": MISSING_RATE_THRESHOLD},
         ),
         Check(
             DUPLICATE_EMAIL_CHECK,
@@ -151,6 +154,7 @@ def standard_checks(raw_tables: Mapping[str, str]) -> list[Check]:
             metric="duplicate_rate",
             numerator="duplicated_rows",
             denominator="rows_with_value",
+            detail_names={"rows_with_value": "rows_with_email", "duplicated_values": "duplicated_email_values"},
         ),
         coverage(PERSON_COVERAGE_CHECK, DIM_STUDENT.name, "person_key"),
         coverage(COURSE_COVERAGE_CHECK, DIM_COURSE.name, "course_key"),
@@ -162,6 +166,11 @@ def standard_checks(raw_tables: Mapping[str, str]) -> list[Check]:
             numerator="missing_in_fact + extras_in_fact",
             denominator="raw_rows",
             skippable=True,
+            detail_names={
+                "invalid_json_rows": "parse_fail_raw_invalid_json",
+                "null_person_rows": "orphans_in_fact_person_null",
+                "null_course_rows": "orphans_in_fact_course_null",
+            },
         ),
     ]
 
@@ -198,6 +207,7 @@ def run_checks(
         tables = {source.name: view.resolve(source.candidates, source.required) for source in sources}
         run.metrics["tables"] = {f"raw_{source}": table for source, table in tables.items() if table}
         planned = suite(tables)
+        # This also fails the run on an absent required table before any check has started.
         run.metrics["checks_skipped"] = sum(bool(check.absent_tables(view)) for check in planned)
 
         counts, previous_id, *results = in_parallel(

@@ -19,14 +19,17 @@ def with_new_keys(batch: DataFrame, dimension: DataFrame, natural_id: str, surro
     return batch.join(with_sequence(unseen, surrogate_key, [natural_id], after=last_key or 0), natural_id, "left")
 
 
-def with_dimension_keys(facts: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
+def with_dimension_keys(
+    facts: DataFrame, students: DataFrame, courses: DataFrame, same_keys: DataFrame | None = None
+) -> DataFrame:
     """Add `person_key` and `course_key`. A fact whose id is null or unknown stays, with a null key.
 
-    Dimensions grow, so each is broadcast only while it is small. Beyond that, `facts` is read again
-    to find the ids that need salting, such as a course that everyone takes.
+    Dimensions grow, so each is broadcast only while it is small. Beyond that, `facts` (or the
+    cheaper `same_keys`) is read again to find the ids that need salting, such as a course that everyone takes.
     """
-    with_person = lookup(facts, students.select("user_id", "person_key"), ["user_id"], same_keys=facts)
-    return lookup(with_person, courses.select("course_id", "course_key"), ["course_id"], same_keys=facts)
+    same_keys = facts if same_keys is None else same_keys
+    with_person = lookup(facts, students.select("user_id", "person_key"), ["user_id"], same_keys=same_keys)
+    return lookup(with_person, courses.select("course_id", "course_key"), ["course_id"], same_keys=same_keys)
 
 
 def unresolved_ids(submissions: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:

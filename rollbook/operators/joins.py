@@ -6,12 +6,14 @@ their rows are dealt over many tasks, and only their few rows of the other side
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.sql import identifier
 from rollbook.runtime import checkpointed, fits_broadcast, measured, shuffle_partitions
 
 # So many narrow rows take some ten megabytes.
@@ -98,8 +100,13 @@ def _salt_count(key: Sequence[str], salts: Mapping[int, int]) -> str:
 
 
 def _dealt(rows: DataFrame, key: Sequence[str], salts: Mapping[int, int]) -> DataFrame:
-    # The partition number separates identical rows. Unlike a random number, it is the same in a retried task.
-    return rows.selectExpr("*", f"pmod(hash(*, spark_partition_id()), {_salt_count(key, salts)}) AS _salt")
+    """Add a salt that a retried task computes again, so that no row is lost or joined twice.
+
+    The partition number separates identical rows. Floats are left out, as a sum's last digit can vary.
+    """
+    stable = [identifier(name) for name, data_type in rows.dtypes if not re.search("double|float|map<", data_type)]
+    row = ", ".join([*stable, "spark_partition_id()"])
+    return rows.selectExpr("*", f"pmod(hash({row}), {_salt_count(key, salts)}) AS _salt")
 
 
 def _salted_join(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from rollbook.entities import Entity
 from rollbook.jobs.load import load_inbox
 from rollbook.operators.identity import primaries, user_emails
+from rollbook.runtime import in_parallel
 from rollbook.sources.extracts import Extracts
 from rollbook.sources.warehouse import Warehouse
 
@@ -33,5 +35,10 @@ def students(extracts: Extracts) -> DataFrame:
     return primaries(user_emails(extracts.raw("users")))
 
 
-def load_feed_in_full(extracts: Extracts, warehouse: Warehouse, feed: str, restamp: bool = False) -> None:
-    load_inbox(warehouse, extracts.inbox(feed), incremental=False, restamp=restamp)
+def before_and_after_load(
+    extracts: Extracts, warehouse: Warehouse, feed: str, job: Callable[[datetime], object], restamp: bool = False
+) -> None:
+    """Run `job(now)` as run 1, load a feed's exports in full, and run it again as run 2."""
+    _, inbox = in_parallel(extracts.spark, lambda: job(run_clock(1)), lambda: extracts.inbox(feed))
+    load_inbox(warehouse, inbox, incremental=False, restamp=restamp)
+    job(run_clock(2))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.entities import COURSE, SUBMISSION
@@ -10,7 +13,8 @@ from rollbook.jobs.curate import build_curated, build_enrollment_fact, merge_cou
 from rollbook.jobs.identity import build_identity_map
 from rollbook.operators.dimensions import late_arrivals, unresolved_ids
 from rollbook.operators.joins import lookup
-from rollbook.plans.common import load_feed_in_full, records, run_clock, run_number, students
+from rollbook.plans.common import before_and_after_load, records, run_clock, run_number, students
+from rollbook.reports.integrity import outdated_facts
 from rollbook.runtime import in_parallel
 from rollbook.schemas import DIM_COURSE, DIM_STUDENT, FACT_ENROLLMENT, FACT_SUBMISSION, RAW
 from rollbook.sources.extracts import Extracts
@@ -63,14 +67,7 @@ def dim_student(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student dimension after merging the identity map before and after the user exports."""
     extracts = Extracts(spark, data_dir)
     warehouse = extracts.sandbox(RAW["users"])
-
-    def refresh(run: int) -> None:
-        build_identity_map(warehouse, run_clock(run))
-        merge_students(warehouse, run_clock(run))
-
-    refresh(1)
-    load_feed_in_full(extracts, warehouse, "users")
-    refresh(2)
+    before_and_after_load(extracts, warehouse, "users", partial(_refresh_students, warehouse))
     return _with_first_run(warehouse.read(DIM_STUDENT), "user_id")
 
 
@@ -78,9 +75,7 @@ def dim_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """The course dimension after merging the raw courses before and after the course exports."""
     extracts = Extracts(spark, data_dir)
     warehouse = extracts.sandbox(RAW["courses"])
-    merge_courses(warehouse, run_clock(1))
-    load_feed_in_full(extracts, warehouse, "courses")
-    merge_courses(warehouse, run_clock(2))
+    before_and_after_load(extracts, warehouse, "courses", partial(merge_courses, warehouse))
     return _with_first_run(warehouse.read(DIM_COURSE), "course_id")
 
 
@@ -88,12 +83,7 @@ def fact_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrollments as a fact keyed by the student and course dimensions."""
     warehouse = Extracts(spark, data_dir).sandbox(RAW["users"], RAW["courses"], RAW["enrollments"])
     now = run_clock(1)
-
-    def build_students() -> None:
-        build_identity_map(warehouse, now)
-        merge_students(warehouse, now)
-
-    in_parallel(spark, build_students, lambda: merge_courses(warehouse, now))
+    in_parallel(spark, lambda: _refresh_students(warehouse, now), lambda: merge_courses(warehouse, now))
     build_enrollment_fact(warehouse, now)
     return warehouse.read(FACT_ENROLLMENT).selectExpr(
         "enrollment_id",
@@ -125,11 +115,7 @@ def late_dimension_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_refresh_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after a restamping load has carried source updates into an incremental build."""
-    extracts = Extracts(spark, data_dir)
-    warehouse = extracts.sandbox(RAW["submissions"])
-    build_curated(warehouse, now=run_clock(1))
-    load_feed_in_full(extracts, warehouse, "submissions", restamp=True)
-    build_curated(warehouse, now=run_clock(2))
+    warehouse = _built_around_a_load(Extracts(spark, data_dir), restamp=True)
     return warehouse.read(FACT_SUBMISSION).selectExpr(
         "submission_id",
         "score",
@@ -142,6 +128,12 @@ def warehouse_refresh_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that an incremental build leaves out of date if the exports are loaded without restamping."""
+    warehouse = _built_around_a_load(Extracts(spark, data_dir), restamp=False)
+    return outdated_facts(warehouse.read(FACT_SUBMISSION), warehouse.read(RAW["submissions"]))
+
+
 def curated_sandbox(extracts: Extracts) -> Warehouse:
     """A sandbox with the raw extracts, the identity map and a first build of the star schema."""
     warehouse = extracts.sandbox(*STAR_INPUTS)
@@ -150,6 +142,17 @@ def curated_sandbox(extracts: Extracts) -> Warehouse:
     return warehouse
 
 
+def _refresh_students(warehouse: Warehouse, now: datetime) -> None:
+    build_identity_map(warehouse, now)
+    merge_students(warehouse, now)
+
+
+def _built_around_a_load(extracts: Extracts, restamp: bool) -> Warehouse:
+    warehouse = extracts.sandbox(RAW["submissions"])
+    before_and_after_load(extracts, warehouse, "submissions", lambda now: build_curated(warehouse, now=now), restamp)
+    return warehouse
+
+
 def _with_first_run(dimension: DataFrame, natural_id: str) -> DataFrame:
     attributes = f"* EXCEPT ({natural_id}, updated_at, ingested_at)"
     return dimension.selectExpr(natural_id, attributes, f"{run_number('ingested_at')} AS first_run")

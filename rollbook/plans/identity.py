@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import entities
 from rollbook.functions.emails import first_email, top_level_email
 from rollbook.jobs.identity import build_identity_map
 from rollbook.operators import identity
-from rollbook.plans.common import load_feed_in_full, run_clock, run_number, students
+from rollbook.plans.common import before_and_after_load, run_clock, run_number, students
 from rollbook.schemas import IDENTITY_EXCEPTIONS, IDENTITY_MAP, RAW
 from rollbook.sources.extracts import Extracts
 from rollbook.sources.warehouse import Warehouse
@@ -65,9 +67,7 @@ def identity_near_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 def refreshed_identities(extracts: Extracts) -> Warehouse:
     """A sandbox in which identities were resolved before and after loading the user exports."""
     warehouse = extracts.sandbox(RAW["users"])
-    build_identity_map(warehouse, run_clock(1))
-    load_feed_in_full(extracts, warehouse, "users")
-    build_identity_map(warehouse, run_clock(2))
+    before_and_after_load(extracts, warehouse, "users", partial(build_identity_map, warehouse))
     return warehouse
 
 

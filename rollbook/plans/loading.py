@@ -90,7 +90,7 @@ def watermark_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trimmed, non-blank lines of every JSONL export with their exact line numbers."""
-    lines = read_inbox(spark, Extracts(spark, data_dir).inbox())
+    lines = checkpointed(read_inbox(spark, Extracts(spark, data_dir).inbox()))
     numbered = with_line_numbers(non_blank_lines(lines), lines, ["feed", "delivered_at"])
     return numbered.select("feed", "delivered_at", "line_no", "line_text")
 
@@ -206,6 +206,13 @@ def export_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.field_changes(SUBMISSION, extracts.raw(SUBMISSION.feed), lines)
 
 
+def submission_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known version of each submission's score and state, with the time span in which it held."""
+    extracts = Extracts(spark, data_dir)
+    lines = classify_lines(extracts.export_lines(SUBMISSION.feed))
+    return loads.version_history(SUBMISSION, extracts.raw(SUBMISSION.feed), lines, ["score", "workflow_state"])
+
+
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's top-level fields and JSON types, and whether they are new in the exports or gone from them."""
     extracts = Extracts(spark, data_dir)

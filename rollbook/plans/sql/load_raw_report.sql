@@ -4,5 +4,5 @@ SELECT feed, delivered_at,
     count(*) FILTER (verdict NOT IN ('good', 'blank')) AS failed,
     any_value(mark) AS last_watermark,
     max(updated_at) FILTER (passes) AS new_watermark
-FROM judged_lines
+FROM marked_lines
 GROUP BY ALL

@@ -1 +1 @@
-SELECT line_id, feed, id, raw_payload, updated_at FROM judged_lines WHERE verdict = 'good'
+SELECT line_id, feed, id, raw_payload, updated_at FROM marked_lines WHERE verdict = 'good'

@@ -1,7 +1,7 @@
 -- The raw layer as 'given', after a 'full' load and after an 'incremental' one.
 WITH winners AS (
     SELECT state, feed, id, payload_no, min(delivered_at) OVER (PARTITION BY state, feed, id) AS first_delivered_at
-    FROM (SELECT *, unnest(if(passes, ['full', 'incremental'], ['full'])) AS state FROM judged_lines
+    FROM (SELECT *, unnest(if(passes, ['full', 'incremental'], ['full'])) AS state FROM marked_lines
         WHERE verdict = 'good')
     QUALIFY row_number() OVER (PARTITION BY state, feed, id ORDER BY delivered_at DESC, line_id DESC) = 1
 ), stored AS (

@@ -1,14 +1,14 @@
 WITH honest AS (
     SELECT feed, delivered_at, greatest(
         (SELECT last_updated_at FROM source_watermarks WHERE source_name = 'load:' || f.feed),
-        (SELECT max(l.updated_at) FROM judged_lines AS l
+        (SELECT max(l.updated_at) FROM marked_lines AS l
             WHERE l.feed = f.feed AND l.delivered_at < f.delivered_at AND l.updated_at <= l.delivered_at)
     ) AS honest_mark
-    FROM (SELECT DISTINCT feed, delivered_at FROM judged_lines) AS f
+    FROM (SELECT DISTINCT feed, delivered_at FROM marked_lines) AS f
 )
 SELECT feed, delivered_at, count(*) FILTER (updated_at > delivered_at) AS lines_ahead,
     max(epoch_us(updated_at) - epoch_us(delivered_at)) FILTER (updated_at > delivered_at) / 3600e6 AS max_hours_ahead,
     mark, honest_mark,
     count(*) FILTER (updated_at <= mark) - count(*) FILTER (updated_at <= honest_mark) AS lines_hidden
-FROM judged_lines JOIN honest USING (feed, delivered_at)
+FROM marked_lines JOIN honest USING (feed, delivered_at)
 GROUP BY feed, delivered_at, mark, honest_mark

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs
+from rollbook.functions.text import integer_id
 from rollbook.operators.groups import with_group_totals
 from rollbook.operators.identity import with_primary
 from rollbook.operators.joins import lookup
@@ -31,6 +32,18 @@ def orphan_causes(submissions: DataFrame, emails: DataFrame) -> DataFrame:
     )
 
 
+def outdated_facts(facts: DataFrame, raw_submissions: DataFrame) -> DataFrame:
+    """The facts built from another version than the raw layer now holds, which matching ids cannot reveal.
+
+    Versions are told apart by their change time, so no payload is read.
+    """
+    landed = raw_submissions.selectExpr(
+        f"{integer_id('id')} AS submission_id", "updated_at AS raw_version", "ingested_at AS backfill_from"
+    )
+    built = facts.selectExpr("submission_id", "raw_updated_at AS fact_version")
+    return built.join(landed, "submission_id").where("NOT fact_version <=> raw_version")
+
+
 def duplicate_attempts(submissions: DataFrame) -> DataFrame:
     """Attempts that landed again under another id. The one handed in first is the original."""
     attempts = checkpointed(submissions.select("submission_id", *ATTEMPT_KEY, "submitted_at"))

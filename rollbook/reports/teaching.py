@@ -19,7 +19,7 @@ from rollbook.operators.ordered import distribution, with_rank
 from rollbook.runtime import checkpointed
 
 _AVG_SCORE = "try_divide(sum(score_total), sum(scored)) AS avg_score"
-_ON_TIME_RATE = "try_divide(sum(on_time), sum(judged)) AS on_time_rate"
+_ON_TIME_RATE = "try_divide(sum(on_time), sum(timed)) AS on_time_rate"
 
 
 def _work_per_course_and_user(submissions: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def _work_per_course_and_user(submissions: DataFrame) -> DataFrame:
             "count(*) AS submissions",
             "count(score) AS scored",
             "sum(score) AS score_total",
-            "count(on_time_flag) AS judged",
+            "count(on_time_flag) AS timed",
             "count_if(on_time_flag) AS on_time",
         )
     )

@@ -36,6 +36,10 @@ SESSION_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Jobs repeat a few hundred plan fragments, which the default of 100 would keep recompiling.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The default store keeps all of a stream's state on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

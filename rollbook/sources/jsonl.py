@@ -23,6 +23,9 @@ _POSITION = """struct(
     struct(_metadata.file_path, _metadata.file_block_start) AS split,
     monotonically_increasing_id() AS sequence) AS position"""
 
+# Spark would pass bytes that are not UTF-8 on into Parquet, where other readers refuse them.
+_TEXT = "make_valid_utf8(value) AS line_text"
+
 DELIVERY_FOLDER = ".*/delivered=([^/]+)"
 
 
@@ -46,7 +49,7 @@ def read_lines(spark: SparkSession, deliveries: Iterable[Delivery]) -> DataFrame
     """Every line, blank ones too, as `delivered_at`, a sortable `position` and `line_text`."""
     return union_all(
         spark.read.text(delivery.path).selectExpr(
-            f"{time_literal(delivery.delivered_at)} AS delivered_at", _POSITION, "value AS line_text"
+            f"{time_literal(delivery.delivered_at)} AS delivered_at", _POSITION, _TEXT
         )
         for delivery in deliveries
     )
@@ -58,13 +61,15 @@ def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     if not lines.inputFiles():
         lines = spark.read.text(inbox).selectExpr("value", "'' AS feed", "string(NULL) AS delivered")
     delivered_at = "CAST(regexp_replace(delivered, 'T(..)(..)', ' $1:$2:') AS timestamp_ntz) AS delivered_at"
-    return lines.selectExpr("feed", delivered_at, _POSITION, "value AS line_text")
+    return lines.selectExpr("feed", delivered_at, _POSITION, _TEXT)
 
 
 def with_line_numbers(chosen: DataFrame, lines: DataFrame, export: Iterable[str] = ("delivered_at",)) -> DataFrame:
     """Add `line_no`, from 1, to those `chosen` among all `lines`. The columns `export` tell exports apart.
 
     Splits are counted in parallel and only their counts are put in order, so no task sees a whole export.
+    Both inputs must come from one checkpoint: a second scan may split the files differently, as when
+    executors have come or gone.
     """
     export = list(export)
     splits = lines.groupBy(*export, "position.split").agg(*exprs("count(*) AS size", "min(position.sequence) AS start"))

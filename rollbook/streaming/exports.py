@@ -30,6 +30,8 @@ FEED_QUALITY = Table(
     ("feed", "delivered_at"),
 )
 
+_VERSION_SALTS = 256
+
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -85,5 +87,9 @@ def log_versions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     The raw layer keeps only the latest payload; this log keeps all, for replay. An old version can
     be sent again at any time, so no event-time watermark expires the keys in the state store.
     """
-    versions = classify_lines(lines).where("updated_at IS NOT NULL").select("feed", "id", "updated_at", "raw_payload")
-    return drain(versions.dropDuplicates(["feed", "id", "updated_at"]), stream_folder(warehouse, "version_log"))
+    version = ["feed", "id", "updated_at"]
+    dated = classify_lines(lines).where("updated_at IS NOT NULL")
+    # A stream drops duplicates only after its shuffle, so a much repeated version is first thinned out per salt.
+    salted = dated.selectExpr(*version, "raw_payload", f"pmod(xxhash64(line_id), {_VERSION_SALTS}) AS salt")
+    distinct = salted.dropDuplicates([*version, "salt"]).drop("salt").dropDuplicates(version)
+    return drain(distinct, stream_folder(warehouse, "version_log"))

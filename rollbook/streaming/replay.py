@@ -17,8 +17,9 @@ Result = TypeVar("Result")
 def instalments(rows: DataFrame, time_column: str, cut: str = "approx_percentile({}, 0.5)") -> Iterator[DataFrame]:
     """All rows in two parts: up to the time that the aggregate `cut` picks, by default the median, and after it."""
     (moment,) = rows.selectExpr(cut.format(time_column)).first()
-    yield rows.where(f"{time_column} <= {time_literal(moment)}")
-    yield rows.where(f"{time_column} > {time_literal(moment)}")
+    later = f"{time_column} > {time_literal(moment)}"
+    yield rows.where(f"({later}) IS NOT TRUE")
+    yield rows.where(later)
 
 
 def replay(rows: DataFrame, time_column: str, consume: Callable[[DataFrame], Result]) -> Result:

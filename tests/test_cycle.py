@@ -55,7 +55,8 @@ def test_a_cycle_that_stopped_is_finished_by_the_next(warehouse, run, tmp_path):
 
     assert report["identity"] == {"primaries": 4, "exceptions": 0, "rejected": 0}
     assert (report["build"]["no_student_key"], report["build"]["no_course_key"]) == (1, 0)
-    assert report["drift"] == {"snapped": 9, "changes": 9, "missing": 2, "failed": []}
+    # Of the eleven watched tables, only that of the check results does not exist yet.
+    assert report["drift"] == {"snapped": 10, "changes": 10, "missing": 1, "failed": []}
     assert rows_of(warehouse.read(DIM_COURSE), "course_key", "term_name") == [(1, None), (2, None), (3, None)]
     facts = [(21, 1, 1, 70.0), (22, 2, 1, 62.0), (23, 3, 2, 63.0), (24, None, 3, 64.0), (25, 4, 3, 65.0)]
     assert rows_of(warehouse.read(FACT_SUBMISSION), "submission_id", "person_key", "course_key", "score") == facts
@@ -69,9 +70,20 @@ def test_a_cycle_that_stopped_is_finished_by_the_next(warehouse, run, tmp_path):
         (6, "info", 0.0, 0, 5, "[]"),
     ]
     failed_warn = "get_json_object(metrics_json, '$.checks_fail_warn')"
-    assert rows_of(
-        warehouse.read(JOB_RUN), "status", "records_read", "records_written", failed_warn
-    ) == [("success", 29, 6, "2")]
+    assert rows_of(warehouse.read(JOB_RUN), "job_name", "status", "records_read", "records_written", failed_warn) == [
+        ("cycle", "failed", None, None, None),
+        ("cycle", "success", None, None, None),
+        ("dq.run_checks", "success", 29, 6, "2"),
+    ]
+    assert json.loads(results.where("dq_result_id = 4").first().details_json) == {
+        "table": "cur.fact_submission",
+        "dimension": "cur.dim_student",
+        "total_rows": 5,
+        "null_person_key_rows": 1,
+        "bad_fk_rows": 0,
+        "covered_rows": 4,
+        "coverage_rate": 0.8,
+    }
 
     for feed, lines in EXPORTS.items():
         deliver(tmp_path, feed, day(2), *lines)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 
 import pytest
 
 from rollbook.jobs import watermarks
 from rollbook.jobs.load import LoadReport, load_new_deliveries, load_raw
+from rollbook.runtime import checkpointed
 from rollbook.schemas import EXPORT_LINE_COLUMNS, RAW, WATERMARK, line_quarantine
 from rollbook.sources import jsonl
 from tests.builders import as_text, day, deliver, frame, iso, land, rows_of, stopping_before_write_to
@@ -59,6 +61,12 @@ def test_the_last_line_wins_even_if_older_and_ingestion_times_stay(warehouse, tm
     ]
 
 
+def test_compressed_files_with_any_line_ends_and_stray_bytes_load(warehouse, tmp_path):
+    (tmp_path / "export.jsonl.gz").write_bytes(gzip.compress(b'{"id": 1}\r\n{"id": 2, "note": "\xe9"}'))
+    load_raw(warehouse, [jsonl.Delivery(day(1), str(tmp_path / "export.jsonl.gz"))], USERS)
+    assert rows_of(warehouse.read(USERS), "id", "is_valid_utf8(raw_payload)") == [("1", True), ("2", True)]
+
+
 def test_the_id_field_and_a_nested_time_can_be_chosen(warehouse, tmp_path):
     delivery = deliver(
         tmp_path, "users", day(1), {"no": "S1", "audit": {"at": iso(0)}}, {"no": 2, "audit": "x"}, {"id": 3}
@@ -130,6 +138,7 @@ def test_line_numbers_survive_parts_and_splits(spark, configure, tmp_path):
 
     lines = jsonl.read_inbox(spark, inbox)
     assert lines.select("position.split").distinct().count() > len(lines.inputFiles()) > len(times)
+    lines = checkpointed(lines)
     numbered = jsonl.with_line_numbers(lines, lines, ["feed", "delivered_at"])
     assert rows_of(numbered, "feed", "delivered_at", "line_no", "line_text") == expected
     assert tuple(delivery.delivered_at for delivery in jsonl.list_deliveries(spark, inbox, "users")) == times

@@ -38,6 +38,22 @@ def test_query_copes_with_empty_tables(spark, data_root, tmp_path, name):
     assert_same_rows(QUERIES[name](spark, str(tmp_path)), run_sql(STATEMENTS[name], tmp_path))
 
 
+def test_line_numbers_hold_if_splits_change_while_the_query_runs(spark, odd_extracts, configure):
+    numbered = QUERIES["jsonl_scan"](spark, odd_extracts)
+    configure({"spark.sql.files.maxPartitionBytes": "20k"})
+    assert_same_rows(numbered, run_sql(STATEMENTS["jsonl_scan"], odd_extracts))
+
+
+def test_the_version_log_holds_one_exported_line_per_version(spark, odd_extracts):
+    lines = run_sql(STATEMENTS["raw_envelope"], odd_extracts).to_pylist()
+    dated = {
+        (line["feed"], line["id"], line["updated_at"], line["raw_payload"]) for line in lines if line["updated_at"]
+    }
+    log = QUERIES["stream_version_log"](spark, odd_extracts).collect()
+    assert set(log) <= dated
+    assert sorted(row[:3] for row in log) == sorted({line[:3] for line in dated})
+
+
 def test_queries_are_listed_and_run_from_the_command_line(spark, odd_extracts, monkeypatch, capsys, tmp_path):
     main([])
     assert "v_job_run_latest: The latest run of every job" in capsys.readouterr().out
