@@ -22,11 +22,16 @@ IS_RECORD = "(NOT bad_id AND payload_kind = 'object')"
 _ON_TIME = "coalesce(submitted_at <= due_at, if(late_flag OR missing_flag, false, NULL))"
 
 
-def inspect_rows(raw: DataFrame, read: Callable[[Payload], Mapping[str, str]] = lambda payload: {}) -> DataFrame:
-    """Every raw row with `bad_id`, `payload_kind` and the columns that `read` takes from its payload."""
-    rows = with_fields(
-        spread(raw, "id"), "raw_payload", lambda payload: {"payload_kind": payload.kind(), **read(payload)}
-    )
+def _own_id(payload: Payload) -> dict[str, str]:
+    return {"own_id": payload.key("id")}
+
+
+def inspect_rows(raw: DataFrame, read: Callable[[Payload], Mapping[str, str]] = _own_id) -> DataFrame:
+    """Every raw row with `bad_id`, `payload_kind` and the columns that `read` takes from its payload.
+
+    By default that is the payload's `own_id`, since finding a member is the cheapest proof of a valid object.
+    """
+    rows = with_fields(spread(raw), "raw_payload", lambda payload: {"payload_kind": payload.kind(), **read(payload)})
     return rows.selectExpr("*", f"{integer_id('id')} IS NULL AS bad_id")
 
 
@@ -121,7 +126,7 @@ def user_ids(raw_users: DataFrame) -> DataFrame:
 
 def users(raw_users: DataFrame, **readers: Callable[[Payload], str]) -> DataFrame:
     """One row per `user_id`, with a column per reader, from the user's most recently ingested row."""
-    rows = spread(raw_users, "id").selectExpr(f"{integer_id('id')} AS user_id", "raw_payload", "ingested_at")
+    rows = spread(raw_users).selectExpr(f"{integer_id('id')} AS user_id", "raw_payload", "ingested_at")
     read = with_fields(
         rows.where("user_id IS NOT NULL"),
         "raw_payload",

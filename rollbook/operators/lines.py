@@ -31,7 +31,7 @@ def classify_lines(lines: DataFrame, id_field: str = "id", updated_field: str =
     and an unusable time does not spoil a line. `updated_field` may be a dotted path.
     """
     parsed = with_fields(
-        spread(lines, "line_text").selectExpr("*", f"{trimmed('line_text')} AS raw_payload"),
+        spread(lines).selectExpr("*", f"{trimmed('line_text')} AS raw_payload"),
         "raw_payload",
         lambda payload: {
             "_kind": payload.kind(),

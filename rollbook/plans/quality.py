@@ -18,7 +18,7 @@ from rollbook.plans.common import records, run_clock, run_number, students
 from rollbook.plans.curation import STAR_INPUTS, curated_sandbox
 from rollbook.plans.identity import refreshed_identities
 from rollbook.reports import integrity
-from rollbook.runtime import checkpointed, union_all
+from rollbook.runtime import checkpointed, in_parallel, union_all
 from rollbook.schemas import CHECK_RESULT, IDENTITY_MAP, JOB_RUN, RAW, WATERMARK, raw_table
 from rollbook.sources.extracts import Extracts
 from rollbook.sources.warehouse import MissingTableError
@@ -93,8 +93,8 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality results of two whole cycles: before the waiting exports are loaded, and after."""
     extracts = Extracts(spark, data_dir)
     warehouse = extracts.sandbox(*RAW.values(), WATERMARK)
-    run_cycle(warehouse, now=run_clock(1))
-    run_cycle(warehouse, extracts.inbox(), now=run_clock(2))
+    _, inbox = in_parallel(spark, lambda: run_cycle(warehouse, now=run_clock(1)), extracts.inbox)
+    run_cycle(warehouse, inbox, now=run_clock(2))
     return warehouse.read(CHECK_RESULT).selectExpr(f"{run_number('created_at')} AS cycle", *_STORED_RESULT)
 
 

@@ -128,7 +128,7 @@ def failure_streaks(runs: DataFrame, results: DataFrame) -> DataFrame:
 def repeat_offenders(runs: DataFrame, results: DataFrame, min_runs: int = 2) -> DataFrame:
     """The keys that a check has sampled in at least `min_runs` successful runs."""
     samples = with_fields(
-        spread(results, "dq_result_id").where("sample_keys != '[]'"),
+        spread(results).where("sample_keys != '[]'"),
         "sample_keys",
         lambda payload: {"keys": payload.root.elements(lambda element, _: element.string())},
     )

@@ -125,7 +125,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Spread a scan of a few small files over the idle cores, ahead of expensive per-row work.
 
     Streams, and inputs that fill the cluster by themselves, are returned unshuffled.
@@ -135,7 +135,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
     if size // _SMALLEST_SPLIT_BYTES < tasks // 2 and 0 < len(rows.inputFiles()) <= tasks // 2:
-        return rows.repartition(tasks, *key)
+        return rows.repartition(tasks)
     return rows
 
 

@@ -27,6 +27,6 @@ def replay(rows: DataFrame, time_column: str, consume: Callable[[DataFrame], Res
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     for part in instalments(rows, time_column):
-        spread(part, *part.columns).write.mode("append").parquet(folder)
+        spread(part).write.mode("append").parquet(folder)
         result = consume(read_arrivals(spark, folder, rows.schema))
     return result
