@@ -81,9 +81,9 @@ def stream_submission_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dq_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts opened and cleared as check results arrive."""
     extracts = Extracts(spark, data_dir)
-    warehouse, runs = extracts.sandbox(), extracts.read(JOB_RUN)
+    warehouse = extracts.sandbox(JOB_RUN)
     results = extracts.read(CHECK_RESULT).drop("details_json", "sample_keys")
-    replay(results, "created_at", lambda stream: monitoring.alert_stream(warehouse, stream, runs).catch_up())
+    replay(results, "created_at", lambda stream: monitoring.alert_stream(warehouse, stream).catch_up())
     return warehouse.read(monitoring.ALERTS)
 
 

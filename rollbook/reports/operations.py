@@ -9,6 +9,7 @@ from rollbook.functions.sql import exprs, to_json
 from rollbook.functions.text import is_finite
 from rollbook.jobs.quality import ORPHAN_CHECKS
 from rollbook.operators.groups import latest, with_group_totals
+from rollbook.operators.joins import lookup
 from rollbook.operators.ordered import as_of_join, distribution, max_before, sum_before, values_before, with_running
 from rollbook.runtime import spread
 from rollbook.schemas import CHECK_RESULT, JOB_RUN, SCHEMA_CHANGE_LOG
@@ -134,9 +135,7 @@ def repeat_offenders(runs: DataFrame, results: DataFrame, min_runs: int = 2) ->
     )
     sampled = samples.selectExpr("job_run_id", "check_name", "explode(keys) AS sample_key")
     return (
-        sampled.where("sample_key IS NOT NULL")
-        .distinct()
-        .join(successful_runs(runs), "job_run_id")
+        lookup(sampled.where("sample_key IS NOT NULL").distinct(), successful_runs(runs), ["job_run_id"], "inner")
         .groupBy(*_SERIES, "sample_key")
         .agg(*exprs("count(*) AS runs", "min(start_time) AS first_seen_at", "max(start_time) AS last_seen_at"))
         .where(f"runs >= {min_runs}")

@@ -11,10 +11,11 @@ from rollbook.functions.sql import exprs
 from rollbook.jobs.drift import log_events
 from rollbook.operators.drift import change_history
 from rollbook.operators.groups import latest
+from rollbook.operators.joins import lookup
 from rollbook.operators.ordered import values_before, with_running
 from rollbook.reports.operations import IS_FAILURE, successful_runs
 from rollbook.runtime import checkpointed, in_parallel
-from rollbook.schemas import Table, columns
+from rollbook.schemas import JOB_RUN, Table, columns
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.journal import TableStream
 
@@ -59,35 +60,34 @@ DRIFT_STATES = Table(
 )
 
 
-def alert_stream(warehouse: Warehouse, results: DataFrame, runs: DataFrame) -> TableStream:
+def alert_stream(warehouse: Warehouse, results: DataFrame) -> TableStream:
     """Append to `ALERTS` when a job's check starts failing ('opened') or passes again ('cleared').
 
-    Skipped checks and the results of unsuccessful runs change nothing. `runs` is the run audit as of
-    now; a quality run stores its results together with its success, so none is ahead of its run.
+    Skipped checks and the results of unsuccessful runs change nothing. The run audit is read anew for
+    each batch; a quality run stores its results together with its success, so none is ahead of its run.
     """
-    series = list(_CHECK_STATES.key)
-    outcomes = (
-        results.where("numerator IS NOT NULL")
-        .join(successful_runs(runs), "job_run_id")
-        .selectExpr("dq_result_id", *series, "created_at", "severity", f"{IS_FAILURE} AS failing")
+    outcomes = results.where("numerator IS NOT NULL").selectExpr(
+        "dq_result_id", "job_run_id", "check_name", "created_at", "severity", f"{IS_FAILURE} AS failing"
+    )
+    return TableStream(warehouse, "dq_alerts", outcomes, _raise_alerts)
+
+
+def _raise_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
+    series, order = _CHECK_STATES.key, ["created_at", "dq_result_id"]
+    jobs = successful_runs(warehouse.read(JOB_RUN)).drop("start_time")
+    outcomes = lookup(batch, jobs, ["job_run_id"], "inner", same_keys=batch)
+    # A stored state has no time, so it sorts before the batch's results.
+    timeline = outcomes.unionByName(warehouse.read(_CHECK_STATES).where("failing"), allowMissingColumns=True)
+    alerts = (
+        with_running(timeline, series, order, before=values_before("failing", 1))
+        .where("dq_result_id IS NOT NULL AND failing != array_contains(before, true)")
+        .selectExpr("*", "if(failing, 'opened', 'cleared') AS alert")
+    )
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.append(ALERTS, alerts),
+        lambda: warehouse.replace(_CHECK_STATES, latest(outcomes, series, order, keep=["failing"])),
     )
-
-    def raise_alerts(view: Warehouse, batch: DataFrame) -> None:
-        order = ["created_at", "dq_result_id"]
-        # A stored state has no time, so it sorts before the batch's results.
-        timeline = batch.unionByName(view.read(_CHECK_STATES).where("failing"), allowMissingColumns=True)
-        alerts = (
-            with_running(timeline, series, order, before=values_before("failing", 1))
-            .where("dq_result_id IS NOT NULL AND failing != array_contains(before, true)")
-            .selectExpr("*", "if(failing, 'opened', 'cleared') AS alert")
-        )
-        in_parallel(
-            view.spark,
-            lambda: view.append(ALERTS, alerts),
-            lambda: view.replace(_CHECK_STATES, latest(batch, series, order, keep=["failing"])),
-        )
-
-    return TableStream(warehouse, "dq_alerts", outcomes, raise_alerts)
 
 
 def drift_stream(warehouse: Warehouse, snapshots: DataFrame) -> TableStream:

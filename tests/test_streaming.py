@@ -7,9 +7,11 @@ import pytest
 from rollbook.jobs.watermarks import read_marks
 from rollbook.plans.identity import identity_tables
 from rollbook.schemas import (
+    CHECK_RESULT,
     EXPORT_LINE_COLUMNS,
     EXPORT_QUARANTINE,
     FACT_SUBMISSION,
+    JOB_RUN,
     RAW,
     SCHEMA_CHANGE_LOG,
     SCHEMA_SNAPSHOT,
@@ -112,14 +114,8 @@ def test_primaries_are_promoted_and_demoted_without_stale_rows(warehouse, lines)
 
 
 def test_alerts_alternate_across_restarts(spark, warehouse, arrive):
-    runs = frame(
-        spark,
-        [(1, "job", "success"), (2, "job", "failed")],
-        job_run_id="bigint",
-        job_name="string",
-        status="string",
-        start_time="time",
-    )
+    runs = [(1, "job", day(0), None, "success"), (2, "job", day(0), None, "failed")]
+    warehouse.append(JOB_RUN, frame(spark, runs, JOB_RUN.schema))
     schema = columns(
         dq_result_id="bigint",
         job_run_id="bigint",
@@ -135,7 +131,7 @@ def test_alerts_alternate_across_restarts(spark, warehouse, arrive):
     ]
     for batch in batches:
         results = arrive(schema, *((key, run, "check", severity, found, day(0)) for key, run, severity, found in batch))
-        monitoring.alert_stream(warehouse, results, runs).catch_up()
+        monitoring.alert_stream(warehouse, results).catch_up()
     assert rows_of(warehouse.read(monitoring.ALERTS), "dq_result_id", "alert") == [
         (2, "opened"),
         (6, "cleared"),
@@ -143,6 +139,15 @@ def test_alerts_alternate_across_restarts(spark, warehouse, arrive):
     ]
 
 
+def test_a_running_alert_stream_sees_runs_that_end_later(spark, warehouse, arrive):
+    stream = monitoring.alert_stream(warehouse, arrive(CHECK_RESULT.schema))
+    assert not stream.catch_up()
+    warehouse.append(JOB_RUN, frame(spark, [(1, "job", day(0), None, "success")], JOB_RUN.schema))
+    arrive(CHECK_RESULT.schema, (7, 1, "check", "error", 1.0, 1, 1, None, day(0)))
+    assert stream.catch_up()
+    assert rows_of(warehouse.read(monitoring.ALERTS), "dq_result_id", "alert") == [(7, "opened")]
+
+
 def test_drift_is_tracked_across_restarts_and_unusable_snapshots(warehouse, arrive):
     narrow, wide = ({"columns": [{"name": name} for name in names]} for names in ("a", "ab"))
     for batch in ([(1, narrow)], [(3, ""), (2, wide)], [(4, wide)]):
