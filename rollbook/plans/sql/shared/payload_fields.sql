@@ -24,7 +24,8 @@ SELECT payload_no, field, top_level, json_type, as_text, bare,
     CASE WHEN regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(TRY_CAST(bare AS DOUBLE))
         THEN TRY_CAST(bare AS DOUBLE) END AS as_number,
     CASE WHEN json_type = 'boolean' THEN bare = 'true' END AS as_flag,
-    CASE WHEN regexp_full_match(bare, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?')
+    CASE WHEN regexp_full_match(bare,
+            '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?')
         THEN TRY_CAST(regexp_extract(bare, '^.{10}(.\d\d:\d\d(:\d\d(\.\d{1,6})?)?)?') AS TIMESTAMP)
             - CASE WHEN regexp_matches(bare, '[+-]\d\d:\d\d$')
                 THEN to_minutes(TRY_CAST(bare[-6] || '1'

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs
@@ -12,6 +14,8 @@ from rollbook.sources.jsonl import DELIVERY_FOLDER, Delivery, feed_folder
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.journal import TableStream, drain, file_reader, stream_folder
 
+logger = logging.getLogger(__name__)
+
 _LINE_COUNTS = {
     "total_lines": "true",
     **{verdict: f"verdict = '{verdict}'" for verdict in ("blank", *REJECT_REASONS, "good")},
@@ -46,7 +50,9 @@ def raw_load_stream(warehouse: Warehouse, inbox: str, feed: str, restamp: bool =
     def load(_: Warehouse, files: DataFrame) -> None:
         # The loader recognises a replay by itself, so it commits file by file, outside the stream's transaction.
         folders = files.selectExpr(f"regexp_extract(path, '{DELIVERY_FOLDER}', 0)").distinct().collect()
-        load_new_deliveries(warehouse, feed, [Delivery.containing(folder) for (folder,) in folders], restamp)
+        arrived = [Delivery.containing(folder) for (folder,) in folders]
+        for delivery in set(arrived).difference(load_new_deliveries(warehouse, feed, arrived, restamp)):
+            logger.warning("passed over %s: it was loaded before, or is older than one that was", delivery.path)
 
     return TableStream(warehouse, f"load_{feed}", reader.load(f"{feed_folder(inbox, feed)}/*").select("path"), load)
 

@@ -43,7 +43,7 @@ def lines(arrive):
     )
 
 
-def test_the_raw_load_moves_its_mark_file_by_file_and_resumes(warehouse, tmp_path):
+def test_the_raw_load_moves_its_mark_file_by_file_and_resumes(warehouse, tmp_path, caplog):
     def catch_up():
         return exports.raw_load_stream(warehouse, str(tmp_path), "users").catch_up()
 
@@ -58,6 +58,9 @@ def test_the_raw_load_moves_its_mark_file_by_file_and_resumes(warehouse, tmp_pat
     assert rows_of(warehouse.read(RAW["users"]), "id", "updated_at") == [("1", day(1)), ("2", day(5)), ("4", day(6))]
     assert read_marks(warehouse, "load:users") == [day(6)]
 
+    overtaken = deliver(tmp_path, "users", day(0), {"id": 9})
+    assert catch_up() and overtaken.path in caplog.text
+
 
 def test_line_counts_are_neither_lost_nor_repeated_by_a_stop(warehouse, lines):
     exports.feed_quality_stream(warehouse, lines("users", (1, 1, {"id": 1}), (2, 2, " "))).catch_up()
