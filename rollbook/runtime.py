@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import atexit
+import io
 import shutil
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import reduce
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,7 +51,8 @@ SESSION_SETTINGS = {
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _PARSE_TASK_BYTES = 128 << 10
 
-_setup_lock = threading.Lock()
+_setup_lock = threading.RLock()
+_has_library: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(app_name: str = "rollbook", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -88,6 +93,22 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, even where it is not installed."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _setup_lock:
+        if context in _has_library or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{scratch_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
+        FileSystem(spark, path).write_bytes(path, content.getvalue())
+        context.addPyFile(path)
+        _has_library.add(context)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     _checkpoint_folder(rows.sparkSession)
@@ -115,6 +136,14 @@ def written(rows: DataFrame, folder: str, *aggregates: str) -> tuple[DataFrame,
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
 
 
+def staged(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`written` to a scratch folder, with the number of `rows` among the aggregates.
+
+    Unlike a checkpoint, the table can be read for a few of its columns.
+    """
+    return written(rows, scratch_folder(rows.sparkSession), "count(*) AS rows", *aggregates)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which follows file sizes and errs far upward after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -40,10 +40,13 @@ class FileSystem:
         with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file. An existing one is never replaced."""
         with closing(self._hadoop.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
 
     def publish_text(self, path: str, text: str) -> bool:
         """Make a file appear whole or not at all. Returns false if the name is taken."""
