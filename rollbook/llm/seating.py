@@ -68,8 +68,8 @@ class PitmanYor:
             x += np.where(opening * x * (1 - x) ** (discount - 1) < others, 1, -1) * 0.5**halving
         mean = -opening * np.expm1(discount * np.log1p(-x)) / discount
         variance_shortfall = others * (1 - x) / (1 - discount * x)
-        trials = np.clip(np.ceil(mean * mean / variance_shortfall), 1, others)
-        return rng.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+        trials = np.maximum(np.rint(mean * mean / variance_shortfall), np.ceil(mean))
+        return np.minimum(rng.binomial(trials.astype(np.int64), mean / trials), others)
 
 
 @lru_cache
