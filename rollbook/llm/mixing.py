@@ -1,7 +1,8 @@
 """Mixing a corpus to target weights when documents belong to domains only with some probability.
 
 A document with t tokens, posteriors p and rate r adds r * t * p to the expected token totals of the domains. The
-rates are fitted by projected gradient descent on the squared differences between those totals and their targets.
+rates are fitted by projected gradient descent, with Nesterov's momentum, on the squared differences between those
+totals and their targets.
 
 A step's gradient is one number per domain, and a document's rate follows from its own posteriors and the gradients
 so far. So no rate is stored between steps: each step is one scan of a narrow table, which any executor can redo.
@@ -9,7 +10,7 @@ so far. So no rate is stored between steps: each step is one scan of a narrow ta
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,9 @@ from rollbook.runtime import staged
 MAX_RATE = 4.0
 TOLERANCE = 1e-4
 
+# The error has stopped falling once so many steps together gain less than this share of it.
+_PATIENCE, _LEAST_GAIN = 5, 0.005
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -72,9 +76,9 @@ def fit_rates(
     """Fit rates from 0 to `max_rate` to rows with a `digest`, a number of `tokens` and `posteriors`.
 
     The targets share `budget` tokens out by the weights. It defaults to the most that needs no domain more than
-    once. Targets that cannot be met are approached in the least-squares sense, as `Mixture.expected` shows. The fit
-    ends when a step moves no total by more than `tolerance` times the budget. A rate is rounded to `copies` by a
-    seeded hash, up with the probability of its fraction.
+    once. The fit ends when every total is within `tolerance` times the budget of its target. Targets out of reach
+    are approached until the squared error stops falling, as `Mixture.expected` then shows. A rate becomes `copies`
+    by a seeded hash, going up with the probability of its fraction.
     """
     shares = np.array(weights, np.float64)
     if (shares < 0).any() or not shares.sum() > 0 or not tolerance > 0 or (budget or 0) < 0:
@@ -86,15 +90,8 @@ def fit_rates(
     if budget is None:
         budget = (available[shares > 0] / shares[shares > 0]).min()
     targets = budget * shares
-    even_rate = min(budget / max(available.sum(), 1), max_rate)
-
-    # With each difference weighted by its domain's size and each rate by its tokens, a step of 1 always descends.
-    descent, expected = _Descent(even_rate, max_rate), even_rate * available
-    moved = np.abs(expected - targets).max()
-    while moved > tolerance * budget:
-        descent = descent.after((expected - targets) / np.maximum(available, 1))
-        previous, expected = expected, descent.totals(rows, len(shares))
-        moved = np.abs(expected - previous).max()
+    even = _Descent(min(budget / max(available.sum(), 1), max_rate), max_rate)
+    descent, expected = _descend(even, lambda trial: trial.totals(rows), available, targets, tolerance * budget)
 
     def with_rates(batch: pa.RecordBatch) -> Columns:
         return dict(zip(batch.column_names, batch.columns, strict=True), rate=descent.rates(_posteriors(batch)))
@@ -104,22 +101,45 @@ def fit_rates(
     return Mixture(rated.selectExpr("*", f"floor(rate + {draw}) AS copies"), available, targets, expected)
 
 
+def _descend(
+    descent: _Descent, measure: Callable[[_Descent], np.ndarray], available: np.ndarray, targets: np.ndarray, slack: float
+) -> tuple[_Descent, np.ndarray]:
+    """With each difference weighted by its domain's size and each rate by its tokens, 1 is always a safe step."""
+    sizes = np.maximum(available, 1)
+    previous = expected = descent.start * available
+    errors, streak = [], 0
+    while np.abs(expected - targets).max() > slack:
+        errors.append(((expected - targets) ** 2 / sizes).sum())
+        if len(errors) > _PATIENCE and min(errors[-_PATIENCE:]) > (1 - _LEAST_GAIN) * min(errors[:-_PATIENCE]):
+            break
+        streak = streak + 1 if errors[-1] < min(errors[:-1], default=0) else 0
+        momentum = streak / (streak + 3)
+        descent = descent.after(momentum, (expected + momentum * (expected - previous) - targets) / sizes)
+        previous, expected = expected, measure(descent)
+    return descent, expected
+
+
 @dataclass(frozen=True)
 class _Descent:
+    """The rates that `steps`, each a momentum and a gradient, make of the even rate `start`."""
+
     start: float
     max_rate: float
-    gradients: tuple[np.ndarray, ...] = ()
+    steps: tuple[tuple[float, np.ndarray], ...] = ()
 
-    def after(self, gradient: np.ndarray) -> _Descent:
-        return _Descent(self.start, self.max_rate, (*self.gradients, gradient))
+    def after(self, momentum: float, gradient: np.ndarray) -> _Descent:
+        return _Descent(self.start, self.max_rate, (*self.steps, (momentum, gradient)))
 
     def rates(self, posteriors: np.ndarray) -> np.ndarray:
-        rates = np.full(len(posteriors), float(self.start))
-        for gradient in self.gradients:
-            rates = np.clip(rates - posteriors @ gradient, 0, self.max_rate)
+        before = rates = np.full(len(posteriors), float(self.start))
+        for momentum, gradient in self.steps:
+            ahead = rates + momentum * (rates - before)
+            before, rates = rates, np.clip(ahead - posteriors @ gradient, 0, self.max_rate)
         return rates
 
-    def totals(self, rows: DataFrame, domains: int) -> np.ndarray:
+    def totals(self, rows: DataFrame) -> np.ndarray:
+        domains = len(self.steps[0][1])
+
         def subtotal(batch: pa.RecordBatch) -> Columns:
             posteriors = _posteriors(batch)
             return {"totals": [(self.rates(posteriors) * batch["tokens"].to_numpy()) @ posteriors]}
