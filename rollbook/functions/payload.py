@@ -12,6 +12,7 @@ is null, and no payload raises an error.
 Two of Spark's parsers share the work. `json_tuple` renders all wanted members as text in one cheap
 pass, but it is lenient and forgets JSON types. The variant parser is exact and several times
 dearer, so it is consulted only for the rows and values where the rendered text leaves a doubt.
+Long text that both refuse gets a second opinion from `oversized`, so their limits reject nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from rollbook.functions import oversized
 from rollbook.functions.sql import identifier, let, string_literal
 from rollbook.functions.text import to_integer, to_number, to_utc
 
@@ -123,7 +125,8 @@ class Json:
 
     def member_types(self) -> str:
         """A map from member name to `json_type`; null unless the value is an object."""
-        return f"transform_values({self._get('map<string, variant>')}, (_name, _member) -> {_json_type('_member')})"
+        types = f"transform_values({self._get('map<string, variant>')}, (_name, _member) -> {_json_type('_member')})"
+        return f"transform_keys({types}, (_name, _type) -> {oversized.original_name('_name', '_text')})"
 
     def _get(self, data_type: str) -> str:
         return f"try_variant_get({self.parsed}, {string_literal(self.path)}, '{data_type}')"
@@ -152,7 +155,7 @@ class Payload:
         self.members: list[str] = []
         self.root = Json(
             parsed=f"if(_plain, {_in_brackets('_text')}, _checked)",
-            verbatim=_in_brackets(f"""regexp_replace(_text, {_NEXT_NUMBER}, '$1"$2"')"""),
+            verbatim=_in_brackets(f"""regexp_replace(coalesce(_fitted, _text), {_NEXT_NUMBER}, '$1"$2"')"""),
             path="$[0]",
         )
         # Null for plain payloads, which spares parsing them where they cannot hold the value.
@@ -232,16 +235,25 @@ def with_fields(rows: DataFrame, text: str, read: Callable[[Payload], Mapping[st
         rows = rows.selectExpr("*", f"json_tuple(_text, {names}) AS ({', '.join(rendered)})")
         # On a syntax error `json_tuple` gives only nulls, so any value proves that it read the whole object.
         plain = f"coalesce({', '.join(rendered)}) IS NOT NULL AND _text NOT RLIKE {_NOT_PLAIN}"
-    # `json_tuple` also gives up on half a surrogate pair, which is valid JSON, so the variant stands in.
     if_valid = [
-        f"if({payload.is_valid}, coalesce({column}, {payload.unless_plain.member(name).rendered()}), NULL) AS {column}"
+        f"if({payload.is_valid}, coalesce({column}, {_rendered_by_variant(payload, name)}), NULL) AS {column}"
         for column, name in zip(rendered, payload.members, strict=True)
     ]
+    refused = f"NOT _plain AND _parsed IS NULL AND octet_length(_text) >= {oversized.MAX_NUMBER_LENGTH}"
+    refitted = _in_brackets(oversized.with_short_numbers("_fitted"))
     values = ", ".join(f"{value} AS {identifier(name)}" for name, value in fields.items())
     return (
         rows.selectExpr("*", f"{plain} AS _plain")
-        .selectExpr("*", f"if(_plain, NULL, {_STRICTLY_PARSED}) AS _checked")
-        .selectExpr(*given, "_text", "_plain", "_checked", *if_valid)
+        .selectExpr("*", f"if(_plain, NULL, {_STRICTLY_PARSED}) AS _parsed")
+        .selectExpr("*", f"if({refused}, {oversized.fitted('_text')}, NULL) AS _fitted")
+        .selectExpr("*", f"if(_fitted IS NULL, _parsed, {refitted}) AS _checked")
+        .selectExpr(*given, "_text", "_plain", "_fitted", "_checked", *if_valid)
         .selectExpr(*given, f"struct({values}) AS _fields")
         .selectExpr(*given, "inline(array(_fields))")
     )
+
+
+def _rendered_by_variant(payload: Payload, name: str) -> str:
+    """Stands in where `json_tuple` gives up on valid JSON, as at its limits or on half a surrogate pair."""
+    value = payload.unless_plain.member(name)
+    return f"coalesce(if(_fitted IS NULL, NULL, {value._as_written()}), {value.rendered()})"
