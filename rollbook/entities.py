@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from rollbook.functions.payload import Json, Payload, with_fields
 from rollbook.functions.text import folded, integer_id
 from rollbook.operators.groups import latest
+from rollbook.operators.joins import lookup_few
 from rollbook.runtime import spread
 
 IS_RECORD = "(NOT bad_id AND payload_kind = 'object')"
@@ -125,11 +126,19 @@ def user_ids(raw_users: DataFrame) -> DataFrame:
 
 
 def users(raw_users: DataFrame, **readers: Callable[[Payload], str]) -> DataFrame:
-    """One row per `user_id`, with a column per reader, from the user's most recently ingested row."""
-    rows = spread(raw_users).selectExpr(f"{integer_id('id')} AS user_id", "raw_payload", "ingested_at")
-    read = with_fields(
-        rows.where("user_id IS NOT NULL"),
-        "raw_payload",
-        lambda payload: {name: reader(payload) for name, reader in readers.items()},
-    )
-    return latest(read, ["user_id"], ["ingested_at", "raw_payload"], keep=list(readers))
+    """One row per `user_id`, with a column per reader, from the user's most recently ingested row.
+
+    Few ids have several rows, and only their payloads are shuffled and compared.
+    """
+
+    def identified(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(f"{integer_id('id')} AS user_id", "*").where("user_id IS NOT NULL")
+
+    def read(rows: DataFrame) -> DataFrame:
+        parsed = with_fields(rows, "raw_payload", lambda payload: {name: of(payload) for name, of in readers.items()})
+        return parsed.select("user_id", "ingested_at", "raw_payload", "repeated", *readers)
+
+    repeated = identified(raw_users).groupBy("user_id").count().where("count > 1")
+    marked = lookup_few(identified(spread(raw_users)), repeated.selectExpr("user_id", "true AS repeated"), ["user_id"])
+    light = read(marked).selectExpr("* EXCEPT (raw_payload)", "if(repeated, raw_payload, NULL) AS tie_break")
+    return latest(light, ["user_id"], ["ingested_at", "tie_break"], keep=list(readers))

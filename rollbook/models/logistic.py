@@ -13,6 +13,8 @@ from rollbook.runtime import measured
 # Far above the noise from the order of summation, so that equal input gives equal scores.
 _COEFFICIENT_DECIMALS = 5
 
+_MAX_STEPS = 1000
+
 
 def fit_probability(training: DataFrame, label: str, features: Sequence[str], penalty: float = 0.01) -> str:
     """SQL for the probability of `label`, given `features`, which are SQL for finite, non-null numbers.
@@ -28,9 +30,11 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[str], pe
     )
     if seen["positives"] in (0, seen["examples"]):
         return f"{(seen['positives'] + 1) / (seen['examples'] + 2)!r}D"
-    model = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(
+    model = LogisticRegression(regParam=penalty, maxIter=_MAX_STEPS, tol=1e-4).fit(
         examples.select("label", array_to_vector("x").alias("features"))
     )
+    if model.summary.totalIterations >= _MAX_STEPS:
+        raise RuntimeError(f"the regression did not converge in {_MAX_STEPS} steps")
     weighted = zip([model.intercept, *model.coefficients], ["1", *features], strict=True)
     score = " + ".join(f"{weight:.{_COEFFICIENT_DECIMALS}f}D * ({feature})" for weight, feature in weighted)
     return f"1 / (1 + exp(-({score})))"

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 
 from rollbook import entities
 from rollbook.functions.emails import all_emails, first_email
-from rollbook.functions.sql import exprs
+from rollbook.functions.sql import exprs, let
 from rollbook.functions.text import folded
 from rollbook.models.logistic import fit_probability
 from rollbook.operators.groups import with_group_totals
 from rollbook.operators.identity import near_emails, primaries
 from rollbook.operators.joins import lookup
+from rollbook.operators.ordered import values_before, with_running
 from rollbook.runtime import checkpointed
 
 # The kinds of evidence between accounts a and b, strongest first.
@@ -35,14 +36,20 @@ _EXCUSES = {
     "lacks_email": "a.email_normalized IS NULL OR b.email_normalized IS NULL",
 }
 
+# The attributes whose graded similarity is evidence too.
+_GRADED = ("name", "email_normalized")
+
+_NEIGHBOURS = 16
+
 
 def match_accounts(raw_users: DataFrame) -> DataFrame:
     """Links from a `user_id` to a smaller `matched_user_id`, with a `match_method` and a confidence from 0 to 100.
 
-    An account is compared with one anchor for each of its addresses, logins and its name, which is
-    the first holder with a student number if there is any, and with emails one typing error away.
-    That reaches every member of a group in linear work, even if a third of all accounts share a
-    placeholder. The model learns to distrust traits with many `holders`.
+    Accounts meet through a trait: an address, a login, a name, or a name together with a login. Each holder
+    is compared with the trait's anchor, which is its first holder with a student number if there is any,
+    and with its sixteen nearest predecessors by name and email. So a trait's holders are all compared if they
+    are few, and the work stays linear if a third of all accounts share a placeholder. Emails one typing
+    error apart are compared too. The model learns to distrust traits with many `holders`.
     """
     accounts = checkpointed(_accounts(raw_users))
     pairs = candidates = checkpointed(_candidates(accounts))
@@ -57,9 +64,11 @@ def match_accounts(raw_users: DataFrame) -> DataFrame:
             "holders",
             "a.student_number = b.student_number AS same_number",
             *(f"({test}) IS TRUE AS {name}" for name, test in (_EVIDENCE | _EXCUSES).items()),
+            *(f"{_similarity(f'a.{name}', f'b.{name}')} AS {name}_similarity" for name in _GRADED),
         )
     )
-    features = [*(f"int({name})" for name in _EVIDENCE | _EXCUSES), "ln(holders)"]
+    flags = [f"int({name})" for name in _EVIDENCE | _EXCUSES]
+    features = [*flags, *(f"{name}_similarity" for name in _GRADED), "ln(holders)"]
     probability = fit_probability(compared.where("same_number IS NOT NULL"), "same_number", features)
     (certain,) = compared.where("email_exact AND holders = 2").selectExpr(f"avg({probability})").first()
     confidence = f"least(({probability}) / {certain or 1:.6g}D, 1)"
@@ -73,6 +82,18 @@ def match_accounts(raw_users: DataFrame) -> DataFrame:
     )
 
 
+def _similarity(left: str, right: str) -> str:
+    """The Jaccard similarity of two texts' character triples; 0 if either is null."""
+
+    def triples(text: str) -> str:
+        return let(f"split({text}, '')", lambda own: f"transform({own}, (_c, _at) -> hash(slice({own}, _at + 1, 3)))")
+
+    def jaccard(both: str) -> str:
+        return f"try_divide(size(array_intersect({both}[0], {both}[1])), size(array_union({both}[0], {both}[1])))"
+
+    return f"if({left} IS NULL OR {right} IS NULL, 0, {let(f'array({triples(left)}, {triples(right)})', jaccard)})"
+
+
 def _accounts(raw_users: DataFrame) -> DataFrame:
     """Users with their comparable traits. Logins are the login id and all mailbox names, less plus tags."""
     users = entities.users(
@@ -89,21 +110,18 @@ def _accounts(raw_users: DataFrame) -> DataFrame:
 
 def _candidates(accounts: DataFrame) -> DataFrame:
     """The pairs to compare. `holders` counts the accounts with the rarest trait that brought them together."""
-    by_kind = accounts.selectExpr("*", "posexplode(array(addresses, logins, array(name))) AS (kind, traits)")
-    shared = with_group_totals(
-        by_kind.selectExpr("user_id", "student_number IS NULL AS unnumbered", "kind", "explode(traits) AS trait"),
-        ["kind", "trait"],
-        "user_id",
-        {"anchor": ("min", "struct(unnumbered, user_id)"), "holders": ("sum", "1")},
+    traits = "array(addresses, logins, array(name), transform(logins, login -> concat(name, '@', login)))"
+    held = accounts.selectExpr("*", f"posexplode({traits}) AS (kind, traits)").selectExpr(
+        "user_id", *_GRADED, "student_number IS NULL AS unnumbered", "kind", "explode(traits) AS trait"
     )
+    key, totals = ["kind", "trait"], {"anchor": ("min", "struct(unnumbered, user_id)"), "holders": ("sum", "1")}
+    shared = checkpointed(with_group_totals(held, key, "user_id", totals).where("holders > 1"))
+    placed = with_running(shared, key, [*_GRADED, "user_id"], before=values_before("user_id", _NEIGHBOURS))
     typos = near_emails(primaries(accounts)).selectExpr("user_id_b", "user_id_a", "2L")
     return (
-        shared.where("user_id != anchor.user_id")
-        .selectExpr(
-            "greatest(user_id, anchor.user_id) AS user_id",
-            "least(user_id, anchor.user_id) AS matched_user_id",
-            "holders",
-        )
+        placed.selectExpr("user_id", "holders", "explode(array_append(before, anchor.user_id)) AS other")
+        .where("user_id != other")
+        .selectExpr("greatest(user_id, other) AS user_id", "least(user_id, other) AS matched_user_id", "holders")
         .union(typos)
         .groupBy("user_id", "matched_user_id")
         .agg(*exprs("min(holders) AS holders"))

@@ -17,7 +17,6 @@ from rollbook.runtime import measured
 _TRAITS = {"activity": "ln(submissions)", "attainment": "avg_score", "punctuality": "on_time_rate"}
 
 _TRIALS = 5
-_MAX_STEPS = 20
 
 # Refinement stops once a step removes less than this share of the squared distances.
 _MIN_GAIN = 0.01
@@ -72,13 +71,12 @@ def _seeded_trials(points: DataFrame, count: int) -> list[Centres]:
 
 def _best_refined(points: DataFrame, trials: Sequence[Centres]) -> Centres:
     best, least_cost = trials[0], float("inf")
-    for _ in range(_MAX_STEPS):
+    while True:
         outcomes = _lloyd_step(points, trials)
         cost, centres, _ = min(outcomes, default=(least_cost, best, None))
         if cost >= least_cost * (1 - _MIN_GAIN):
             return centres if cost < least_cost else best
         best, least_cost, trials = centres, cost, [means for _, _, means in outcomes]
-    return best
 
 
 def _lloyd_step(points: DataFrame, trials: Sequence[Centres]) -> list[tuple[float, Centres, Centres]]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rollbook import entities
 from rollbook.functions.emails import all_emails, first_email
-from rollbook.functions.sql import exprs, time_literal
+from rollbook.functions.sql import exprs, let, time_literal
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import with_group_totals
 from rollbook.runtime import checkpointed, over_all_cores
@@ -17,6 +17,8 @@ from rollbook.runtime import checkpointed, over_all_cores
 _MATCH = ("'email_exact' AS match_method", "100 AS match_confidence")
 _DUPLICATE = ("'duplicate_email' AS reason", "'warn' AS severity")
 
+_HASH_BLOCK = 512
+
 
 def user_emails(raw_users: DataFrame) -> DataFrame:
     """Every `user_id` with its `email_normalized`, null if its payload holds no address."""
@@ -100,21 +102,44 @@ def near_emails(students: DataFrame) -> DataFrame:
         )
     )
 
-    def holes(width: int) -> str:
-        around = f"xxhash64(domain, cut, left(mailbox, cut), substr(mailbox, cut + {width + 1}))"
-        return f"transform(sequence(0, length(mailbox) - {width}), cut -> {around})"
+    def cuts(widths: str) -> DataFrame:
+        def holes(tails: str) -> str:
+            around = f"struct(cut AS cut, head AS head, get({tails}, cut + width) AS tail)"
+            return f"transform({_prefix_hashes('mailbox')}, (head, cut) -> {around})"
+
+        tails = f"reverse({let('reverse(mailbox)', _prefix_hashes)})"
+        return (
+            emails.selectExpr("user_id", "mailbox", "xxhash64(domain) AS domain", f"explode(array({widths})) AS width")
+            .selectExpr("user_id", "domain", f"inline({let(tails, holes)})")
+            .where("tail IS NOT NULL")
+            .selectExpr("user_id", "cut", "xxhash64(domain, head, tail) AS hole")
+        )
 
-    cuts = emails.selectExpr("user_id", f"explode({holes(1)}) AS hole")
-    cuts_and_gaps = emails.selectExpr("user_id AS other_id", f"explode(concat({holes(1)}, {holes(0)})) AS hole")
     pairs = (
         # Spark estimates these exploded sides by their input, so it must not broadcast on that estimate.
-        cuts.hint("shuffle_merge")
-        .join(cuts_and_gaps, "hole")
+        cuts("1")
+        .hint("shuffle_merge")
+        .join(cuts("0, 1").withColumnRenamed("user_id", "other_id"), ["hole", "cut"])
         .where("user_id != other_id")
-        .selectExpr("least(user_id, other_id) AS user_id_a", "greatest(user_id, other_id) AS user_id_b")
-        .distinct()
+        .groupBy(*exprs("least(user_id, other_id) AS user_id_a", "greatest(user_id, other_id) AS user_id_b"))
+        .agg(*exprs("min(cut) AS cut"))
     )
     for side in "ab":
         pairs = pairs.join(emails.toDF(*(f"{name}_{side}" for name in emails.columns)), f"user_id_{side}")
-    verified = pairs.where("domain_a = domain_b AND levenshtein(mailbox_a, mailbox_b, 1) = 1")
+    tail = "greatest(length(email_a), length(email_b)) - cut - 1"
+    verified = pairs.where(
+        f"""email_a != email_b AND abs(length(email_a) - length(email_b)) <= 1
+        AND left(email_a, cut) = left(email_b, cut) AND right(email_a, {tail}) = right(email_b, {tail})"""
+    )
     return verified.select("user_id_a", "user_id_b", "email_a", "email_b")
+
+
+def _prefix_hashes(text: str) -> str:
+    """A hash of every prefix of `text`, from the empty one on. Each continues that of its last whole block."""
+
+    def within(block: str) -> str:
+        cuts = f"sequence(0, length({block}.rest))"
+        return f"transform({cuts}, _taken -> xxhash64({block}.before, _taken, left({block}.rest, _taken)))"
+
+    block = f"struct(xxhash64(left({text}, _from)) AS before, substr({text}, _from + 1, {_HASH_BLOCK - 1}) AS rest)"
+    return f"flatten(transform(sequence(0, length({text}), {_HASH_BLOCK}), _from -> {let(block, within)}))"

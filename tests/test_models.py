@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.models import durations, effects, matching, risk, segments
 from rollbook.plans import models
@@ -159,3 +160,21 @@ def test_placeholder_accounts_in_the_extracts_are_distrusted(spark, data_dir):
     emails = email_discovery(spark, data_dir).toPandas().set_index("user_id").email_normalized
     crowd = found.user_id.map(emails) == emails.mode()[0]
     assert found.match_confidence[crowd].max() < 50 < found.match_confidence[~crowd].median()
+
+
+def test_accounts_with_equal_hidden_numbers_are_matched_beyond_their_emails(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    raw = spark.read.parquet(f"{folder}/raw_users.parquet").withColumn(
+        "number", F.expr("nullif(trim(get_json_object(raw_payload, '$.sis_user_id')), '')")
+    )
+    hidden = "crc32(number) % 2 = 0"
+    masked = F.expr(f"if({hidden}, replace(raw_payload, 'sis_user_id', 'hidden'), raw_payload)")
+    found = matching.match_accounts(raw.withColumn("raw_payload", masked)).toPandas()
+
+    numbers = raw.where(hidden).selectExpr("try_cast(id AS bigint) AS user_id", "number").distinct()
+    known = numbers.join(email_discovery(spark, folder), "user_id").toPandas()
+    pairs = known.merge(known, on="number").query("user_id_x > user_id_y and email_normalized_x != email_normalized_y")
+    scored = pairs.merge(found, left_on=["user_id_x", "user_id_y"], right_on=["user_id", "matched_user_id"])
+    assert len(pairs) > 100 and len(scored) >= 0.95 * len(pairs)
+    assert (scored.match_confidence >= 50).sum() >= 0.8 * len(pairs)
+    assert len(found) < raw.count()
