@@ -7,14 +7,17 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from rollbook.functions.sql import time_literal
 from rollbook.functions.text import parse_utc
 from rollbook.jobs.audit import audited, json_text
 from rollbook.jobs.curate import BuildReport, build_curated, build_enrollment_fact
 from rollbook.jobs.cycle import CycleReport, run_cycle
-from rollbook.jobs.drift import DEFAULT_WATCH_LIST, DriftReport, watch_tables
+from rollbook.jobs.deletions import apply_deletions
+from rollbook.jobs.drift import DEFAULT_WATCH_LIST, DriftReport, watch_database, watch_tables
 from rollbook.jobs.identity import build_identity_map
 from rollbook.jobs.load import LoadReport, load_raw
 from rollbook.jobs.quality import DEFAULT_JOB_NAME, run_checks
+from rollbook.jobs.replay import ReplayReport, replay_repairs
 from rollbook.reports.operations import register_views
 from rollbook.runtime import build_session, utc_now
 from rollbook.schemas import FEEDS
@@ -62,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
 
     snapshot = command("snapshot", _with_audit(_snapshot), "snapshot table schemas and log their drift")
     snapshot.add_argument("tables", nargs="*", default=DEFAULT_WATCH_LIST, help="by default the main tables")
+    snapshot.add_argument("--url", help="watch tables of the database at this JDBC address instead")
 
     check = command("check", _check, "run the quality checks")
     check.add_argument("--job-name", default=DEFAULT_JOB_NAME, help="the name under which the run is audited")
@@ -81,6 +85,15 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("url", help="the database's JDBC address")
     publish.add_argument("--as", dest="name", help="the table's name in the database; by default its own")
     publish.add_argument("--batch-size", type=int, default=jdbc.BATCH_SIZE, help="rows per insert")
+    publish.add_argument("--key", nargs="+", help="merge on these columns instead, so that readers see no gap")
+    publish.add_argument("--since", type=parse_utc, help="with --key, send only the rows updated from this time on")
+
+    replay = command("replay", _with_audit(_replay), "load quarantined export lines that have been repaired")
+    replay.add_argument("repairs", help="a Parquet table of repair_id, line_id, repaired_at and line_text")
+    replay.add_argument("lines", help="the Parquet table of the export lines that were loaded")
+
+    delete = command("delete", _with_audit(_delete), "apply the source's deletion notices to all layers")
+    delete.add_argument("notices", help="a Parquet table of feed, id and deleted_at")
 
     command("status", _status, "show the monitoring views")
     return parser
@@ -123,6 +136,8 @@ def _enrollments(warehouse: Warehouse, _: argparse.Namespace) -> dict[str, int]:
 
 
 def _snapshot(warehouse: Warehouse, options: argparse.Namespace) -> DriftReport:
+    if options.url:
+        return watch_database(warehouse, jdbc.Database(options.url), options.tables, options.job_run_id)
     return watch_tables(warehouse, options.tables, job_run_id=options.job_run_id)
 
 
@@ -140,10 +155,24 @@ def _follow(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
     rows, database = warehouse.read(options.table), jdbc.Database(options.url)
-    jdbc.publish_table(rows, database, options.name or options.table, options.batch_size)
+    if options.key:
+        changed = rows.where(f"updated_at >= {time_literal(options.since)}") if options.since else rows
+        jdbc.merge_table(changed, database, options.name or options.table, options.key, batch_size=options.batch_size)
+    else:
+        jdbc.publish_table(rows, database, options.name or options.table, options.batch_size)
+
+
+def _replay(warehouse: Warehouse, options: argparse.Namespace) -> ReplayReport:
+    read = warehouse.spark.read
+    return replay_repairs(warehouse, read.parquet(options.repairs), read.parquet(options.lines))
+
+
+def _delete(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, int]:
+    return apply_deletions(warehouse, warehouse.spark.read.parquet(options.notices))
 
 
 def _status(warehouse: Warehouse, _: argparse.Namespace) -> None:
     for view in register_views(warehouse):
         print(view)
-        warehouse.spark.table(view).show(100, truncate=40)
+        for row in warehouse.spark.table(view).toLocalIterator():
+            print(json_text(row.asDict()))

@@ -33,6 +33,7 @@ class Run:
     records_read: int | None = None
     records_written: int | None = None
     metrics: dict[str, Any] = field(default_factory=dict)
+    closing_steps: list[Callable[[Warehouse], None]] = field(default_factory=list)
 
 
 def json_text(value: Any) -> str:
@@ -66,7 +67,8 @@ def audited(warehouse: Warehouse, job_name: str, now: datetime | None = None) ->
 
     What the job writes through `run.warehouse` takes effect together with its 'success' row. If it
     raises, those writes are discarded, the error and the metrics so far are stored, and the error
-    goes on to the caller.
+    goes on to the caller. Cheap writes to tables that other runs share belong in `run.closing_steps`,
+    which are repeated by themselves if another run commits first.
     """
     started = time.monotonic()
     run = warehouse.with_retries(lambda view: _open(view, job_name, now or utc_now()))
@@ -76,10 +78,16 @@ def audited(warehouse: Warehouse, job_name: str, now: datetime | None = None) ->
         timing = {"end_time": run.start_time + elapsed, "duration_ms": elapsed // timedelta(milliseconds=1)}
         _store(target, run, **timing, metrics_json=json_text(run.metrics), **outcome)
 
+    def succeed(view: Warehouse) -> None:
+        view.publish(run.warehouse)
+        for step in run.closing_steps:
+            step(view)
+        close(view, status="success", records_read=run.records_read, records_written=run.records_written)
+
     try:
-        with warehouse.transaction() as run.warehouse:
-            yield run
-            close(run.warehouse, status="success", records_read=run.records_read, records_written=run.records_written)
+        run.warehouse = warehouse.draft()
+        yield run
+        warehouse.with_retries(succeed)
     except Exception as error:
         run.metrics["exception"] = message = f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]
         warehouse.with_retries(lambda view: close(view, status="failed", error_message=message))

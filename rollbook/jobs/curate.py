@@ -1,7 +1,7 @@
 """Building the star schema from the raw layer.
 
 Every step is a merge that can be repeated, and the boundary is stored last. A build that stops
-anywhere is therefore completed by running it again. Nothing is ever deleted.
+anywhere is therefore completed by running it again. A build never deletes.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from rollbook.functions.sql import time_literal
 from rollbook.functions.text import parse_utc
 from rollbook.jobs import watermarks
 from rollbook.jobs.audit import reporting
-from rollbook.operators.dimensions import unresolved_ids, with_dimension_keys, with_new_keys
+from rollbook.operators.dimensions import with_dimension_keys, with_new_keys
 from rollbook.operators.groups import with_group_totals
-from rollbook.runtime import in_parallel, measured, utc_now
+from rollbook.operators.merge import unmatched
+from rollbook.runtime import in_parallel, staged, utc_now
 from rollbook.schemas import (
     DIM_COURSE,
     DIM_STUDENT,
@@ -33,6 +34,8 @@ from rollbook.sources.warehouse import Warehouse
 
 BOUNDARY_MARK = "build:boundary"
 
+_SURROGATE_KEYS = {DIM_STUDENT: "person_key", DIM_COURSE: "course_key"}
+
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -60,7 +63,7 @@ class RawBatch:
         raw = warehouse.read(RAW[entity.feed])
         if since is not None:
             raw = raw.where(f"ingested_at >= {time_literal(since)}")
-        self._rows, counts = measured(
+        self._rows, counts = staged(
             entity.inspect(raw).selectExpr(
                 "* EXCEPT (raw_payload)", f"if({IS_RECORD}, NULL, raw_payload) AS raw_payload"
             ),
@@ -117,7 +120,7 @@ def build_curated(
 def merge_students(warehouse: Warehouse, now: datetime) -> None:
     """Merge the identity map, if there is one yet, into the student dimension."""
     if warehouse.exists(IDENTITY_MAP):
-        _merge_dimension(warehouse, DIM_STUDENT, "person_key", warehouse.read(IDENTITY_MAP).drop("updated_at"), now)
+        _merge_dimension(warehouse, DIM_STUDENT, warehouse.read(IDENTITY_MAP).drop("updated_at"), now)
 
 
 def merge_courses(warehouse: Warehouse, now: datetime, since: datetime | None = None) -> RawBatch:
@@ -126,7 +129,7 @@ def merge_courses(warehouse: Warehouse, now: datetime, since: datetime | None =
 
     def merge() -> None:
         if _needs_write(warehouse, DIM_COURSE, batch):
-            _merge_dimension(warehouse, DIM_COURSE, "course_key", batch.records, now)
+            _merge_dimension(warehouse, DIM_COURSE, batch.records, now)
 
     in_parallel(warehouse.spark, merge, batch.set_aside_rejects)
     return batch
@@ -138,6 +141,27 @@ def merge_submissions(warehouse: Warehouse, submissions: DataFrame, now: datetim
     warehouse.merge(FACT_SUBMISSION, facts, preserve=["ingested_at"], same_keys=submissions)
 
 
+def remove_members(warehouse: Warehouse, dimension: Table, ids: DataFrame) -> None:
+    """Delete rows of a dimension, if it exists. Its greatest key is remembered, so that no freed one is issued again."""
+    with warehouse.transaction() as view:
+        if view.exists(dimension):
+            (greatest,) = view.read(dimension).selectExpr(f"max({_SURROGATE_KEYS[dimension]})").first()
+            view.advance(_last_key_of(dimension), max(greatest or 0, view.progress(_last_key_of(dimension))))
+            view.delete(dimension, ids)
+
+
+def rekey_submissions(warehouse: Warehouse, deleted_ids: DataFrame, now: datetime) -> None:
+    """Delete some facts, and update those whose keys no longer agree with the dimensions."""
+    facts = warehouse.read(FACT_SUBMISSION)
+    remaining = unmatched(facts, deleted_ids, FACT_SUBMISSION.key).selectExpr(
+        "* EXCEPT (person_key, course_key, updated_at)",
+        "struct(person_key, course_key) AS former",
+        f"{time_literal(now)} AS updated_at",
+    )
+    changed, _ = staged(_keyed(warehouse, remaining, facts).where("former != struct(person_key, course_key)"))
+    warehouse.replace(FACT_SUBMISSION, changed, matching=deleted_ids.union(changed.select(*FACT_SUBMISSION.key)))
+
+
 def build_enrollment_fact(warehouse: Warehouse, now: datetime | None = None) -> RawBatch:
     """Rebuild the enrollment fact against the stored dimensions, and return what was read.
 
@@ -161,23 +185,24 @@ def _merge_submission_batch(warehouse: Warehouse, batch: RawBatch, now: datetime
     """Merge the batch, and count its unresolved user and course ids."""
     if not _needs_write(warehouse, FACT_SUBMISSION, batch):
         return 0, 0
-    unresolved = unresolved_ids(batch.records, warehouse.read(DIM_STUDENT), warehouse.read(DIM_COURSE))
-    _, facts = in_parallel(
-        warehouse.spark,
-        lambda: merge_submissions(warehouse, batch.records, now),
-        lambda: dict(unresolved.groupBy("dimension").sum("facts").collect()),
+    facts, unresolved = staged(
+        _keyed(warehouse, batch.records),
+        "count_if(user_id IS NOT NULL AND person_key IS NULL) AS students",
+        "count_if(course_id IS NOT NULL AND course_key IS NULL) AS courses",
     )
-    return facts.get("student", 0), facts.get("course", 0)
+    warehouse.merge(FACT_SUBMISSION, _stamped(facts, now), preserve=["ingested_at"])
+    return unresolved["students"], unresolved["courses"]
 
 
 def _needs_write(warehouse: Warehouse, table: Table, batch: RawBatch) -> bool:
     return batch.parsed > 0 or not warehouse.exists(table)
 
 
-def _merge_dimension(warehouse: Warehouse, table: Table, surrogate_key: str, rows: DataFrame, now: datetime) -> None:
+def _merge_dimension(warehouse: Warehouse, table: Table, rows: DataFrame, now: datetime) -> None:
+    surrogate_key = _SURROGATE_KEYS[table]
     # One transaction spans reading the last key and storing the new ones, so that no key is issued twice.
     with warehouse.transaction() as view:
-        keyed = with_new_keys(rows, view.read(table), *table.key, surrogate_key)
+        keyed = with_new_keys(rows, view.read(table), *table.key, surrogate_key, view.progress(_last_key_of(table)))
         view.merge(table, _stamped(keyed, now), preserve=[surrogate_key, "ingested_at"], same_keys=rows)
 
 
@@ -191,3 +216,7 @@ def _stamped(rows: DataFrame, now: datetime) -> DataFrame:
 
 def _mark_of(table: Table) -> str:
     return f"build:{table.name}"
+
+
+def _last_key_of(table: Table) -> str:
+    return f"last_key:{table.name}"

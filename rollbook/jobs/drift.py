@@ -22,6 +22,7 @@ from rollbook.operators.merge import unmatched
 from rollbook.operators.ordered import with_sequence
 from rollbook.runtime import in_parallel, local_rows, measured, utc_now
 from rollbook.schemas import CATALOG_COLUMNS, SCHEMA_CHANGE_LOG, SCHEMA_SNAPSHOT
+from rollbook.sources import jdbc
 from rollbook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -93,6 +94,23 @@ def watch_tables(
     return replace(watch_catalog(warehouse, catalog, watched, job_run_id=job_run_id, now=now), failed=tuple(failed))
 
 
+def watch_database(
+    warehouse: Warehouse,
+    database: jdbc.Database,
+    tables: Sequence[str],
+    job_run_id: int | None = None,
+    now: datetime | None = None,
+) -> DriftReport:
+    """`watch_catalog` for tables of a relational database, named `schema.table` exactly as its catalog spells them.
+
+    Only the catalog is read, so a locked or damaged table holds nothing up. A malformed name counts as failed.
+    """
+    failed = tuple(name for name in tables if not all(name.partition(".")))
+    watched = sorted(set(tables).difference(failed))
+    catalog = jdbc.read_catalog(warehouse.spark, database)
+    return replace(watch_catalog(warehouse, catalog, watched, job_run_id=job_run_id, now=now), failed=failed)
+
+
 @reporting
 def watch_catalog(
     warehouse: Warehouse,

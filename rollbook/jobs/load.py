@@ -9,15 +9,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.sql import time_literal
+from rollbook.functions.sql import string_literal, time_literal
 from rollbook.jobs import watermarks
 from rollbook.jobs.audit import reporting
 from rollbook.operators import merge
 from rollbook.operators.joins import lookup
 from rollbook.operators.lines import IS_REJECT, classify_lines, last_lines, load_counts, passes
-from rollbook.runtime import in_parallel, measured
-from rollbook.schemas import EXPORT_QUARANTINE, FEEDS, RAW, Table, line_quarantine, raw_table
-from rollbook.sources.jsonl import Delivery, list_deliveries, read_lines, with_line_numbers
+from rollbook.runtime import in_parallel, local_rows, measured
+from rollbook.schemas import EXPORT_QUARANTINE, FEEDS, LOADED_FILE, RAW, Table, columns, line_quarantine, raw_table
+from rollbook.sources.jsonl import (
+    FILE_IN_FEED,
+    Delivery,
+    deliveries_of,
+    list_deliveries,
+    list_files,
+    read_lines,
+    with_line_numbers,
+)
 from rollbook.sources.warehouse import Warehouse
 
 
@@ -86,25 +94,43 @@ def load_raw(
 
     if not incremental:
         return LoadReport(counts["success"], failed=counts["failed"])
-    marks = {source_name: counts["new_watermark"], _delivery_source(source_name): max(deliveries).delivered_at}
-    watermarks.store_marks(warehouse, {name: moment for name, moment in marks.items() if moment}, now)
+
+    def finish(view: Warehouse) -> None:
+        marks = {source_name: counts["new_watermark"]} if counts["new_watermark"] else {}
+        in_parallel(
+            view.spark,
+            partial(watermarks.write_marks, view, marks, now),
+            partial(_record_files, view, source_name, [part for delivery in deliveries for part in delivery.parts]),
+        )
+
+    warehouse.with_retries(finish)
     return LoadReport(**counts, last_watermark=last_mark)
 
 
 def load_new_deliveries(
     warehouse: Warehouse, feed: str, deliveries: Sequence[Delivery], restamp: bool = False
 ) -> dict[Delivery, LoadReport]:
-    """Load a feed's deliveries incrementally, oldest first, each in a run of its own.
+    """`load_new_files` for all files of some deliveries of an inbox."""
+    loaded = load_new_files(warehouse, feed, list_files(warehouse.spark, deliveries), restamp) if deliveries else {}
+    given = {delivery.delivered_at: delivery for delivery in deliveries}
+    return {given.get(delivery.delivered_at, delivery): report for delivery, report in loaded.items()}
+
+
+def load_new_files(
+    warehouse: Warehouse, feed: str, files: DataFrame, restamp: bool = False
+) -> dict[Delivery, LoadReport]:
+    """Load those of a feed's inbox files (`path`) that were not loaded before, a delivery at a time, oldest first.
 
-    Deliveries up to the last one completed are left out. Replaying one under its own, higher mark
-    would let its undated lines overwrite the dated lines that had replaced them.
+    A file is recorded together with its mark, and never read again: replaying it under its own, higher mark
+    would let its undated lines overwrite the dated lines that had replaced them. A late delivery or part is
+    judged line by line against the mark, like any other.
     """
     source = watermarks.load_source(feed)
-    (done,) = watermarks.read_marks(warehouse, _delivery_source(source)) if deliveries else (None,)
+    done = warehouse.read(LOADED_FILE).where(f"source_name = {string_literal(source)}")
+    new = merge.unmatched(files.selectExpr("path", f"{FILE_IN_FEED} AS file"), done, ["file"])
     return {
         delivery: load_raw(warehouse, [delivery], RAW[feed].name, incremental=True, source_name=source, restamp=restamp)
-        for delivery in sorted(deliveries)
-        if done is None or delivery.delivered_at > done
+        for delivery in deliveries_of(row.path for row in new.collect())
     }
 
 
@@ -129,8 +155,11 @@ def quarantine_export_lines(warehouse: Warehouse, classified: DataFrame) -> None
     warehouse.insert_missing(EXPORT_QUARANTINE, classified.where(IS_REJECT).withColumnRenamed("verdict", "reason"))
 
 
-def _delivery_source(source_name: str) -> str:
-    return f"delivered:{source_name}"
+def _record_files(warehouse: Warehouse, source_name: str, paths: Sequence[str]) -> None:
+    if paths:
+        files = local_rows(warehouse.spark, ({"path": path} for path in paths), columns(path="string"))
+        source = f"{string_literal(source_name)} AS source_name"
+        warehouse.append(LOADED_FILE, files.selectExpr(source, f"{FILE_IN_FEED} AS file"))
 
 
 def _upsert_lines(warehouse: Warehouse, table: Table, passing: DataFrame, restamp: bool) -> None:
@@ -147,9 +176,9 @@ def _upsert_lines(warehouse: Warehouse, table: Table, passing: DataFrame, restam
         batch = lookup(previous, winners, ["id"], "right", same_keys=stored).selectExpr(*values, stamp)
         return merge.replace_matching(stored, ids, batch)
 
-    warehouse.rewrite(table, ids, restamping if restamp else keeping_stamps)
+    warehouse.rewrite(table, passing.select("id"), restamping if restamp else keeping_stamps)
 
 
 def _quarantine_lines(warehouse: Warehouse, table: Table, lines: DataFrame) -> None:
-    rejects = with_line_numbers(lines.where(IS_REJECT), lines).withColumnRenamed("verdict", "reason")
-    warehouse.insert_missing(line_quarantine(table.name), rejects)
+    rejects = with_line_numbers(lines.where(IS_REJECT), lines, ["delivered_at", "export"])
+    warehouse.insert_missing(line_quarantine(table.name), rejects.withColumnRenamed("verdict", "reason"))

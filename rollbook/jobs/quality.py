@@ -210,20 +210,21 @@ def run_checks(
         # This also fails the run on an absent required table before any check has started.
         run.metrics["checks_skipped"] = sum(bool(check.absent_tables(view)) for check in planned)
 
-        counts, previous_id, *results = in_parallel(
-            warehouse.spark,
-            count_sources(view, sources).collect,
-            partial(last_id, view, CHECK_RESULT),
-            *(partial(check.run, view) for check in planned),
+        counts, *results = in_parallel(
+            warehouse.spark, count_sources(view, sources).collect, *(partial(check.run, view) for check in planned)
         )
         run.metrics.update({f"raw_{row.source}_read": row.row_count for row in counts}, **_summary(results))
         run.records_read = sum(result.denominator or 0 for result in results)
         run.records_written = len(results)
-        rows = (_stored_row(run, number, result) for number, result in enumerate(results, previous_id + 1))
-        view.append(CHECK_RESULT, local_rows(warehouse.spark, rows, CHECK_RESULT.schema))
+        run.closing_steps.append(partial(_store_results, run, results))
     return run
 
 
+def _store_results(run: Run, results: Sequence[CheckResult], view: Warehouse) -> None:
+    rows = (_stored_row(run, *numbered) for numbered in enumerate(results, last_id(view, CHECK_RESULT) + 1))
+    view.append(CHECK_RESULT, local_rows(view.spark, rows, CHECK_RESULT.schema))
+
+
 def _stored_row(run: Run, result_id: int, result: CheckResult) -> dict[str, Any]:
     return {
         **asdict(result),

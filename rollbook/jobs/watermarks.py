@@ -1,7 +1,7 @@
 """Stored high-water marks, which tell incremental jobs where to go on.
 
 Each kind has its own prefix, because they measure different clocks: `load:` marks are in the
-source's change time, `delivered:` marks in file arrival time and `build:` marks in ingestion time.
+source's change time, and `build:` marks in ingestion time.
 """
 
 from __future__ import annotations
@@ -40,15 +40,16 @@ def read_marks(warehouse: Warehouse, *sources: str) -> list[datetime | None]:
 
 def store_marks(warehouse: Warehouse, marks: Mapping[str, datetime], now: datetime | None = None) -> None:
     """Set several marks at once. Call this only after the data that they cover is stored."""
+    warehouse.with_retries(lambda view: write_marks(view, marks, now))
 
-    def store(view: Warehouse) -> None:
+
+def write_marks(view: Warehouse, marks: Mapping[str, datetime], now: datetime | None = None) -> None:
+    """Like `store_marks`, as one step of a transaction."""
+    if marks:
         others = view.read(WATERMARK).where(f"NOT {_among(marks)}")
         # With one row per source, the table is best kept in one file.
         view.overwrite(WATERMARK, others.unionByName(_rows(view, marks, now)).coalesce(1))
 
-    if marks:
-        warehouse.with_retries(store)
-
 
 def register_sources(warehouse: Warehouse, sources: Iterable[str], now: datetime | None = None) -> None:
     """List sources in the table, without a mark. Those already there stay as they are."""

@@ -12,11 +12,16 @@ from rollbook.operators.ordered import with_sequence
 _MEMBER = ("dimension", "natural_id")
 
 
-def with_new_keys(batch: DataFrame, dimension: DataFrame, natural_id: str, surrogate_key: str) -> DataFrame:
-    """Give the batch's ids that the dimension lacks the next integers, in id order; the others get null."""
-    (last_key,) = dimension.selectExpr(f"max({surrogate_key})").first()
+def with_new_keys(
+    batch: DataFrame, dimension: DataFrame, natural_id: str, surrogate_key: str, issued: int = 0
+) -> DataFrame:
+    """Give the batch's ids that the dimension lacks the next integers, in id order; the others get null.
+
+    Keys up to `issued` count as taken even if their rows are gone.
+    """
+    (last_key,) = dimension.selectExpr(f"greatest(max({surrogate_key}), {issued})").first()
     unseen = unmatched(batch.select(natural_id), dimension, [natural_id])
-    return batch.join(with_sequence(unseen, surrogate_key, [natural_id], after=last_key or 0), natural_id, "left")
+    return batch.join(with_sequence(unseen, surrogate_key, [natural_id], after=last_key), natural_id, "left")
 
 
 def with_dimension_keys(

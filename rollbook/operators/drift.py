@@ -127,7 +127,13 @@ def _events(pairs: DataFrame) -> DataFrame:
     column_event = """CASE WHEN before IS NULL THEN 'column_added'
         WHEN after IS NULL THEN 'column_removed' ELSE 'column_changed' END"""
     changed = ", ".join(f"if(before.`{name}` <=> after.`{name}`, NULL, '{name}')" for name in sorted(ATTRIBUTES))
-    column_detail = to_json("struct(after, before, coalesce(after.name, before.name) AS column)")
+    signed = ", ".join(
+        f"{side}, struct({', '.join(f'{side}.`{name}`' for name in sorted(ATTRIBUTES))}) AS {side}_sig"
+        for side in ("after", "before")
+    )
+    one_sided = to_json("struct(after, before, coalesce(after.name, before.name) AS column)")
+    two_sided = to_json(f"struct({signed}, after.name AS column)")
+    column_detail = f"if(before IS NULL OR after IS NULL, {one_sided}, {two_sided})"
     names_in_order = "sort_array(transform(coalesce(new, old), _one -> struct(_one.ordinal, _one.name))).name"
     table_detail = to_json(f"struct({names_in_order} AS columns, table_name)")
     return (

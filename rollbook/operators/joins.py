@@ -70,6 +70,14 @@ def lookup_few(rows: DataFrame, side: DataFrame, key: Sequence[str], how: str =
     return lookup(rows, side, key, how, same_keys=rows)
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the `rows` that match one of `keys`, and only those if the keys are small enough to broadcast.
+
+    The preserved side of an outer join cannot be broadcast, so a small batch would have all of `rows` shuffled.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def fan_out(rows: DataFrame, items: DataFrame, key: Sequence[str]) -> DataFrame:
     """A many-to-many inner join in which keys are salted by their share of the output. Both inputs are read twice."""
     sides = rows.selectExpr(*key, "true AS _left").union(items.selectExpr(*key, "false"))

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs, identifier
-from rollbook.operators.joins import HotKeys, lookup
+from rollbook.operators.joins import HotKeys, lookup, narrowed
+from rollbook.runtime import fits_broadcast
 
 
 class DuplicateKeyError(ValueError):
@@ -50,9 +51,10 @@ def upsert(target: DataFrame, source: DataFrame, source_keys: DataFrame, preserv
             return column
         return f"if(_stored IS NULL, {column if name in given else 'NULL'}, _stored.{column}) AS {column}"
 
-    target_keys = HotKeys(target, key)
-    written = target_keys.join(stored, source, "right").selectExpr(*map(value, target.columns))
-    return written.unionByName(target_keys.join(target, source_keys, "left_anti"))
+    if not fits_broadcast(stored):
+        stored = narrowed(stored, source_keys)
+    written = HotKeys(stored, key).join(stored, source, "right").selectExpr(*map(value, target.columns))
+    return written.unionByName(HotKeys(target, key).join(target, source_keys, "left_anti"))
 
 
 def with_merge_actions(merged: DataFrame, before: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.entities import Entity
 from rollbook.jobs.load import load_inbox
 from rollbook.operators.identity import primaries, user_emails
-from rollbook.runtime import in_parallel
+from rollbook.runtime import in_parallel, scratch_folder
+from rollbook.sources import jdbc
 from rollbook.sources.extracts import Extracts
 from rollbook.sources.warehouse import Warehouse
 
 # Queries run on a fixed clock so that their results can be repeated. Successive runs are a day apart.
 FIRST_RUN_AT = datetime(2025, 12, 2)
 
+JDBC_URL_SETTING = "spark.rollbook.jdbc.url"
+
 
 def run_clock(run: int) -> datetime:
     return FIRST_RUN_AT + timedelta(days=run - 1)
@@ -35,6 +38,12 @@ def students(extracts: Extracts) -> DataFrame:
     return primaries(user_emails(extracts.raw("users")))
 
 
+def reporting_database(spark: SparkSession) -> jdbc.Database:
+    """The database that the setting `spark.rollbook.jdbc.url` names; a local session without it gets an embedded one."""
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    return jdbc.Database(url) if url else jdbc.embedded_database(spark, scratch_folder(spark))
+
+
 def before_and_after_load(
     extracts: Extracts, warehouse: Warehouse, feed: str, job: Callable[[datetime], object], restamp: bool = False
 ) -> None:

@@ -10,19 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.entities import COURSE, SUBMISSION
 from rollbook.functions.text import integer_id
 from rollbook.jobs.curate import build_curated, build_enrollment_fact, merge_courses, merge_students
+from rollbook.jobs.deletions import apply_deletions
 from rollbook.jobs.identity import build_identity_map
 from rollbook.operators.dimensions import late_arrivals, unresolved_ids
 from rollbook.operators.joins import lookup
 from rollbook.plans.common import before_and_after_load, records, run_clock, run_number, students
 from rollbook.reports.integrity import outdated_facts
-from rollbook.runtime import in_parallel
-from rollbook.schemas import DIM_COURSE, DIM_STUDENT, FACT_ENROLLMENT, FACT_SUBMISSION, RAW
-from rollbook.sources.extracts import Extracts
+from rollbook.runtime import in_parallel, union_all
+from rollbook.schemas import (
+    DIM_COURSE,
+    DIM_STUDENT,
+    FACT_ENROLLMENT,
+    FACT_SUBMISSION,
+    IDENTITY_EXCEPTIONS,
+    IDENTITY_MAP,
+    RAW,
+    Table,
+)
+from rollbook.sources.extracts import DELETIONS, Extracts
 from rollbook.sources.warehouse import Warehouse
 
 STAR_INPUTS = (RAW["users"], RAW["courses"], RAW["submissions"])
 
-_SUBMISSION_COLUMNS = (
+SUBMISSION_COLUMNS = (
     "user_id",
     "course_id",
     "assignment_id",
@@ -43,7 +53,7 @@ HAS_KEYS = ("person_key IS NOT NULL AS has_person", "course_key IS NOT NULL AS h
 
 def submission_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw submissions as typed columns, with strict flags and whether each was on time."""
-    return records(Extracts(spark, data_dir), SUBMISSION).select("submission_id", *_SUBMISSION_COLUMNS)
+    return records(Extracts(spark, data_dir), SUBMISSION).select("submission_id", *SUBMISSION_COLUMNS)
 
 
 def course_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +69,7 @@ def curated_build_full(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = warehouse.read(FACT_SUBMISSION)
     with_email = lookup(facts, emails, ["person_key"], same_keys=facts)
     return lookup(with_email, course_ids, ["course_key"], same_keys=facts).select(
-        "submission_id", "person_key", "course_key", *_SUBMISSION_COLUMNS, "student_email", "dim_course_id"
+        "submission_id", "person_key", "course_key", *SUBMISSION_COLUMNS, "student_email", "dim_course_id"
     )
 
 
@@ -106,9 +116,10 @@ def unresolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_dimension_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users and courses that landed after some of their submissions, with the boundary that repairs those."""
+    """The students and courses that landed after some of their submissions, with the boundary that repairs those."""
     extracts = Extracts(spark, data_dir)
-    users = extracts.raw("users").selectExpr(f"{integer_id('id')} AS user_id", "ingested_at")
+    accounts = extracts.raw("users").selectExpr(f"{integer_id('id')} AS user_id", "ingested_at")
+    users = lookup(accounts, students(extracts).select("user_id"), ["user_id"], "left_semi", same_keys=accounts)
     submissions = records(extracts, SUBMISSION, "user_id", "course_id")
     return late_arrivals(submissions, users, records(extracts, COURSE, "course_id"))
 
@@ -134,6 +145,38 @@ def stale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return outdated_facts(warehouse.read(FACT_SUBMISSION), warehouse.read(RAW["submissions"]))
 
 
+def source_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the source's deletion notices do to each id of the raw, identity, dimension and fact tables."""
+    extracts = Extracts(spark, data_dir)
+    warehouse = curated_sandbox(extracts)
+    warehouse.adopt(RAW["enrollments"], extracts.path(RAW["enrollments"]))
+    tables = {
+        **{f"raw_{feed}": table for feed, table in RAW.items()},
+        "identity_map": IDENTITY_MAP,
+        "identity_exceptions": IDENTITY_EXCEPTIONS,
+        "dim_student": DIM_STUDENT,
+        "dim_course": DIM_COURSE,
+        "fact_submission": FACT_SUBMISSION,
+    }
+
+    def links(label: str, table: Table, name: str) -> DataFrame:
+        held = ", ".join(
+            f"CAST({column if column in table.schema.names else 'NULL'} AS {data_type}) AS {column}"
+            for column, data_type in (("person_key", "bigint"), ("course_key", "int"), ("primary_user_id", "bigint"))
+        )
+        key = f"'{label}' AS table_name", f"string({table.key[0]}) AS id"
+        return warehouse.read(table).selectExpr(*key, f"struct({held}) AS {name}")
+
+    before = union_all(links(label, table, "old") for label, table in tables.items())
+    apply_deletions(warehouse, extracts.read(DELETIONS), run_clock(2))
+    after = union_all(links(label, table, "new") for label, table in tables.items())
+    action = """CASE WHEN new IS NULL THEN 'deleted' WHEN old IS NULL THEN 'inserted'
+        WHEN old = new THEN 'kept' ELSE 'updated' END"""
+    keys = (f"coalesce(new, old).{key} AS {key}" for key in ("person_key", "course_key"))
+    both = before.distinct().join(after.distinct(), ["table_name", "id"], "full")
+    return both.selectExpr("table_name", "id", f"{action} AS action", *keys).selectExpr("*", *HAS_KEYS)
+
+
 def curated_sandbox(extracts: Extracts) -> Warehouse:
     """A sandbox with the raw extracts, the identity map and a first build of the star schema."""
     warehouse = extracts.sandbox(*STAR_INPUTS)

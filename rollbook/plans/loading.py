@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +14,31 @@ from rollbook.functions.sql import exprs, time_literal
 from rollbook.functions.text import integer_id
 from rollbook.jobs import watermarks
 from rollbook.jobs.load import load_inbox, load_raw, quarantine_export_lines
+from rollbook.jobs.replay import replay_repairs
 from rollbook.operators.identity import user_addresses
+from rollbook.operators.joins import lookup
 from rollbook.operators.lines import IS_GOOD, classify_lines, last_lines, non_blank_lines, with_marks
 from rollbook.operators.merge import with_merge_actions
-from rollbook.plans.common import records, run_clock
-from rollbook.reports import loads
-from rollbook.runtime import checkpointed, in_parallel, scratch_folder, union_all
-from rollbook.schemas import EXPORT_QUARANTINE, FEEDS, RAW, WATERMARK, Table, columns, raw_table, row_quarantine
+from rollbook.plans.common import records, reporting_database, run_clock
+from rollbook.plans.curation import SUBMISSION_COLUMNS
+from rollbook.reports import loads, values
+from rollbook.runtime import checkpointed, in_parallel, staged, union_all
+from rollbook.schemas import (
+    EXPORT_QUARANTINE,
+    FEEDS,
+    RAW,
+    REPLAYED_LINE,
+    WATERMARK,
+    Table,
+    columns,
+    raw_table,
+    row_quarantine,
+)
 from rollbook.sources import jdbc
-from rollbook.sources.extracts import Extracts
+from rollbook.sources.extracts import REPAIRS, Extracts
 from rollbook.sources.jsonl import list_deliveries, read_inbox, with_line_numbers
 from rollbook.sources.warehouse import Warehouse
 
-# The session setting that names the database for `jdbc_roundtrip`.
-JDBC_URL_SETTING = "spark.rollbook.jdbc.url"
-
 _ENROLLMENTS = Table(
     "cur.enrollment",
     columns(
@@ -168,17 +179,51 @@ def replace_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw courses as read back from a relational database to which they were published.
-
-    The database is that of the setting `spark.rollbook.jdbc.url`; a local session without it gets an embedded one.
-    """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    database = jdbc.Database(url) if url else jdbc.embedded_database(spark, scratch_folder(spark))
+    """The raw courses as read back from a relational database to which they were published."""
+    database = reporting_database(spark)
     table = RAW["courses"]
     jdbc.publish_table(Extracts(spark, data_dir).read(table), database, "published_courses")
     return jdbc.import_table(spark, database, "published_courses", table.schema)
 
 
+def jdbc_keyed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A relational copy of the submission fact after merging the stored submissions and, a month later, the exports."""
+    extracts, database = Extracts(spark, data_dir), reporting_database(spark)
+    name, second_run = "published_submissions", run_clock(1)
+    for raw, now in (
+        (extracts.raw(SUBMISSION.feed), second_run - timedelta(days=30)),
+        (_last_good_lines(extracts, SUBMISSION.feed), second_run),
+    ):
+        stamps = (f"{time_literal(now)} AS {stamp}" for stamp in ("updated_at", "ingested_at"))
+        rows, _ = staged(SUBMISSION.records(raw).selectExpr(SUBMISSION.id_column, *SUBMISSION_COLUMNS, *stamps))
+        jdbc.merge_table(rows, database, name, [SUBMISSION.id_column], preserve=["ingested_at"])
+    return jdbc.import_table(spark, database, name, rows.schema)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows and the remaining quarantine after a full load and, six days later, a replay of the repairs."""
+    extracts = Extracts(spark, data_dir)
+    warehouse, lines = extracts.sandbox(*RAW.values()), extracts.export_lines()
+    in_parallel(
+        spark,
+        lambda: load_inbox(warehouse, extracts.inbox(), incremental=False),
+        lambda: quarantine_export_lines(warehouse, classify_lines(lines)),
+    )
+    replay_repairs(warehouse, extracts.read(REPAIRS), lines, run_clock(7))
+    raw = _raw_layer(warehouse)
+    written = warehouse.read(REPLAYED_LINE).where("outcome = 'loaded'").select("feed", "id", "line_id")
+    left = warehouse.read(EXPORT_QUARANTINE).selectExpr("'quarantine' AS target", "feed", "line_id", "reason")
+    traced = lookup(raw, written, ["feed", "id"], same_keys=raw).selectExpr("'raw' AS target", "*")
+    return traced.unionByName(left, allowMissingColumns=True)
+
+
+def export_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the scores, states, flags and terms in each export file lie from those of the stored rows."""
+    extracts = Extracts(spark, data_dir)
+    lines = classify_lines(extracts.export_lines(*(entity.feed for entity, _ in values.WATCHED)))
+    return values.value_drift(_raw_tables(extracts), lines)
+
+
 def watermark_skipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late lines that an incremental load would skip, marking those whose id has never landed."""
     extracts = Extracts(spark, data_dir)
@@ -193,9 +238,9 @@ def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's future-dated lines, and how many of its lines a mark pushed ahead by such lines would hide."""
+    """The lines dated after their own delivery, with how many later lines their file's inflated mark would hide."""
     extracts = Extracts(spark, data_dir)
-    lines = classify_lines(extracts.export_lines()).select("feed", "delivered_at", "verdict", "updated_at")
+    lines = classify_lines(extracts.export_lines()).drop("line_text", "raw_payload")
     return loads.clock_skew(checkpointed(lines), watermarks.marks_by_feed(extracts.read(WATERMARK)))
 
 

@@ -2,7 +2,7 @@ WITH arrivals AS (
     SELECT if(feed = 'users', 'student', 'course') AS dimension, integer_id AS natural_id,
         min(ingested_at) AS arrived_at
     FROM raw_rows
-    WHERE feed = 'users' OR (feed = 'courses' AND is_record)
+    WHERE (feed = 'users' AND integer_id IN (SELECT user_id FROM students)) OR (feed = 'courses' AND is_record)
     GROUP BY ALL
 ), named (dimension, natural_id, ingested_at) AS (
     SELECT 'student', user_id, ingested_at FROM submissions

@@ -5,10 +5,17 @@ WITH honest AS (
             WHERE l.feed = f.feed AND l.delivered_at < f.delivered_at AND l.updated_at <= l.delivered_at)
     ) AS honest_mark
     FROM (SELECT DISTINCT feed, delivered_at FROM marked_lines) AS f
+), harm AS (
+    SELECT feed, mark, count(*) AS hidden
+    FROM marked_lines JOIN honest USING (feed, delivered_at)
+    WHERE updated_at <= mark AND coalesce(updated_at > honest_mark, true)
+    GROUP BY feed, mark
+), blamed AS (
+    SELECT harm.feed, hidden, min(l.delivered_at) AS delivered_at
+    FROM harm JOIN marked_lines AS l ON l.feed = harm.feed AND l.updated_at = harm.mark
+    GROUP BY harm.feed, harm.mark, hidden
 )
-SELECT feed, delivered_at, count(*) FILTER (updated_at > delivered_at) AS lines_ahead,
-    max(epoch_us(updated_at) - epoch_us(delivered_at)) FILTER (updated_at > delivered_at) / 3600e6 AS max_hours_ahead,
-    mark, honest_mark,
-    count(*) FILTER (updated_at <= mark) - count(*) FILTER (updated_at <= honest_mark) AS lines_hidden
-FROM marked_lines JOIN honest USING (feed, delivered_at)
-GROUP BY feed, delivered_at, mark, honest_mark
+SELECT line_id, feed, delivered_at, id, updated_at,
+    (epoch_us(updated_at) - epoch_us(delivered_at)) / 3600e6 AS hours_ahead, coalesce(hidden, 0) AS lines_hidden
+FROM marked_lines LEFT JOIN blamed USING (feed, delivered_at)
+WHERE updated_at > delivered_at

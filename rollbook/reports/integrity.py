@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rollbook.entities import SUBMISSION
 from rollbook.functions.sql import exprs
-from rollbook.functions.text import integer_id
 from rollbook.operators.groups import with_group_totals
 from rollbook.operators.identity import with_primary
 from rollbook.operators.joins import lookup
@@ -33,15 +33,28 @@ def orphan_causes(submissions: DataFrame, emails: DataFrame) -> DataFrame:
 
 
 def outdated_facts(facts: DataFrame, raw_submissions: DataFrame) -> DataFrame:
-    """The facts built from another version than the raw layer now holds, which matching ids cannot reveal.
+    """The facts that differ from their raw rows, which matching ids cannot reveal, with the `changed_columns`.
 
-    Versions are told apart by their change time, so no payload is read.
+    A source can change a record without moving its change time, so every typed attribute is compared.
     """
-    landed = raw_submissions.selectExpr(
-        f"{integer_id('id')} AS submission_id", "updated_at AS raw_version", "ingested_at AS backfill_from"
+    compared = (*SUBMISSION.fields, "raw_updated_at")
+    values = f"struct({', '.join(compared)})"
+    landed = SUBMISSION.records(raw_submissions, *SUBMISSION.fields).selectExpr(
+        "submission_id", f"{values} AS raw", "ingested_at AS backfill_from"
+    )
+    changed = ", ".join(f"if(fact.{name} <=> raw.{name}, NULL, '{name}')" for name in compared)
+    return (
+        facts.selectExpr("submission_id", f"{values} AS fact")
+        .join(landed, "submission_id")
+        .where("fact != raw")
+        .selectExpr(
+            "submission_id",
+            "fact.raw_updated_at AS fact_version",
+            "raw.raw_updated_at AS raw_version",
+            "backfill_from",
+            f"concat_ws(',', {changed}) AS changed_columns",
+        )
     )
-    built = facts.selectExpr("submission_id", "raw_updated_at AS fact_version")
-    return built.join(landed, "submission_id").where("NOT fact_version <=> raw_version")
 
 
 def duplicate_attempts(submissions: DataFrame) -> DataFrame:

@@ -50,6 +50,10 @@ SESSION_SETTINGS = {
 # Spark never cuts a file into splits smaller than this, yet parsing that much JSON takes seconds.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _PARSE_TASK_BYTES = 128 << 10
+_HEAVY_TASK_BYTES = 64 << 20
+
+# Spark gives a source of unknown size an estimate beyond this.
+_UNKNOWN_SIZE = 1 << 49
 
 _setup_lock = threading.RLock()
 _has_library: WeakSet[SparkContext] = WeakSet()
@@ -124,6 +128,13 @@ def measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, An
     return checkpointed(rows.observe(observation, *exprs(*aggregates))), observation.get
 
 
+def observed(rows: DataFrame, *aggregates: str) -> dict[str, Any]:
+    """Named aggregates of bounded size over `rows`, in one job without a shuffle."""
+    observation = Observation()
+    rows.observe(observation, *exprs(*aggregates)).write.format("noop").mode("append").save()
+    return observation.get
+
+
 def written(rows: DataFrame, folder: str, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `measured`, but through a Parquet table in a new subfolder of `folder`.
 
@@ -171,9 +182,13 @@ def spread(rows: DataFrame) -> DataFrame:
 def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle ahead of work that costs far more than the shuffle, such as parsing whole schemas.
 
-    Spark sizes tasks by compressed bytes, which would leave such work to a few cores.
+    Spark sizes tasks by compressed bytes, which would leave such work to a few cores. The number of tasks
+    follows the size of the tables read, and is at least the number of cores.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    tasks = sum(size for size in sizes if size < _UNKNOWN_SIZE) // _HEAVY_TASK_BYTES
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *key)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -34,16 +34,11 @@ def columns(**types: str) -> T.StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A table as its writer declares it.
-
-    `key` names the columns that merges match on. A large table is laid out by `clustering` and then
-    by key, so that the rows which change or are read together share files.
-    """
+    """A table as its writer declares it. `key` names the columns that merges match on, and that it is bucketed by."""
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
-    clustering: tuple[str, ...] = ()
 
 
 RAW_COLUMNS = columns(id="string!", raw_payload="string", updated_at="time", ingested_at="time")
@@ -51,15 +46,15 @@ RAW_COLUMNS = columns(id="string!", raw_payload="string", updated_at="time", ing
 
 def raw_table(name: str) -> Table:
     """A raw table. `updated_at` is the source's change time, `ingested_at` the id's first arrival."""
-    return Table(name, RAW_COLUMNS, ("id",), clustering=("ingested_at",))
+    return Table(name, RAW_COLUMNS, ("id",))
 
 
 def line_quarantine(raw_name: str) -> Table:
-    """Where lines go that could not be loaded into a raw table."""
+    """Where lines go that could not be loaded into a raw table. `line_no` counts from the start of `export`."""
     return Table(
         f"quarantine.{raw_name.replace('.', '_')}_lines",
-        columns(delivered_at="time!", line_no="bigint!", reason="string!", line_text="string!"),
-        ("delivered_at", "line_no"),
+        columns(delivered_at="time!", export="string!", line_no="bigint!", reason="string!", line_text="string!"),
+        ("delivered_at", "export", "line_no"),
     )
 
 
@@ -79,6 +74,17 @@ EXPORT_QUARANTINE = Table(
     ("line_id",),
 )
 
+REPAIR_COLUMNS = columns(repair_id="bigint!", line_id="bigint!", repaired_at="time!", line_text="string!")
+
+# The quarantined lines that a repair has cleared, and what became of each.
+REPLAYED_LINE = Table(
+    "meta.replayed_line",
+    columns(line_id="bigint!", feed="string!", delivered_at="time!", id="string", outcome="string!"),
+    ("line_id",),
+)
+
+DELETION_COLUMNS = columns(deletion_id="bigint!", feed="string!", id="string", deleted_at="time!")
+
 IDENTITY_MAP = Table(
     "cur.person_identity_map",
     columns(
@@ -193,6 +199,9 @@ WATERMARK = Table(
     ("source_name",),
 )
 
+# The inbox files that incremental loads have finished, named from their delivery's folder on.
+LOADED_FILE = Table("meta.loaded_file", columns(source_name="string!", file="string!"), ("source_name", "file"))
+
 JOB_RUN = Table(
     "meta.job_run",
     columns(

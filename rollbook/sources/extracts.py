@@ -14,6 +14,8 @@ from rollbook.sources.jsonl import write_inbox
 from rollbook.sources.warehouse import Warehouse
 
 EXPORT_LINES = Table("export_lines", schemas.EXPORT_LINE_COLUMNS)
+REPAIRS = Table("line_repairs", schemas.REPAIR_COLUMNS)
+DELETIONS = Table("deleted_ids", schemas.DELETION_COLUMNS)
 CATALOG = Table("catalog_columns", schemas.CATALOG_COLUMNS)
 
 # The extracts that are not named after their table.

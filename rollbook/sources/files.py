@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
@@ -12,7 +13,6 @@ from pyspark.sql import SparkSession
 
 class Entry(NamedTuple):
     path: str
-    size: int
 
     @property
     def name(self) -> str:
@@ -32,8 +32,8 @@ class FileSystem:
     def entries(self, path: str) -> Iterator[Entry]:
         """A folder's entries, or the file itself. Names that Spark treats as hidden are left out."""
         for status in self._hadoop.listStatus(self._path(path)):
-            entry = Entry(status.getPath().toString(), status.getLen())
-            if not entry.name.startswith(("_", ".")):
+            entry = Entry(status.getPath().toString())
+            if not re.fullmatch(r"\..*|_[^=]*", entry.name):
                 yield entry
 
     def read_text(self, path: str) -> str:

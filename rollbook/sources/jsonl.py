@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.functions.sql import exprs, time_literal
+from rollbook.functions.sql import exprs, string_literal, time_literal
 from rollbook.operators.joins import lookup_few
 from rollbook.runtime import union_all
 from rollbook.sources.files import FileSystem
@@ -26,33 +29,55 @@ _POSITION = """struct(
 # Spark would pass bytes that are not UTF-8 on into Parquet, where other readers refuse them.
 _TEXT = "make_valid_utf8(value) AS line_text"
 
-DELIVERY_FOLDER = ".*/delivered=([^/]+)"
+_DELIVERY_FOLDER = ".*/delivered=([^/]+)"
+
+FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
+# A file's name from its delivery's folder on, which stays the same if the inbox is moved.
+FILE_IN_FEED = "concat('delivered=', substring_index(path, '/delivered=', -1))"
+
+_BYTE_ORDER_MARK = "'\ufeff'"
 
 
 @dataclass(frozen=True, order=True)
 class Delivery:
-    """An export and the time, in UTC, at which it arrived."""
+    """An export and the time, in UTC, at which it arrived. `parts` may limit it to some of its files."""
 
     delivered_at: datetime
     path: str
+    parts: tuple[str, ...] = field(default=(), compare=False)
 
     @classmethod
     def containing(cls, path: str) -> Delivery:
         """The delivery to which a file or folder of an inbox belongs."""
-        folder = re.match(DELIVERY_FOLDER, path)
+        folder = re.match(_DELIVERY_FOLDER, path)
         if folder is None:
             raise ValueError(f"not inside a delivered=<time> folder: {path}")
         return cls(datetime.fromisoformat(folder[1]), folder[0])
 
 
+def deliveries_of(files: Iterable[str]) -> list[Delivery]:
+    """Files of an inbox as the parts of their deliveries, oldest first."""
+    ordered = sorted((Delivery.containing(file), file) for file in files)
+    return [replace(each, parts=tuple(file for _, file in own)) for each, own in groupby(ordered, itemgetter(0))]
+
+
 def read_lines(spark: SparkSession, deliveries: Iterable[Delivery]) -> DataFrame:
-    """Every line, blank ones too, as `delivered_at`, a sortable `position` and `line_text`."""
-    return union_all(
-        spark.read.text(delivery.path).selectExpr(
-            f"{time_literal(delivery.delivered_at)} AS delivered_at", _POSITION, _TEXT
+    """Every line, blank ones too, as `delivered_at`, `export`, a sortable `position` and `line_text`.
+
+    `export` is the delivery's path, or the first of its chosen parts.
+    """
+
+    def lines(delivery: Delivery) -> DataFrame:
+        unglobbed = [re.sub(r"[][{}*?\\]", r"\\\g<0>", part) for part in delivery.parts]
+        return spark.read.text(unglobbed or delivery.path).selectExpr(
+            f"{time_literal(delivery.delivered_at)} AS delivered_at",
+            f"{string_literal(min(delivery.parts, default=delivery.path))} AS export",
+            _POSITION,
+            _TEXT,
         )
-        for delivery in deliveries
-    )
+
+    return union_all(map(lines, deliveries))
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
@@ -64,7 +89,7 @@ def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     return lines.selectExpr("feed", delivered_at, _POSITION, _TEXT)
 
 
-def with_line_numbers(chosen: DataFrame, lines: DataFrame, export: Iterable[str] = ("delivered_at",)) -> DataFrame:
+def with_line_numbers(chosen: DataFrame, lines: DataFrame, export: Iterable[str]) -> DataFrame:
     """Add `line_no`, from 1, to those `chosen` among all `lines`. The columns `export` tell exports apart.
 
     Splits are counted in parallel and only their counts are put in order, so no task sees a whole export.
@@ -73,24 +98,31 @@ def with_line_numbers(chosen: DataFrame, lines: DataFrame, export: Iterable[str]
     """
     export = list(export)
     splits = lines.groupBy(*export, "position.split").agg(*exprs("count(*) AS size", "min(position.sequence) AS start"))
-    offsets = splits.selectExpr(
+    # With one row per split of the scan, this is no larger than the list of the scan's tasks.
+    offsets = splits.coalesce(1).selectExpr(
         *export, "split", f"sum(size) OVER (PARTITION BY {', '.join(export)} ORDER BY split) - size - start AS shift"
     )
-    numbered = lookup_few(chosen.selectExpr("*", "position.split"), offsets, [*export, "split"])
+    numbered = chosen.selectExpr("*", "position.split").join(F.broadcast(offsets), [*export, "split"])
     return numbered.selectExpr(*chosen.columns, "position.sequence + shift + 1 AS line_no")
 
 
 def write_inbox(export_lines: DataFrame, inbox: str) -> None:
     """Put archived lines (feed, delivered_at, line_id, line_text) out as JSONL exports.
 
-    A large export becomes several parts, each written by its own task and named in line order.
+    A large export becomes several parts, each written by its own task and named in line order. Readers drop
+    a U+FEFF at the start of a file, so a part whose first line starts with one gets a second.
     """
-    order = ("feed", "delivered", "line_id")
+    export, order = ["feed", "delivered_at"], ("feed", "delivered", "line_id")
+    first_lines = export_lines.groupBy(*export).agg(*exprs("min(line_id) AS first_line_id"))
+    starts_task = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33) AS starts_task"
+    at_risk = f"(starts_task OR line_id = first_line_id) AND startswith(line_text, {_BYTE_ORDER_MARK})"
     (
-        export_lines.selectExpr("*", "translate(CAST(delivered_at AS string), ' :', 'T') AS delivered")
+        lookup_few(export_lines, first_lines, export)
+        .selectExpr("*", "translate(CAST(delivered_at AS string), ' :', 'T') AS delivered")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("feed", "delivered", "line_text")
+        .selectExpr("*", starts_task)
+        .selectExpr("feed", "delivered", f"if({at_risk}, {_BYTE_ORDER_MARK} || line_text, line_text) AS line_text")
         .write.mode("append")
         .partitionBy("feed", "delivered")
         .text(inbox)
@@ -106,3 +138,9 @@ def list_deliveries(spark: SparkSession, inbox: str, feed: str) -> list[Delivery
     folder = feed_folder(inbox, feed)
     files = FileSystem(spark, folder)
     return sorted(Delivery.containing(entry.path) for entry in files.entries(folder)) if files.exists(folder) else []
+
+
+def list_files(spark: SparkSession, deliveries: Iterable[Delivery]) -> DataFrame:
+    """The `path` of every file of the deliveries. Spark lists them, and reads none."""
+    reader = spark.read.format("binaryFile").schema(FILE_LISTING).option("recursiveFileLookup", True)
+    return reader.load([delivery.path for delivery in deliveries]).select("path")

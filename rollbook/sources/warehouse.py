@@ -1,12 +1,11 @@
 """Named Parquet tables under one folder, changed atomically.
 
 Parquet tables have no MERGE, and overwriting one is neither atomic nor possible while it is read.
-So data files are never changed here. A write puts new files in a new folder, beside a list of all
-files that now make up the table, and takes effect when a small commit file names that folder::
+So data files are never changed here. A table is divided into buckets by the hash of its key. A write
+puts the buckets that it changes in a new folder, and takes effect when a small commit file names it::
 
-    _commits/000000000042.json        table name -> current version
-    raw.users/<version>/_table.json   that version's schema and files
-    raw.users/<version>/part-*.parquet
+    _commits/000000000042.json          table name -> its schema and the folder of each bucket
+    raw.users/<version>/_bucket=3/      one bucket's files, which Spark lists by itself
 
 A job that stops leaves the previous commit in force. Nothing is ever deleted.
 """
@@ -14,13 +13,13 @@ A job that stops leaves the previous commit in force. Nothing is ever deleted.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from copy import copy
 from functools import lru_cache
 from typing import NamedTuple, TypeVar
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -28,23 +27,19 @@ from pyspark.sql.types import StructField, StructType
 from rollbook.functions.sql import identifier, string_literal
 from rollbook.operators import merge as merging
 from rollbook.operators.joins import lookup
-from rollbook.runtime import estimated_bytes, in_parallel, local_rows
+from rollbook.runtime import in_parallel, local_rows, observed, union_all
 from rollbook.schemas import Table
 from rollbook.sources.commits import Commits, ConcurrentChangeError, Draft
 from rollbook.sources.files import FileSystem
 
-# Up to this size, rewriting a whole table is cheaper than finding the files that a change touches.
-SMALL_TABLE_BYTES = 32 << 20
+# The session setting for the number of buckets. A table takes it on whenever all of it is written.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.rollbook.buckets", 4
 
-# A rewrite up to so many times that size fills only a few files, whose layout does not matter.
-_UNCLUSTERED_FACTOR = 16
-
-# A write takes in a table's tiny files once there are this many, so that logs do not crumble.
-MAX_TINY_FILES = 32
-_TINY_FILE_BYTES = 1 << 20
+# Appends go to folders of their own. Once there are this many, they are dealt into the buckets.
+MAX_LOOSE_FOLDERS = 16
 
 _CONFLICT_RETRIES = 20
-_CACHED_LISTINGS = 32
+_CACHED_SCANS = 64
 
 Result = TypeVar("Result")
 
@@ -54,20 +49,24 @@ class MissingTableError(LookupError):
 
 
 class _Version(NamedTuple):
+    """A table's rows lie in `buckets` by the hash of `key`, None for an empty one, and in `loose` folders."""
+
     schema: StructType
-    file_sizes: dict[str, int]
+    key: Sequence[str] = ()
+    buckets: Sequence[str | None] = ()
+    loose: Sequence[str] = ()
 
 
 class Warehouse:
     """The tables under `root`, which may be any location that Spark can read and write."""
 
-    def __init__(self, spark: SparkSession, root: str, small_table_bytes: int = SMALL_TABLE_BYTES) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._small_table_bytes = small_table_bytes
         self._files = FileSystem(spark, self.root)
         self._commits: Commits | Draft = Commits(self._files, f"{self.root}/_commits")
-        self._listing = lru_cache(_CACHED_LISTINGS)(self._read_listing)
+        self._turn = threading.RLock()
+        self._folder_scan = lru_cache(_CACHED_SCANS)(self._open)
 
     def tables(self) -> list[str]:
         return sorted(entry.removeprefix("table:") for entry in self._commits.state() if entry.startswith("table:"))
@@ -92,16 +91,16 @@ class Warehouse:
         A declared `Table` that was never written is empty. A bare name must exist.
         """
         version = self._version(table)
-        return self._scan(version.schema, version.file_sizes)
+        return self._scan(version.schema, version.buckets, version.loose)
 
-    def superseded_files(self, name: str) -> Iterator[str]:
-        """A table's data files that its current version does not use.
+    def superseded_folders(self, name: str) -> Iterator[str]:
+        """The folders of a table's earlier writes that its current version does not use.
 
         They can be expired once they are older than any job that may still be reading or writing them.
         """
-        in_use = self._version(name).file_sizes if self.exists(name) else {}
-        for version in self._files.entries(f"{self.root}/{name}"):
-            yield from (entry.path for entry in self._files.entries(version.path) if entry.path not in in_use)
+        version = self._version(name) if self.exists(name) else _Version(StructType())
+        in_use = {step for folder in (*version.buckets, *version.loose) if folder for step in folder.split("/")}
+        return (entry.path for entry in self._files.entries(f"{self.root}/{name}") if entry.name not in in_use)
 
     def progress(self, name: str) -> int:
         """A counter, 0 at first, that a transaction can advance together with its tables."""
@@ -110,19 +109,27 @@ class Warehouse:
     def advance(self, name: str, value: int) -> None:
         self._commits.apply({f"progress:{name}": value})
 
+    def draft(self) -> Warehouse:
+        """A view of the warehouse whose writes are held back until it is given to `publish`."""
+        view = copy(self)
+        view._commits = Draft(self._commits)
+        return view
+
+    def publish(self, draft: Warehouse) -> None:
+        draft._commits.publish(self._commits)
+
     @contextmanager
     def transaction(self) -> Iterator[Warehouse]:
         """A view of the warehouse whose writes take effect together when the block ends, or not at all."""
-        view = copy(self)
-        view._commits = draft = Draft(self._commits)
+        view = self.draft()
         yield view
-        draft.publish()
+        self.publish(view)
 
     def with_retries(self, step: Callable[[Warehouse], Result]) -> Result:
-        """Run a cheap step on a much shared table as a transaction, again if another writer got there first."""
+        """Run a cheap step on a much shared table as a transaction, again if another process got there first."""
 
         def attempt() -> Result:
-            with self.transaction() as view:
+            with self._turn, self.transaction() as view:
                 return step(view)
 
         for _ in range(_CONFLICT_RETRIES):
@@ -131,21 +138,24 @@ class Warehouse:
         return attempt()
 
     def adopt(self, table: Table, path: str) -> None:
-        """Start a table from an existing Parquet file, or a flat folder of them, without copying or changing it."""
-        self._publish(table.name, self._new_version(table.name), table.schema, dict(self._files.entries(path)))
+        """Start a table from an existing Parquet file or folder, partitioned or not, without copying or changing it."""
+        self._point(table.name, _Version(table.schema, loose=[path]))
 
     def drop(self, table: Table | str) -> None:
         self._commits.apply({_entry(table): None})
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's schema and rows."""
-        self._write(table.name, table.schema, rows, {})
+        self._add_folder(table.name, _Version(table.schema), rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if need be. Columns that it lacks are added, null in older rows."""
         with self.transaction() as view:
             version = view._version(table)
-            view._write(table.name, version.schema, rows, version.file_sizes)
+            if len(version.loose) < MAX_LOOSE_FOLDERS:
+                view._add_folder(table.name, version, rows)
+            else:
+                view.rewrite(table, rows, lambda stored: stored.union(_conformed(rows, table.name, version.schema)))
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. Stored rows stay as they are."""
@@ -171,75 +181,88 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, matching: DataFrame | None = None) -> None:
         """Delete the stored rows whose key occurs in `rows`, or else those like a row of `matching`, and add `rows`."""
         doomed = rows.select(*table.key) if matching is None else matching
-        self.rewrite(table, doomed, lambda stored: merging.replace_matching(stored, doomed, rows))
-
-    def rewrite(self, table: Table, matching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the files that hold a row like one of `matching` by `change(all rows of those files)`.
-
-        Other files are read only for the columns of `matching`, and are not rewritten.
+        with self.transaction() as view:
+            keys = rows.select(*table.key)
+            if matching is not None:
+                if not set(table.key) <= set(matching.columns):
+                    held = view.read(table)
+                    matching = lookup(held, matching.distinct(), matching.columns, "left_semi", same_keys=held)
+                keys = keys.union(matching.select(*table.key))
+            view.rewrite(table, keys, lambda stored: merging.replace_matching(stored, doomed, rows))
+
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Delete the stored rows with these keys."""
+        none = local_rows(self.spark, [], table.schema)
+        self.rewrite(table, keys, lambda stored: merging.replace_matching(stored, keys.select(*table.key), none))
+
+    def rewrite(self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the buckets to which the `keys` belong by `change(all rows of those buckets)`.
+
+        Every row that `change` adds must have one of the keys. No other bucket is read, unless the table
+        has loose folders: then all of it is dealt into buckets on the way.
         """
         with self.transaction() as view:
-            schema, sizes = view._version(table)
-            touched = set(sizes)
-            if sum(sizes.values()) > self._small_table_bytes:
-                touched = self._files_with(schema, sizes, matching)
-            kept = {file: size for file, size in sizes.items() if file not in touched}
-            rows = change(self._scan(schema, touched))
-            volume = sum(sizes[file] for file in touched) if sizes else estimated_bytes(matching)
-            # Joins scatter rows by hash. Left so, the next batch would touch all of these files again.
-            if volume > _UNCLUSTERED_FACTOR * self._small_table_bytes:
-                rows = rows.repartitionByRange(*table.clustering, *table.key)
-            view._write(table.name, schema, rows, kept)
-
-    def _files_with(self, schema: StructType, files: Iterable[str], matching: DataFrame) -> set[str]:
-        stored = self._scan(schema, files).select(*matching.columns, "_metadata.file_name")
-        hits = lookup(stored, matching.distinct(), matching.columns, "left_semi", same_keys=stored)
-        found = hits.select("file_name").distinct().collect()
-        names = {spelling for (name,) in found for spelling in (name, unquote(name))}
-        return {file for file in files if file.rpartition("/")[2] in names}
-
-    def _scan(self, schema: StructType, files: Iterable[str]) -> DataFrame:
-        paths = sorted(files)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else local_rows(self.spark, [], schema)
+            schema, key, folders, loose = view._version(table)
+            if folders and not loose and tuple(key) == table.key:
+                touched = observed(keys, f"collect_set({_bucket(key, schema, len(folders))}) AS buckets")["buckets"]
+                rows = _conformed(change(self._scan(schema, [folders[each] for each in touched])), table.name, schema)
+                kept = [None if each in touched else folder for each, folder in enumerate(folders)]
+            else:
+                rows = _conformed(change(self._scan(schema, folders, loose)), table.name, schema)
+                rows = rows.repartition(*map(identifier, table.key)) if table.key else rows
+                kept = [None] * int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            dealt = rows.selectExpr("*", f"{_bucket(table.key, schema, len(kept))} AS _bucket")
+            for entry in self._files.entries(view._write(table.name, dealt, "_bucket")):
+                number = int(entry.name.removeprefix("_bucket="))
+                if kept[number]:
+                    raise ValueError(f"the change to {table.name} adds a key that it did not announce")
+                kept[number] = entry.path
+            view._point(table.name, _Version(schema, table.key, kept))
+
+    def _scan(self, schema: StructType, buckets: Iterable[str | None], loose: Sequence[str] = ()) -> DataFrame:
+        """Loose folders are read one by one, so that Spark finds the partition columns of an adopted one."""
+        groups = [sorted(filter(None, buckets)), *([folder] for folder in loose)]
+        scans = [self._folder_scan(schema.json(), *paths) for paths in groups if paths]
+        return union_all(scans) if scans else local_rows(self.spark, [], schema)
+
+    def _open(self, schema_json: str, *folders: str) -> DataFrame:
+        schema = StructType.fromJson(json.loads(schema_json))
+        return self.spark.read.schema(schema).parquet(*folders).selectExpr(*map(identifier, schema.names))
 
     def _version(self, table: Table | str) -> _Version:
         """The current version. For a declared table, its schema includes newly declared columns."""
-        folder = self._commits.get(_entry(table))
-        if folder is None:
+        stored = self._commits.get(_entry(table))
+        if stored is None:
             if isinstance(table, str):
                 raise MissingTableError(f"table {table} does not exist")
-            return _Version(table.schema, {})
-        version = self._listing(folder)
-        return version if isinstance(table, str) else version._replace(schema=_widened(version.schema, table.schema))
-
-    def _read_listing(self, folder: str) -> _Version:
-        stored = json.loads(self._files.read_text(f"{self.root}/{folder}/_table.json"))
-        return _Version(StructType.fromJson(stored["schema"]), stored["files"])
-
-    @staticmethod
-    def _new_version(name: str) -> str:
-        return f"{name}/{uuid.uuid4().hex}"
-
-    def _write(self, name: str, schema: StructType, rows: DataFrame, kept: dict[str, int]) -> None:
-        rows = _conformed(rows, name, schema)
-        tiny = {file for file, size in kept.items() if size < _TINY_FILE_BYTES}
-        if len(tiny) >= MAX_TINY_FILES:
-            rows = rows.union(self._scan(schema, tiny).coalesce(len(tiny) // MAX_TINY_FILES))
-            kept = {file: size for file, size in kept.items() if file not in tiny}
-        folder = self._new_version(name)
-        rows.write.parquet(f"{self.root}/{folder}")
-        self._publish(name, folder, schema, {**kept, **dict(self._files.entries(f"{self.root}/{folder}"))})
-
-    def _publish(self, name: str, folder: str, schema: StructType, file_sizes: dict[str, int]) -> None:
-        listing = json.dumps({"schema": schema.jsonValue(), "files": file_sizes})
-        self._files.write_text(f"{self.root}/{folder}/_table.json", listing)
-        self._commits.apply({_entry(name): folder})
+            return _Version(table.schema)
+        schema = StructType.fromJson(stored["schema"])
+        return _Version(**stored)._replace(schema=schema if isinstance(table, str) else _widened(schema, table.schema))
+
+    def _add_folder(self, name: str, version: _Version, rows: DataFrame) -> None:
+        folder = self._write(name, _conformed(rows, name, version.schema))
+        self._point(name, version._replace(loose=[*version.loose, folder]))
+
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        return folder
+
+    def _point(self, name: str, version: _Version) -> None:
+        lists = {field: list(getattr(version, field)) for field in ("key", "buckets", "loose")}
+        self._commits.apply({_entry(name): {"schema": version.schema.jsonValue(), **lists}})
 
 
 def _entry(table: Table | str) -> str:
     return f"table:{table if isinstance(table, str) else table.name}"
 
 
+def _bucket(key: Sequence[str], schema: StructType, buckets: int) -> str:
+    """The same hash as that of Spark's shuffles, so a task that has joined on the key writes to few buckets."""
+    typed = [f"CAST({identifier(name)} AS {schema[name].dataType.simpleString()})" for name in key]
+    return f"pmod(hash({', '.join(typed or ['0'])}), {buckets})"
+
+
 def _widened(stored: StructType, declared: StructType) -> StructType:
     added = [StructField(column.name, column.dataType) for column in declared if column.name not in stored.names]
     return StructType([*stored, *added])

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.text import integer_id
 from rollbook.operators.groups import latest
+from rollbook.operators.joins import narrowed
 from rollbook.operators.lines import IS_GOOD, classify_lines
-from rollbook.runtime import checkpointed
+from rollbook.runtime import staged
 from rollbook.schemas import Table, columns
 from rollbook.sources.warehouse import Warehouse
 
@@ -30,7 +31,8 @@ def feed_changes(lines: DataFrame, feed: str) -> DataFrame:
 
 def winning_lines(warehouse: Warehouse, state: Table, batch: DataFrame) -> DataFrame:
     """Each id's last line in the batch, unless a later one was applied before, with its `previous` state row."""
-    applied = warehouse.read(state).selectExpr(*state.key, "struct(*) AS previous")
-    candidates = latest(batch, state.key, ["delivered_at", "line_id"]).join(applied, list(state.key), "left")
+    candidates, _ = staged(latest(batch, state.key, ["delivered_at", "line_id"]))
+    applied = narrowed(warehouse.read(state), candidates.select(*state.key))
+    compared = candidates.join(applied.selectExpr(*state.key, "struct(*) AS previous"), list(state.key), "left")
     later = "previous IS NULL OR (delivered_at, line_id) > (previous.delivered_at, previous.line_id)"
-    return checkpointed(candidates.where(later))
+    return staged(compared.where(later))[0]

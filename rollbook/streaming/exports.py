@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs
-from rollbook.jobs.load import load_new_deliveries
+from rollbook.jobs.load import load_new_files
 from rollbook.operators.lines import IS_GOOD, REJECT_REASONS, classify_lines
 from rollbook.schemas import Table, columns
-from rollbook.sources.jsonl import DELIVERY_FOLDER, Delivery, feed_folder
+from rollbook.sources.jsonl import FILE_LISTING, feed_folder
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.journal import TableStream, drain, file_reader, stream_folder
 
-logger = logging.getLogger(__name__)
-
 _LINE_COUNTS = {
     "total_lines": "true",
     **{verdict: f"verdict = '{verdict}'" for verdict in ("blank", *REJECT_REASONS, "good")},
@@ -36,8 +32,6 @@ FEED_QUALITY = Table(
 
 _VERSION_SALTS = 256
 
-_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
-
 
 def raw_load_stream(warehouse: Warehouse, inbox: str, feed: str, restamp: bool = False) -> TableStream:
     """Load a feed's deliveries incrementally as they appear in an inbox. Each must appear whole.
@@ -45,14 +39,11 @@ def raw_load_stream(warehouse: Warehouse, inbox: str, feed: str, restamp: bool =
     A mark moves once per file and line order decides between versions, so the stream carries files
     rather than lines, and the loader reads each of them in parallel splits.
     """
-    reader = file_reader(warehouse.spark, _FILE_LISTING).format("binaryFile").option("recursiveFileLookup", True)
+    reader = file_reader(warehouse.spark, FILE_LISTING).format("binaryFile").option("recursiveFileLookup", True)
 
     def load(_: Warehouse, files: DataFrame) -> None:
         # The loader recognises a replay by itself, so it commits file by file, outside the stream's transaction.
-        folders = files.selectExpr(f"regexp_extract(path, '{DELIVERY_FOLDER}', 0)").distinct().collect()
-        arrived = [Delivery.containing(folder) for (folder,) in folders]
-        for delivery in set(arrived).difference(load_new_deliveries(warehouse, feed, arrived, restamp)):
-            logger.warning("passed over %s: it was loaded before, or is older than one that was", delivery.path)
+        load_new_files(warehouse, feed, files, restamp)
 
     return TableStream(warehouse, f"load_{feed}", reader.load(f"{feed_folder(inbox, feed)}/*").select("path"), load)
 

@@ -11,10 +11,10 @@ from rollbook.functions.sql import exprs
 from rollbook.jobs.drift import log_events
 from rollbook.operators.drift import change_history
 from rollbook.operators.groups import latest
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, narrowed
 from rollbook.operators.ordered import values_before, with_running
 from rollbook.reports.operations import IS_FAILURE, successful_runs
-from rollbook.runtime import checkpointed, in_parallel
+from rollbook.runtime import checkpointed, in_parallel, staged
 from rollbook.schemas import JOB_RUN, Table, columns
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.journal import TableStream
@@ -75,9 +75,10 @@ def alert_stream(warehouse: Warehouse, results: DataFrame) -> TableStream:
 def _raise_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
     series, order = _CHECK_STATES.key, ["created_at", "dq_result_id"]
     jobs = successful_runs(warehouse.read(JOB_RUN)).drop("start_time")
-    outcomes = lookup(batch, jobs, ["job_run_id"], "inner", same_keys=batch)
+    outcomes, _ = staged(lookup(batch, jobs, ["job_run_id"], "inner", same_keys=batch))
+    failing = narrowed(warehouse.read(_CHECK_STATES).where("failing"), outcomes.select(*series))
     # A stored state has no time, so it sorts before the batch's results.
-    timeline = outcomes.unionByName(warehouse.read(_CHECK_STATES).where("failing"), allowMissingColumns=True)
+    timeline = outcomes.unionByName(failing, allowMissingColumns=True)
     alerts = (
         with_running(timeline, series, order, before=values_before("failing", 1))
         .where("dq_result_id IS NOT NULL AND failing != array_contains(before, true)")

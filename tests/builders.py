@@ -74,10 +74,10 @@ def stopping_before_write_to(table_name: str) -> Iterator[None]:
     """Expects the enclosed job to reach a write to this table, and stops it there."""
     write = Warehouse._write
 
-    def guarded(self: Warehouse, name: str, *arguments: Any) -> None:
+    def guarded(self: Warehouse, name: str, *arguments: Any) -> str:
         if name == table_name:
             raise Stopped(name)
-        write(self, name, *arguments)
+        return write(self, name, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Warehouse, "_write", guarded)

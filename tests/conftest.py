@@ -38,6 +38,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,8 +52,7 @@ def odd_extracts(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> s
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    """An empty warehouse that treats every table as large, so that merges look for the files they touch."""
-    return Warehouse(spark, str(tmp_path / "warehouse"), small_table_bytes=0)
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture

@@ -87,6 +87,8 @@ ODD_ROWS = {
         (-3, -1, "prüfung", "error", float("-inf"), -1, 3, None, ODD_TIME, ' ["k", "1"]'),
         (-4, -99, "no such run", "error", 1.0, 1, 1, None, ODD_TIME, '{"k": "k"}'),
     ],
+    "line_repairs": [],
+    "deleted_ids": [],
     "catalog_columns": [
         ("odd.site", "t", "a,b", 1),
         ("odd.site", "t", "A,b", 1),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import random
+from pathlib import Path
 
 import pytest
 
@@ -43,7 +44,7 @@ def test_bad_lines_are_quarantined_once_with_their_place_and_reason(warehouse, t
         assert load_raw(warehouse, [delivery], USERS) == LoadReport(success=2, failed=5)
     assert rows_of(warehouse.read(USERS)) == [("", '{"id": ""}', None, day(1)), ("0", '{"id": 0}', None, day(1))]
     reasons = {2: "invalid_json", 3: "not_object", 4: "missing_id", 5: "invalid_json", 9: "missing_id"}
-    expected = [(day(1), number, reason, lines[number - 1]) for number, reason in reasons.items()]
+    expected = [(day(1), delivery.path, number, reason, lines[number - 1]) for number, reason in reasons.items()]
     assert rows_of(warehouse.read(line_quarantine(USERS))) == expected
     assert not warehouse.exists(WATERMARK)
 
@@ -110,6 +111,34 @@ def test_a_stop_before_the_mark_and_a_replay_are_both_harmless(warehouse, tmp_pa
     ]
 
 
+def test_late_deliveries_and_parts_are_judged_line_by_line(warehouse, tmp_path):
+    first = deliver(tmp_path, "users", day(12), line(1, None, "undated"), line(1, 5, "dated"), "{first")
+    load_new_deliveries(warehouse, "users", [first])
+    late = deliver(tmp_path, "users", day(11), line(2, 6), line(3), line(4, 5), "{late")
+    Path(first.path, "a [late] part.jsonl").write_text(f"{as_text(line(5, 7))}\n\n{{part\n")
+
+    reports = load_new_deliveries(warehouse, "users", [first, late])
+    assert reports == {late: LoadReport(2, 1, 1, day(5), day(6)), first: LoadReport(1, 0, 1, day(6), day(7))}
+    assert load_new_deliveries(warehouse, "users", [first, late]) == {}
+    assert rows_of(warehouse.read(USERS), "id", NOTE) == [("1", "dated"), ("2", None), ("3", None), ("5", None)]
+    rejects = rows_of(warehouse.read(line_quarantine(USERS)), "line_text", "line_no")
+    assert rejects == [("{first", 3), ("{late", 4), ("{part", 3)]
+
+
+def test_rejects_of_exports_that_came_at_the_same_time_are_all_stored(warehouse, tmp_path):
+    one, two, three = (deliver(tmp_path / name, "users", day(1), f"{{{name}") for name in "abc")
+    load_raw(warehouse, [one], USERS)
+    load_raw(warehouse, [two, three], USERS)
+    assert rows_of(warehouse.read(line_quarantine(USERS)), "line_text", "line_no") == [("{a", 1), ("{b", 1), ("{c", 1)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_byte_order_mark_in_a_line_survives_the_start_of_a_part(spark, tmp_path):
+    archived = [(number, "users", day(number % 3), f"\ufeff{number}") for number in range(40)]
+    jsonl.write_inbox(frame(spark, archived, EXPORT_LINE_COLUMNS), str(tmp_path))
+    assert rows_of(jsonl.read_inbox(spark, str(tmp_path)), "line_text") == sorted(row[3:] for row in archived)
+
+
 def test_restamping_touches_only_changed_payloads(warehouse, tmp_path):
     land(warehouse, "users", (1, line(1), day(0)), (2, line(2), day(0)), (3, None, day(0)))
     lines = (f"  {as_text(line(1))} ", line(2, note="changed"), line(3), line(4))

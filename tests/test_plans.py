@@ -31,7 +31,16 @@ def test_query_equals_its_statement(results, odd_extracts, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["dq_suite", "field_conversion_audit", "jsonl_scan", "stream_feed_quality", "term_account_rollup"]
+    "name",
+    [
+        "dq_suite",
+        "export_value_drift",
+        "field_conversion_audit",
+        "jsonl_scan",
+        "source_deletions",
+        "stream_feed_quality",
+        "term_account_rollup",
+    ],
 )
 def test_query_copes_with_empty_tables(spark, data_root, tmp_path, name):
     write_empty_extracts(data_root / "sf0.001", tmp_path)

@@ -8,7 +8,7 @@ import pytest
 
 from rollbook.jobs.audit import MAX_ERROR_LENGTH, audited
 from rollbook.jobs.identity import build_identity_map
-from rollbook.jobs.quality import run_checks
+from rollbook.jobs.quality import run_checks, standard_checks
 from rollbook.operators import checks
 from rollbook.schemas import CHECK_RESULT, JOB_RUN
 from rollbook.sources.warehouse import MissingTableError, Warehouse
@@ -118,3 +118,32 @@ def test_overlapping_runs_are_both_recorded(spark, warehouse):
     with audited(warehouse, "slow"), audited(Warehouse(spark, warehouse.root), "quick"):
         pass
     assert rows_of(warehouse.read(JOB_RUN), "job_run_id", "status") == [(1, "success"), (2, "success")]
+
+
+def test_overlapping_quality_runs_both_store_their_results(spark, warehouse):
+    def after_a_rival_run(tables):
+        run_checks(Warehouse(spark, warehouse.root), "quick")
+        return standard_checks(tables)
+
+    land(warehouse, "users", (1, {"email": "a@x.test"}))
+    land(warehouse, "submissions")
+    build_identity_map(warehouse)
+    run_checks(warehouse, "slow", suite=after_a_rival_run)
+    stored = rows_of(warehouse.read(CHECK_RESULT), "dq_result_id", "job_run_id")
+    assert stored == [(number, 2 if number <= 6 else 1) for number in range(1, 13)]
+
+
+def test_only_the_closing_steps_are_repeated_when_a_rival_commits_first(spark, warehouse):
+    attempts = []
+
+    def close(view):
+        attempts.append(view.exists("raw.courses"))
+        if len(attempts) == 1:
+            land(Warehouse(spark, warehouse.root), "courses", (1, {}))
+        land(view, "courses", (2, {}))
+
+    with audited(warehouse, "job") as run:
+        land(run.warehouse, "users", (1, {}))
+        run.closing_steps.append(close)
+    assert attempts == [False, True]
+    assert (warehouse.read("raw.users").count(), warehouse.read("raw.courses").count()) == (1, 2)

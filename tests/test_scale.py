@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from types import SimpleNamespace
 
@@ -72,3 +73,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_heavy_work_gets_more_tasks_as_its_input_grows(spark, capsys):
+    def tasks(rows):
+        runtime.over_all_cores(spark.range(rows), "id").explain()
+        return int(re.search(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)[1])
+
+    assert tasks(10) == spark.sparkContext.defaultParallelism
+    assert tasks(1 << 36) == 2 * tasks(1 << 35) > 1000

@@ -43,7 +43,7 @@ def lines(arrive):
     )
 
 
-def test_the_raw_load_moves_its_mark_file_by_file_and_resumes(warehouse, tmp_path, caplog):
+def test_the_raw_load_moves_its_mark_file_by_file_and_resumes(warehouse, tmp_path):
     def catch_up():
         return exports.raw_load_stream(warehouse, str(tmp_path), "users").catch_up()
 
@@ -58,8 +58,35 @@ def test_the_raw_load_moves_its_mark_file_by_file_and_resumes(warehouse, tmp_pat
     assert rows_of(warehouse.read(RAW["users"]), "id", "updated_at") == [("1", day(1)), ("2", day(5)), ("4", day(6))]
     assert read_marks(warehouse, "load:users") == [day(6)]
 
-    overtaken = deliver(tmp_path, "users", day(0), {"id": 9})
-    assert catch_up() and overtaken.path in caplog.text
+    deliver(tmp_path, "users", day(0), {"id": 8, "updated_at": iso(6)}, {"id": 9})
+    (tmp_path / "feed=users" / f"delivered={day(1):%Y-%m-%dT%H%M%S}" / "more.jsonl").write_text('{"id": 7}')
+    assert catch_up()
+    assert rows_of(warehouse.read(RAW["users"]).where("id NOT IN ('2', '4')"), "id", "updated_at") == [
+        ("1", day(1)),
+        ("7", None),
+        ("9", None),
+    ]
+
+
+def test_a_small_batch_does_not_shuffle_a_large_state(spark, warehouse, lines, configure):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    now = "TIMESTAMP_NTZ '2025-01-01'"
+    stored = spark.range(200_000).selectExpr(
+        "xxhash64(id) AS submission_id", "id AS line_id", f"{now} AS delivered_at", f"{now} AS ingested_at"
+    )
+    for table in submissions.FACT_LINES, FACT_SUBMISSION:
+        warehouse.replace(table, stored)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+
+    before = shuffled_bytes()
+    batch = lines("submissions", *((1, key, {"id": key, "score": 1}) for key in range(10)))
+    submissions.fact_stream(warehouse, batch).catch_up()
+    assert shuffled_bytes() - before < 50_000
+    assert warehouse.read(FACT_SUBMISSION).count() == warehouse.read(submissions.FACT_LINES).count() == 200_010
 
 
 def test_line_counts_are_neither_lost_nor_repeated_by_a_stop(warehouse, lines):

@@ -7,7 +7,7 @@ import pytest
 from rollbook.operators.merge import DuplicateKeyError
 from rollbook.schemas import Table, columns
 from rollbook.sources.commits import ConcurrentChangeError
-from rollbook.sources.warehouse import MissingTableError, Warehouse
+from rollbook.sources.warehouse import BUCKETS_SETTING, MissingTableError, Warehouse
 from tests.builders import frame, rows_of
 
 ITEMS = Table("test.items", columns(id="int!", note="string", born="int"), ("id",))
@@ -19,9 +19,8 @@ def items(spark):
     return lambda *rows: frame(spark, rows, id="int", note="string", born="int")
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 1 << 20])
-def test_merge_overwrites_with_nulls_and_keeps_preserved_columns(spark, tmp_path, items, small_table_bytes):
-    warehouse = Warehouse(spark, str(tmp_path / "a folder with spaces"), small_table_bytes)
+def test_merge_overwrites_with_nulls_and_keeps_preserved_columns(spark, tmp_path, items):
+    warehouse = Warehouse(spark, str(tmp_path / "a folder with spaces"))
     warehouse.append(ITEMS, items((1, "old", 1), (2, "old", None), (2, "copy", 5), (3, "kept", 1)))
     expected = [(1, None, 1), (2, "new", None), (2, "new", 5), (3, "kept", 1), (4, "new", 9)]
     for source in (items((1, None, 9), (2, "new", 9), (4, "new", 9)), items((4, "new", 10)), items()):
@@ -36,15 +35,36 @@ def test_merge_refuses_a_repeated_key_and_changes_nothing(warehouse, items):
     assert rows_of(warehouse.read(ITEMS), "note") == [("old",)]
 
 
-def test_merge_rewrites_only_the_files_that_it_touches(warehouse, items):
-    warehouse.append(ITEMS, items((1, "cold")))
-    cold = set(warehouse.read(ITEMS).inputFiles())
-    warehouse.append(ITEMS, items((2, "warm"), (3, "warm")))
-    before = set(warehouse.read(ITEMS).inputFiles())
-    warehouse.merge(ITEMS, items((2, "new"), (4, "new")))
-    assert before & set(warehouse.read(ITEMS).inputFiles()) == cold
-    assert rows_of(warehouse.spark.read.parquet(*warehouse.superseded_files(ITEMS.name)), "id") == [(2,), (3,)]
-    assert rows_of(warehouse.read(ITEMS), "id", "note") == [(1, "cold"), (2, "new"), (3, "warm"), (4, "new")]
+def folders_of(warehouse):
+    return {file.rpartition("/")[0] for file in warehouse.read(ITEMS).inputFiles()}
+
+
+def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, warehouse, items, configure):
+    configure({BUCKETS_SETTING: "8"})
+    warehouse.overwrite(ITEMS, spark.range(400))
+    warehouse.merge(ITEMS, spark.range(400, 800))
+    before = folders_of(warehouse)
+    configure({BUCKETS_SETTING: "3"})
+    warehouse.merge(ITEMS, spark.range(7, 8).selectExpr("id", "'new' AS note"))
+    assert len(before) == 8 and len(before - folders_of(warehouse)) == 1
+    assert rows_of(warehouse.read(ITEMS), "id", "note") == [(key, "new" if key == 7 else None) for key in range(800)]
+    assert spark.read.parquet(*warehouse.superseded_folders(ITEMS.name)).count() == 400
+
+
+def test_rows_matched_by_other_columns_are_found_in_any_bucket(warehouse, items):
+    warehouse.merge(ITEMS, items(*((key, "odd" if key % 2 else "even") for key in range(12))))
+    warehouse.replace(ITEMS, items((99, "new")), matching=items((None, "odd")).select("note"))
+    warehouse.delete(ITEMS, items((0,), (2,), (500,)))
+    assert rows_of(warehouse.read(ITEMS), "id") == [(4,), (6,), (8,), (10,), (99,)]
+    with pytest.raises(ValueError, match="did not announce"):
+        warehouse.rewrite(ITEMS, items(), lambda stored: stored.union(items((4,))))
+
+
+def test_an_adopted_folder_keeps_its_partition_columns(warehouse, items, tmp_path):
+    items((1, "a", 5), (2, "b", None)).write.partitionBy("born").parquet(str(tmp_path / "source"))
+    warehouse.adopt(ITEMS, str(tmp_path / "source"))
+    warehouse.append(ITEMS, items((3, "c", 7)))
+    assert rows_of(warehouse.read(ITEMS)) == [(1, "a", 5), (2, "b", None), (3, "c", 7)]
 
 
 def test_replace_swaps_all_rows_of_a_key(warehouse, items):
@@ -68,20 +88,13 @@ def test_old_and_new_writers_share_a_log_by_column_name(spark, warehouse):
     assert rows_of(warehouse.read("test.log")) == [(1, None), (2, "x"), (3, None)]
 
 
-def test_tiny_files_are_folded_into_later_writes(warehouse, items, monkeypatch):
-    monkeypatch.setattr("rollbook.sources.warehouse.MAX_TINY_FILES", 3)
-    for key in range(6):
+def test_appends_leave_a_bounded_number_of_folders(warehouse, items, monkeypatch, configure):
+    monkeypatch.setattr("rollbook.sources.warehouse.MAX_LOOSE_FOLDERS", 2)
+    configure({BUCKETS_SETTING: "1"})
+    for key in range(7):
         warehouse.append(ITEMS, items((key,)))
-    assert len(warehouse.read(ITEMS).inputFiles()) <= 3
-    assert rows_of(warehouse.read(ITEMS), "id") == list(zip(range(6)))
-
-
-def test_a_large_merge_lays_rows_out_by_key(spark, warehouse, many_partitions):
-    warehouse.merge(ITEMS, spark.range(800).repartition(8, "id"))
-    before = set(warehouse.read(ITEMS).inputFiles())
-    warehouse.merge(ITEMS, spark.range(790, 810))
-    assert len(before) == 8 and len(before - set(warehouse.read(ITEMS).inputFiles())) == 1
-    assert warehouse.read(ITEMS).count() == 810
+        assert len(folders_of(warehouse)) <= 3
+    assert rows_of(warehouse.read(ITEMS), "id") == list(zip(range(7)))
 
 
 def test_a_null_in_a_required_column_fails_the_write(warehouse, items):
