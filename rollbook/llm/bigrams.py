@@ -42,7 +42,7 @@ class Numbering:
     shards: int
 
     def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The numbers of the texts' distinct words, each token's context and word among them, and the texts' lengths."""
+        """The distinct words' numbers, each token's context and word among them, and the texts' lengths."""
         numbers, words, lengths = _tokenize(texts)
         found = positions_in(self.hashes, numbers)
         numbers[found < len(self.hashes)] = self.ranks[found[found < len(self.hashes)]]

@@ -108,7 +108,7 @@ def format_conversations(
         "turn",
         f"{whole_text('role')} AS role",
         f"{whole_text()} AS text",
-    ).selectExpr("*", "xxhash64(conv_id) AS key", f"bigint(octet_length(text)) + octet_length(role) + {markers} AS size")
+    ).selectExpr("*", "xxhash64(conv_id) AS key", f"{markers}L + octet_length(role) + octet_length(text) AS size")
     parts = (
         _with_parts(rows, part_bytes)
         .repartition("conv_id", "part")

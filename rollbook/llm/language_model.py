@@ -122,7 +122,8 @@ def fit_language_model(docs: DataFrame, sampling: Sampling = Sampling()) -> Lang
     with _shuffles_released(docs.sparkSession):
         numbering = number_words(corpus, sampling.shard_tokens)
         shards = numbering.shards
-        counted, _ = staged(blocks.by_shard(_merge_pairs, blocks.from_batches(corpus, partial(_count_pairs, numbering))))
+        counts = blocks.from_batches(corpus, partial(_count_pairs, numbering))
+        counted, _ = staged(blocks.by_shard(_merge_pairs, counts))
 
         seats = of_kind(counted, "seats")
         state, parents, standing = [counted], [_Parent(0, numbering.distinct, 1 / (numbering.distinct + 1))], []

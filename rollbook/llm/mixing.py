@@ -33,7 +33,7 @@ _PATIENCE, _LEAST_GAIN = 5, 0.005
 
 @dataclass(frozen=True)
 class Mixture:
-    """`rates` adds each row's `rate` and whole number of `copies`. Token totals are by domain, in the weights' order."""
+    """`rates` adds each row's `rate` and whole number of `copies`. Token totals are in the weights' order."""
 
     rates: DataFrame
     available: np.ndarray
@@ -102,7 +102,11 @@ def fit_rates(
 
 
 def _descend(
-    descent: _Descent, measure: Callable[[_Descent], np.ndarray], available: np.ndarray, targets: np.ndarray, slack: float
+    descent: _Descent,
+    measure: Callable[[_Descent], np.ndarray],
+    available: np.ndarray,
+    targets: np.ndarray,
+    slack: float,
 ) -> tuple[_Descent, np.ndarray]:
     """With each difference weighted by its domain's size and each rate by its tokens, 1 is always a safe step."""
     sizes = np.maximum(available, 1)

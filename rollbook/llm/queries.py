@@ -36,7 +36,8 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def domain_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The labelled documents' domains. Toxicity outweighs quality, and a null that leaves it open gives no domain."""
-    domain = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality' WHEN quality > toxic THEN 'clean' END"
+    domain = """CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality'
+        WHEN quality = 1 AND toxic = 0 THEN 'clean' END"""
     return read_table(spark, sf_dir, "labels").selectExpr("doc_id", f"{domain} AS domain")
 
 

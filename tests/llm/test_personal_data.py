@@ -32,7 +32,7 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
 }
-PIECES = [*"a é @ . - + ( ) 0 1 255 256 x@y.z @b.c 1.2.3.4 +1 5550 4111111111111111 00000000000000 ٣".split(), " ", "\n"]
+PIECES = [*"a é @ . - + ( ) 0 1 255 256 x@y.z @b.c 1.2.3.4 +1 5550 4111111111111111 00000000000000 ٣".split(), *" \n"]
 
 
 def sentence(seed):

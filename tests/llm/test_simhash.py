@@ -72,7 +72,8 @@ def test_groups_and_survivors_equal_brute_force(spark):
     assert bag(simhash.near_duplicate_groups(docs), "doc_id", "fingerprint", "component_id") == expected
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter((groups[plain_fingerprint(row.text)], row.doc_id) for row in kept.collect()) == Counter(least.items())
+    survivors = [(groups[plain_fingerprint(row.text)], row.doc_id) for row in kept.collect()]
+    assert Counter(survivors) == Counter(least.items())
 
 
 def test_an_empty_table_stays_empty(spark):
