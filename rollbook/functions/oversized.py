@@ -33,32 +33,19 @@ _MOVES = {
 }
 
 # A long name is replaced by this and its token's position.
-_NAME_MARK = "￿ name "
+_NAME_MARK = "\uffff name "
 
 
 def fitted(text: str) -> str:
     """Null unless `text` is valid JSON. Else the same with its deepest containers emptied and long names marked."""
-    moves = f"str_to_map({string_literal(' '.join(map('='.join, _MOVES.items())))}, ' ', '=')"
-
-    def rewritten(tokens: str) -> str:
-        move = f"{moves}[string(substr(_so_far.stack, 1, 1)) || right({tokens}[_at], 1)]"
-        step = let(
-            f"binary({move}) || substr(_so_far.stack, 2)",
-            lambda stack: f"""struct({stack} AS stack, if(length({stack}) + length(_so_far.stack) = {2 * _MAX_DEPTH + 1},
-                array_append(_so_far.cuts, _at + length({stack}) - {_MAX_DEPTH}), _so_far.cuts) AS cuts)""",
-        )
-        named = f"""transform({tokens}, (_token, _at) -> if(octet_length(_token) > {_MAX_NAME_LENGTH}
-            AND endswith(_token, ':'), concat('"{_NAME_MARK}', _at, '":'), _token))"""
-
-        def kept(short: str) -> str:
-            length = f"coalesce(get(_end.cuts, _n + 1), size({short})) - _from"
-            ranges = f"transform(_end.cuts, (_from, _n) -> slice({short}, _from + 1, if(_n % 2 = 0, {length}, 0)))"
-            return f"array_join(flatten({ranges}), '')"
 
-        return f"""aggregate(transform({tokens}, (_token, _at) -> _at), struct(binary('V') AS stack, array(0) AS cuts),
-            (_so_far, _at) -> {step}, _end -> if(length(_end.stack) = 0, {let(named, kept)}, NULL))"""
+    def checked(tokens: str) -> str:
+        positions = f"transform({tokens}, (_token, _at) -> _at)"
+        start = "struct(binary('V') AS stack, array(0) AS cuts)"
+        finish = f"if(length(_end.stack) = 0, {let(_with_short_names(tokens), _between_cuts)}, NULL)"
+        return f"aggregate({positions}, {start}, (_so_far, _at) -> {_step(f'{tokens}[_at]')}, _end -> {finish})"
 
-    return let(_tokens(text), rewritten)
+    return let(_tokens(text), checked)
 
 
 def with_short_numbers(text: str) -> str:
@@ -76,3 +63,26 @@ def original_name(name: str, text: str) -> str:
 
 def _tokens(text: str) -> str:
     return f"regexp_extract_all({text}, {_NEXT_TOKEN}, 1)"
+
+
+def _step(token: str) -> str:
+    """One move of the machine. `cuts` notes in turn where kept tokens begin and where too deep ones begin."""
+
+    def state(stack: str) -> str:
+        crosses = f"length({stack}) + length(_so_far.stack) = {2 * _MAX_DEPTH + 1}"
+        cuts = f"if({crosses}, array_append(_so_far.cuts, _at + length({stack}) - {_MAX_DEPTH}), _so_far.cuts)"
+        return f"struct({stack} AS stack, {cuts} AS cuts)"
+
+    moves = f"str_to_map({string_literal(' '.join(map('='.join, _MOVES.items())))}, ' ', '=')"
+    move = f"{moves}[string(substr(_so_far.stack, 1, 1)) || right({token}, 1)]"
+    return let(f"binary({move}) || substr(_so_far.stack, 2)", state)
+
+
+def _with_short_names(tokens: str) -> str:
+    is_long = f"octet_length(_token) > {_MAX_NAME_LENGTH} AND endswith(_token, ':')"
+    return f"""transform({tokens}, (_token, _at) -> if({is_long}, concat('"{_NAME_MARK}', _at, '":'), _token))"""
+
+
+def _between_cuts(tokens: str) -> str:
+    length = f"if(_n % 2 = 0, coalesce(get(_end.cuts, _n + 1), size({tokens})) - _from, 0)"
+    return f"array_join(flatten(transform(_end.cuts, (_from, _n) -> slice({tokens}, _from + 1, {length}))), '')"

@@ -142,7 +142,7 @@ def merge_submissions(warehouse: Warehouse, submissions: DataFrame, now: datetim
 
 
 def remove_members(warehouse: Warehouse, dimension: Table, ids: DataFrame) -> None:
-    """Delete rows of a dimension, if it exists. Its greatest key is remembered, so that no freed one is issued again."""
+    """Delete rows of a dimension, if it exists. Its greatest key is remembered, so that no freed one is reused."""
     with warehouse.transaction() as view:
         if view.exists(dimension):
             (greatest,) = view.read(dimension).selectExpr(f"max({_SURROGATE_KEYS[dimension]})").first()

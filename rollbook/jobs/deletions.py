@@ -53,7 +53,8 @@ def apply_deletions(warehouse: Warehouse, notices: DataFrame, now: datetime | No
             curate.rekey_submissions(view, gone["submissions"].toDF("submission_id"), now)
         if view.exists(FACT_ENROLLMENT):
             curate.build_enrollment_fact(view, now)
-        lost = in_parallel(spark, *(unmatched(rows, view.read(table), table.key).count for table, rows in before.items()))
+        removed = [unmatched(rows, view.read(table), table.key) for table, rows in before.items()]
+        lost = in_parallel(spark, *(rows.count for rows in removed))
     return {table.name: count for table, count in zip(before, lost, strict=True)}
 
 

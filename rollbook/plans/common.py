@@ -39,7 +39,7 @@ def students(extracts: Extracts) -> DataFrame:
 
 
 def reporting_database(spark: SparkSession) -> jdbc.Database:
-    """The database that the setting `spark.rollbook.jdbc.url` names; a local session without it gets an embedded one."""
+    """The database that `spark.rollbook.jdbc.url` names; a local session without it gets an embedded one."""
     url = spark.conf.get(JDBC_URL_SETTING, None)
     return jdbc.Database(url) if url else jdbc.embedded_database(spark, scratch_folder(spark))
 

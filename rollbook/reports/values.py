@@ -52,7 +52,7 @@ def value_drift(
     totals = histogram.groupBy(*_FILE_FIELD).agg(
         *exprs(f"sum(if({is_null}, 0, count))", f"sum(if({is_null}, count, 0)) / sum(count)")
     )
-    stored = totals.where("delivered_at IS NULL").drop("delivered_at").toDF(*_FIELD, "stored_values", "stored_null_rate")
+    stored = totals.where("delivered_at IS NULL").drop("delivered_at")
 
     paths = " ".join(
         f"WHEN '{entity.feed}' THEN array({', '.join(repr(entity.fields[name][0]) for name in names)})"
@@ -60,7 +60,7 @@ def value_drift(
     )
     files = lines.select("feed", "delivered_at").distinct().selectExpr("*", f"explode(CASE feed {paths} END) AS field")
     own = files.join(totals.toDF(*_FILE_FIELD, "file_values", "file_null_rate"), _FILE_FIELD, "left")
-    summary, _ = staged(own.join(stored, _FIELD, "left"))
+    summary, _ = staged(own.join(stored.toDF(*_FIELD, "stored_values", "stored_null_rate"), _FIELD, "left"))
 
     gap = "try_divide(in_file, file_values) - try_divide(in_stored, stored_values)"
     distances = (

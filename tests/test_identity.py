@@ -144,5 +144,6 @@ def test_near_emails_equal_a_comparison_of_all_pairs(spark):
 def test_very_long_emails_one_edit_apart_are_found(spark):
     mailbox = "".join(random.Random(4).choices("abcé", k=100_000))
     mailboxes = [mailbox, f"{mailbox[:51_200]}x{mailbox[51_200:]}", f"x{mailbox[1:-1]}x", f"{mailbox[:-1]}y"]
-    students = frame(spark, enumerate(f"{each}@x.test" for each in mailboxes), user_id="bigint", email_normalized="string")
+    emails = (f"{each}@x.test" for each in mailboxes)
+    students = frame(spark, enumerate(emails), user_id="bigint", email_normalized="string")
     assert rows_of(identity.near_emails(students), "user_id_a", "user_id_b") == [(0, 1), (0, 3)]
