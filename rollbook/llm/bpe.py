@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import as_lists, flat_bytes, flat_values, offsets_of
 from rollbook.llm.records import repeated, texts
-from rollbook.llm.tasks import Columns, map_batches, prepare_workers, utf8_texts
+from rollbook.llm.tasks import Columns, extended, map_batches, prepare_workers, utf8_texts
 from rollbook.llm.tokenizer import Encoder, worker_encoder
 
 LEAF_BYTES = 16 << 10
@@ -144,8 +144,7 @@ def _leaves(leaf_bytes: int, batch: pa.RecordBatch) -> Columns:
 
 
 def _with_ids(tokenizer: str, batch: pa.RecordBatch) -> Columns:
-    ids = as_lists(*worker_encoder(tokenizer).encode(batch["text"]))
-    return dict(zip(batch.column_names, batch.columns, strict=True), ids=ids)
+    return extended(batch, ids=as_lists(*worker_encoder(tokenizer).encode(batch["text"])))
 
 
 def _roots(tokenizer: str, vocabulary: Vocabulary, batch: pa.RecordBatch) -> Columns:

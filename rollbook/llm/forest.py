@@ -1,9 +1,10 @@
-"""A forest of random-projection trees over the vectors of one index shard (Dasgupta and Freund, STOC 2008)."""
+"""A forest of random-projection trees over a bounded number of vectors (Dasgupta and Freund, STOC 2008)."""
 
 from __future__ import annotations
 
 import heapq
 import io
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -59,22 +60,34 @@ class Forest(NamedTuple):
             forest = forest._replace(effort=forest.effort * 3 // 2 + 1)
         return forest
 
-    def candidates(self, query: np.ndarray) -> np.ndarray:
-        """The points in the most promising leaves of all trees.
+    def best_leaves(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The `effort` most promising leaves of all trees, each as its tree and its number there.
 
         The trees share one queue of branches not taken, ordered by the squared margins crossed to reach them.
         """
         trees, leaves = self.thresholds.shape
-        size = len(self.points)
         queue = [(0.0, tree, 1) for tree in range(trees)]
-        seen = np.zeros(size, bool)
         for _ in range(min(self.effort, trees * leaves)):
             cost, tree, node = heapq.heappop(queue)
             while node < leaves:
                 margin = float(self.normals[tree, node].dot(query) - self.thresholds[tree, node])
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            leaf = node - leaves
+            yield tree, node - leaves
+
+    def first_tree_leaves(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of the first tree into which each vector falls."""
+        leaves, nodes = self.thresholds.shape[1], np.ones(len(vectors), np.int64)
+        for _ in range(leaves.bit_length() - 1):
+            projections = np.einsum("ij,ij->i", vectors, self.normals[0, nodes], dtype=np.float64)
+            nodes = 2 * nodes + (projections > self.thresholds[0, nodes])
+        return nodes - leaves
+
+    def candidates(self, query: np.ndarray) -> np.ndarray:
+        """The points in the query's best leaves."""
+        size, leaves = len(self.points), self.thresholds.shape[1]
+        seen = np.zeros(size, bool)
+        for tree, leaf in self.best_leaves(query):
             seen[self.members[tree, leaf * size // leaves : (leaf + 1) * size // leaves]] = True
         return np.flatnonzero(seen)
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from rollbook.llm.arrays import flat_values
 from rollbook.llm.domains import MAX_LABELLED, fit_classifier
 from rollbook.llm.records import repeated, wrapped
-from rollbook.llm.tasks import Columns, map_batches
+from rollbook.llm.tasks import Columns, extended, map_batches
 from rollbook.operators.joins import lookup_few
 from rollbook.runtime import staged
 
@@ -94,7 +94,7 @@ def fit_rates(
     descent, expected = _descend(even, lambda trial: trial.totals(rows), available, targets, tolerance * budget)
 
     def with_rates(batch: pa.RecordBatch) -> Columns:
-        return dict(zip(batch.column_names, batch.columns, strict=True), rate=descent.rates(_posteriors(batch)))
+        return extended(batch, rate=descent.rates(_posteriors(batch)))
 
     draw = f"shiftrightunsigned(xxhash64({seed}L, digest), 11) / {float(1 << 53)}D"
     rated = map_batches(rows, with_rates, f"{rows.schema.toDDL()}, rate double")

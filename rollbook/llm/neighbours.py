@@ -1,22 +1,25 @@
 """Approximate nearest neighbours by Euclidean distance, through sharded forests of random-projection trees.
 
-Rows are dealt into shards by id, so no vector or region can be hot. Every shard grows its own forest and
-measures, against brute force, how many leaves a search must visit. Blocks of queries meet every shard, where
-the candidates from the leaves are reranked exactly, and the shards' answers are merged.
+One tree, grown on a sample, divides the space into regions. Each region's rows are dealt by id into as many shards
+as they need, so no vector can be hot, and every shard grows a forest over all of its rows. Queries go in blocks to
+the shards of their best regions, where the candidates from the leaves are reranked exactly. How many regions and
+leaves a search must visit is measured against brute force: few if the data has structure, and most if it has none.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from rollbook.llm.arrays import offsets_of, ranges
 from rollbook.llm.forest import Forest
-from rollbook.llm.tasks import arrow_schema, prepare_workers
+from rollbook.llm.tasks import Columns, arrow_schema, extended, map_batches
 from rollbook.runtime import staged
 
 _SHARD = "dimensions int, shard int, forest binary"
@@ -25,13 +28,17 @@ _ANSWER = "query_id bigint, vec_id bigint, distance double"
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A shard holds about `shard_values` numbers, and is tuned to find the share `recall` of a query's `k` nearest."""
+    """A shard holds about `shard_values` numbers, and is tuned to find the share `recall` of a query's `k` nearest.
+
+    The regions are fitted on a sample of about `sample_values` numbers, and tuned to miss a quarter as much.
+    """
 
     k: int = 10
     recall: float = 0.96
     trees: int = 32
     leaf_size: int = 64
     shard_values: int = 1 << 20
+    sample_values: int = 1 << 21
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -39,12 +46,35 @@ class ForestSettings:
             raise ValueError("recall must be in (0, 1], k and trees positive, and leaf_size at least 2 * (k + 1)")
 
 
+@dataclass(frozen=True)
+class _Regions:
+    """The leaves of `tree`, numbered from 1. Region 0 takes the vectors of any other length than the tree's."""
+
+    tree: Forest | None
+
+    def __len__(self) -> int:
+        return 1 + (self.tree.thresholds.shape[1] if self.tree else 0)
+
+    def holding(self, vectors: pa.ListArray) -> np.ndarray:
+        regions = np.zeros(len(vectors), np.int64)
+        if self.tree:
+            length = self.tree.points.shape[1]
+            fit = vectors.value_lengths().to_numpy() == length
+            regions[fit] = 1 + self.tree.first_tree_leaves(vectors.filter(fit).flatten().to_numpy().reshape(-1, length))
+        return regions
+
+    def near(self, query: np.ndarray) -> Sequence[int]:
+        fits = self.tree and len(query) == self.tree.points.shape[1]
+        return [1 + leaf for _, leaf in self.tree.best_leaves(query.astype(np.float64))] if fits else [0]
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """`forests` has a row for each of the `shards`, and each length of vector in it."""
+    """`forests` has a row for each shard and length of vector. Region r has the shards from `first_shards[r]` on."""
 
     forests: DataFrame
-    shards: int
+    regions: _Regions
+    first_shards: np.ndarray
     settings: ForestSettings
 
     def search(self, queries: DataFrame, exhaustive: bool = False) -> DataFrame:
@@ -53,8 +83,15 @@ class VectorIndex:
         Queries have the columns and follow the rules of `build_index`. Ties go to the smaller id. With
         `exhaustive`, every row is a candidate, which gives the exact answer.
         """
-        k, target = self.settings.k, arrow_schema(_ANSWER)
-        usable, blocks = _in_parts(queries, self.settings, "block")
+        k, regions, first_shards, target = self.settings.k, self.regions, self.first_shards, arrow_schema(_ANSWER)
+        usable, _ = _usable(queries)
+
+        def route(batch: pa.RecordBatch) -> Columns:
+            def shards(query: pa.ListScalar) -> np.ndarray:
+                chosen = np.array(range(len(regions)) if exhaustive else regions.near(query.values.to_numpy()))
+                return ranges(first_shards[chosen], first_shards[chosen + 1] - first_shards[chosen]).astype(np.int32)
+
+            return extended(batch, shards=list(map(shards, batch["embedding"])))
 
         def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
             if not (len(shard) and len(block)):
@@ -64,12 +101,18 @@ class VectorIndex:
             asking = np.repeat(block["vec_id"].to_numpy(), list(map(len, ids)))
             return pa.table([asking, np.concatenate(ids), np.concatenate(distances)], target)
 
-        def tiles(rows: DataFrame, name: str, count: int):
-            spread = rows.selectExpr("*", f"explode(sequence(0, {count - 1})) AS {name}")
+        def tiles(rows: DataFrame) -> GroupedData:
             key = "dimensions", "shard", "block"
-            return spread.repartition(2 * self.shards * blocks, *key).groupBy(*key)
-
-        found = tiles(self.forests, "block", blocks).cogroup(tiles(usable, "shard", self.shards))
+            return rows.repartition(2 * int(first_shards[-1]) + 1, *key).groupBy(*key)
+
+        routed, _ = staged(map_batches(usable, route, f"{usable.schema.toDDL()}, shards array<int>"))
+        visits = routed.selectExpr("* EXCEPT (shards)", "explode(shards) AS shard")
+        blocks = visits.groupBy("shard").agg(F.expr(f"ceil(sum(dimensions) / {self.settings.shard_values}) AS blocks"))
+        # This has one narrow row per shard.
+        blocks = F.broadcast(blocks)
+        forests = self.forests.join(blocks, "shard").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+        asked = visits.join(blocks, "shard").selectExpr("*", "pmod(xxhash64(vec_id), blocks) AS block")
+        found = tiles(forests.drop("blocks")).cogroup(tiles(asked.drop("blocks")))
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id) AS rank"
         others = found.applyInArrow(answer, _ANSWER).where("vec_id != query_id")
         return others.selectExpr("query_id", rank, "vec_id", "distance").where(f"rank <= {k}")
@@ -87,9 +130,11 @@ def build_index(vectors: DataFrame, settings: ForestSettings = ForestSettings())
     Rows without an id take no part, nor do vectors that are null, zero, or hold a null or a non-finite value.
     Of several vectors under one id the least counts. A vector is only ever compared with those of its length.
     """
-    prepare_workers(vectors.sparkSession)
-    usable, shards = _in_parts(vectors, settings, "shard")
-    target = arrow_schema(_SHARD)
+    usable, values = _usable(vectors)
+    regions, target = _fit_regions(usable, values, settings), arrow_schema(_SHARD)
+
+    def locate(batch: pa.RecordBatch) -> Columns:
+        return extended(batch, region=regions.holding(batch["embedding"]))
 
     def grow(rows: pa.Table) -> pa.Table:
         dimensions, shard = rows["dimensions"][0].as_py(), rows["shard"][0].as_py()
@@ -98,21 +143,40 @@ def build_index(vectors: DataFrame, settings: ForestSettings = ForestSettings())
         tuned = forest.calibrated(settings.k, settings.recall, rng)
         return pa.table([[dimensions], [shard], [tuned.to_bytes()]], target)
 
-    grouped = usable.repartitionById(shards, "shard").groupBy("dimensions", "shard")
-    return VectorIndex(staged(grouped.applyInArrow(grow, _SHARD))[0], shards, settings)
+    located, shards = map_batches(usable, locate, f"{usable.schema.toDDL()}, region int"), np.zeros(len(regions), int)
+    for region, size in located.groupBy("region").sum("dimensions").collect():
+        shards[region] = math.ceil(size / settings.shard_values)
+    first_shards = offsets_of(shards)
+    first = f"array({', '.join(map(str, first_shards))})"
+    shard = f"int({first}[region] + pmod(xxhash64(vec_id), {first}[region + 1] - {first}[region])) AS shard"
+    dealt = located.selectExpr("*", shard).repartitionById(max(int(first_shards[-1]), 1), "shard")
+    forests, _ = staged(dealt.groupBy("dimensions", "shard").applyInArrow(grow, _SHARD))
+    return VectorIndex(forests, regions, first_shards, settings)
 
 
-def _in_parts(vectors: DataFrame, settings: ForestSettings, name: str) -> tuple[DataFrame, int]:
-    """The usable vectors with their part's number in the column `name`, and the number of parts."""
+def _usable(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """The vectors that take part, with their `dimensions`, and how many numbers they hold."""
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    usable = vectors.selectExpr("CAST(vec_id AS bigint) AS vec_id", "embedding").where(
-        f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)"
+    unique = (
+        vectors.selectExpr("CAST(vec_id AS bigint) AS vec_id", "embedding")
+        .where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
+        .groupBy("vec_id")
+        .agg(F.expr("min(embedding) AS embedding"))
     )
-    (values,) = vectors.where("embedding IS NOT NULL").selectExpr("sum(size(embedding))").first()
-    parts = math.ceil((values or 1) / settings.shard_values)
-    unique = usable.groupBy("vec_id").agg(F.expr("min(embedding) AS embedding"))
-    part = f"CAST(pmod(xxhash64(vec_id), {parts}) AS int) AS {name}"
-    return unique.selectExpr("*", "size(embedding) AS dimensions", part), parts
+    rows, total = staged(unique.selectExpr("*", "size(embedding) AS dimensions"), "sum(dimensions) AS numbers")
+    return rows, total["numbers"] or 0
+
+
+def _fit_regions(usable: DataFrame, values: int, settings: ForestSettings) -> _Regions:
+    one_in = math.ceil(max(values, 1) / settings.sample_values)
+    sample = usable.where(f"pmod(xxhash64(vec_id, {settings.seed}), {one_in}) = 0").toArrow()
+    if not len(sample):
+        return _Regions(None)
+    lengths = sample["dimensions"].to_numpy()
+    sample = sample.filter(lengths == np.bincount(lengths).argmax())
+    rng, per_region = np.random.default_rng(settings.seed), len(sample) * settings.shard_values // values
+    tree = Forest.grow(sample["vec_id"].to_numpy(), _matrix(sample), 1, max(per_region, settings.leaf_size), rng)
+    return _Regions(tree.calibrated(settings.k, (3 + settings.recall) / 4, rng)._replace(points=tree.points[:0]))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -48,6 +48,10 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns],
     return map_partitions(rows, partial(map, function), schema)
 
 
+def extended(batch: pa.RecordBatch, **added: Any) -> Columns:
+    return dict(zip(batch.column_names, batch.columns, strict=True), **added)
+
+
 def utf8_texts(batch: pa.RecordBatch) -> list[bytes]:
     """The `text` column as bytes, whose `split` and `lower` know only ASCII white space and letters."""
     return batch["text"].cast(pa.large_binary()).to_pylist()

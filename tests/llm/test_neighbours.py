@@ -29,7 +29,7 @@ def test_recall_reaches_nine_tenths_over_several_shards_and_distances_are_exact(
     distances = np.linalg.norm(points[::100, None].astype(float) - points, axis=2)
     truth = {(100 * query, other) for query, row in enumerate(distances.argsort()[:, 1:11]) for other in row}
     recall = len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)
-    assert index.shards == 3 and len(found) == len(truth) and recall >= 0.9
+    assert index.forests.count() >= 3 and len(found) == len(truth) and recall >= 0.9
     assert index.recall(queries) == pytest.approx(recall)
     assert all(math.isclose(row.distance, distances[row.query_id // 100, row.vec_id], rel_tol=1e-12) for row in found)
 
@@ -45,6 +45,18 @@ def test_a_search_reads_few_points_where_the_data_has_structure():
     assert np.mean(hits) >= 0.9
 
 
+def test_queries_visit_few_regions_of_structured_data_and_a_hot_vector_is_split(spark):
+    rng = np.random.default_rng(3)
+    points = (rng.normal(size=(6000, 2)) @ rng.normal(size=(2, 8))).astype(np.float32)
+    points[::3] = points[0]
+    table = vectors(spark, list(enumerate(points)))
+    index = build_index(table, ForestSettings(trees=2, leaf_size=24, shard_values=3000, sample_values=24_000))
+    assert len(index.regions) > 16 and len(index.regions.near(points[1])) < 8
+    sizes = [len(Forest.from_bytes(row.forest).ids) for row in index.forests.collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 450
+    assert index.recall(table.where("vec_id % 100 = 0")) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [(1, None), (2, []), (3, [0, 0]), (4, [1, None]), (5, [1, math.nan]), (6, [1, math.inf]), (None, [1, 0])]
     usable = [(10, [1, 0]), (10, [1, 0]), (10, [5, 5]), (11, [1, 1]), (12, [1, -1]), (20, [1, 2, 3]), (21, [1, 2, 4])]
