@@ -58,18 +58,19 @@ class Numbering:
 
 def number_words(texts: DataFrame, shard_tokens: int) -> Numbering:
     """Count all words of the column `text`, and choose enough shards for about `shard_tokens` tokens each."""
-    parts = 4 * shuffle_partitions(texts.sparkSession)
+    exchange = blocks.Exchange(4 * shuffle_partitions(texts.sparkSession))
 
     def count(batch: pa.RecordBatch) -> Iterator[blocks.Block]:
         hashes, words, _ = _tokenize(batch["text"])
-        return blocks.scatter(hashes % parts, "counts", hashes, np.bincount(words, minlength=len(hashes)))
+        return exchange.scatter(hashes % exchange.shards, "counts", hashes, np.bincount(words, minlength=len(hashes)))
 
     def add_up(shard: blocks.Shard) -> Columns:
         hashes, counts = shard.joined("counts")
         distinct, word = np.unique(hashes, return_inverse=True)
         return {"hash": distinct, "tokens": sum_by(word, counts, len(distinct))}
 
-    words = blocks.reduce_shards(add_up, "hash bigint, tokens bigint", blocks.from_batches(texts, count))
+    counts = exchange.relayed(blocks.from_batches(texts, count))
+    words = blocks.reduce_shards(add_up, "hash bigint, tokens bigint", counts)
     words, total = staged(words, "nvl(sum(tokens), 0) AS tokens")
     frequent = words.where(f"tokens > greatest({total['tokens'] // _RANKED_WORDS}, 1)").toArrow().sort_by("hash")
     ranks = np.argsort(np.argsort(-frequent["tokens"].to_numpy(), kind="stable"))

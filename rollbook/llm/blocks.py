@@ -3,12 +3,16 @@
 A corpus has far too many tokens to shuffle a row for each: a row costs some thirty bytes and a microsecond, a value
 in a block about two bytes. A block is a row with the `shard` that it goes to, its `kind`, a `tag` that orders
 the blocks of a kind, and its packed `columns`. `total` is a number for the job to sum.
+
+Dealing a batch over very many shards at once would leave a few values in each block. So rows then travel in
+several hops, as in a radix sort, and a block on its way holds those of `span` consecutive shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched
+from itertools import batched, count, groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +25,9 @@ from rollbook.llm.arrays import runs
 from rollbook.llm.tasks import Columns, arrow_schema, map_batches
 from rollbook.runtime import union_all
 
-SCHEMA = "shard int, kind string, tag int, columns array<binary>, total bigint"
+SCHEMA = "shard int, kind string, tag int, columns array<binary>, total bigint, span int"
+
+FAN_OUT = 256
 
 # Values below this are stored as three planes of bytes, which compress well. It stands in for the others.
 _WIDE = (1 << 24) - 1
@@ -36,6 +42,7 @@ class Block(NamedTuple):
     columns: Sequence[np.ndarray]
     tag: int = 0
     total: int = 0
+    span: int = 1
 
 
 class Shard:
@@ -52,20 +59,41 @@ class Shard:
         for row in rows[np.argsort(tags[rows])]:
             yield Block(self.number, kind, _unpack(packed[row].as_py()), int(tags[row]), int(totals[row]))
 
-    def each(self, kind: str) -> Iterator[tuple[int, Sequence[np.ndarray]]]:
-        return ((block.tag, block.columns) for block in self.blocks(kind))
+    def each(self, kind: str) -> Iterator[Sequence[np.ndarray]]:
+        return (block.columns for block in self.blocks(kind))
 
     def joined(self, kind: str) -> list[np.ndarray]:
         """The blocks of a kind end to end. Without any, there are no columns."""
-        return [np.concatenate(parts) for parts in zip(*(columns for _, columns in self.each(kind)), strict=True)]
+        return _end_to_end(self.each(kind))
 
 
-def scatter(shards: np.ndarray, kind: str, *columns: np.ndarray, tag: int = 0) -> Iterator[Block]:
-    """A block for each of the shards named, with its rows in their present order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    for start, end in runs(shards[order]):
-        rows = order[start:end]
-        yield Block(int(shards[rows[0]]), kind, [column[rows] for column in columns], tag)
+class Exchange(NamedTuple):
+    """Sends rows to `shards` shards. Those that one call of `scatter` sends to one shard keep their order."""
+
+    shards: int
+    fan_out: int = FAN_OUT
+
+    @property
+    def relays(self) -> int:
+        return next(hops for hops in count() if self.fan_out ** (hops + 1) >= self.shards)
+
+    def scatter(self, shards: np.ndarray, kind: str, *columns: np.ndarray) -> Iterator[Block]:
+        return _scatter(self.fan_out**self.relays, kind, shards, *columns)
+
+    def relayed(self, blocks: DataFrame) -> DataFrame:
+        """Scattered blocks after all hops but the last, so that each is for one shard. Others pass unchanged."""
+        for _ in range(self.relays):
+            ordered = blocks.hint("rebalance", "shard").sortWithinPartitions("span", "shard", "kind")
+            blocks = from_batches(ordered, self._relay)
+        return blocks
+
+    def _relay(self, batch: pa.RecordBatch) -> Iterator[Block]:
+        arrived = (Block(**row)._replace(columns=_unpack(row["columns"])) for row in batch.to_pylist())
+        for (span, _, kind), same in groupby(arrived, attrgetter("span", "shard", "kind")):
+            if span == 1:
+                yield from same
+            else:
+                yield from _scatter(span // self.fan_out, kind, *_end_to_end(block.columns for block in same))
 
 
 def from_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], Iterable[Block]]) -> DataFrame:
@@ -102,6 +130,18 @@ def of_kind(blocks: DataFrame, *kinds: str) -> DataFrame:
     return blocks.where(blocks["kind"].isin(*kinds))
 
 
+def _scatter(span: int, kind: str, shards: np.ndarray, *columns: np.ndarray) -> Iterator[Block]:
+    hops, carried = shards // span, [shards, *columns] if span > 1 else columns
+    order = np.argsort(hops.astype(np.min_scalar_type(hops.max(initial=0))), kind="stable")
+    for start, end in runs(hops[order]):
+        rows = order[start:end]
+        yield Block(int(hops[rows[0]]) * span, kind, [column[rows] for column in carried], span=span)
+
+
+def _end_to_end(blocks: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    return list(map(np.concatenate, zip(*blocks, strict=True)))
+
+
 def _as_rows(blocks: Iterable[Block]) -> Columns:
     compress = zstandard.ZstdCompressor(level=1).compress
     packed = [block._replace(columns=list(map(compress, _pieces(block.columns)))) for block in blocks]

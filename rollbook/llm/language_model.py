@@ -29,11 +29,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.llm import blocks
-from rollbook.llm.arrays import positions_in
+from rollbook.llm.arrays import offsets_of, positions_in
 from rollbook.llm.bigrams import Numbering, number_words, sum_by
-from rollbook.llm.blocks import Block, Shard, of_kind, scatter
+from rollbook.llm.blocks import Block, Exchange, Shard, of_kind
 from rollbook.llm.records import texts
 from rollbook.llm.seating import PitmanYor
 from rollbook.llm.tasks import Columns
@@ -52,11 +53,12 @@ class Sampling:
     burn_in: int = 3
     samples: int = 3
     shard_tokens: int = 2_000_000
+    fan_out: int = blocks.FAN_OUT
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.burn_in < 0 or self.samples < 1:
-            raise ValueError("at least one sample is needed, and the burn-in must not be negative")
+        if self.burn_in < 0 or self.samples < 1 or self.fan_out < 2:
+            raise ValueError("burn_in must be at least 0, samples at least 1 and fan_out at least 2")
 
 
 class _Parent(NamedTuple):
@@ -72,7 +74,7 @@ class LanguageModel:
     """`lanes` says for each pair shard how many tasks share its scoring, so that a hot pair fills none."""
 
     numbering: Numbering
-    process: PitmanYor
+    sampling: Sampling
     parents: Sequence[_Parent]
     state: DataFrame
     lanes: np.ndarray
@@ -83,7 +85,10 @@ class LanguageModel:
         `base_score` comes from add-one word frequencies, for comparison. A null text is empty, so it has only the
         end token. Rows that share an id, or have none, are scored one by one and added up as one document.
         """
-        numbering, lanes, shards = self.numbering, self.lanes, self.numbering.shards
+        numbering, lanes, homes = self.numbering, self.lanes, Exchange(self.numbering.shards, self.sampling.fan_out)
+        # A shard's first lane has its own number, and the further lanes of all shards follow.
+        further = homes.shards + offsets_of(lanes - 1)
+        scorers = homes._replace(shards=int(further[-1]))
 
         def deal(batch: pa.RecordBatch) -> Iterator[Block]:
             numbers, contexts, words, lengths = numbering.pairs(batch["text"])
@@ -91,24 +96,28 @@ class LanguageModel:
             ids = batch["doc_id"].fill_null(_NULL_ID).to_numpy()
             shard = numbering.shard_of(contexts, words)
             lane = np.repeat(batch["spread"].to_numpy(), lengths) % lanes[shard]
-            return scatter(shard + shards * lane, "tokens", np.repeat(ids, lengths), contexts, words)
-
-        tokens = blocks.from_batches(texts(docs).selectExpr("*", "xxhash64(doc_id, text) AS spread"), deal)
-        tokens = tokens.repartition("shard")
-        wanted = blocks.by_shard(partial(_want_words, shards), tokens)
-        facts = blocks.by_shard(partial(_look_up_words, len(self.parents)), wanted, self._of("words", "parent"))
-        counts = "".join(f"WHEN {shard} THEN {lanes[shard]} " for shard in np.flatnonzero(lanes > 1))
-        count = f"CASE shard {counts}ELSE 1 END" if counts else "1"
-        copies = f"explode(sequence(shard, {shards} * {count} - 1, {shards})) AS shard"
-        pairs = self._of("pairs", "tables").selectExpr(copies, "* EXCEPT (shard)")
-        step = partial(_score_tokens, self.process, self.parents, numbering.tokens + numbering.distinct + 1, shards)
-        sums = blocks.join_shards(step, tokens, facts.unionByName(pairs))
+            scorer = np.where(lane > 0, further[shard] + lane - 1, shard)
+            return scorers.scatter(scorer, "tokens", np.repeat(ids, lengths), contexts, words)
+
+        dealt = blocks.from_batches(texts(docs).selectExpr("*", "xxhash64(doc_id, text) AS spread"), deal)
+        tokens = scorers.relayed(dealt).repartition("shard")
+        wanted = homes.relayed(blocks.by_shard(partial(_want_words, homes), tokens))
+        look_up = partial(_look_up_words, len(self.parents), scorers)
+        facts = scorers.relayed(blocks.by_shard(look_up, wanted, of_kind(self.state, "words", "parent")))
+        add_one_total = numbering.tokens + numbering.distinct + 1
+        step = partial(_score_tokens, self.sampling.process, self.parents, add_one_total, homes)
+        sums = homes.relayed(blocks.join_shards(step, tokens, facts.unionByName(self._pairs_by_lane(further))))
         return blocks.reduce_shards(_add_up, _SCORES, sums).selectExpr(
             f"nullif(doc_id, {_NULL_ID}L) AS doc_id", "* EXCEPT (doc_id)", "pow(10, -score / n_tokens) AS perplexity"
         )
 
-    def _of(self, *kinds: str) -> DataFrame:
-        return of_kind(self.state, *kinds)
+    def _pairs_by_lane(self, further: np.ndarray) -> DataFrame:
+        hot = np.flatnonzero(self.lanes > 1)
+        ranges = pa.table({"shard": hot, "first": further[hot], "last": further[hot + 1] - 1})
+        pairs = of_kind(self.state, "pairs", "tables")
+        copies = "explode(CAST(array_append(nvl(sequence(first, last), array()), shard) AS array<int>)) AS shard"
+        marked = pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(ranges)), "shard", "left")
+        return marked.selectExpr(copies, "* EXCEPT (shard, first, last)")
 
 
 def fit_language_model(docs: DataFrame, sampling: Sampling = Sampling()) -> LanguageModel:
@@ -121,29 +130,30 @@ def fit_language_model(docs: DataFrame, sampling: Sampling = Sampling()) -> Lang
     corpus = texts(docs).select("text")
     with _shuffles_released(docs.sparkSession):
         numbering = number_words(corpus, sampling.shard_tokens)
-        shards = numbering.shards
-        counts = blocks.from_batches(corpus, partial(_count_pairs, numbering))
+        exchange = Exchange(numbering.shards, sampling.fan_out)
+        counts = exchange.relayed(blocks.from_batches(corpus, partial(_count_pairs, numbering, exchange)))
         counted, _ = staged(blocks.by_shard(_merge_pairs, counts))
 
         seats = of_kind(counted, "seats")
         state, parents, standing = [counted], [_Parent(0, numbering.distinct, 1 / (numbering.distinct + 1))], []
         # Sweep 0 starts the chain with one table for every pair.
         for sweep in range(1 + sampling.burn_in + sampling.samples):
-            below = blocks.by_shard(partial(_seat_contexts, sampling, sweep, parents[-1], shards), seats, *standing)
+            setting = sampling, sweep, parents[-1], exchange
+            below = exchange.relayed(blocks.by_shard(partial(_seat_contexts, *setting), seats, *standing))
             seated, totals = staged(
-                blocks.by_shard(partial(_seat_parent, sampling, sweep, parents[-1]), below),
+                blocks.by_shard(partial(_seat_parent, *setting), below),
                 "nvl(sum(if(kind = 'tables', total, 0)), 0) AS customers",
                 "nvl(sum(if(kind = 'parent', total, 0)), 0) AS tables",
             )
-            standing = [of_kind(seated, "standing")]
+            standing = [exchange.relayed(of_kind(seated, "standing"))]
             parents.append(parents[-1]._replace(customers=totals["customers"], tables=totals["tables"]))
             if sweep == 0 or sweep > sampling.burn_in:
                 state.append(seated if sweep else of_kind(seated, "words"))
 
-    lanes = np.ones(shards, np.int64)
+    lanes = np.ones(numbering.shards, np.int64)
     for shard, load in seats.where(f"total > {2 * sampling.shard_tokens}").select("shard", "total").collect():
         lanes[shard] = math.ceil(load / sampling.shard_tokens)
-    return LanguageModel(numbering, sampling.process, parents[-sampling.samples :], union_all(state), lanes)
+    return LanguageModel(numbering, sampling, parents[-sampling.samples :], union_all(state), lanes)
 
 
 @contextmanager
@@ -161,11 +171,11 @@ def _generator(sampling: Sampling, sweep: int, level: str, shard: Shard) -> np.r
     return np.random.default_rng([sampling.seed, sweep, zlib.crc32(level.encode()), shard.number])
 
 
-def _count_pairs(numbering: Numbering, batch: pa.RecordBatch) -> Iterator[Block]:
+def _count_pairs(numbering: Numbering, exchange: Exchange, batch: pa.RecordBatch) -> Iterator[Block]:
     numbers, contexts, words, _ = numbering.pairs(batch["text"])
     pairs, counts = np.unique(contexts * len(numbers) + words, return_counts=True)
     contexts, words = (numbers[places] for places in np.divmod(pairs, len(numbers)))
-    return scatter(numbering.shard_of(contexts, words), "counts", contexts, words, counts)
+    return exchange.scatter(numbering.shard_of(contexts, words), "counts", contexts, words, counts)
 
 
 def _distinct_words(columns: Iterator[np.ndarray]) -> np.ndarray:
@@ -173,10 +183,10 @@ def _distinct_words(columns: Iterator[np.ndarray]) -> np.ndarray:
 
 
 def _merge_pairs(shard: Shard) -> Iterator[Block]:
-    words = _distinct_words(column for _, columns in shard.each("counts") for column in columns[:2])
+    words = _distinct_words(column for columns in shard.each("counts") for column in columns[:2])
     keyed = [
         (np.searchsorted(words, context) * len(words) + np.searchsorted(words, word), count)
-        for _, (context, word, count) in shard.each("counts")
+        for context, word, count in shard.each("counts")
     ]
     keys, counts = map(np.concatenate, zip(*keyed, strict=True))
     keyed.clear()
@@ -192,15 +202,18 @@ def _merge_pairs(shard: Shard) -> Iterator[Block]:
     yield Block(shard.number, "seats", seats, total=int(customers.sum()))
 
 
-def _seat_contexts(sampling: Sampling, sweep: int, parent: _Parent, shards: int, shard: Shard) -> Iterator[Block]:
+def _seat_contexts(
+    sampling: Sampling, sweep: int, parent: _Parent, exchange: Exchange, shard: Shard
+) -> Iterator[Block]:
     process = sampling.process
     words, context, word, customers, fixed_own, fixed_serving = shard.joined("seats")
-    homes = words % shards
+    homes = words % exchange.shards
     tables, tokens = np.ones_like(customers), []
     if sweep:
-        # The homes answer in the order in which they were asked.
-        answer = np.argsort(np.argsort(homes, kind="stable"))
-        own_tables, serving, parent_tables = (column[answer] for column in shard.joined("standing"))
+        # Each home answers in the order in which it was asked.
+        senders, *answers = shard.joined("standing")
+        place = np.argsort(senders, kind="stable")[np.argsort(np.argsort(homes, kind="stable"))]
+        own_tables, serving, parent_tables = (column[place] for column in answers)
         opening = process.opening_weight(own_tables[context], process.predict(serving, parent_tables, *parent)[word])
         tables = process.reseat(customers, opening, _generator(sampling, sweep, "contexts", shard))
     else:
@@ -208,14 +221,15 @@ def _seat_contexts(sampling: Sampling, sweep: int, parent: _Parent, shards: int,
     own_tables = fixed_own + sum_by(context, tables, len(words))
     serving = fixed_serving + sum_by(word, tables, len(words))
     yield Block(shard.number, "tables", [tables], sweep, int(serving.sum()))
-    yield from scatter(homes, "usage", words, own_tables, serving, *tokens, tag=shard.number)
+    sender = np.full_like(words, shard.number)
+    yield from exchange.scatter(homes, "usage", sender, words, own_tables, serving, *tokens)
 
 
-def _seat_parent(sampling: Sampling, sweep: int, parent: _Parent, shard: Shard) -> Iterator[Block]:
+def _seat_parent(sampling: Sampling, sweep: int, parent: _Parent, exchange: Exchange, shard: Shard) -> Iterator[Block]:
     yield from shard.blocks("tables")
-    if not (usage := list(shard.each("usage"))):
+    if not (usage := shard.joined("usage")):
         return
-    asked, *amounts = map(np.concatenate, zip(*(columns for _, columns in usage), strict=True))
+    askers, asked, *amounts = usage
     words, place = np.unique(asked, return_inverse=True)
     own_tables, customers, *tokens = (sum_by(place, amount, len(words)) for amount in amounts)
     opening = sampling.process.opening_weight(parent.tables, parent.base)
@@ -223,26 +237,26 @@ def _seat_parent(sampling: Sampling, sweep: int, parent: _Parent, shard: Shard)
     if tokens:
         yield Block(shard.number, "words", [words, *tokens])
     yield Block(shard.number, "parent", [own_tables, customers, tables], sweep, int(tables.sum()))
-    askers = np.repeat([asker for asker, _ in usage], [len(columns[0]) for _, columns in usage])
-    yield from scatter(askers, "standing", own_tables[place], customers[place], tables[place], tag=shard.number)
+    answers = own_tables[place], customers[place], tables[place]
+    yield from exchange.scatter(askers, "standing", np.full_like(asked, shard.number), *answers)
 
 
-def _want_words(shards: int, tokens: Shard) -> Iterator[Block]:
-    words = _distinct_words(column for _, columns in tokens.each("tokens") for column in columns[1:])
-    return scatter(words % shards, "wanted", words, tag=tokens.number)
+def _want_words(homes: Exchange, tokens: Shard) -> Iterator[Block]:
+    words = _distinct_words(column for columns in tokens.each("tokens") for column in columns[1:])
+    return homes.scatter(words % homes.shards, "wanted", np.full_like(words, tokens.number), words)
 
 
-def _look_up_words(samples: int, home: Shard) -> Iterator[Block]:
+def _look_up_words(samples: int, scorers: Exchange, home: Shard) -> Iterator[Block]:
     """Answer with each word's number of tokens and its `parent` numbers in every sample, all 0 if it is unknown."""
-    stored = [*home.joined("words"), *(column for _, columns in home.each("parent") for column in columns)]
+    stored = [*home.joined("words"), *(column for columns in home.each("parent") for column in columns)]
     words, *facts = stored or np.zeros((2 + 3 * samples, 0), np.int64)
-    facts = np.pad(facts, [(0, 0), (0, 1)])
-    for asker, (wanted,) in home.each("wanted"):
-        yield Block(asker, "facts", [wanted, *facts.take(positions_in(words, wanted), axis=1)])
+    askers, wanted = home.joined("wanted") or np.zeros((2, 0), np.int64)
+    found = np.pad(facts, [(0, 0), (0, 1)]).take(positions_in(words, wanted), axis=1)
+    return scorers.scatter(askers, "facts", wanted, *found)
 
 
 def _score_tokens(
-    process: PitmanYor, parents: Sequence[_Parent], add_one_total: int, shards: int, tokens: Shard, model: Shard
+    process: PitmanYor, parents: Sequence[_Parent], add_one_total: int, homes: Exchange, tokens: Shard, model: Shard
 ) -> Iterator[Block]:
     words, counts, *facts = model.joined("facts")
     order = np.argsort(words)
@@ -257,11 +271,11 @@ def _score_tokens(
     stride, trained_place = len(trained) + 1, positions_in(trained, words)
     keys, customers = keys * stride + followers, np.append(customers, 0)
     tables = np.repeat(np.minimum(customers, 1)[:, None], len(parents), axis=1)
-    for sample, (_, (drawn,)) in enumerate(model.each("tables")):
+    for sample, (drawn,) in enumerate(model.each("tables")):
         tables[customers > 1, sample] = drawn
 
     sums = []
-    for _, (ids, context, word) in tokens.each("tokens"):
+    for ids, context, word in tokens.each("tokens"):
         context, word = np.searchsorted(words, context), np.searchsorted(words, word)
         pair = positions_in(keys, trained_place[context] * stride + trained_place[word])
         by_sample = process.predict(
@@ -271,7 +285,7 @@ def _score_tokens(
         terms = np.ones_like(ids), np.minimum(counts[word], 1), base_scores[word], np.log10(by_sample.mean(axis=1))
         sums.append([ids[starts], *(np.add.reduceat(term, starts) for term in terms)])
     ids, *columns = map(np.concatenate, zip(*sums, strict=True))
-    return scatter(_mixed(ids) % shards, "sums", ids, *columns, tag=tokens.number)
+    return homes.scatter(_mixed(ids) % homes.shards, "sums", ids, *columns)
 
 
 def _mixed(ids: np.ndarray) -> np.ndarray:

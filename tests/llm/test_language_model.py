@@ -109,7 +109,7 @@ def test_held_out_scores_equal_those_of_a_sequential_sampler(spark):
     assert expected > 0.7 * sum(row.base_score for row in scores)
 
 
-def test_odd_documents_get_exact_base_scores_however_they_are_partitioned(spark):
+def test_odd_documents_get_exact_base_scores_however_they_are_partitioned_and_relayed(spark):
     training = [*ODD_ROWS, (10, "la " * 40_000)]
     scored = [*training, (11, "unseen words la"), (0, "La la")]
     counts = Counter(word for _, text, *_ in training for _, word in pairs_of(text))
@@ -119,8 +119,9 @@ def test_odd_documents_get_exact_base_scores_however_they_are_partitioned(spark)
         expected[key] += len(own), (own > 0).sum(), np.log10((own + 1) / (counts.total() + len(counts) + 1)).sum()
 
     results = []
-    for partitions in (1, 3):
-        model = fit_language_model(documents(spark, training, partitions), Sampling(PROCESS, 0, 2, shard_tokens=9000))
+    for partitions, fan_out in (1, 256), (3, 2):
+        sampling = Sampling(burn_in=0, samples=2, shard_tokens=9000, fan_out=fan_out)
+        model = fit_language_model(documents(spark, training, partitions), sampling)
         results.append({row.doc_id: row for row in model.score(documents(spark, scored, partitions)).collect()})
     assert model.lanes.max() > 1 and results[0].keys() == expected.keys()
     for key, row in results[0].items():
