@@ -188,7 +188,9 @@ class Warehouse:
                     held = view.read(table)
                     matching = lookup(held, matching.distinct(), matching.columns, "left_semi", same_keys=held)
                 keys = keys.union(matching.select(*table.key))
-            view.rewrite(table, keys, lambda stored: merging.replace_matching(stored, doomed, rows))
+            # Left as they come, every task's rows would make a file in every bucket.
+            added = rows.repartition(*table.key) if view._version(table).buckets else rows
+            view.rewrite(table, keys, lambda stored: merging.replace_matching(stored, doomed, added))
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Delete the stored rows with these keys."""
