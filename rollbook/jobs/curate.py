@@ -16,10 +16,10 @@ from rollbook.functions.sql import time_literal
 from rollbook.functions.text import parse_utc
 from rollbook.jobs import watermarks
 from rollbook.jobs.audit import reporting
-from rollbook.operators.dimensions import with_dimension_keys, with_new_keys
+from rollbook.operators.dimensions import unresolved_ids, with_dimension_keys, with_new_keys
 from rollbook.operators.groups import with_group_totals
 from rollbook.operators.merge import unmatched
-from rollbook.runtime import in_parallel, staged, utc_now
+from rollbook.runtime import in_parallel, observed, staged, utc_now
 from rollbook.schemas import (
     DIM_COURSE,
     DIM_STUDENT,
@@ -185,13 +185,12 @@ def _merge_submission_batch(warehouse: Warehouse, batch: RawBatch, now: datetime
     """Merge the batch, and count its unresolved user and course ids."""
     if not _needs_write(warehouse, FACT_SUBMISSION, batch):
         return 0, 0
-    facts, unresolved = staged(
-        _keyed(warehouse, batch.records),
-        "count_if(user_id IS NOT NULL AND person_key IS NULL) AS students",
-        "count_if(course_id IS NOT NULL AND course_key IS NULL) AS courses",
+    unresolved = unresolved_ids(batch.records, warehouse.read(DIM_STUDENT), warehouse.read(DIM_COURSE))
+    sums = (f"nvl(sum(if(dimension = '{name}', facts, 0)), 0) AS {name}" for name in ("student", "course"))
+    _, facts = in_parallel(
+        warehouse.spark, lambda: merge_submissions(warehouse, batch.records, now), lambda: observed(unresolved, *sums)
     )
-    warehouse.merge(FACT_SUBMISSION, _stamped(facts, now), preserve=["ingested_at"])
-    return unresolved["students"], unresolved["courses"]
+    return facts["student"], facts["course"]
 
 
 def _needs_write(warehouse: Warehouse, table: Table, batch: RawBatch) -> bool:

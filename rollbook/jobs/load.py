@@ -15,7 +15,7 @@ from rollbook.jobs.audit import reporting
 from rollbook.operators import merge
 from rollbook.operators.joins import lookup
 from rollbook.operators.lines import IS_REJECT, classify_lines, last_lines, load_counts, passes
-from rollbook.runtime import in_parallel, local_rows, measured
+from rollbook.runtime import fits_broadcast, in_parallel, local_rows, measured
 from rollbook.schemas import EXPORT_QUARANTINE, FEEDS, LOADED_FILE, RAW, Table, columns, line_quarantine, raw_table
 from rollbook.sources.jsonl import (
     FILE_IN_FEED,
@@ -164,7 +164,9 @@ def _record_files(warehouse: Warehouse, source_name: str, paths: Sequence[str])
 
 def _upsert_lines(warehouse: Warehouse, table: Table, passing: DataFrame, restamp: bool) -> None:
     winners = last_lines(passing, ["delivered_at", "position"])
-    ids, values = winners.select("id"), ("id", "raw_payload", "updated_at")
+    named, values = passing.select("id"), ("id", "raw_payload", "updated_at")
+    # Repeats among the ids do no harm in a broadcast, but would skew a shuffle.
+    ids = named if fits_broadcast(named) else winners.select("id")
 
     def keeping_stamps(stored: DataFrame) -> DataFrame:
         batch = winners.selectExpr(*values, "first_delivered_at AS ingested_at")
@@ -176,7 +178,7 @@ def _upsert_lines(warehouse: Warehouse, table: Table, passing: DataFrame, restam
         batch = lookup(previous, winners, ["id"], "right", same_keys=stored).selectExpr(*values, stamp)
         return merge.replace_matching(stored, ids, batch)
 
-    warehouse.rewrite(table, passing.select("id"), restamping if restamp else keeping_stamps)
+    warehouse.rewrite(table, named, restamping if restamp else keeping_stamps)
 
 
 def _quarantine_lines(warehouse: Warehouse, table: Table, lines: DataFrame) -> None:

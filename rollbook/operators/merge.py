@@ -35,7 +35,7 @@ def replace_matching(target: DataFrame, doomed: DataFrame, rows: DataFrame) -> D
 
 
 def upsert(target: DataFrame, source: DataFrame, source_keys: DataFrame, preserve: Sequence[str] = ()) -> DataFrame:
-    """A type-1 merge on the columns of `source_keys`, which holds each key of the source once.
+    """A type-1 merge on the columns of `source_keys`, which holds the keys of the source.
 
     A matched row takes every source value, nulls included, except in the `preserve` columns, whose
     source values are only used for inserts. Columns that the source lacks are preserved too. A key
@@ -53,8 +53,9 @@ def upsert(target: DataFrame, source: DataFrame, source_keys: DataFrame, preserv
 
     if not fits_broadcast(stored):
         stored = narrowed(stored, source_keys)
-    written = HotKeys(stored, key).join(stored, source, "right").selectExpr(*map(value, target.columns))
-    return written.unionByName(HotKeys(target, key).join(target, source_keys, "left_anti"))
+    target_keys = HotKeys(target, key)
+    written = target_keys.join(stored, source, "right").selectExpr(*map(value, target.columns))
+    return written.unionByName(target_keys.join(target, source_keys, "left_anti"))
 
 
 def with_merge_actions(merged: DataFrame, before: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
