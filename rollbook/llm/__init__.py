@@ -1 +1,5 @@
-"""Preparing a text corpus for training language models. Nothing else in the library depends on this package."""
+"""Preparing a text corpus for training language models. Nothing else in the library depends on this package.
+
+All operators read whole texts of any length, and give an empty result for an empty table. Columns that an operator
+does not name are ignored, or carried along unchanged if it returns its input rows, whatever they are called.
+"""

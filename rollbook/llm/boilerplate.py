@@ -67,6 +67,7 @@ def judge(docs: DataFrame, rules: LineRules = LineRules(), host: str = "source")
     Lines are compared without regard to case, spacing and the values of digits; blank lines always stay. Equal
     texts of a host are one document, so mere copies are left to deduplication. A null text is empty, and so
     rejected. Rows without a host form one host.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     keyed = _keyed(docs, host).selectExpr(
         "CAST(record.doc_id AS bigint) AS doc_id", "host", "content", f"{whole_text('record.text')} AS text"

@@ -58,7 +58,8 @@ def encode(docs: DataFrame, tokenizer: str, leaf_bytes: int = LEAF_BYTES) -> Dat
     """`doc_id` and `ids` for every row, exactly as the `tokenizers` library encodes the whole text.
 
     `tokenizer` is a definition from `read_tokenizer`. A null text is empty and has no ids. Null ids and repeated
-    rows are kept, and other columns ignored. Only texts longer than `leaf_bytes` are shuffled.
+    rows are kept, and other columns ignored. Only texts longer than `leaf_bytes` are shuffled, and none is too
+    long. An empty table gives no rows.
     """
     if leaf_bytes < 8:
         raise ValueError("leaves must hold at least 8 bytes")

@@ -99,7 +99,8 @@ def format_conversations(
     it exceeds `part_bytes`. Then it is cut between turns, and its parts in ascending order make up its text.
 
     Every row is a turn, even a repeated one. Rows are ordered by turn, null last, then by role and text. A null
-    role or text is empty, and the rows without an id form one conversation. Other columns are ignored.
+    role or text is empty, and the rows without an id form one conversation. Other columns are ignored, a
+    turn of any length stays whole, and an empty table gives no rows.
     """
     markers = len((template.start + template.separator + template.end).encode())
     rows = turns.selectExpr(

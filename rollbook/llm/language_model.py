@@ -84,6 +84,7 @@ class LanguageModel:
 
         `base_score` comes from add-one word frequencies, for comparison. A null text is empty, so it has only the
         end token. Rows that share an id, or have none, are scored one by one and added up as one document.
+        Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
         """
         numbering, lanes, homes = self.numbering, self.lanes, Exchange(self.numbering.shards, self.sampling.fan_out)
         # A shard's first lane has its own number, and the further lanes of all shards follow.

@@ -60,6 +60,7 @@ def plan_mixture(
 
     Tokens are words. A null text is empty; a row without words adds to no total and gets the rate that its
     posteriors imply. Null ids are planned like any others, and repeated rows get the same number of copies each.
+    Texts of any length are read whole, other columns only enter the seeded hash, and an empty table gives no rows.
     """
     classifier = fit_classifier(docs, labels, list(weights), max_labelled)
     return fit_rates(classifier.memberships(docs), list(weights.values()), budget, max_rate, seed)

@@ -129,6 +129,7 @@ def build_index(vectors: DataFrame, settings: ForestSettings = ForestSettings())
 
     Rows without an id take no part, nor do vectors that are null, zero, or hold a null or a non-finite value.
     Of several vectors under one id the least counts. A vector is only ever compared with those of its length.
+    Other columns are ignored, and the index of an empty table finds nothing.
     """
     usable, values = _usable(vectors)
     regions, target = _fit_regions(usable, values, settings), arrow_schema(_SHARD)

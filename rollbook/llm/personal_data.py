@@ -72,7 +72,10 @@ class Detector:
         return sorted(chosen, key=lambda span: (span.start, BASE_KINDS.index(span.kind) if span.base else 0))
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """`doc_id` and `spans` for every row, also for repeated rows and null ids. A null text has no spans."""
+        """`doc_id` and `spans` for every row, also for repeated rows and null ids. A null text has no spans.
+
+        Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+        """
 
         def found(batch: pa.RecordBatch) -> Columns:
             return {"doc_id": batch["doc_id"], "spans": list(map(self.spans, batch["text"].to_pylist()))}

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import HotKeys
-from rollbook.runtime import staged
+from rollbook.runtime import shuffle_partitions, staged
+
+_WRAPPED = ("record", "digest")
 
 
 def whole_text(column: str = "text") -> str:
@@ -44,14 +46,17 @@ def with_text(records: DataFrame, text: Column) -> DataFrame:
     return records.select("record", text.alias("text")).select(record.alias("record")).select("record.*")
 
 
-def repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column `times` says, numbered by `copy` from 0. No array grows with that number."""
+def repeated(rows: DataFrame, times: str, spread_by: str | None = None) -> DataFrame:
+    """Each row as often as its column `times` says, numbered by `copy` from 0. No array grows with that number.
+
+    Given a column to `spread_by`, the copies of one row are shared out among many tasks.
+    """
     stride = 1 << 16
-    return (
-        rows.where(f"{times} > 0")
-        .selectExpr("*", f"explode(sequence(0L, {times} - 1, {stride})) AS _first")
-        .selectExpr("* EXCEPT (_first)", f"explode(sequence(_first, least(_first + {stride}, {times}) - 1)) AS copy")
-    )
+    runs = rows.where(f"{times} > 0").selectExpr("*", f"explode(sequence(0L, {times} - 1, {stride})) AS _first")
+    numbers = f"explode(sequence(_first, least(_first + {stride}, {times}) - 1)) AS copy"
+    if spread_by:
+        runs = runs.repartition(shuffle_partitions(rows.sparkSession), spread_by, "_first")
+    return runs.selectExpr("* EXCEPT (_first)", numbers)
 
 
 def with_copy_numbers(records: DataFrame, digests: DataFrame) -> DataFrame:
@@ -59,16 +64,26 @@ def with_copy_numbers(records: DataFrame, digests: DataFrame) -> DataFrame:
 
     `digests` is a cheap table with the records' digests. Equal records are counted before they are shuffled.
     """
+    single, counted = _by_repetition(records, digests)
+    numbered = single.selectExpr("*", "0L AS copy")
+    if counted is None:
+        return numbered
+    return numbered.unionByName(repeated(counted, "copies", "digest").selectExpr(*_WRAPPED, "before + copy AS copy"))
+
+
+def without_repeats(records: DataFrame, digests: DataFrame) -> DataFrame:
+    """The records that `with_copy_numbers` would number 0."""
+    single, counted = _by_repetition(records, digests)
+    return single if counted is None else single.unionByName(counted.where("before = 0").select(*_WRAPPED))
+
+
+def _by_repetition(records: DataFrame, digests: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The records with a digest of their own, and any others with their `copies` and those that come `before`."""
     shared, found = staged(digests.groupBy("digest").count().where("count > 1").select("digest"))
     if not found["rows"]:
-        return records.selectExpr("*", "0L AS copy")
+        return records, None
     keys = HotKeys(digests, ["digest"])
     earlier = "PARTITION BY digest ORDER BY to_json(record) ROWS UNBOUNDED PRECEDING"
-    counted = (
-        keys.join(records, shared, "left_semi")
-        .groupBy("record", "digest")
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr("*", f"sum(copies) OVER ({earlier}) - copies AS before")
-    )
-    numbered = repeated(counted, "copies").selectExpr("record", "digest", "before + copy AS copy")
-    return numbered.unionByName(keys.join(records, shared, "left_anti").selectExpr("*", "0L AS copy"))
+    counted = keys.join(records, shared, "left_semi").groupBy(*_WRAPPED).agg(F.expr("count(*) AS copies"))
+    placed = counted.selectExpr("*", f"sum(copies) OVER ({earlier}) - copies AS before")
+    return keys.join(records, shared, "left_anti"), placed

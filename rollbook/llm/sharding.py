@@ -31,7 +31,7 @@ def shuffle(rows: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUC
 
     The result depends on the rows' values, `seed` and `bucket_bytes`, but not on their order or partitioning. Nulls
     are values like any other, and repeated rows are kept and scattered independently. With fewer rows than shards,
-    some shards stay empty.
+    or none, shards stay empty. A row larger than `bucket_bytes` stays whole, and no column name can clash.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from rollbook.functions.sql import exprs
 from rollbook.llm.arrays import flat_values, ranges, runs
-from rollbook.llm.records import digested_texts, with_copy_numbers, wrapped
+from rollbook.llm.records import digested_texts, without_repeats, wrapped
 from rollbook.llm.tasks import Columns, map_batches, map_partitions, utf8_texts
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import with_group_totals
@@ -63,7 +63,9 @@ def near_duplicate_groups(
     """For every row its `doc_id`, `fingerprint` and `component_id`, the least id that links lead to, its own included.
 
     `leads` marks the row that stands for its group, and the exact repeats of that row; `digest` identifies the row.
-    A null text is empty, and texts without words are linked like any others. A null id counts as the greatest.
+    A null text is empty, and texts without words are linked like any others. A null id counts as the greatest,
+    and ties go to the least digest. Texts of any length are read whole, other columns only enter the digest, and an
+    empty table gives no rows.
     """
 
     def fingerprinted(batch: pa.RecordBatch) -> Columns:
@@ -89,7 +91,7 @@ def drop_near_duplicates(
     """Exactly one row of each group, the one with the least id, with all its columns."""
     groups, _ = staged(near_duplicate_groups(docs, shingle_words, max_distance))
     followers = groups.where("NOT leads").selectExpr("xxhash64(doc_id) AS id", "digest").distinct()
-    once = with_copy_numbers(wrapped(docs), groups).where("copy = 0").selectExpr("*", "xxhash64(record.doc_id) AS id")
+    once = without_repeats(wrapped(docs), groups).selectExpr("*", "xxhash64(record.doc_id) AS id")
     return lookup_few(once, followers, ["id", "digest"], "left_anti").select("record.*")
 
 

@@ -38,6 +38,7 @@ def write_tokens(
 
     `tokenizer` is a definition from `read_tokenizer`. A null text is empty, so it has only the end id. Null ids come
     first, rows with the same id follow in the order of their texts' hashes, and repeated rows are repeated.
+    Other columns are ignored, and an empty table gives a folder that reads back empty.
     """
     if not (0 < percentile <= 100 and 0 <= end_id < 1 << 32):
         raise ValueError("the percentile must be in (0, 100], and the end id an unsigned 32-bit number")
