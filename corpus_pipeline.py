@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
-the last return the columns of their input, with `n_chars` following any change of text. The operators' docstrings
-say what becomes of nulls, empty texts and repeated rows.
+the last return the columns of their input, whatever they are called, with `n_chars` following any change of text.
+Every stage reads whole texts of any length, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -18,27 +18,42 @@ from rollbook.runtime import spread, staged
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are common in a source, and drop short, repetitive and depleted documents."""
+    """Remove the lines that are common in a source, and drop short, repetitive and depleted documents.
+
+    Null and empty texts are dropped. Null sources form one source. Null ids and repeated rows are judged like others.
+    """
     return boilerplate.clean(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group that SimHash links."""
+    """Keep the document with the least id of every group that SimHash links.
+
+    Exactly one row stays even if ids tie, repeat or are null. Null and empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with marks in place of its personal data."""
+    """Keep every document, with marks in place of its personal data.
+
+    Null and empty texts stay as they are, and so do null ids and repeated rows.
+    """
     return fit_detector(docs).redact(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents so that the domains learnt from `labels` get their target shares of the words."""
+    """Drop or repeat documents so that the domains learnt from `labels` get their target shares of the words.
+
+    Null and empty texts add no words. Rows with null ids are mixed like others, and repeated rows share one fate.
+    """
     return plan_mixture(docs, domain_labels(spark, sf_dir), DOMAIN_WEIGHTS).apply(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's `doc_id`, `ids` and `n_tokens`, with a digest of the text that the ids decode to."""
+    """Every row's `doc_id`, `ids` and `n_tokens`, with a digest of the text that the ids decode to.
+
+    Null and empty texts have no ids. Null ids and repeated rows are kept.
+    """
     tokenizer = read_tokenizer(BYTE_TOKENIZER)
     decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
     return decoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(text, 256) AS decoded_sha256")
