@@ -10,18 +10,21 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions.payload import Json, Payload, with_fields
 from rollbook.functions.text import folded, integer_id
 from rollbook.operators.groups import latest
-from rollbook.operators.joins import lookup_few
-from rollbook.runtime import spread
+from rollbook.runtime import spread, staged
 
 IS_RECORD = "(NOT bad_id AND payload_kind = 'object')"
 
 # The two times decide if both exist. Otherwise only a raised flag is evidence; a lowered one is not.
 _ON_TIME = "coalesce(submitted_at <= due_at, if(late_flag OR missing_flag, false, NULL))"
 
+# Repeated user ids are noted by a hash with so many values, which bounds their broadcast. A false hit does no harm.
+_REPEAT_SLOTS = 1 << 22
+
 
 def _own_id(payload: Payload) -> dict[str, str]:
     return {"own_id": payload.key("id")}
@@ -128,17 +131,16 @@ def user_ids(raw_users: DataFrame) -> DataFrame:
 def users(raw_users: DataFrame, **readers: Callable[[Payload], str]) -> DataFrame:
     """One row per `user_id`, with a column per reader, from the user's most recently ingested row.
 
-    Few ids have several rows, and only their payloads are shuffled and compared.
+    Few ids have several rows, and only their payloads are shuffled and compared. The result is a stored table.
     """
 
     def identified(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(f"{integer_id('id')} AS user_id", "*").where("user_id IS NOT NULL")
-
-    def read(rows: DataFrame) -> DataFrame:
-        parsed = with_fields(rows, "raw_payload", lambda payload: {name: of(payload) for name, of in readers.items()})
-        return parsed.select("user_id", "ingested_at", "raw_payload", "repeated", *readers)
-
-    repeated = identified(raw_users).groupBy("user_id").count().where("count > 1")
-    marked = lookup_few(identified(spread(raw_users)), repeated.selectExpr("user_id", "true AS repeated"), ["user_id"])
-    light = read(marked).selectExpr("* EXCEPT (raw_payload)", "if(repeated, raw_payload, NULL) AS tie_break")
-    return latest(light, ["user_id"], ["ingested_at", "tie_break"], keep=list(readers))
+        slot = f"pmod(hash(id), {_REPEAT_SLOTS}) AS slot"
+        return rows.selectExpr(f"{integer_id('id')} AS user_id", slot, "*").where("user_id IS NOT NULL")
+
+    repeated = identified(raw_users).groupBy("slot", "user_id").count().where("count > 1")
+    slots = F.broadcast(repeated.selectExpr("slot", "true AS repeated").distinct())
+    marked = identified(spread(raw_users)).join(slots, "slot", "left")
+    read = with_fields(marked, "raw_payload", lambda payload: {name: of(payload) for name, of in readers.items()})
+    light = read.selectExpr("*", "if(repeated, raw_payload, NULL) AS tie_break")
+    return staged(latest(light, ["user_id"], ["ingested_at", "tie_break"], keep=list(readers)))[0]

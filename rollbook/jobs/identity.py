@@ -10,7 +10,7 @@ from rollbook.functions.sql import time_literal
 from rollbook.functions.text import integer_id
 from rollbook.jobs.audit import reporting
 from rollbook.operators import identity
-from rollbook.runtime import checkpointed, in_parallel, measured, utc_now
+from rollbook.runtime import in_parallel, measured, utc_now
 from rollbook.schemas import IDENTITY_EXCEPTIONS, IDENTITY_MAP, RAW, row_quarantine
 from rollbook.sources.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ def build_identity_map(warehouse: Warehouse, now: datetime | None = None) -> Ide
 
 
 def _resolve(warehouse: Warehouse, now: datetime) -> dict[str, int]:
-    emails = checkpointed(identity.user_emails(warehouse.read(RAW["users"].name)))
+    emails = identity.user_emails(warehouse.read(RAW["users"].name))
     resolved, counts = measured(
         identity.with_primary(emails).selectExpr("*", f"{time_literal(now)} AS updated_at"),
         "count_if(user_id = primary_user_id) AS primaries",

@@ -51,7 +51,7 @@ def match_accounts(raw_users: DataFrame) -> DataFrame:
     are few, and the work stays linear if a third of all accounts share a placeholder. Emails one typing
     error apart are compared too. The model learns to distrust traits with many `holders`.
     """
-    accounts = checkpointed(_accounts(raw_users))
+    accounts = _accounts(raw_users)
     pairs = candidates = checkpointed(_candidates(accounts))
     for side, key in (("a", "user_id"), ("b", "matched_user_id")):
         pairs = lookup(

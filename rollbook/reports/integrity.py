@@ -20,7 +20,6 @@ ATTEMPT_KEY = ("user_id", "assignment_id", "attempt")
 
 def orphan_causes(submissions: DataFrame, emails: DataFrame) -> DataFrame:
     """The submissions that get no person key, and why. `emails` is `operators.identity.user_emails`."""
-    emails = checkpointed(emails)
     accounts = with_primary(emails).unionByName(emails.where("email_normalized IS NULL"), allowMissingColumns=True)
     cause = """CASE WHEN user_id IS NULL THEN 'no_user_id' WHEN known IS NULL THEN 'unknown_user'
         WHEN primary_user_id IS NULL THEN 'no_email' ELSE 'duplicate_account' END"""
