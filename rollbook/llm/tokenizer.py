@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -21,8 +22,13 @@ _WORDS_PER_CALL = 2048
 # In UTF-8, white space beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-# Words, cut as `Encoder` cuts them, that a tokenizer whose tokens reach across spaces encodes differently in one text.
-_PROBE = ["It's", " one", " of", " the  ", " 12345", " 6,\n\n", " 'll", " (a)\t", " Über", " 語", " .", " end "]
+# A word is also parted from the mark that follows it, or every word would have to be remembered several times.
+_MARKS = b"!,.:;?"
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(_MARKS))
+
+# Pieces, cut as `Encoder` cuts them, that a tokenizer whose tokens reach across cuts encodes differently as one text.
+_PROBE = "It's| one| of| the  | 12345| 6,\n\n| 'll| (a)\t| Über| 語| .| e|.g|.,| http|://www|.a|.com|!| end ".split("|")
 
 
 def read_tokenizer(file: str | Path, folder: str | Path | None = None) -> str:
@@ -36,8 +42,8 @@ def read_tokenizer(file: str | Path, folder: str | Path | None = None) -> str:
 class Encoder:
     """Gives the library's ids for whole texts, without added special tokens, truncation or padding.
 
-    Most tokenizers start afresh at a space that precedes a word. For them a text's ids are those of its words,
-    and the ids of recently seen words are remembered. Any other tokenizer gets whole texts.
+    Most tokenizers start afresh at a space before a word and at a mark after one. For them a text's ids are those
+    of its words, and the ids of recently seen words are remembered. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -55,9 +61,12 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the non-null texts, and each text's offset among them."""
         data, offsets = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
+        if self._starts_word.any():
+            before, after = data[:-1], data[1:]
+            is_cut[:-2] = (before == ord(" ")) & self._starts_word[after]
+            is_cut[1:-1] |= _IS_LETTER[before] & _IS_MARK[after]
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = as_strings(data, cuts).dictionary_encode()
         ids, word_offsets = flat_values(self._ids_of(words.dictionary).take(words.indices))
@@ -85,7 +94,7 @@ class Encoder:
         """For each byte, whether a text may be cut before a space that it follows."""
         added = self._library.get_added_tokens_decoder().values()
         by_word = list(chain.from_iterable(map(self.encode_one, _PROBE))) == self.encode_one("".join(_PROBE))
-        if not by_word or any(token.rstrip or " " in token.content for token in added):
+        if not by_word or any(token.rstrip or {*b" ", *_MARKS} & {*token.content.encode()} for token in added):
             return np.zeros(256, bool)
         starts = np.arange(256) > ord(" ")
         starts[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False

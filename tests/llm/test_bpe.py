@@ -18,7 +18,7 @@ from rollbook.llm.tokenizer import Encoder, read_tokenizer
 from tests.llm.corpus import ODD_ROWS, bag, documents
 
 PIECES = [
-    *"a Z 7 ' 's 'll . - é Σ İ 語 \U0001f600 \u0301 the ing <|endoftext|> <|startoftext|> <|end".split(),
+    *"a Z 7 ' 's 'll . , ? - é Σ İ 語 \U0001f600 \u0301 the ing <|endoftext|> <|startoftext|> <|end".split(),
     *" \n\t\x1c\x85\xa0\u1680\u2003\u3000\x00",
     "  ",
 ]
