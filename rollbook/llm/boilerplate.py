@@ -1,12 +1,14 @@
 """Quality rules: lines that many documents of a host share are removed, and documents left depleted are rejected.
 
-Texts are reduced to line hashes where they are read, so counting shuffles no text. Hosts, texts and lines are
-identified by 64-bit hashes. A word is a run of characters other than ASCII white space.
+A first pass reduces texts to line hashes and counts those. A second hands every document its host's common lines,
+so no text is shuffled unless those lists are too large to broadcast. Hosts, texts and lines are identified by 64-bit
+hashes. A word is a run of characters other than ASCII white space.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from rollbook.functions.sql import identifier
 from rollbook.llm.records import whole_text, with_text, wrapped
-from rollbook.llm.tasks import Columns, map_batches, utf8_texts
+from rollbook.llm.tasks import Columns, arrow_schema, extended, map_batches, utf8_texts
 from rollbook.operators.joins import lookup, lookup_few
 from rollbook.runtime import staged
 
@@ -40,20 +42,27 @@ class LineRules:
     min_kept_share: float = 0.3
     max_repeat_percent: int = 30
 
+    def __post_init__(self) -> None:
+        if self.max_share <= 0:
+            raise ValueError("max_share must be positive, as it bounds the number of a host's common lines")
 
-class _Profile(NamedTuple):
+
+class _Verdict(NamedTuple):
     n_words: int
     word_chars: int
     n_symbols: int
     n_dup_lines: int
     n_repeat_words: int
-    lines: list[tuple[int, int, int]]
+    base_failed: bool
+    kept: bool
+    n_removed_lines: int
+    n_removed_words: int
+    cleaned: str | None
 
 
-_MEASURES = _Profile._fields[:-1]
-_PROFILE = (
-    f"doc_id bigint, host bigint, content bigint, {', '.join(f'{name} bigint' for name in _MEASURES)}, "
-    "lines array<struct<position: int, line: bigint, words: int>>"
+_VERDICT = (
+    "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
+    "base_failed boolean, kept boolean, n_removed_lines bigint, n_removed_words bigint, cleaned string"
 )
 
 
@@ -61,81 +70,83 @@ def judge(docs: DataFrame, rules: LineRules = LineRules(), host: str = "source")
     """A verdict for every row, also for repeated rows and null ids.
 
     `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words` measure the text as given, and
-    `base_failed` says that it is too short or repetitive by itself. `removed_lines` numbers its common lines from
-    0, `n_removed_words` counts their words, and `kept` is the verdict. `content` identifies host and text.
+    `base_failed` says that it is too short or repetitive by itself. `n_removed_lines` and `n_removed_words` count
+    its common lines, and `kept` is the verdict. `cleaned` is what remains of a kept text that lost lines, else null.
 
     Lines are compared without regard to case, spacing and the values of digits; blank lines always stay. Equal
     texts of a host are one document, so mere copies are left to deduplication. A null text is empty, and so
     rejected. Rows without a host form one host.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    keyed = _keyed(docs, host).selectExpr(
-        "CAST(record.doc_id AS bigint) AS doc_id", "host", "content", f"{whole_text('record.text')} AS text"
-    )
-    profiles, _ = staged(map_batches(keyed, _profiles, _PROFILE))
-    lines = profiles.selectExpr("host", "content", "inline(lines)")
-    removals = (
-        lookup_few(lines, _common_lines(profiles, lines, rules), ["host", "line"], "left_semi")
-        .groupBy("content")
-        .agg(F.expr("sort_array(collect_set(struct(position, words))) AS removed"))
-    )
-    too_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    enough_left = f"n_words - n_removed_words >= greatest({rules.min_words}, {rules.min_kept_share} * n_words)"
-    return (
-        lookup(profiles.drop("lines"), removals, ["content"], same_keys=profiles)
-        .selectExpr(
-            "doc_id",
-            "content",
-            *_MEASURES,
-            f"n_words < {rules.min_words} OR {too_repetitive} AS base_failed",
-            "coalesce(removed.position, array()) AS removed_lines",
-            "coalesce(aggregate(removed.words, 0L, (total, words) -> total + words), 0) AS n_removed_words",
-        )
-        .selectExpr("*", f"NOT base_failed AND {enough_left} AS kept")
-    )
+    return _judged(docs, rules, host).selectExpr("CAST(record.doc_id AS bigint) AS doc_id", *_Verdict._fields)
 
 
 def clean(docs: DataFrame, rules: LineRules = LineRules(), host: str = "source") -> DataFrame:
     """The rows that `judge` keeps, with all their columns and without their common lines."""
-    verdicts, _ = staged(judge(docs, rules, host).select("content", "kept", "removed_lines"))
-    changes, _ = staged(verdicts.where("NOT kept OR size(removed_lines) > 0").distinct())
-    kept = lookup(_keyed(docs, host), changes, ["content"], same_keys=verdicts).where("kept IS NOT FALSE")
-    split = kept.selectExpr("record", "removed_lines", r"if(kept, split(record.text, '\n'), NULL) AS lines")
-    remaining = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), position -> lines[position])"
-    return with_text(split, F.expr(rf"if(lines IS NULL, record.text, array_join({remaining}, '\n'))"))
+    return with_text(_judged(docs, rules, host).where("kept"), F.coalesce("cleaned", "record.text"))
 
 
-def _keyed(docs: DataFrame, host: str) -> DataFrame:
+def _judged(docs: DataFrame, rules: LineRules, host: str) -> DataFrame:
     hosted = wrapped(docs).selectExpr("record", f"xxhash64(record.{identifier(host)}) AS host")
-    return hosted.selectExpr("*", "xxhash64(host, record.text) AS content")
+    text, target = F.expr(whole_text("record.text")), pa.struct(arrow_schema(_VERDICT))
+    contents = hosted.select("host", F.xxhash64(text).alias("content"), text.alias("text"))
+    hashed, _ = staged(map_batches(contents, _with_line_hashes, "host bigint, content bigint, lines array<bigint>"))
+
+    def verdicts(texts: pa.Array, common: pa.Array) -> pa.Array:
+        pairs = zip(texts.cast(pa.large_binary()).to_pylist(), common, strict=True)
+        sets = ((own, set(lines.values.to_numpy().tolist() if lines.is_valid else ())) for own, lines in pairs)
+        return pa.array([_verdict(own, lines, rules) for own, lines in sets], target)
 
+    # Behind a generator, a filter on the verdict cannot make Spark compute it twice.
+    verdict = F.inline(F.array(F.arrow_udf(verdicts, _VERDICT)(text, "common")))
+    return lookup(hosted, _common_lines(hashed, rules), ["host"], same_keys=hashed).select("record", verdict)
 
-def _common_lines(profiles: DataFrame, lines: DataFrame, rules: LineRules) -> DataFrame:
-    """Distinct counts are spread by document first, so neither a hot host nor a hot line meets in one task."""
-    hosts = profiles.groupBy("host").agg(F.expr("count(DISTINCT content) AS host_documents"))
+
+def _common_lines(hashed: DataFrame, rules: LineRules) -> DataFrame:
+    """Each host's `common` lines, of which it has at most 1 / `max_share` times as many as its average document has.
+
+    Distinct counts are spread by document first, so neither a hot host nor a hot line meets in one task.
+    """
+    hosts = hashed.groupBy("host").agg(F.expr("count(DISTINCT content) AS host_documents"))
+    lines = hashed.selectExpr("host", "content", "explode(lines) AS line")
     counts = lines.groupBy("host", "line").agg(F.expr("count(DISTINCT content) AS documents"))
     frequent, _ = staged(counts.where(f"documents > {rules.max_documents}"))
-    shares = lookup_few(frequent, hosts, ["host"])
-    return shares.where(f"documents > {rules.max_share} * host_documents").select("host", "line")
-
-
-def _profiles(batch: pa.RecordBatch) -> Columns:
-    columns = map(list, zip(*map(_profile, utf8_texts(batch)), strict=True))
-    keys = {name: batch[name] for name in ("doc_id", "host", "content")}
-    return dict(zip(_Profile._fields, columns, strict=True), **keys)
-
-
-def _profile(text: bytes) -> _Profile:
-    words, lines, distinct = [], [], set()
-    for position, line in enumerate(text.split(b"\n")):
-        if own := line.split():
-            normal = b" ".join(own).decode().lower().encode().translate(_DIGITS_TO_ZERO)
-            lines.append((position, xxh3_64_intdigest(normal) - (1 << 63), len(own)))
-            distinct.add(line)
-            words += own
-    symbols = len(text) - len(text.translate(None, _SYMBOLS))
-    characters = len(b"".join(words).decode())
-    return _Profile(len(words), characters, symbols, len(lines) - len(distinct), _repeat_words(words), lines)
+    common = lookup_few(frequent, hosts, ["host"]).where(f"documents > {rules.max_share} * host_documents")
+    return staged(common.groupBy("host").agg(F.expr("sort_array(collect_list(line)) AS common")))[0]
+
+
+def _line_hash(words: list[bytes]) -> int:
+    return xxh3_64_intdigest(b" ".join(words).decode().lower().encode().translate(_DIGITS_TO_ZERO)) - (1 << 63)
+
+
+def _with_line_hashes(batch: pa.RecordBatch) -> Columns:
+    lines = (filter(None, map(bytes.split, text.split(b"\n"))) for text in utf8_texts(batch))
+    return extended(batch, lines=[list(set(map(_line_hash, own))) for own in lines])
+
+
+def _verdict(text: bytes, common: Set[int], rules: LineRules) -> _Verdict:
+    lines, words, remaining, removed_words = text.split(b"\n"), [], [], 0
+    for line in lines:
+        words += (own := line.split())
+        if own and common and _line_hash(own) in common:
+            removed_words += len(own)
+        else:
+            remaining.append(line)
+    filled, repeats = [line for line in lines if line.strip()], _repeat_words(words)
+    failed = len(words) < rules.min_words or 100 * repeats > rules.max_repeat_percent * len(words)
+    kept = not failed and len(words) - removed_words >= max(rules.min_words, rules.min_kept_share * len(words))
+    return _Verdict(
+        n_words=len(words),
+        word_chars=len(b"".join(words).decode()),
+        n_symbols=len(text) - len(text.translate(None, _SYMBOLS)),
+        n_dup_lines=len(filled) - len(set(filled)),
+        n_repeat_words=repeats,
+        base_failed=failed,
+        kept=kept,
+        n_removed_lines=len(lines) - len(remaining),
+        n_removed_words=removed_words,
+        cleaned=b"\n".join(remaining).decode() if kept and removed_words else None,
+    )
 
 
 def _repeat_words(words: list[bytes]) -> int:

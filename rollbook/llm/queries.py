@@ -60,11 +60,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text measures, and whether it is kept once the lines common in its source are removed."""
-    return boilerplate.judge(read_documents(spark, sf_dir)).selectExpr(
-        "* EXCEPT (content, removed_lines, n_removed_words)",
-        "bigint(size(removed_lines)) AS n_removed_lines",
-        "n_removed_words",
-    )
+    return boilerplate.judge(read_documents(spark, sf_dir)).drop("cleaned")
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -45,3 +45,9 @@ def test_common_lines_go_per_host_and_depleted_documents_with_them(spark, many_p
 
 def test_an_empty_table_stays_empty(spark):
     assert clean(documents(spark, [])).isEmpty()
+
+
+def test_few_hosts_need_no_shuffle_of_the_texts_and_one_pass_of_python(spark, data_root, capsys):
+    clean(spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan and plan.count("ArrowEvalPython") == 1
