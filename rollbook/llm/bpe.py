@@ -8,7 +8,7 @@ it. The window grows until its outer halves agree with both sides, so the result
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -50,23 +50,38 @@ class Vocabulary:
         unknown = len(self._tokens) - 1
         return flat_bytes(self._tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        data, token_offsets = self.spell(ids.flatten().fill_null(-1).to_numpy())
+        ends = token_offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
+        return pa.array([str(text, "utf-8", "replace") for text in np.split(data, ends)[1:-1]], pa.string())
+
     def continues_character(self, token: int) -> bool:
         return _is_continuation(self._tokens[token].as_py()[0])
 
 
-def encode(docs: DataFrame, tokenizer: str, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, leaf_bytes: int = LEAF_BYTES, decoded: bool = False) -> DataFrame:
     """`doc_id` and `ids` for every row, exactly as the `tokenizers` library encodes the whole text.
 
     `tokenizer` is a definition from `read_tokenizer`. A null text is empty and has no ids. Null ids and repeated
     rows are kept, and other columns ignored. Only texts longer than `leaf_bytes` are shuffled, and none is too
     long. An empty table gives no rows.
+
+    With `decoded`, the result also has the `text` that `decode` would add, without a second Python worker per task.
     """
     if leaf_bytes < 8:
         raise ValueError("leaves must hold at least 8 bytes")
     vocabulary, rows = Vocabulary(tokenizer), texts(docs)
-    encoded = partial(_with_ids, tokenizer)
+    encoded, result = partial(_with_ids, tokenizer), "doc_id bigint, ids array<int>" + ", text string" * decoded
+
+    def finished(source: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+        def with_text(batch: pa.RecordBatch) -> Columns:
+            columns = step(batch)
+            return {**columns, "text": vocabulary.decode(columns["ids"])}
+
+        return map_batches(source, with_text if decoded else step, schema)
+
     is_long = F.expr(f"coalesce(octet_length(text), 0) > {leaf_bytes}")
-    short = map_batches(rows.where(~is_long), encoded, "doc_id bigint, ids array<int>")
+    short = finished(rows.where(~is_long), encoded, result)
 
     leaf = "doc_id bigint, digest string, leaf int"
     long = rows.where(is_long).selectExpr("*", "md5(text) AS digest")
@@ -79,8 +94,8 @@ def encode(docs: DataFrame, tokenizer: str, leaf_bytes: int = LEAF_BYTES) -> Dat
         .groupBy("doc_id", "digest", "copies")
         .agg(F.expr("sort_array(collect_list(struct(leaf, ids))).ids AS leaves"))
     )
-    joined = map_batches(trees, partial(_roots, tokenizer, vocabulary), "doc_id bigint, copies bigint, ids array<int>")
-    return short.union(repeated(joined, "copies").select("doc_id", "ids"))
+    joined = finished(trees, partial(_roots, tokenizer, vocabulary), f"{result}, copies bigint")
+    return short.union(repeated(joined, "copies").select(*short.columns))
 
 
 def decode(rows: DataFrame, tokenizer: str) -> DataFrame:
@@ -92,9 +107,7 @@ def decode(rows: DataFrame, tokenizer: str) -> DataFrame:
     vocabulary = Vocabulary(tokenizer)
 
     def spelled(ids: pa.Array) -> pa.Array:
-        data, token_offsets = vocabulary.spell(ids.flatten().fill_null(-1).to_numpy())
-        ends = token_offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
-        return pa.array([str(text, "utf-8", "replace") for text in np.split(data, ends)[1:-1]], pa.string())
+        return vocabulary.decode(ids)
 
     return rows.withColumn("text", F.arrow_udf(spelled, "string")("ids"))
 
@@ -157,5 +170,4 @@ def _roots(tokenizer: str, vocabulary: Vocabulary, batch: pa.RecordBatch) -> Col
         middle = len(leaves) // 2
         return concatenate(root(leaves[:middle]), root(leaves[middle:]), encoder, vocabulary)
 
-    ids = [root(tree.values) for tree in batch["leaves"]]
-    return {"doc_id": batch["doc_id"], "copies": batch["copies"], "ids": ids}
+    return extended(batch, ids=pa.array([root(tree.values) for tree in batch["leaves"]], pa.list_(pa.int32())))

@@ -49,8 +49,7 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of byte-level BPE ids, with digests of the ids and of the text that they decode to."""
-    tokenizer = read_tokenizer(BYTE_TOKENIZER)
-    return bpe.decode(bpe.encode(read_documents(spark, sf_dir), tokenizer), tokenizer).selectExpr(
+    return bpe.encode(read_documents(spark, sf_dir), read_tokenizer(BYTE_TOKENIZER), decoded=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",

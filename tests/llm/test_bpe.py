@@ -73,6 +73,7 @@ def test_odd_documents_encode_as_the_library_does_and_decode_to_themselves(spark
     expected = Counter((key, tuple(library.encode(text or "").ids), text or "") for key, text, *_ in rows)
     found = bpe.decode(bpe.encode(documents(spark, rows), definition, leaf_bytes), definition)
     assert bag(found, "doc_id", "ids", "text") == expected
+    assert bag(bpe.encode(documents(spark, rows), definition, leaf_bytes, decoded=True), "*") == expected
 
 
 def test_any_ids_decode_as_the_library_does(spark, definition):
