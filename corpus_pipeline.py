@@ -54,8 +54,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts have no ids. Null ids and repeated rows are kept.
     """
-    tokenizer = read_tokenizer(BYTE_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    decoded = bpe.encode(docs, read_tokenizer(BYTE_TOKENIZER), decoded=True)
     return decoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(text, 256) AS decoded_sha256")
 
 
