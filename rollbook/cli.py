@@ -20,7 +20,7 @@ from rollbook.jobs.quality import DEFAULT_JOB_NAME, run_checks
 from rollbook.jobs.replay import ReplayReport, replay_repairs
 from rollbook.reports.operations import register_views
 from rollbook.runtime import build_session, utc_now
-from rollbook.schemas import FEEDS
+from rollbook.schemas import FEEDS, RAW_COLUMNS, Table
 from rollbook.sources import jdbc
 from rollbook.sources.jsonl import Delivery
 from rollbook.sources.warehouse import Warehouse
@@ -88,6 +88,13 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--key", nargs="+", help="merge on these columns instead, so that readers see no gap")
     publish.add_argument("--since", type=parse_utc, help="with --key, send only the rows updated from this time on")
 
+    fetch = command("import", _with_audit(_import), "replace a table's rows by those of a relational table")
+    fetch.add_argument("table", help="an existing table keeps its columns, and a new one gets those of a raw table")
+    fetch.add_argument("url", help="the database's JDBC address")
+    fetch.add_argument("--from", dest="name", help="the table's name in the database; by default the same")
+    fetch.add_argument("--split-by", default=jdbc.SHARD_COLUMN, help="the integer column that divides the reading")
+    fetch.add_argument("--bounds", nargs=2, type=int, default=(0, jdbc.SHARDS), help="that column's rough range")
+
     replay = command("replay", _with_audit(_replay), "load quarantined export lines that have been repaired")
     replay.add_argument("repairs", help="a Parquet table of repair_id, line_id, repaired_at and line_text")
     replay.add_argument("lines", help="the Parquet table of the export lines that were loaded")
@@ -162,6 +169,13 @@ def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
         jdbc.publish_table(rows, database, options.name or options.table, options.batch_size)
 
 
+def _import(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    schema = warehouse.schema(options.table) if warehouse.exists(options.table) else RAW_COLUMNS
+    database, split_by = jdbc.Database(options.url), (options.split_by, *options.bounds)
+    rows = jdbc.import_table(warehouse.spark, database, options.name or options.table, schema, split_by=split_by)
+    warehouse.overwrite(Table(options.table, schema), rows)
+
+
 def _replay(warehouse: Warehouse, options: argparse.Namespace) -> ReplayReport:
     read = warehouse.spark.read
     return replay_repairs(warehouse, read.parquet(options.repairs), read.parquet(options.lines))

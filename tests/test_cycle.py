@@ -11,6 +11,7 @@ import pytest
 
 from rollbook import cli
 from rollbook.schemas import CHECK_RESULT, DIM_COURSE, FACT_ENROLLMENT, FACT_SUBMISSION, JOB_RUN, SCHEMA_CHANGE_LOG
+from rollbook.sources import jdbc
 from tests.builders import day, deliver, iso, rows_of, stopping_before_write_to
 
 EXPORTS = {
@@ -94,6 +95,18 @@ def test_a_cycle_that_stopped_is_finished_by_the_next(warehouse, run, tmp_path):
     assert rows_of(warehouse.read(FACT_SUBMISSION), "submission_id", "person_key", "course_key", "score") == facts
 
 
+def test_a_published_table_is_imported_unchanged(spark, warehouse, run, tmp_path):
+    url = jdbc.embedded_database(spark, str(tmp_path)).url
+    run("load", deliver(tmp_path, "courses", day(1), *EXPORTS["courses"], {"id": "undated"}).path, "raw.courses")
+    run("publish", "raw.courses", url, "--as", "courses")
+    for options in ((), ("--bounds", 0, 8)):
+        run("import", "raw.copy", url, "--from", "courses", *options)
+        assert rows_of(warehouse.read("raw.copy")) == rows_of(warehouse.read("raw.courses"))
+    with pytest.raises(Exception, match="does not exist"):
+        run("import", "raw.copy", url, "--from", "absent")
+    assert warehouse.read("raw.copy").count() == 4
+
+
 def test_single_jobs_are_audited_and_show_in_the_views(warehouse, run, tmp_path):
     export = deliver(tmp_path, "enrollments", day(1), *EXPORTS["enrollments"]).path
     assert json.loads(run("load", export, "raw.enrollments", "--watermark", "load:enrollments"))["success"] == 6
