@@ -6,6 +6,7 @@ anywhere is therefore completed by running it again. A build never deletes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,6 +20,7 @@ from rollbook.jobs.audit import reporting
 from rollbook.operators.dimensions import unresolved_ids, with_dimension_keys, with_new_keys
 from rollbook.operators.groups import with_group_totals
 from rollbook.operators.merge import unmatched
+from rollbook.operators.ordered import with_sequence
 from rollbook.runtime import in_parallel, observed, staged, utc_now
 from rollbook.schemas import (
     DIM_COURSE,
@@ -84,7 +86,10 @@ class RawBatch:
 
 @reporting
 def build_curated(
-    warehouse: Warehouse, since_ingested_at: str | None = None, now: datetime | None = None
+    warehouse: Warehouse,
+    since_ingested_at: str | None = None,
+    now: datetime | None = None,
+    refresh_identities: Callable[[], object] | None = None,
 ) -> BuildReport:
     """Merge students and courses into their dimensions, then submissions into the fact, then store the marks.
 
@@ -92,6 +97,9 @@ def build_curated(
     boundary on, inclusively, since more rows may have landed at that very time. A fact is keyed only
     when it is read, so to repair facts whose student or course came late, give an earlier boundary
     as ISO-8601 text in `since_ingested_at`.
+
+    Only the students depend on the identity map. A step that brings it up to date can be given as
+    `refresh_identities`, and then runs while courses and submissions are parsed.
     """
     now = now or utc_now()
     if since_ingested_at is None:
@@ -99,9 +107,14 @@ def build_curated(
     else:
         since = parse_utc(since_ingested_at)
 
+    def students() -> None:
+        if refresh_identities:
+            refresh_identities()
+        merge_students(warehouse, now)
+
     _, courses, submissions = in_parallel(
         warehouse.spark,
-        lambda: merge_students(warehouse, now),
+        students,
         lambda: merge_courses(warehouse, now, since),
         lambda: RawBatch(warehouse, SUBMISSION, since),
     )
@@ -201,7 +214,11 @@ def _merge_dimension(warehouse: Warehouse, table: Table, rows: DataFrame, now: d
     surrogate_key = _SURROGATE_KEYS[table]
     # One transaction spans reading the last key and storing the new ones, so that no key is issued twice.
     with warehouse.transaction() as view:
-        keyed = with_new_keys(rows, view.read(table), *table.key, surrogate_key, view.progress(_last_key_of(table)))
+        issued = view.progress(_last_key_of(table))
+        if view.exists(table):
+            keyed = with_new_keys(rows, view.read(table), *table.key, surrogate_key, issued)
+        else:
+            keyed = with_sequence(rows, surrogate_key, table.key, after=issued)
         view.merge(table, _stamped(keyed, now), preserve=[surrogate_key, "ingested_at"], same_keys=rows)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs, identifier
 from rollbook.operators.joins import HotKeys, lookup, narrowed
-from rollbook.runtime import fits_broadcast
+from rollbook.runtime import fits_broadcast, observed
 
 
 class DuplicateKeyError(ValueError):
@@ -18,9 +18,9 @@ class DuplicateKeyError(ValueError):
 def require_unique(keys: DataFrame) -> None:
     """Raise `DuplicateKeyError`, naming one offender, if any row occurs more than once."""
     repeated = keys.groupBy(*keys.columns).agg(*exprs("count(*) AS _copies")).where("_copies > 1")
-    (example,) = repeated.selectExpr("min(struct(* EXCEPT (_copies)))").first()
+    example = observed(repeated.selectExpr("to_json(struct(* EXCEPT (_copies))) AS key"), "min(key) AS key")["key"]
     if example is not None:
-        raise DuplicateKeyError(f"the source repeats the key {example.asDict()}")
+        raise DuplicateKeyError(f"the source repeats the key {example}")
 
 
 def unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

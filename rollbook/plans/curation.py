@@ -180,8 +180,7 @@ def source_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_sandbox(extracts: Extracts) -> Warehouse:
     """A sandbox with the raw extracts, the identity map and a first build of the star schema."""
     warehouse = extracts.sandbox(*STAR_INPUTS)
-    build_identity_map(warehouse, run_clock(1))
-    build_curated(warehouse, now=run_clock(1))
+    build_curated(warehouse, now=run_clock(1), refresh_identities=partial(build_identity_map, warehouse, run_clock(1)))
     return warehouse
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.entities import COURSE, ENROLLMENT, SUBMISSION
 from rollbook.plans.common import records, students
 from rollbook.reports import teaching
+from rollbook.runtime import in_parallel
 from rollbook.sources.extracts import Extracts
 
 _OUTCOMES = ("user_id", "course_id", "score", "on_time_flag")
@@ -17,12 +18,14 @@ _OUTCOMES = ("user_id", "course_id", "score", "on_time_flag")
 def course_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollment, participation, scores and punctuality for every course."""
     extracts = Extracts(spark, data_dir)
-    return teaching.course_performance(
-        records(extracts, COURSE, "course_code"),
-        records(extracts, ENROLLMENT, "user_id", "course_id"),
-        records(extracts, SUBMISSION, *_OUTCOMES),
-        students(extracts),
+    inputs = in_parallel(
+        spark,
+        lambda: records(extracts, COURSE, "course_code"),
+        lambda: records(extracts, ENROLLMENT, "user_id", "course_id"),
+        lambda: records(extracts, SUBMISSION, *_OUTCOMES),
+        lambda: students(extracts),
     )
+    return teaching.course_performance(*inputs)
 
 
 def student_gradebook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,11 +172,11 @@ class Warehouse:
         """
         keys = (source if same_keys is None else same_keys).select(*table.key)
         with self.transaction() as view:
-            in_parallel(
-                self.spark,
-                lambda: merging.require_unique(keys),
-                lambda: view.rewrite(table, keys, lambda stored: merging.upsert(stored, source, keys, preserve)),
-            )
+
+            def merged(stored: DataFrame) -> DataFrame:
+                return merging.upsert(stored, source, keys, preserve) if view.exists(table) else source
+
+            in_parallel(self.spark, lambda: merging.require_unique(keys), lambda: view.rewrite(table, keys, merged))
 
     def replace(self, table: Table, rows: DataFrame, matching: DataFrame | None = None) -> None:
         """Delete the stored rows whose key occurs in `rows`, or else those like a row of `matching`, and add `rows`."""
