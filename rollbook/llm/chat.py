@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import as_lists, as_strings, flat_bytes, offsets_of, ranges
 from rollbook.llm.records import repeated, whole_text
-from rollbook.llm.tasks import Columns, map_batches, map_partitions
+from rollbook.llm.tasks import Columns, arrow_schema, map_batches, map_partitions
 from rollbook.operators.joins import HotKeys
 from rollbook.operators.ordered import sum_before, with_running
-from rollbook.runtime import staged
+from rollbook.runtime import staged, union_all
 
 PART_BYTES = 256 << 10
 
@@ -39,6 +39,7 @@ _DIGESTS = {
     "loss_sha256": "string",
     "formatted_chars": "bigint",
 }
+_DIGEST_SCHEMA = ", ".join(map(" ".join, _DIGESTS.items()))
 
 
 @dataclass(frozen=True)
@@ -102,6 +103,41 @@ def format_conversations(
     role or text is empty, and the rows without an id form one conversation. Other columns are ignored, a
     turn of any length stays whole, and an empty table gives no rows.
     """
+    return _formatted(union_all(_parts(turns, template, part_bytes)), template)
+
+
+def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """What each formatted conversation holds when it is read back, to compare with its source.
+
+    `turns_sha256` covers role, newline, text and newline of every turn, and `loss_sha256` the unescaped text under
+    the mask. A hash must be fed in order, so a conversation's parts stream through one task, a batch at a time.
+    """
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_partitions(ordered, partial(_digests, template), _DIGEST_SCHEMA)
+
+
+def round_trip_digests(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """The `conversation_digests` of `format_conversations`, for a caller who does not keep the texts.
+
+    A conversation of one part is read back by the Python worker that formats it, which spares a second shuffle.
+    """
+    target = arrow_schema(_FORMATTED)
+
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return _digests(template, (pa.RecordBatch.from_pydict(_assemble(template, batch), target) for batch in batches))
+
+    whole, *oversized = _parts(turns, template, part_bytes)
+    gathered = [conversation_digests(_formatted(parts, template), template) for parts in oversized]
+    return union_all([map_partitions(whole, read_back, _DIGEST_SCHEMA), *gathered])
+
+
+def _parts(turns: DataFrame, template: ChatTemplate, part_bytes: int) -> Iterator[DataFrame]:
+    """Each `part` with its ordered `turns`: first of the conversations that stay whole, then of any oversized ones.
+
+    Only the oversized ones are sorted to find their parts, in slices that many tasks share.
+    """
     markers = len((template.start + template.separator + template.end).encode())
     rows = turns.selectExpr(
         "CAST(conv_id AS bigint) AS conv_id",
@@ -110,22 +146,29 @@ def format_conversations(
         f"{whole_text('role')} AS role",
         f"{whole_text()} AS text",
     ).selectExpr("*", "xxhash64(conv_id) AS key", f"{markers}L + octet_length(role) + octet_length(text) AS size")
-    parts = (
-        _with_parts(rows, part_bytes)
-        .repartition("conv_id", "part")
-        .groupBy("conv_id", "part")
-        .agg(F.expr(f"sort_array(collect_list(struct({', '.join(_TURN_ORDER)}))) AS turns"))
-    )
-    return map_batches(parts, partial(_assemble, template), _FORMATTED)
+    sizes = rows.groupBy("key").agg(F.expr("sum(size) AS size"))
+    oversized, found = staged(sizes.where(f"size > {part_bytes}").select("key"))
+    keys = HotKeys(rows, ["key"])
 
+    def gathered(placed: DataFrame, *key: str) -> DataFrame:
+        in_order = f"sort_array(collect_list(struct({', '.join(_TURN_ORDER)}))) AS turns"
+        return placed.repartition(*key).groupBy(*key).agg(F.expr(in_order))
 
-def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """What each formatted conversation holds when it is read back, to compare with its source.
+    whole = keys.join(rows, oversized, "left_anti") if found["rows"] else rows
+    yield gathered(whole, "conv_id").selectExpr("*", "0L AS part")
+    if found["rows"]:
+        columns = "conv_id", *_TURN_ORDER
+        counted = keys.join(rows, oversized, "left_semi").groupBy(*columns, "size").agg(F.expr("count(*) AS copies"))
+        placed = with_running(counted, ["conv_id"], _TURN_ORDER, before=sum_before("size * copies"))
+        cut = repeated(placed, "copies").selectExpr(*columns, f"(before + copy * size) DIV {part_bytes} AS part")
+        yield gathered(cut, "conv_id", "part")
 
-    `turns_sha256` covers role, newline, text and newline of every turn, and `loss_sha256` the unescaped text under
-    the mask. A hash must be fed in order, so a conversation's parts stream through one task, a batch at a time.
-    """
 
+def _formatted(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    return map_batches(parts, partial(_assemble, template), _FORMATTED)
+
+
+def _digests(template: ChatTemplate, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
         turns, loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
@@ -139,27 +182,9 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
             formatted_chars += len(part["text"])
         return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        conversations = groupby((part for batch in batches for part in batch.to_pylist()), itemgetter("conv_id"))
-        for rows in batched((digest(*conversation) for conversation in conversations), 4096):
-            yield dict(zip(_DIGESTS, map(list, zip(*rows, strict=True)), strict=True))
-
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_partitions(ordered, digests, ", ".join(map(" ".join, _DIGESTS.items())))
-
-
-def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
-    """Add each turn's `part`. Only oversized conversations are sorted for that, in slices that many tasks share."""
-    columns = "conv_id", *_TURN_ORDER
-    sizes = rows.groupBy("key").agg(F.expr("sum(size) AS size"))
-    oversized, found = staged(sizes.where(f"size > {part_bytes}").select("key"))
-    if not found["rows"]:
-        return rows.selectExpr(*columns, "0L AS part")
-    keys = HotKeys(rows, ["key"])
-    counted = keys.join(rows, oversized, "left_semi").groupBy(*columns, "size").agg(F.expr("count(*) AS copies"))
-    placed = with_running(counted, ["conv_id"], _TURN_ORDER, before=sum_before("size * copies"))
-    cut = repeated(placed, "copies").selectExpr(*columns, f"(before + copy * size) DIV {part_bytes} AS part")
-    return keys.join(rows, oversized, "left_anti").selectExpr(*columns, "0L AS part").union(cut)
+    conversations = groupby((part for batch in batches for part in batch.to_pylist()), itemgetter("conv_id"))
+    for rows in batched((digest(*conversation) for conversation in conversations), 4096):
+        yield dict(zip(_DIGESTS, map(list, zip(*rows, strict=True)), strict=True))
 
 
 def _assemble(template: ChatTemplate, batch: pa.RecordBatch) -> Columns:

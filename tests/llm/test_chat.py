@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.llm.chat import ChatTemplate, conversation_digests, format_conversations
+from rollbook.llm.chat import ChatTemplate, conversation_digests, format_conversations, round_trip_digests
 from tests.builders import frame
 from tests.llm.corpus import bag, prose, with_clashing_columns
 
@@ -55,10 +55,18 @@ def test_odd_and_huge_conversations_read_back_unchanged(spark, many_partitions,
     rows = [(key, *turn) for key, own in conversations.items() for turn in reversed(own)]
     formatted = format_conversations(turns(spark, rows), part_bytes=part_bytes)
     assert bag(conversation_digests(formatted), "* EXCEPT (formatted_chars)") == expected
+    assert bag(round_trip_digests(turns(spark, rows), part_bytes=part_bytes), "* EXCEPT (formatted_chars)") == expected
     assert formatted.where(f"NOT conv_id <=> 2 AND octet_length(text) > {part_bytes + 200}").isEmpty()
 
 
+def test_whole_conversations_are_formatted_and_read_back_in_one_shuffle(spark):
+    rows = spark.range(8).selectExpr("id % 3 AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
+    plan = round_trip_digests(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_an_empty_table_stays_empty_and_an_ambiguous_template_is_refused(spark):
     assert conversation_digests(format_conversations(turns(spark, []))).isEmpty()
+    assert round_trip_digests(turns(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="control strings"):
         ChatTemplate(reserved=("<<SYS>>",))
