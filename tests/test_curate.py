@@ -6,7 +6,7 @@ import pytest
 
 from rollbook.jobs.curate import BOUNDARY_MARK, BuildReport, build_curated
 from rollbook.jobs.identity import build_identity_map
-from rollbook.schemas import DIM_COURSE, DIM_STUDENT, FACT_SUBMISSION, RAW, WATERMARK, row_quarantine
+from rollbook.schemas import DIM_COURSE, DIM_STUDENT, FACT_SUBMISSION, IDENTITY_MAP, RAW, WATERMARK, row_quarantine
 from tests.builders import day, iso, land, raw_frame, rows_of, stopping_before_write_to
 
 
@@ -56,6 +56,16 @@ def test_incremental_builds_keep_keys_and_a_backfill_repairs_late_dimensions(spa
     assert quarantined == [("4", False, "invalid"), ("x", True, "object")]
 
 
+def test_students_wait_for_an_identity_refresh_and_a_failed_one_stops_the_build(warehouse):
+    land(warehouse, "users", (5, "five@x.test"))
+    land(warehouse, "submissions", (1, work(5, None), day(1)))
+    with stopping_before_write_to(IDENTITY_MAP.name):
+        build_curated(warehouse, refresh_identities=lambda: build_identity_map(warehouse))
+    assert not warehouse.exists(FACT_SUBMISSION) and not warehouse.exists(WATERMARK)
+    build_curated(warehouse, refresh_identities=lambda: build_identity_map(warehouse))
+    assert keyed_facts(warehouse) == [(1, 1, None)]
+
+
 def test_an_unreadable_boundary_is_refused_before_any_write(warehouse):
     with pytest.raises(ValueError, match="yesterday"):
         build_curated(warehouse, "yesterday")
