@@ -68,7 +68,8 @@ def fit_classifier(
     """Learn the `domains` from the documents that `labels` (`doc_id`, `domain`) assigns to one of them.
 
     At most `max_labelled` documents are used, chosen by a hash of their id. Equal texts count once, and of
-    conflicting labels the domain named first. Without any labelled document, all domains are equally likely.
+    conflicting labels the domain named first. A domain without a labelled document has the posterior 0, unless
+    no domain has one: then all are equally likely.
     """
     position = f"array_position(array({', '.join(map(string_literal, domains))}), domain) - 1"
     chosen = (
@@ -110,7 +111,10 @@ def fit_classifier(
     table = table.orderBy(F.xxhash64("label", "present")).limit(max_labelled).toArrow()
     features = flat_values(table["present"].combine_chunks())[0].reshape(-1, len(traits)).astype(np.float64)
     targets = np.eye(len(domains))[table["label"].to_numpy()]
-    return DomainClassifier(tuple(domains), traits, fit_softmax(features, targets, _RIDGE))
+    learnt = targets.any(axis=0) | (len(targets) == 0)
+    weights = np.full((len(traits), len(domains)), -np.inf)
+    weights[:, learnt] = fit_softmax(features, targets[:, learnt], _RIDGE)
+    return DomainClassifier(tuple(domains), traits, weights)
 
 
 def _traits(text: bytes) -> set[bytes]:

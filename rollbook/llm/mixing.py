@@ -76,23 +76,20 @@ def fit_rates(
 ) -> Mixture:
     """Fit rates from 0 to `max_rate` to rows with a `digest`, a number of `tokens` and `posteriors`.
 
-    The targets share `budget` tokens out by the weights. It defaults to the most that needs no domain more than
-    once. The fit ends when every total is within `tolerance` times the budget of its target. Targets out of reach
-    are approached until the squared error stops falling, as `Mixture.expected` then shows. A rate becomes `copies`
-    by a seeded hash, going up with the probability of its fraction.
+    The targets share `budget` tokens out by the weights, among the domains that have any tokens. It defaults to the
+    most that needs no domain more than once. The fit ends when every total is within `tolerance` times the budget of
+    its target. Targets out of reach are approached until the squared error stops falling, as `Mixture.expected` then
+    shows. A rate becomes `copies` by a seeded hash, going up with the probability of its fraction.
     """
     shares = np.array(weights, np.float64)
     if (shares < 0).any() or not shares.sum() > 0 or not tolerance > 0 or (budget or 0) < 0:
         raise ValueError("weights and budget must not be negative, and some weight and the tolerance must be positive")
-    shares /= shares.sum()
     domains = range(len(shares))
     rows, sums = staged(memberships, *(f"sum(tokens * posteriors[{domain}]) AS in_{domain}" for domain in domains))
     available = np.array([sums[f"in_{domain}"] or 0.0 for domain in domains])
-    if budget is None:
-        budget = (available[shares > 0] / shares[shares > 0]).min()
-    targets = budget * shares
-    even = _Descent(min(budget / max(available.sum(), 1), max_rate), max_rate)
-    descent, expected = _descend(even, lambda trial: trial.totals(rows), available, targets, tolerance * budget)
+    targets = _targets(shares, available, budget)
+    even = _Descent(min(targets.sum() / max(available.sum(), 1), max_rate), max_rate)
+    descent, expected = _descend(even, lambda trial: trial.totals(rows), available, targets, tolerance * targets.sum())
 
     def with_rates(batch: pa.RecordBatch) -> Columns:
         return extended(batch, rate=descent.rates(_posteriors(batch)))
@@ -102,6 +99,15 @@ def fit_rates(
     return Mixture(rated.selectExpr("*", f"floor(rate + {draw}) AS copies"), available, targets, expected)
 
 
+def _targets(weights: np.ndarray, available: np.ndarray, budget: float | None) -> np.ndarray:
+    """An absent domain gives its weight up to the others, or else the default budget would be no tokens at all."""
+    wanted = (weights > 0) & (available > 0)
+    if not wanted.any():
+        return np.zeros(len(weights))
+    shares = weights * wanted / weights[wanted].sum()
+    return shares * ((available[wanted] / shares[wanted]).min() if budget is None else budget)
+
+
 def _descend(
     descent: _Descent,
     measure: Callable[[_Descent], np.ndarray],

@@ -62,6 +62,20 @@ def test_unlabelled_documents_are_classified_and_the_plan_takes_effect(spark):
     assert bag(mixed, "doc_id") == Counter((row.doc_id,) for row in plan for _ in range(row.copies))
 
 
+def test_a_domain_without_labelled_documents_leaves_its_weight_to_the_others(spark):
+    docs = documents(spark, [(key, prose(key, 40).upper() if key % 2 else prose(key, 40)) for key in range(100)])
+    known = [(key, "loud" if key % 2 else "plain") for key in range(60)]
+    mixture = plan_mixture(docs, frame(spark, known, doc_id="bigint", domain="string"), WEIGHTS)
+    assert mixture.available[1] == 0
+    assert mixture.expected / mixture.expected.sum() == pytest.approx([0.6, 0, 0.4], abs=0.01)
+    assert mixture.apply(docs).count() > 70
+
+
+def test_nothing_is_kept_if_only_absent_domains_have_weight(spark):
+    mixture = fit_rates(memberships(spark, [10, 90], np.eye(3)[:2]), [0, 0, 1])
+    assert [row.copies for row in mixture.rates.collect()] == [0, 0] and not mixture.targets.any()
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:3], ODD_ROWS[3:8]])
 def test_without_labels_all_rates_are_equal(spark, rows):
     mixture = plan_mixture(documents(spark, rows), frame(spark, [], doc_id="bigint", domain="string"), WEIGHTS)
