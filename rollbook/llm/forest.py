@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import heapq
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,9 @@ from rollbook.llm.arrays import offsets_of, ranges
 
 _PROBES = 64
 
+# Distances are computed for so many numbers at a time, which stay in the processor's cache.
+_CACHED_VALUES = 1 << 15
+
 
 class Forest(NamedTuple):
     """Balanced trees over the distinct `points`. Node 1 is a tree's root, and node n has children 2n and 2n + 1.
@@ -39,42 +43,54 @@ class Forest(NamedTuple):
 
     def to_bytes(self) -> bytes:
         content = io.BytesIO()
-        np.savez(content, **self._asdict())
+        np.savez(content, **self._replace(normals=self.normals.astype(np.float32))._asdict())
         return content.getvalue()
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Forest:
-        return cls(**np.load(io.BytesIO(content)))
+        stored = cls(**np.load(io.BytesIO(content)))
+        return stored._replace(normals=stored.normals.astype(np.float64), effort=int(stored.effort))
 
     def calibrated(self, k: int, recall: float, rng: np.random.Generator) -> Forest:
         """Raise the effort until some of the points, as queries, find that share of their exact k nearest."""
         everything = np.arange(len(self.points))
         probes = self.points[rng.permutation(everything)[:_PROBES]].astype(np.float64)
-        truths = [self._closest(probe, everything, k + 1)[0][1:] for probe in probes]
-
-        def found(forest: Forest) -> int:
-            return sum(np.isin(truth, forest.candidates(probe)).sum() for probe, truth in zip(probes, truths))
-
-        forest = self
-        while found(forest) < recall * sum(map(len, truths)):
-            forest = forest._replace(effort=forest.effort * 3 // 2 + 1)
-        return forest
+        missed = [self._closest(probe, everything, k + 1)[0][1:] for probe in probes]
+        allowed = (1 - recall) * sum(map(len, missed))
+        searches, visited, effort = list(map(self._leaves_by_promise, probes)), 0, self.effort
+        while True:
+            further = (self._members_of(islice(search, effort - visited)) for search in searches)
+            missed = [points[~found[points]] for points, found in zip(missed, further, strict=True)]
+            if sum(map(len, missed)) <= allowed:
+                return self._replace(effort=effort)
+            visited, effort = effort, effort * 3 // 2 + 1
 
     def best_leaves(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The `effort` most promising leaves of all trees, each as its tree and its number there.
+        """The `effort` most promising leaves of all trees, each as its tree and its number there."""
+        return islice(self._leaves_by_promise(query), self.effort)
 
-        The trees share one queue of branches not taken, ordered by the squared margins crossed to reach them.
-        """
+    def _leaves_by_promise(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The trees share one queue of branches not taken, ordered by the squared margins crossed to reach them."""
         trees, leaves = self.thresholds.shape
+        margins = memoryview(self.normals @ query - self.thresholds)
         queue = [(0.0, tree, 1) for tree in range(trees)]
-        for _ in range(min(self.effort, trees * leaves)):
+        while queue:
             cost, tree, node = heapq.heappop(queue)
             while node < leaves:
-                margin = float(self.normals[tree, node].dot(query) - self.thresholds[tree, node])
+                margin = margins[tree, node]
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield tree, node - leaves
 
+    def _members_of(self, chosen: Iterable[tuple[int, int]]) -> np.ndarray:
+        """For every point, whether it lies in one of the chosen leaves."""
+        size, leaves = len(self.points), self.thresholds.shape[1]
+        tree, leaf = np.fromiter(chain.from_iterable(chosen), np.int64).reshape(-1, 2).T
+        starts, ends = leaf * size // leaves, (leaf + 1) * size // leaves
+        seen = np.zeros(size, bool)
+        seen[self.members.take(ranges(tree * size + starts, ends - starts))] = True
+        return seen
+
     def first_tree_leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of the first tree into which each vector falls."""
         leaves, nodes = self.thresholds.shape[1], np.ones(len(vectors), np.int64)
@@ -85,11 +101,7 @@ class Forest(NamedTuple):
 
     def candidates(self, query: np.ndarray) -> np.ndarray:
         """The points in the query's best leaves."""
-        size, leaves = len(self.points), self.thresholds.shape[1]
-        seen = np.zeros(size, bool)
-        for tree, leaf in self.best_leaves(query):
-            seen[self.members[tree, leaf * size // leaves : (leaf + 1) * size // leaves]] = True
-        return np.flatnonzero(seen)
+        return np.flatnonzero(self._members_of(self.best_leaves(query)))
 
     def nearest(self, query: np.ndarray, count: int, exhaustive: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact distances of the nearest rows among the candidates, ties to the smaller id."""
@@ -102,8 +114,11 @@ class Forest(NamedTuple):
         return ids[best], distances[best]
 
     def _closest(self, query: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        gaps = self.points[points] - query
-        distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+        distances, step = np.empty(len(points)), _CACHED_VALUES // len(query) + 1
+        for start in range(0, len(points), step):
+            gaps = self.points.take(points[start : start + step], axis=0).astype(np.float64, copy=False)
+            gaps -= query
+            distances[start : start + step] = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
         if len(points) > count:
             near = distances <= np.partition(distances, count)[count]
             points, distances = points[near], distances[near]
@@ -112,9 +127,12 @@ class Forest(NamedTuple):
 
 
 def _grow_tree(points: np.ndarray, depth: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Halve all nodes of a level at once, each at the median along the line through two of its points."""
+    """Halve the nodes level by level, each at the median along the line through two of its points.
+
+    Normals are rounded to single precision, in which they are stored.
+    """
     size = len(points)
-    normals, thresholds = np.zeros((1 << depth, points.shape[1]), np.float32), np.zeros(1 << depth)
+    normals, thresholds = np.zeros((1 << depth, points.shape[1])), np.zeros(1 << depth)
     members = np.arange(size, dtype=np.int32)
     for nodes in 1 << np.arange(depth):
         bounds = np.arange(2 * nodes + 1) * size // (2 * nodes)
@@ -123,10 +141,11 @@ def _grow_tree(points: np.ndarray, depth: int, rng: np.random.Generator) -> tupl
         second = (first + rng.integers(1, sizes)) % sizes
         lines = points[members[starts + first]] - points[members[starts + second]]
         lines /= np.abs(lines).max(axis=1, keepdims=True)
-        normals[nodes : 2 * nodes] = lines / np.linalg.norm(lines, axis=1, keepdims=True)
-        node = np.repeat(np.arange(nodes, 2 * nodes), sizes)
-        projections = np.einsum("ij,ij->i", points[members], normals[node])
-        order = np.lexsort((projections, node))
-        members, projections = members[order], projections[order]
-        thresholds[nodes : 2 * nodes] = (projections[middles - 1] + projections[middles]) / 2
+        normals[nodes : 2 * nodes] = (lines / np.linalg.norm(lines, axis=1, keepdims=True)).astype(np.float32)
+        for node, (start, middle, end) in enumerate(np.stack([starts, middles, starts + sizes], 1).tolist(), nodes):
+            own, half = members[start:end], middle - start
+            projections = points.take(own, axis=0) @ normals[node]
+            order = projections.argsort()
+            members[start:end] = own[order]
+            thresholds[node] = (projections[order[half - 1]] + projections[order[half]]) / 2
     return normals, thresholds, members
