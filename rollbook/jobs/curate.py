@@ -17,11 +17,11 @@ from rollbook.functions.sql import time_literal
 from rollbook.functions.text import parse_utc
 from rollbook.jobs import watermarks
 from rollbook.jobs.audit import reporting
-from rollbook.operators.dimensions import unresolved_ids, with_dimension_keys, with_new_keys
+from rollbook.operators.dimensions import with_dimension_keys, with_new_keys
 from rollbook.operators.groups import with_group_totals
 from rollbook.operators.merge import unmatched
 from rollbook.operators.ordered import with_sequence
-from rollbook.runtime import in_parallel, observed, staged, utc_now
+from rollbook.runtime import in_parallel, staged, utc_now
 from rollbook.schemas import (
     DIM_COURSE,
     DIM_STUDENT,
@@ -38,6 +38,11 @@ BOUNDARY_MARK = "build:boundary"
 
 _SURROGATE_KEYS = {DIM_STUDENT: "person_key", DIM_COURSE: "course_key"}
 
+_UNRESOLVED = {
+    "no_student_key": "user_id IS NOT NULL AND person_key IS NULL",
+    "no_course_key": "course_id IS NOT NULL AND course_key IS NULL",
+}
+
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -127,7 +132,7 @@ def build_curated(
         marks = dict.fromkeys((BOUNDARY_MARK, _mark_of(DIM_COURSE), _mark_of(FACT_SUBMISSION)), newest)
         watermarks.store_marks(warehouse, {**marks, _mark_of(DIM_STUDENT): now}, now)
     rejected = courses.rejected + submissions.rejected
-    return BuildReport(since, courses.parsed, submissions.parsed, rejected, *unresolved, newest)
+    return BuildReport(since, courses.parsed, submissions.parsed, rejected, **unresolved, processed_through=newest)
 
 
 def merge_students(warehouse: Warehouse, now: datetime) -> None:
@@ -148,10 +153,10 @@ def merge_courses(warehouse: Warehouse, now: datetime, since: datetime | None =
     return batch
 
 
-def merge_submissions(warehouse: Warehouse, submissions: DataFrame, now: datetime) -> None:
-    """Look up the keys of typed submissions and merge them into the fact."""
+def merge_submissions(warehouse: Warehouse, submissions: DataFrame, now: datetime) -> dict[str, int]:
+    """Look up the keys of typed submissions and merge them into the fact. Returns the counts of unresolved ids."""
     facts = _stamped(_keyed(warehouse, submissions), now)
-    warehouse.merge(FACT_SUBMISSION, facts, preserve=["ingested_at"], same_keys=submissions)
+    return warehouse.merge(FACT_SUBMISSION, facts, preserve=["ingested_at"], same_keys=submissions, count=_UNRESOLVED)
 
 
 def remove_members(warehouse: Warehouse, dimension: Table, ids: DataFrame) -> None:
@@ -194,16 +199,10 @@ def build_enrollment_fact(warehouse: Warehouse, now: datetime | None = None) ->
     return batch
 
 
-def _merge_submission_batch(warehouse: Warehouse, batch: RawBatch, now: datetime) -> tuple[int, int]:
-    """Merge the batch, and count its unresolved user and course ids."""
+def _merge_submission_batch(warehouse: Warehouse, batch: RawBatch, now: datetime) -> dict[str, int]:
     if not _needs_write(warehouse, FACT_SUBMISSION, batch):
-        return 0, 0
-    unresolved = unresolved_ids(batch.records, warehouse.read(DIM_STUDENT), warehouse.read(DIM_COURSE))
-    sums = (f"nvl(sum(if(dimension = '{name}', facts, 0)), 0) AS {name}" for name in ("student", "course"))
-    _, facts = in_parallel(
-        warehouse.spark, lambda: merge_submissions(warehouse, batch.records, now), lambda: observed(unresolved, *sums)
-    )
-    return facts["student"], facts["course"]
+        return dict.fromkeys(_UNRESOLVED, 0)
+    return merge_submissions(warehouse, batch.records, now)
 
 
 def _needs_write(warehouse: Warehouse, table: Table, batch: RawBatch) -> bool:

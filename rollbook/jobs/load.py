@@ -76,21 +76,20 @@ def load_raw(
     mark = time_literal(last_mark)
     classified = classify_lines(read_lines(warehouse.spark, deliveries), id_field, updated_field)
     # A line's text is kept once: trimmed if it will be stored, untrimmed if it will be quarantined.
-    lines, counts = measured(
-        classified.selectExpr(
-            "* EXCEPT (line_text, raw_payload)",
-            f"if({IS_REJECT}, line_text, NULL) AS line_text",
-            f"if({passes(mark)}, raw_payload, NULL) AS raw_payload",
-        ),
-        *load_counts(mark),
+    slim = classified.selectExpr(
+        "* EXCEPT (line_text, raw_payload)",
+        f"if({IS_REJECT}, line_text, NULL) AS line_text",
+        f"if({passes(mark)}, raw_payload, NULL) AS raw_payload",
     )
-
-    writes = []
-    if counts["success"] or not warehouse.exists(table):
-        writes.append(partial(_upsert_lines, warehouse, table, lines.where(passes(mark)), restamp))
-    if counts["failed"]:
-        writes.append(partial(_quarantine_lines, warehouse, table, lines))
-    in_parallel(warehouse.spark, *writes)
+    with warehouse.transaction() as view:
+        touched = f"collect_set(if({passes(mark)}, {view.bucket_of(table)}, NULL)) AS buckets"
+        lines, counts = measured(slim, touched, *load_counts(mark))
+        buckets, writes = counts.pop("buckets"), []
+        if counts["success"] or not view.exists(table):
+            writes.append(partial(_upsert_lines, view, table, lines.where(passes(mark)), buckets, restamp))
+        if counts["failed"]:
+            writes.append(partial(_quarantine_lines, view, table, lines, deliveries))
+        in_parallel(warehouse.spark, *writes)
 
     if not incremental:
         return LoadReport(counts["success"], failed=counts["failed"])
@@ -162,7 +161,7 @@ def _record_files(warehouse: Warehouse, source_name: str, paths: Sequence[str])
         warehouse.append(LOADED_FILE, files.selectExpr(source, f"{FILE_IN_FEED} AS file"))
 
 
-def _upsert_lines(warehouse: Warehouse, table: Table, passing: DataFrame, restamp: bool) -> None:
+def _upsert_lines(warehouse: Warehouse, table: Table, passing: DataFrame, buckets: list[int], restamp: bool) -> None:
     winners = last_lines(passing, ["delivered_at", "position"])
     named, values = passing.select("id"), ("id", "raw_payload", "updated_at")
     # Repeats among the ids do no harm in a broadcast, but would skew a shuffle.
@@ -178,9 +177,11 @@ def _upsert_lines(warehouse: Warehouse, table: Table, passing: DataFrame, restam
         batch = lookup(previous, winners, ["id"], "right", same_keys=stored).selectExpr(*values, stamp)
         return merge.replace_matching(stored, ids, batch)
 
-    warehouse.rewrite(table, named, restamping if restamp else keeping_stamps)
+    warehouse.rewrite(table, buckets, restamping if restamp else keeping_stamps)
 
 
-def _quarantine_lines(warehouse: Warehouse, table: Table, lines: DataFrame) -> None:
+def _quarantine_lines(warehouse: Warehouse, table: Table, lines: DataFrame, deliveries: Sequence[Delivery]) -> None:
     rejects = with_line_numbers(lines.where(IS_REJECT), lines, ["delivered_at", "export"])
-    warehouse.insert_missing(line_quarantine(table.name), rejects.withColumnRenamed("verdict", "reason"))
+    first, last = (time_literal(pick(deliveries).delivered_at) for pick in (min, max))
+    own = f"delivered_at BETWEEN {first} AND {last}"
+    warehouse.insert_missing(line_quarantine(table.name), rejects.withColumnRenamed("verdict", "reason"), among=own)

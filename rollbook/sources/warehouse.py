@@ -15,16 +15,16 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from copy import copy
 from functools import lru_cache
-from typing import NamedTuple, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from rollbook.functions.sql import identifier, string_literal
+from rollbook.functions.sql import exprs, identifier, string_literal
 from rollbook.operators import merge as merging
 from rollbook.operators.joins import lookup
 from rollbook.runtime import in_parallel, local_rows, observed, union_all
@@ -157,32 +157,53 @@ class Warehouse:
             else:
                 view.rewrite(table, rows, lambda stored: stored.union(_conformed(rows, table.name, version.schema)))
 
-    def insert_missing(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. Stored rows stay as they are."""
+    def insert_missing(self, table: Table, rows: DataFrame, among: str = "true") -> None:
+        """Add the rows whose key is not stored yet. Stored rows stay as they are.
+
+        `among` can be a condition on the key that all of `rows` meet. The rest of the table is then not searched.
+        """
         with self.transaction() as view:
-            view.append(table, merging.unmatched(rows, view.read(table), table.key) if view.exists(table) else rows)
+            stored = view.read(table).where(among) if view.exists(table) else None
+            view.append(table, rows if stored is None else merging.unmatched(rows, stored, table.key))
 
     def merge(
-        self, table: Table, source: DataFrame, preserve: Sequence[str] = (), same_keys: DataFrame | None = None
-    ) -> None:
+        self,
+        table: Table,
+        source: DataFrame,
+        preserve: Sequence[str] = (),
+        same_keys: DataFrame | None = None,
+        count: Mapping[str, str] | None = None,
+    ) -> dict[str, int]:
         """Update or insert by key as `operators.merge.upsert` does. A source that repeats a key is refused.
 
         The source's keys are needed several times. If it is dear to compute, `same_keys` can be a
         cheaper DataFrame with the same keys, such as the batch before its lookups.
+
+        Returns how many of the updated and inserted rows meet each named condition in `count`.
         """
         keys = (source if same_keys is None else same_keys).select(*table.key)
+        marked = source.selectExpr("*", "true AS _merged")
+        counts = [f"count_if(_merged AND ({condition})) AS {name}" for name, condition in (count or {}).items()]
         with self.transaction() as view:
 
             def merged(stored: DataFrame) -> DataFrame:
-                return merging.upsert(stored, source, keys, preserve) if view.exists(table) else source
+                if not view.exists(table):
+                    return marked
+                return merging.upsert(stored.selectExpr("*", "false AS _merged"), marked, keys, preserve)
 
-            in_parallel(self.spark, lambda: merging.require_unique(keys), lambda: view.rewrite(table, keys, merged))
+            _, found = in_parallel(
+                self.spark, lambda: merging.require_unique(keys), lambda: view.rewrite(table, keys, merged, *counts)
+            )
+        return found
 
     def replace(self, table: Table, rows: DataFrame, matching: DataFrame | None = None) -> None:
         """Delete the stored rows whose key occurs in `rows`, or else those like a row of `matching`, and add `rows`."""
         doomed = rows.select(*table.key) if matching is None else matching
         with self.transaction() as view:
             keys = rows.select(*table.key)
+            if not view.exists(table):
+                view.rewrite(table, keys, lambda _: rows)
+                return
             if matching is not None:
                 if not set(table.key) <= set(matching.columns):
                     held = view.read(table)
@@ -197,29 +218,44 @@ class Warehouse:
         none = local_rows(self.spark, [], table.schema)
         self.rewrite(table, keys, lambda stored: merging.replace_matching(stored, keys.select(*table.key), none))
 
-    def rewrite(self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def bucket_of(self, table: Table) -> str:
+        """SQL for the bucket to which a row's key belongs. It holds for as long as a transaction lasts."""
+        version = self._version(table)
+        return _bucket(table.key, version.schema, len(version.buckets) or 1)
+
+    def rewrite(
+        self, table: Table, keys: DataFrame | Sequence[int], change: Callable[[DataFrame], DataFrame], *aggregates: str
+    ) -> dict[str, Any]:
         """Replace the buckets to which the `keys` belong by `change(all rows of those buckets)`.
 
         Every row that `change` adds must have one of the keys. No other bucket is read, unless the table
-        has loose folders: then all of it is dealt into buckets on the way.
+        has loose folders: then all of it is dealt into buckets on the way. A caller that has gathered the keys'
+        distinct values of `bucket_of` can give those instead, which spares a pass.
+
+        Returns the named `aggregates` over the result of `change`, computed while it is written.
         """
         with self.transaction() as view:
             schema, key, folders, loose = view._version(table)
             if folders and not loose and tuple(key) == table.key:
-                touched = observed(keys, f"collect_set({_bucket(key, schema, len(folders))}) AS buckets")["buckets"]
-                rows = _conformed(change(self._scan(schema, [folders[each] for each in touched])), table.name, schema)
+                gathered = f"collect_set({view.bucket_of(table)}) AS buckets"
+                touched = observed(keys, gathered)["buckets"] if isinstance(keys, DataFrame) else keys
+                rows = change(self._scan(schema, [folders[each] for each in touched]))
                 kept = [None if each in touched else folder for each, folder in enumerate(folders)]
             else:
-                rows = _conformed(change(self._scan(schema, folders, loose)), table.name, schema)
-                rows = rows.repartition(*map(identifier, table.key)) if table.key else rows
+                rows = change(self._scan(schema, folders, loose))
+                rows = rows.repartition(*exprs(*_typed(table.key, schema))) if table.key else rows
                 kept = [None] * int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-            dealt = rows.selectExpr("*", f"{_bucket(table.key, schema, len(kept))} AS _bucket")
+            observation = Observation()
+            rows = rows.observe(observation, *exprs(*aggregates)) if aggregates else rows
+            bucket = f"{_bucket(table.key, schema, len(kept))} AS _bucket"
+            dealt = _conformed(rows, table.name, schema).selectExpr("*", bucket)
             for entry in self._files.entries(view._write(table.name, dealt, "_bucket")):
                 number = int(entry.name.removeprefix("_bucket="))
                 if kept[number]:
                     raise ValueError(f"the change to {table.name} adds a key that it did not announce")
                 kept[number] = entry.path
             view._point(table.name, _Version(schema, table.key, kept))
+        return observation.get if aggregates else {}
 
     def _scan(self, schema: StructType, buckets: Iterable[str | None], loose: Sequence[str] = ()) -> DataFrame:
         """Loose folders are read one by one, so that Spark finds the partition columns of an adopted one."""
@@ -261,8 +297,11 @@ def _entry(table: Table | str) -> str:
 
 def _bucket(key: Sequence[str], schema: StructType, buckets: int) -> str:
     """The same hash as that of Spark's shuffles, so a task that has joined on the key writes to few buckets."""
-    typed = [f"CAST({identifier(name)} AS {schema[name].dataType.simpleString()})" for name in key]
-    return f"pmod(hash({', '.join(typed or ['0'])}), {buckets})"
+    return f"pmod(hash({', '.join(_typed(key, schema) or ['0'])}), {buckets})"
+
+
+def _typed(key: Sequence[str], schema: StructType) -> list[str]:
+    return [f"CAST({identifier(name)} AS {schema[name].dataType.simpleString()})" for name in key]
 
 
 def _widened(stored: StructType, declared: StructType) -> StructType:

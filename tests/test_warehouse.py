@@ -35,6 +35,21 @@ def test_merge_refuses_a_repeated_key_and_changes_nothing(warehouse, items):
     assert rows_of(warehouse.read(ITEMS), "note") == [("old",)]
 
 
+def test_merge_counts_only_the_rows_that_it_updates_or_inserts(warehouse, items):
+    blank = {"blank": "note IS NULL"}
+    assert warehouse.merge(ITEMS, items(), count=blank) == {"blank": 0}
+    assert warehouse.merge(ITEMS, items(*((key, None) for key in range(20))), count=blank) == {"blank": 20}
+    assert warehouse.merge(ITEMS, items((1, None), (2, "filled"), (99, None)), count=blank) == {"blank": 2}
+
+
+def test_a_rewrite_can_be_told_its_buckets(warehouse, items):
+    warehouse.merge(ITEMS, items(*((key, "old") for key in range(20))))
+    before, added = folders_of(warehouse), items((99, "new"))
+    warehouse.rewrite(ITEMS, list(added.selectExpr(warehouse.bucket_of(ITEMS)).first()), added.union)
+    assert len(before - folders_of(warehouse)) == 1
+    assert rows_of(warehouse.read(ITEMS), "id") == [(key,) for key in (*range(20), 99)]
+
+
 def folders_of(warehouse):
     return {file.rpartition("/")[0] for file in warehouse.read(ITEMS).inputFiles()}
 
