@@ -1,8 +1,9 @@
 """Quality rules: lines that many documents of a host share are removed, and documents left depleted are rejected.
 
-A first pass reduces texts to line hashes and counts those. A second hands every document its host's common lines,
-so no text is shuffled unless those lists are too large to broadcast. Hosts, texts and lines are identified by 64-bit
-hashes. A word is a run of characters other than ASCII white space.
+A first pass reduces texts to line hashes and counts those. A second removes the common lines. If they are few, every
+task is given them all and no text is shuffled; otherwise each document is joined to its own, with the same result.
+Hosts, texts and lines are identified by 64-bit hashes.
+A word is a run of characters other than ASCII white space.
 """
 
 from __future__ import annotations
@@ -20,32 +21,30 @@ from xxhash import xxh3_64_intdigest
 from rollbook.functions.sql import identifier
 from rollbook.llm.records import whole_text, with_text, wrapped
 from rollbook.llm.tasks import Columns, arrow_schema, extended, map_batches, utf8_texts
-from rollbook.operators.joins import lookup, lookup_few
-from rollbook.runtime import staged
+from rollbook.operators.joins import lookup
+from rollbook.runtime import fits_broadcast, staged
 
 _SYMBOLS = b"#*$%&|<>"
 _WINDOW_WORDS = 8
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"0" * 9)
 
+# So many hashes take some tens of megabytes in a Python worker.
+_FEW_LINES = 500_000
+
 
 @dataclass(frozen=True)
 class LineRules:
-    """A line goes if more than `max_documents`, and more than the share `max_share`, of its host's documents have it.
+    """A line goes if more than `max_documents` of its host's documents have it, however large the host is.
 
     A document needs `min_words`, before and after, and must keep the share `min_kept_share` of its words. At most
     `max_repeat_percent` of its words may lie in 8-word windows that it repeats.
     """
 
     max_documents: int = 5
-    max_share: float = 0.01
     min_words: int = 20
     min_kept_share: float = 0.3
     max_repeat_percent: int = 30
 
-    def __post_init__(self) -> None:
-        if self.max_share <= 0:
-            raise ValueError("max_share must be positive, as it bounds the number of a host's common lines")
-
 
 class _Verdict(NamedTuple):
     n_words: int
@@ -87,32 +86,49 @@ def clean(docs: DataFrame, rules: LineRules = LineRules(), host: str = "source")
 
 
 def _judged(docs: DataFrame, rules: LineRules, host: str) -> DataFrame:
-    hosted = wrapped(docs).selectExpr("record", f"xxhash64(record.{identifier(host)}) AS host")
     text, target = F.expr(whole_text("record.text")), pa.struct(arrow_schema(_VERDICT))
-    contents = hosted.select("host", F.xxhash64(text).alias("content"), text.alias("text"))
+    hosted = wrapped(docs).select(
+        "record", F.expr(f"xxhash64(record.{identifier(host)}) AS host"), F.xxhash64(text).alias("content")
+    )
+    contents = hosted.select("host", "content", text.alias("text"))
     hashed, _ = staged(map_batches(contents, _with_line_hashes, "host bigint, content bigint, lines array<bigint>"))
+    lines = hashed.selectExpr("host", "content", "explode(lines) AS line")
+    frequent, size = staged(_frequent_lines(lines, rules))
+    if size["rows"] <= _FEW_LINES and fits_broadcast(frequent):
+        by_host = docs.sparkSession.sparkContext.broadcast(_lines_by_host(frequent))
+        rows, source = hosted, "host"
 
-    def verdicts(texts: pa.Array, common: pa.Array) -> pa.Array:
-        pairs = zip(texts.cast(pa.large_binary()).to_pylist(), common, strict=True)
-        sets = ((own, set(lines.values.to_numpy().tolist() if lines.is_valid else ())) for own, lines in pairs)
-        return pa.array([_verdict(own, lines, rules) for own, lines in sets], target)
+        def common_lines(own_host: pa.Scalar) -> Set[int]:
+            return by_host.value.get(own_host.as_py(), frozenset())
+    else:
+        by_document = _lines_by_document(lines, frequent)
+        rows, source = lookup(hosted, by_document, ["host", "content"], same_keys=hashed), "common"
 
-    # Behind a generator, a filter on the verdict cannot make Spark compute it twice.
-    verdict = F.inline(F.array(F.arrow_udf(verdicts, _VERDICT)(text, "common")))
-    return lookup(hosted, _common_lines(hashed, rules), ["host"], same_keys=hashed).select("record", verdict)
+        def common_lines(joined: pa.Scalar) -> Set[int]:
+            return set(joined.values.to_numpy().tolist() if joined.is_valid else ())
 
+    def verdicts(texts: pa.Array, sources: pa.Array) -> pa.Array:
+        pairs = zip(texts.cast(pa.large_binary()).to_pylist(), map(common_lines, sources), strict=True)
+        return pa.array([_verdict(own, common, rules) for own, common in pairs], target)
 
-def _common_lines(hashed: DataFrame, rules: LineRules) -> DataFrame:
-    """Each host's `common` lines, of which it has at most 1 / `max_share` times as many as its average document has.
+    # Behind a generator, a filter on the verdict cannot make Spark compute it twice.
+    return rows.select("record", F.inline(F.array(F.arrow_udf(verdicts, _VERDICT)(text, source))))
 
-    Distinct counts are spread by document first, so neither a hot host nor a hot line meets in one task.
-    """
-    hosts = hashed.groupBy("host").agg(F.expr("count(DISTINCT content) AS host_documents"))
-    lines = hashed.selectExpr("host", "content", "explode(lines) AS line")
+
+def _frequent_lines(lines: DataFrame, rules: LineRules) -> DataFrame:
+    """Distinct counts are spread by document first, so neither a hot host nor a hot line meets in one task."""
     counts = lines.groupBy("host", "line").agg(F.expr("count(DISTINCT content) AS documents"))
-    frequent, _ = staged(counts.where(f"documents > {rules.max_documents}"))
-    common = lookup_few(frequent, hosts, ["host"]).where(f"documents > {rules.max_share} * host_documents")
-    return staged(common.groupBy("host").agg(F.expr("sort_array(collect_list(line)) AS common")))[0]
+    return counts.where(f"documents > {rules.max_documents}").select("host", "line")
+
+
+def _lines_by_host(frequent: DataFrame) -> dict[int, frozenset[int]]:
+    return {host: frozenset(own) for host, own in frequent.groupBy("host").agg(F.collect_list("line")).collect()}
+
+
+def _lines_by_document(lines: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The `common` lines of each document that has any, by a salted join. No list is longer than its own document."""
+    common = lookup(lines, frequent, ["host", "line"], "left_semi", same_keys=lines)
+    return staged(common.groupBy("host", "content").agg(F.expr("sort_array(collect_set(line)) AS common")))[0]
 
 
 def _line_hash(words: list[bytes]) -> int:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from rollbook.llm.boilerplate import LineRules, clean, judge
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words_of
 
@@ -34,15 +36,34 @@ def test_common_lines_go_per_host_and_depleted_documents_with_them(spark, many_p
     rare_in_host = [(key, f"{prose(key, 30)}\n{footer(1)}", "b") for key in range(10, 13)]
     small_share = [(key, prose(key, 30) + f"\n{footer(1)}" * (key < 24), "large") for key in range(20, 70)]
     copies = [(key, prose(5, 30), "b") for key in (70, 71, 72, 73, 73, None)]
-    untouched = [*rare_in_host, *small_share, *copies]
+    cleaned += small_share[:4]
+    untouched = [*rare_in_host, *small_share[4:], *copies]
     docs = documents(spark, [*cleaned, *depleted, *untouched, (80, None, "b"), (81, "too short", "b")])
 
-    kept = clean(docs, LineRules(max_documents=3, max_share=0.1))
+    kept = clean(docs, LineRules(max_documents=3))
     expected = [*((key, f"{prose(key, 30)}\n") for key in range(4)), *(row[:2] for row in untouched)]
+    expected += [(key, prose(key, 30)) for key in range(20, 24)]
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id", "text", "n_chars", "kept") == Counter((*row, len(row[1]), "extra") for row in expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_footer_is_caught_alike_in_a_small_and_a_very_large_host(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    # Made-up pages: six distinct texts have the footer, one more than allowed, and five have the notice.
+    footer, notice = prose(1_000_001, 25), prose(1_000_002, 9)
+    planted = [(key, f"{prose(key, 30)}\n{notice}\n{footer}") for key in range(5)]
+    planted += [(5, f"{footer}\n{prose(5, 10)}")] * 300
+    rows = [(*row, host) for row in planted for host in ("small", "large")]
+    rows += [(6, prose(seed, 20), "large") for seed in range(6, 20_000)]
+    rows += [(7, planted[0][1], "elsewhere")]
+
+    found = bag(judge(documents(spark, rows)), "doc_id", "base_failed", "kept", "n_removed_lines", "cleaned")
+    expected = {(key, False, True, 1, f"{prose(key, 30)}\n{notice}"): 2 for key in range(5)}
+    expected |= {(5, False, False, 1, None): 600, (6, False, True, 0, None): 19_994, (7, False, True, 0, None): 1}
+    assert found == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert clean(documents(spark, [])).isEmpty()
 
