@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 
 from rollbook import entities
 from rollbook.functions.emails import all_emails, first_email
-from rollbook.functions.sql import exprs, let
+from rollbook.functions.sql import exprs, let, to_json
 from rollbook.functions.text import folded
 from rollbook.models.logistic import fit_probability
 from rollbook.operators.groups import with_group_totals
 from rollbook.operators.identity import near_emails, primaries
-from rollbook.operators.joins import lookup
-from rollbook.operators.ordered import values_before, with_running
-from rollbook.runtime import checkpointed
+from rollbook.operators.joins import fan_out, lookup
+from rollbook.runtime import checkpointed, staged, union_all
 
 # The kinds of evidence between accounts a and b, strongest first.
 _EVIDENCE = {
@@ -39,20 +38,30 @@ _EXCUSES = {
 # The attributes whose graded similarity is evidence too.
 _GRADED = ("name", "email_normalized")
 
-_NEIGHBOURS = 16
+_TRAIT = ("kind", "trait")
 
+# A group of at most this size is compared pair by pair.
+_FEW = 17
 
-def match_accounts(raw_users: DataFrame) -> DataFrame:
+
+def match_accounts(raw_users: DataFrame, min_similarity: float = 0.4) -> DataFrame:
     """Links from a `user_id` to a smaller `matched_user_id`, with a `match_method` and a confidence from 0 to 100.
 
-    Accounts meet through a trait: an address, a login, a name, or a name together with a login. Each holder
-    is compared with the trait's anchor, which is its first holder with a student number if there is any,
-    and with its sixteen nearest predecessors by name and email. So a trait's holders are all compared if they
-    are few, and the work stays linear if a third of all accounts share a placeholder. Emails one typing
-    error apart are compared too. The model learns to distrust traits with many `holders`.
+    Accounts meet through a trait: an address, a login, a name, or a name together with a login. Holders with the
+    same name and email, who all have or all lack a changed login, have one profile. A profile with more than 17
+    holders is taken for a placeholder: each is linked to its leader, who stands in for it against other profiles.
+
+    A trait with up to 17 profiles has all pairs compared. A trait with more, however many, has every pair compared
+    whose names, or under a shared name whose emails' mailbox names, have a Jaccard similarity of character triples of
+    at least `min_similarity`. With 0 that is all pairs. A namesake without an email is compared with all others.
+
+    Besides, every holder is compared with the trait's anchor, and so are emails one typing error apart. An anchor
+    or leader is the first holder, with a student number if possible. The model learns to distrust many `holders`.
     """
+    if not 0 <= min_similarity <= 1:
+        raise ValueError("min_similarity must lie between 0 and 1")
     accounts = _accounts(raw_users)
-    pairs = candidates = checkpointed(_candidates(accounts))
+    pairs = candidates = checkpointed(_candidates(accounts, min_similarity))
     for side, key in (("a", "user_id"), ("b", "matched_user_id")):
         pairs = lookup(
             pairs, accounts.selectExpr(f"user_id AS {key}", f"struct(*) AS {side}"), [key], same_keys=candidates
@@ -82,16 +91,17 @@ def match_accounts(raw_users: DataFrame) -> DataFrame:
     )
 
 
+def _triples(text: str) -> str:
+    return let(f"split({text}, '')", lambda own: f"transform({own}, (_c, _at) -> hash(slice({own}, _at + 1, 3)))")
+
+
 def _similarity(left: str, right: str) -> str:
     """The Jaccard similarity of two texts' character triples; 0 if either is null."""
 
-    def triples(text: str) -> str:
-        return let(f"split({text}, '')", lambda own: f"transform({own}, (_c, _at) -> hash(slice({own}, _at + 1, 3)))")
-
     def jaccard(both: str) -> str:
         return f"try_divide(size(array_intersect({both}[0], {both}[1])), size(array_union({both}[0], {both}[1])))"
 
-    return f"if({left} IS NULL OR {right} IS NULL, 0, {let(f'array({triples(left)}, {triples(right)})', jaccard)})"
+    return f"if({left} IS NULL OR {right} IS NULL, 0, {let(f'array({_triples(left)}, {_triples(right)})', jaccard)})"
 
 
 def _accounts(raw_users: DataFrame) -> DataFrame:
@@ -108,21 +118,79 @@ def _accounts(raw_users: DataFrame) -> DataFrame:
     return users.selectExpr("*", f"array_distinct(filter({logins}, one -> one != '')) AS logins")
 
 
-def _candidates(accounts: DataFrame) -> DataFrame:
+def _candidates(accounts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs to compare. `holders` counts the accounts with the rarest trait that brought them together."""
-    traits = "array(addresses, logins, array(name), transform(logins, login -> concat(name, '@', login)))"
-    held = accounts.selectExpr("*", f"posexplode({traits}) AS (kind, traits)").selectExpr(
-        "user_id", *_GRADED, "student_number IS NULL AS unnumbered", "kind", "explode(traits) AS trait"
+    held, found = staged(
+        _shared_traits(accounts).selectExpr("*", f"profiles > {_FEW} AND {min_similarity} > 0 AS crowded"),
+        "count_if(crowded) AS crowded",
     )
-    key, totals = ["kind", "trait"], {"anchor": ("min", "struct(unnumbered, user_id)"), "holders": ("sum", "1")}
-    shared = checkpointed(with_group_totals(held, key, "user_id", totals).where("holders > 1"))
-    placed = with_running(shared, key, [*_GRADED, "user_id"], before=values_before("user_id", _NEIGHBOURS))
-    typos = near_emails(primaries(accounts)).selectExpr("user_id_b", "user_id_a", "2L")
+    stand_ins = held.where(f"alike <= {_FEW} OR user_id = leader.user_id")
+    links = [
+        held.selectExpr("user_id", "holders", "explode(array(anchor.user_id, leader.user_id)) AS other"),
+        near_emails(primaries(accounts)).selectExpr("user_id_b AS user_id", "user_id_a AS other", "2L AS holders"),
+        _unfiltered_pairs(stand_ins),
+    ]
+    if found["crowded"]:
+        links.append(_similar_pairs(stand_ins.where("crowded AND text IS NOT NULL"), min_similarity))
     return (
-        placed.selectExpr("user_id", "holders", "explode(array_append(before, anchor.user_id)) AS other")
+        union_all(links)
         .where("user_id != other")
         .selectExpr("greatest(user_id, other) AS user_id", "least(user_id, other) AS matched_user_id", "holders")
-        .union(typos)
         .groupBy("user_id", "matched_user_id")
         .agg(*exprs("min(holders) AS holders"))
     )
+
+
+def _shared_traits(accounts: DataFrame) -> DataFrame:
+    """A row for each holder of each shared trait, with the `text` that tells it from the other holders.
+
+    The trait has an `anchor` and so many `holders` and `profiles`. The row's `profile` has a `leader`, and so many
+    holders `alike`.
+    """
+    traits = """map('address', addresses, 'login', logins, 'name', array(name),
+        'both', transform(logins, login -> concat(name, '@', login)))"""
+    held = accounts.selectExpr("*", f"explode({traits}) AS (kind, traits)").selectExpr(
+        "user_id",
+        "student_number IS NULL AS unnumbered",
+        f"{to_json('struct(name, email_normalized, size(logins) > 1)')} AS profile",
+        "if(kind = 'name', regexp_extract(email_normalized, '^[^@+]*', 0), name) AS text",
+        "kind",
+        "explode(traits) AS trait",
+    )
+    first, count = ("min", "struct(unnumbered, user_id)"), ("sum", "1")
+    counted = with_group_totals(held, _TRAIT, "user_id", {"anchor": first, "holders": count})
+    shared, _ = staged(counted.where("holders > 1"))
+    led, _ = staged(with_group_totals(shared, [*_TRAIT, "profile"], "user_id", {"leader": first, "alike": count}))
+    return with_group_totals(led, _TRAIT, "user_id", {"profiles": ("sum", "int(user_id = leader.user_id)")})
+
+
+def _unfiltered_pairs(holders: DataFrame) -> DataFrame:
+    """Each holder with those of its profile, or with all if the trait is not crowded or it is a bare namesake."""
+    meets_all = "NOT crowded OR (kind = 'name' AND text IS NULL)"
+    offered = holders.selectExpr(*_TRAIT, "user_id", "holders", "explode(array('', profile)) AS block")
+    seeking = holders.selectExpr(*_TRAIT, "user_id AS other", f"if({meets_all}, '', profile) AS block")
+    return fan_out(offered, seeking, [*_TRAIT, "block"]).select("user_id", "other", "holders")
+
+
+def _similar_pairs(holders: DataFrame, min_similarity: float) -> DataFrame:
+    """All pairs of a trait's holders whose `text` is at least so similar, some more than once.
+
+    Such a pair shares at least that part of either text's triples. With the triples ordered rarest first, the
+    first shared one therefore lies in a known prefix of both, and joining on those prefixes loses no pair.
+    """
+    key, least = [*_TRAIT, "triple"], f"{min_similarity}BD"
+    triples = holders.selectExpr(
+        *_TRAIT, "user_id", "holders", f"explode(array_distinct({_triples('text')})) AS triple"
+    )
+    ordered, _ = staged(
+        with_group_totals(triples, key, "user_id", {"uses": ("sum", "1")})
+        .groupBy(*_TRAIT, "user_id", "holders")
+        .agg(*exprs("sort_array(collect_list(struct(uses, triple))).triple AS triples"))
+    )
+    prefix = f"explode(slice(triples, 1, size(triples) - int(ceil({least} * size(triples))) + 1)) AS triple"
+    left = ordered.selectExpr("*", prefix)
+    right = ordered.selectExpr(*_TRAIT, "user_id AS other", "triples AS others", prefix)
+    similar = f"size(array_intersect(triples, others)) >= {least} * size(array_union(triples, others))"
+    # Spark estimates an exploded side by its input, so it must not broadcast on that estimate.
+    met = fan_out(left, right.hint("shuffle_merge"), key)
+    return met.where(f"user_id > other AND {similar}").select("user_id", "other", "holders")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -155,6 +157,36 @@ def test_match_confidence_tells_people_apart_who_have_no_student_number(spark):
     assert beyond_exact.sum() > 30 and same_person[beyond_exact].mean() > 0.9
 
 
+def linked(spark, accounts, **options):
+    raw = raw_frame(spark, enumerate({"name": name, "email": email} for name, email in accounts))
+    return set(rows_of(matching.match_accounts(raw, **options).select("matched_user_id", "user_id")))
+
+
+def test_no_similar_pair_is_lost_among_hundreds_of_holders_and_placeholders_stay_linear(spark, many_partitions):
+    # Made-up accounts. The last two texts belong to one person, and sort to opposite ends of their crowd.
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("bcdef", k=rng.randint(8, 14))) for _ in range(300)]
+    texts += ["a.quillfeather", "zo.quillfeather"]
+    namesakes = [("Sam Common", f"{text}@{rng.getrandbits(64):x}.test") for text in texts]
+    one_mailbox = [(text, f"office@{rng.getrandbits(64):x}.test") for text in texts]
+    found = linked(spark, [*namesakes, *one_mailbox, ("Sam Common", None), *[("Nobody", "nobody@a.test")] * 500])
+
+    size, triples = len(texts), [{text[at : at + 3] for at in range(len(text))} for text in texts]
+    pairs = combinations(enumerate(triples), 2)
+    similar = {(a, b) for (a, left), (b, right) in pairs if 5 * len(left & right) >= 2 * len(left | right)}
+    assert (300, 301) in similar and len(similar) > 5
+    crowd = similar | {(0, user) for user in range(1, size)}
+    bare_namesake = {(user, 2 * size) for user in range(size)}
+    placeholders = {(2 * size + 1, 2 * size + 1 + step) for step in range(1, 500)}
+    assert found == crowd | {(a + size, b + size) for a, b in crowd} | bare_namesake | placeholders
+
+
+def test_a_similarity_of_zero_compares_all_namesakes(spark):
+    # Made-up accounts whose mailbox names have nothing in common.
+    accounts = [("Sam Common", f"{letter * 5}@a.test") for letter in ascii_lowercase]
+    assert linked(spark, accounts, min_similarity=0) == set(combinations(range(len(accounts)), 2))
+
+
 def test_placeholder_accounts_in_the_extracts_are_distrusted(spark, data_dir):
     found = models.identity_match_model(spark, data_dir).toPandas()
     emails = email_discovery(spark, data_dir).toPandas().set_index("user_id").email_normalized
