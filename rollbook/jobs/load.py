@@ -13,7 +13,7 @@ from rollbook.functions.sql import string_literal, time_literal
 from rollbook.jobs import watermarks
 from rollbook.jobs.audit import reporting
 from rollbook.operators import merge
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import KeySet, lookup
 from rollbook.operators.lines import IS_REJECT, classify_lines, last_lines, load_counts, passes
 from rollbook.runtime import fits_broadcast, in_parallel, local_rows, measured
 from rollbook.schemas import EXPORT_QUARANTINE, FEEDS, LOADED_FILE, RAW, Table, columns, line_quarantine, raw_table
@@ -172,7 +172,7 @@ def _upsert_lines(warehouse: Warehouse, table: Table, passing: DataFrame, bucket
         return merge.upsert(stored, batch, ids, preserve=["ingested_at"])
 
     def restamping(stored: DataFrame) -> DataFrame:
-        previous = stored.selectExpr("id", "raw_payload AS stored_payload", "ingested_at")
+        previous = KeySet(ids).candidates(stored).selectExpr("id", "raw_payload AS stored_payload", "ingested_at")
         stamp = "if(raw_payload <=> stored_payload, ingested_at, delivered_at) AS ingested_at"
         batch = lookup(previous, winners, ["id"], "right", same_keys=stored).selectExpr(*values, stamp)
         return merge.replace_matching(stored, ids, batch)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -65,6 +65,19 @@ def bag_of(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
+def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job and return the bytes that it wrote to shuffles."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 
