@@ -7,7 +7,7 @@ import pytest
 from rollbook.jobs.load import load_raw
 from rollbook.operators.joins import HotKeys, KeySet
 from rollbook.schemas import RAW
-from tests.builders import bag_of, day, deliver, frame, rows_of, shuffled_by
+from tests.builders import bag_of, day, deliver, frame, raw_frame, rows_of, shuffled_by
 
 USERS = RAW["users"]
 STORED, PAYLOAD_BYTES = 100_000, 256
@@ -59,3 +59,10 @@ def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(landed, co
     configure({"spark.sql.parquet.compression.codec": "snappy"})
     landed.overwrite(USERS, landed.read(USERS))
     assert {file.split(".")[-2] for file in landed.read(USERS).inputFiles()} == {"snappy"}
+
+
+@pytest.mark.parametrize("method", ["merge", "replace"])
+def test_merging_or_replacing_many_keys_does_not_shuffle_the_table(spark, landed, method):
+    batch = raw_frame(spark, ((line["id"], line, day(1)) for line in BATCH))
+    assert shuffled_by(spark, lambda: getattr(landed, method)(USERS, batch)) < TENTH_OF_THE_TABLE
+    assert rows_loaded_and_stamped(landed) == (STORED + 100, 200, 200)
