@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rollbook.jobs.load import load_raw
+from rollbook.jobs.load import load_inbox, load_raw
 from rollbook.operators.joins import HotKeys, KeySet
 from rollbook.schemas import RAW
 from tests.builders import bag_of, day, deliver, frame, raw_frame, rows_of, shuffled_by
@@ -66,3 +66,10 @@ def test_merging_or_replacing_many_keys_does_not_shuffle_the_table(spark, landed
     batch = raw_frame(spark, ((line["id"], line, day(1)) for line in BATCH))
     assert shuffled_by(spark, lambda: getattr(landed, method)(USERS, batch)) < TENTH_OF_THE_TABLE
     assert rows_loaded_and_stamped(landed) == (STORED + 100, 200, 200)
+
+
+def test_no_file_of_an_incremental_load_shuffles_the_table(spark, landed, tmp_path):
+    deliver(tmp_path, "users", day(1), *BATCH[::2])
+    deliver(tmp_path, "users", day(2), *BATCH[1::2])
+    assert shuffled_by(spark, lambda: load_inbox(landed, str(tmp_path), incremental=True)) < TENTH_OF_THE_TABLE
+    assert rows_loaded_and_stamped(landed) == (STORED + 100, 200, 100)
