@@ -7,6 +7,7 @@ import pytest
 from rollbook.jobs.load import load_inbox, load_raw
 from rollbook.operators.joins import HotKeys, KeySet
 from rollbook.schemas import RAW
+from rollbook.streaming.exports import raw_load_stream
 from tests.builders import bag_of, day, deliver, frame, raw_frame, rows_of, shuffled_by
 
 USERS = RAW["users"]
@@ -73,3 +74,10 @@ def test_no_file_of_an_incremental_load_shuffles_the_table(spark, landed, tmp_pa
     deliver(tmp_path, "users", day(2), *BATCH[1::2])
     assert shuffled_by(spark, lambda: load_inbox(landed, str(tmp_path), incremental=True)) < TENTH_OF_THE_TABLE
     assert rows_loaded_and_stamped(landed) == (STORED + 100, 200, 100)
+
+
+def test_the_raw_load_stream_resumes_without_shuffling_the_table(spark, landed, tmp_path):
+    for number in range(2):
+        deliver(tmp_path, "users", day(number), *BATCH[number::2])
+        assert shuffled_by(spark, raw_load_stream(landed, str(tmp_path), "users").catch_up) < TENTH_OF_THE_TABLE
+    assert rows_loaded_and_stamped(landed) == (STORED + 100, 200, 100)
