@@ -81,3 +81,10 @@ def test_the_raw_load_stream_resumes_without_shuffling_the_table(spark, landed,
         deliver(tmp_path, "users", day(number), *BATCH[number::2])
         assert shuffled_by(spark, raw_load_stream(landed, str(tmp_path), "users").catch_up) < TENTH_OF_THE_TABLE
     assert rows_loaded_and_stamped(landed) == (STORED + 100, 200, 100)
+
+
+def test_a_first_merge_deals_its_rows_into_few_buckets_without_shuffling_them(spark, warehouse):
+    rows = spark.range(STORED).selectExpr("string(id) AS id", f"{NOISE} AS raw_payload")
+    assert shuffled_by(spark, lambda: warehouse.merge(USERS, rows)) < TENTH_OF_THE_TABLE
+    warehouse.merge(USERS, raw_frame(spark, ((line["id"], line, day(1)) for line in BATCH)))
+    assert rows_loaded_and_stamped(warehouse) == (STORED + 100, 200, 200)
