@@ -54,6 +54,7 @@ def load_raw(
     incremental: bool = False,
     source_name: str | None = None,
     restamp: bool = False,
+    queued: bool = False,
     now: datetime | None = None,
 ) -> LoadReport:
     """Upsert the lines of some exports into a raw table, as one run.
@@ -66,9 +67,14 @@ def load_raw(
 
     Updates keep a row's `ingested_at`, so incremental builds do not see them. With `restamp`, a row
     whose payload really changed takes the delivery's time instead, and is built again.
+
+    A `queued` run commits its rows through `Warehouse.queue_merge`, so that a series of runs need not
+    rewrite the table each time. It cannot restamp, which takes the stored payloads.
     """
     if incremental and not source_name:
         raise ValueError("an incremental load needs a source name")
+    if queued and restamp:
+        raise ValueError("a restamping load cannot be queued")
     if not deliveries:
         return LoadReport()
     table = raw_table(table_name)
@@ -86,7 +92,7 @@ def load_raw(
         lines, counts = measured(slim, touched, *load_counts(mark))
         buckets, writes = counts.pop("buckets"), []
         if counts["success"] or not view.exists(table):
-            writes.append(partial(_upsert_lines, view, table, lines.where(passes(mark)), buckets, restamp))
+            writes.append(partial(_upsert_lines, view, table, lines.where(passes(mark)), buckets, restamp, queued))
         if counts["failed"]:
             writes.append(partial(_quarantine_lines, view, table, lines, deliveries))
         in_parallel(warehouse.spark, *writes)
@@ -123,14 +129,19 @@ def load_new_files(
     A file is recorded together with its mark, and never read again: replaying it under its own, higher mark
     would let its undated lines overwrite the dated lines that had replaced them. A late delivery or part is
     judged line by line against the mark, like any other.
+
+    Each delivery's rows are committed, and can be read, before its mark is. Unless they are restamped, the
+    table's other rows are rewritten only once, however many deliveries there are.
     """
     source = watermarks.load_source(feed)
     done = warehouse.read(LOADED_FILE).where(f"source_name = {string_literal(source)}")
     new = merge.unmatched(files.selectExpr("path", f"{FILE_IN_FEED} AS file"), done, ["file"])
-    return {
-        delivery: load_raw(warehouse, [delivery], RAW[feed].name, incremental=True, source_name=source, restamp=restamp)
-        for delivery in deliveries_of(row.path for row in new.collect())
-    }
+    deliveries = deliveries_of(row.path for row in new.collect())
+    queued = not restamp and len(deliveries) > 1
+    run = partial(load_raw, incremental=True, source_name=source, restamp=restamp, queued=queued)
+    reports = {delivery: run(warehouse, [delivery], RAW[feed].name) for delivery in deliveries}
+    warehouse.apply_queued(RAW[feed])
+    return reports
 
 
 def load_inbox(
@@ -161,15 +172,17 @@ def _record_files(warehouse: Warehouse, source_name: str, paths: Sequence[str])
         warehouse.append(LOADED_FILE, files.selectExpr(source, f"{FILE_IN_FEED} AS file"))
 
 
-def _upsert_lines(warehouse: Warehouse, table: Table, passing: DataFrame, buckets: list[int], restamp: bool) -> None:
+def _upsert_lines(
+    warehouse: Warehouse, table: Table, passing: DataFrame, buckets: list[int], restamp: bool, queued: bool
+) -> None:
     winners = last_lines(passing, ["delivered_at", "position"])
     named, values = passing.select("id"), ("id", "raw_payload", "updated_at")
     # Repeats among the ids do no harm in a broadcast, but would skew a shuffle.
     ids = named if fits_broadcast(named) else winners.select("id")
+    arrived = winners.selectExpr(*values, "first_delivered_at AS ingested_at")
 
     def keeping_stamps(stored: DataFrame) -> DataFrame:
-        batch = winners.selectExpr(*values, "first_delivered_at AS ingested_at")
-        return merge.upsert(stored, batch, ids, preserve=["ingested_at"])
+        return merge.upsert(stored, arrived, ids, preserve=["ingested_at"])
 
     def restamping(stored: DataFrame) -> DataFrame:
         previous = KeySet(ids).candidates(stored).selectExpr("id", "raw_payload AS stored_payload", "ingested_at")
@@ -177,7 +190,10 @@ def _upsert_lines(warehouse: Warehouse, table: Table, passing: DataFrame, bucket
         batch = lookup(previous, winners, ["id"], "right", same_keys=stored).selectExpr(*values, stamp)
         return merge.replace_matching(stored, ids, batch)
 
-    warehouse.rewrite(table, buckets, restamping if restamp else keeping_stamps)
+    if queued:
+        warehouse.queue_merge(table, arrived, preserve=["ingested_at"])
+    else:
+        warehouse.rewrite(table, buckets, restamping if restamp else keeping_stamps)
 
 
 def _quarantine_lines(warehouse: Warehouse, table: Table, lines: DataFrame, deliveries: Sequence[Delivery]) -> None:

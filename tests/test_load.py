@@ -111,6 +111,16 @@ def test_a_stop_before_the_mark_and_a_replay_are_both_harmless(warehouse, tmp_pa
     ]
 
 
+def test_each_of_several_files_can_be_read_before_its_mark_is_stored(warehouse, tmp_path):
+    land(warehouse, "users", (1, line(1, note="old"), day(0)))
+    deliveries = [deliver(tmp_path, "users", day(n), line(1, n, f"v{n}"), line(2, n, f"v{n}")) for n in (1, 2)]
+    with stopping_before_write_to(WATERMARK.name):
+        load_new_deliveries(warehouse, "users", deliveries)
+    assert rows_of(warehouse.read(USERS), "id", NOTE, "ingested_at") == [("1", "v1", day(0)), ("2", "v1", day(1))]
+    load_new_deliveries(warehouse, "users", deliveries)
+    assert rows_of(warehouse.read(USERS), "id", NOTE, "ingested_at") == [("1", "v2", day(0)), ("2", "v2", day(1))]
+
+
 def test_late_deliveries_and_parts_are_judged_line_by_line(warehouse, tmp_path):
     first = deliver(tmp_path, "users", day(12), line(1, None, "undated"), line(1, 5, "dated"), "{first")
     load_new_deliveries(warehouse, "users", [first])

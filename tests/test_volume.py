@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.jobs.load import load_inbox, load_raw
@@ -31,6 +34,10 @@ def rows_loaded_and_stamped(warehouse):
     return rows_of(warehouse.read(USERS), "count(*)", "count_if(startswith(raw_payload, '{'))", "count(ingested_at)")[0]
 
 
+def rows_ever_written(warehouse):
+    return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root, USERS.name).rglob("*.parquet"))
+
+
 @pytest.mark.parametrize("max_words", [1, 20, 1 << 20])
 def test_a_key_set_is_exact_however_full_its_filter(spark, monkeypatch, max_words):
     monkeypatch.setattr("rollbook.operators.joins._MAX_WORDS", max_words)
@@ -88,3 +95,11 @@ def test_a_first_merge_deals_its_rows_into_few_buckets_without_shuffling_them(sp
     assert shuffled_by(spark, lambda: warehouse.merge(USERS, rows)) < TENTH_OF_THE_TABLE
     warehouse.merge(USERS, raw_frame(spark, ((line["id"], line, day(1)) for line in BATCH)))
     assert rows_loaded_and_stamped(warehouse) == (STORED + 100, 200, 200)
+
+
+def test_an_incremental_load_rewrites_the_table_once_for_all_files(landed, tmp_path):
+    for number in range(4):
+        deliver(tmp_path, "users", day(number), *BATCH[number::4])
+    load_inbox(landed, str(tmp_path), incremental=True)
+    assert rows_ever_written(landed) == STORED + len(BATCH) + (STORED + 100)
+    assert rows_loaded_and_stamped(landed) == (STORED + 100, 200, 100)

@@ -66,6 +66,29 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, warehouse, ite
     assert spark.read.parquet(*warehouse.superseded_folders(ITEMS.name)).count() == 400
 
 
+@pytest.mark.parametrize("most_queued", [2, 256])
+def test_queued_batches_read_as_if_merged_in_turn(spark, warehouse, items, monkeypatch, most_queued):
+    monkeypatch.setattr("rollbook.sources.warehouse.MAX_QUEUED_BATCHES", most_queued)
+    warehouse.append(ITEMS, items((1, "old", 1), (2, "old", None), (2, "copy", 5), (3, "kept", 1)))
+    first, last = items((1, "a", 7), (4, "a", None), (5, "a", 7)), items((1, None, 8), (2, "b", 8), (4, "b", 8), (5,))
+    for source in (first, items(), last):
+        warehouse.queue_merge(ITEMS, source, preserve=["born"])
+    expected = [(1, None, 1), (2, "b", None), (2, "b", 5), (3, "kept", 1), (4, "b", None), (5, None, 7)]
+    assert rows_of(Warehouse(spark, warehouse.root).read(ITEMS.name)) == expected
+    warehouse.apply_queued(ITEMS)
+    assert rows_of(spark.read.parquet(*folders_of(warehouse))) == expected
+
+
+def test_other_writes_come_after_the_batches_queued_before_them(warehouse, items):
+    warehouse.queue_merge(ITEMS, items((1, "queued", 1), (2, "queued", 1)))
+    assert list(warehouse.superseded_folders(ITEMS.name)) == []
+    warehouse.append(ITEMS, items((1, "appended", 2)))
+    warehouse.queue_merge(ITEMS, items((3, "queued", 3), (4, "queued", 3)))
+    warehouse.queue_merge(ITEMS, items((2, None, 4), (3, None, 4)).drop("note"))
+    warehouse.delete(ITEMS, items((2,)))
+    assert rows_of(warehouse.read(ITEMS)) == [(1, "appended", 2), (1, "queued", 1), (3, "queued", 4), (4, "queued", 3)]
+
+
 def test_rows_matched_by_other_columns_are_found_in_any_bucket(warehouse, items):
     warehouse.merge(ITEMS, items(*((key, "odd" if key % 2 else "even") for key in range(12))))
     warehouse.replace(ITEMS, items((99, "new")), matching=items((None, "odd")).select("note"))
