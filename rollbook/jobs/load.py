@@ -122,7 +122,7 @@ def load_new_deliveries(
 
 
 def load_new_files(
-    warehouse: Warehouse, feed: str, files: DataFrame, restamp: bool = False
+    warehouse: Warehouse, feed: str, files: DataFrame, restamp: bool = False, queued_share: float = 0
 ) -> dict[Delivery, LoadReport]:
     """Load those of a feed's inbox files (`path`) that were not loaded before, a delivery at a time, oldest first.
 
@@ -131,16 +131,17 @@ def load_new_files(
     judged line by line against the mark, like any other.
 
     Each delivery's rows are committed, and can be read, before its mark is. Unless they are restamped, the
-    table's other rows are rewritten only once, however many deliveries there are.
+    table's other rows are rewritten only once, however many deliveries there are. A caller that comes back with
+    more files can put that off until the queued rows have reached `queued_share` of the table's size.
     """
     source = watermarks.load_source(feed)
     done = warehouse.read(LOADED_FILE).where(f"source_name = {string_literal(source)}")
     new = merge.unmatched(files.selectExpr("path", f"{FILE_IN_FEED} AS file"), done, ["file"])
     deliveries = deliveries_of(row.path for row in new.collect())
-    queued = not restamp and len(deliveries) > 1
+    queued = not restamp and (len(deliveries) > 1 or queued_share > 0)
     run = partial(load_raw, incremental=True, source_name=source, restamp=restamp, queued=queued)
     reports = {delivery: run(warehouse, [delivery], RAW[feed].name) for delivery in deliveries}
-    warehouse.apply_queued(RAW[feed])
+    warehouse.apply_queued(RAW[feed], queued_share)
     return reports
 
 

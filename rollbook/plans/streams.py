@@ -22,6 +22,7 @@ def stream_load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     for lines in instalments(extracts.export_lines("submissions"), "delivered_at", cut="min({})"):
         write_inbox(lines, inbox)
         exports.raw_load_stream(warehouse, inbox, "submissions").catch_up()
+    warehouse.apply_queued(RAW["submissions"])
     return warehouse.read(RAW["submissions"])
 
 

@@ -32,18 +32,25 @@ FEED_QUALITY = Table(
 
 _VERSION_SALTS = 256
 
+# A stream rewrites its raw table once the rows that came since the last time make up this share of it.
+# What it writes then follows what arrives, and readers never join much more than this share.
+_QUEUED_SHARE = 0.25
+
 
 def raw_load_stream(warehouse: Warehouse, inbox: str, feed: str, restamp: bool = False) -> TableStream:
     """Load a feed's deliveries incrementally as they appear in an inbox. Each must appear whole.
 
     A mark moves once per file and line order decides between versions, so the stream carries files
     rather than lines, and the loader reads each of them in parallel splits.
+
+    Every file's rows can be read as soon as it is loaded, but small files do not each rewrite the table.
+    When no more are expected, `Warehouse.apply_queued` spares later readers the join with the last of them.
     """
     reader = file_reader(warehouse.spark, FILE_LISTING).format("binaryFile").option("recursiveFileLookup", True)
 
     def load(_: Warehouse, files: DataFrame) -> None:
         # The loader recognises a replay by itself, so it commits file by file, outside the stream's transaction.
-        load_new_files(warehouse, feed, files, restamp)
+        load_new_files(warehouse, feed, files, restamp, _QUEUED_SHARE)
 
     return TableStream(warehouse, f"load_{feed}", reader.load(f"{feed_folder(inbox, feed)}/*").select("path"), load)
 

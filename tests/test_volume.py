@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -103,3 +104,18 @@ def test_an_incremental_load_rewrites_the_table_once_for_all_files(landed, tmp_p
     load_inbox(landed, str(tmp_path), incremental=True)
     assert rows_ever_written(landed) == STORED + len(BATCH) + (STORED + 100)
     assert rows_loaded_and_stamped(landed) == (STORED + 100, 200, 100)
+
+
+def test_the_raw_load_stream_rewrites_the_table_only_when_enough_has_arrived(landed, tmp_path):
+    stream = raw_load_stream(landed, str(tmp_path), "users")
+    for number in range(2):
+        deliver(tmp_path, "users", day(number), *BATCH[number::2])
+        stream.catch_up()
+    assert rows_ever_written(landed) == STORED + len(BATCH)
+    assert rows_loaded_and_stamped(landed) == (STORED + 100, 200, 100)
+
+    half, noise = STORED // 2, random.Random(1)
+    deliver(tmp_path, "users", day(2), *({"id": key, "note": noise.randbytes(128).hex()} for key in range(half)))
+    stream.catch_up()
+    assert rows_ever_written(landed) == STORED + len(BATCH) + half + (STORED + 100)
+    assert rows_loaded_and_stamped(landed) == (STORED + 100, 200 + half, 100)
